@@ -1,12 +1,15 @@
-"""Where the stage rows go: daily delivery health, and a reconciliation of the region mart."""
+"""Where the stage rows come from and go: delivery health, dominant ids and reconciliation."""
+
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomarts.functions.clock import day_of, month_of
+from geomarts.functions.clock import day_of, month_of, week_of
 from geomarts.functions.events import EVENT_TYPES, actor, event_time
 from geomarts.functions.geo import is_located
 from geomarts.marts.regions import located_message_time
+from geomarts.operators.ranking import top_per_group
 
 
 def delivery_profile(stage: DataFrame) -> DataFrame:
@@ -87,3 +90,22 @@ def reconcile_region_mart(stage: DataFrame, events_city: DataFrame) -> DataFrame
         .agg(F.sum("row_count").alias("row_count"))
         .where(F.col("row_count") > 0)
     )
+
+
+def heavy_hitters(stage: DataFrame, min_share: float = 0.009) -> DataFrame:
+    """The senders and channels that are named by at least `min_share` of a week's rows.
+
+    The counts are exact: they are added up in each task before the shuffle, so a dominant id
+    costs no more than any other. At most 1 / `min_share` ids per week can qualify, and only the
+    greatest that many are compared with the week's total.
+    """
+    ids = "stack(2, 'sender', event.message_from, 'channel', event.subscription_channel) AS (kind, id)"
+    week = ["kind", "week"]
+    named = stage.select(F.expr(ids), week_of("date").alias("week")).dropna()
+    counts = named.groupBy(*week, "id").agg(F.count("*").alias("events"))
+    return (
+        top_per_group(counts, week, [F.desc("events"), "id"], math.ceil(1 / min_share))
+        .join(named.groupBy(*week).agg(F.count("*").alias("total")), week)
+        .where(F.col("events") >= min_share * F.col("total"))
+        .drop("rank")
+    )

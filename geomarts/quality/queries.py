@@ -57,3 +57,8 @@ def city_activity_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real centre of each city's activity, and how far the gazetteer's point is from it."""
     data = Views(spark, data_dir)
     return gazetteer.activity_centres(data.events(), data.gazetteer())
+
+
+def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The senders and channels with about 1% or more of a week, which skew rankings and joins."""
+    return accounting.heavy_hitters(Views(spark, data_dir).events())
