@@ -23,12 +23,16 @@ def runs_on(day: Column) -> Column:
     return day.between(F.coalesce("start_date", day), F.coalesce("end_date", day))
 
 
-def campaign_hits(events: DataFrame, campaigns: DataFrame, *extra: str) -> DataFrame:
-    """Located rows with an actor, once for each campaign that covers their place and date."""
-    seen = events.where(is_located() & actor().isNotNull()).select(
+def sightings(events: DataFrame, *extra: Column) -> DataFrame:
+    """Who was seen where and on which `date`: the located rows with an actor."""
+    return events.where(is_located() & actor().isNotNull()).select(
         "event_id", actor().alias("user_id"), "lat", "lon", "date", *extra
     )
-    return circle_join(seen, campaign_circles(campaigns)).where(runs_on(F.col("date")))
+
+
+def campaign_hits(seen: DataFrame, circles: DataFrame) -> DataFrame:
+    """`sightings`, once for each of the `campaign_circles` that covers their place and date."""
+    return circle_join(seen, circles).where(runs_on(F.col("date")))
 
 
 def campaign_audience(
@@ -48,7 +52,7 @@ def campaign_audience(
 def daily_reach(stage: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign and day: events and users in the circle, and all distinct users up to then."""
     user_days = (
-        campaign_hits(stage, campaigns)
+        campaign_hits(sightings(stage), campaign_circles(campaigns))
         .groupBy("campaign_id", "user_id", "date")
         .agg(F.count_distinct("event_id").alias("events"))
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from geomarts.functions.events import actor
 from geomarts.operators.ordered import SlicedWindow
 from geomarts.operators.skew import CrowdedKeys, lookup_join
+from geomarts.sources.layout import events_city_table
 from geomarts.sources.scratch import materialize
-from geomarts.sources.tables import events_city_table
 
 
 def draw_users(users: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:

@@ -13,7 +13,7 @@ of different levels apart.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import is_located, unit_vector
+from geomarts.functions.geo import located_sql, unit_vector_sql
 
 SPLIT_BITS = 3
 SPLIT = 1 << SPLIT_BITS
@@ -41,14 +41,18 @@ def half_side(level: int) -> float:
 
 
 def centre(index, level: int):
-    """The u at the middle of a column, or the v at the middle of a row."""
+    """The u at the middle of a column, or the v at the middle of a row; for arrays and columns."""
     return (index % SPLIT**level * 2 + 1) * half_side(level) - 1
 
 
+def cell_centre(cell: str, level: int) -> tuple[Column, Column]:
+    """The (u, v) at the middle of a numbered cell."""
+    return centre(F.shiftright(cell, ROW_BITS), level), centre(F.col(cell), level)
+
+
 def with_cube_position(rows: DataFrame) -> DataFrame:
     """Add `_column` and `_row` of the deepest cell that holds (lat, lon); null if not located."""
-    located = is_located()
-    vector = {f"_{axis}": F.when(located, value) for axis, value in unit_vector().items()}
+    vector = (f"IF(_located, {value}, NULL) AS _{a}" for a, value in unit_vector_sql().items())
     facing = " ".join(f"WHEN {sign} * _{w} THEN {n}L" for n, (_, _, w, sign) in enumerate(FACES))
 
     def index(coordinate: int) -> str:
@@ -58,19 +62,14 @@ def with_cube_position(rows: DataFrame) -> DataFrame:
 
     column = f"shiftleft(_face + {FIRST_FACE}, {ROW_BITS}) + {index(0)}"
     return (
-        rows.withColumns(vector)
+        rows.selectExpr("*", f"{located_sql()} AS _located")
+        .selectExpr("*", *vector)
         .selectExpr("*", "greatest(abs(_x), abs(_y), abs(_z)) AS _w")
         .selectExpr("*", f"CASE _w {facing} END AS _face")
-        .selectExpr("*", f"{column} AS _column", f"{index(1)} AS _row")
-        .drop(*vector, "_w", "_face")
+        .selectExpr(*rows.columns, f"{column} AS _column", f"{index(1)} AS _row")
     )
 
 
-def index_at(index: str, level: int) -> Column:
-    """`_column` or `_row`, coarsened to a level."""
-    return F.shiftright(index, SPLIT_BITS * (DEEPEST_LEVEL - level))
-
-
 def cell_sql(level: int) -> str:
     """Number of the cell of a level that holds `_column` and `_row`."""
     finer = SPLIT_BITS * (DEEPEST_LEVEL - level)

@@ -9,12 +9,17 @@ EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 
 
+def located_sql(lat: str = "lat", lon: str = "lon") -> str:
+    """`is_located` as SQL text."""
+    return (
+        f"({lat} IS NOT NULL AND {lat} >= -90 AND {lat} <= 90"
+        f" AND {lon} IS NOT NULL AND {lon} >= -180 AND {lon} <= 180)"
+    )
+
+
 def is_located(lat: str = "lat", lon: str = "lon") -> Column:
     """Whether both coordinates are present and in range. Never null; NaN is out of range."""
-    return F.expr(
-        f"{lat} IS NOT NULL AND {lat} BETWEEN -90 AND 90"
-        f" AND {lon} IS NOT NULL AND {lon} BETWEEN -180 AND 180"
-    )
+    return F.expr(located_sql(lat, lon))
 
 
 def haversine_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
@@ -24,27 +29,32 @@ def haversine_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     return f"({northward} + cos(radians({lat_a})) * cos(radians({lat_b})) * {eastward})"
 
 
-def haversine_to_km(haversine: str, radius_km: float = EARTH_RADIUS_KM) -> Column:
+def arc_km_sql(haversine: str, radius_km: float = EARTH_RADIUS_KM) -> str:
     """Arc length for a haversine; rounding can push that of opposite points just past 1."""
-    return F.expr(f"{2 * radius_km}D * nanvl(asin(sqrt({haversine})), pi() / 2)")
+    return f"({2 * radius_km}D * nanvl(asin(sqrt({haversine})), pi() / 2))"
 
 
 def distance_km(
     lat_a: str, lon_a: str, lat_b: str, lon_b: str, radius_km: float = EARTH_RADIUS_KM
 ) -> Column:
     """Great-circle kilometres between two located positions; null if a coordinate is null."""
-    return haversine_to_km(haversine_sql(lat_a, lon_a, lat_b, lon_b), radius_km)
+    return F.expr(arc_km_sql(haversine_sql(lat_a, lon_a, lat_b, lon_b), radius_km))
 
 
-def unit_vector(lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
-    """The position as `x`, `y` and `z` on the unit sphere, which has no poles and no date line."""
+def unit_vector_sql(lat: str = "lat", lon: str = "lon") -> dict[str, str]:
+    """`unit_vector` as SQL text."""
     return {
-        "x": F.expr(f"cos(radians({lat})) * cos(radians({lon}))"),
-        "y": F.expr(f"cos(radians({lat})) * sin(radians({lon}))"),
-        "z": F.expr(f"sin(radians({lat}))"),
+        "x": f"cos(radians({lat})) * cos(radians({lon}))",
+        "y": f"cos(radians({lat})) * sin(radians({lon}))",
+        "z": f"sin(radians({lat}))",
     }
 
 
+def unit_vector(lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
+    """The position as `x`, `y` and `z` on the unit sphere, which has no poles and no date line."""
+    return {axis: F.expr(value) for axis, value in unit_vector_sql(lat, lon).items()}
+
+
 def chord_length(km: float) -> float:
     """Straight-line distance between two unit vectors that are `km` apart on the ground."""
     return 2 * math.sin(min(km / (2 * EARTH_RADIUS_KM), math.pi / 2))

@@ -8,7 +8,6 @@ from geomarts.marts import regions, suggestions, users
 from geomarts.marts.events import distinct_records, with_nearest_city
 from geomarts.marts.views import Views
 from geomarts.sources.inputs import read_stage
-from geomarts.sources.scratch import materialize
 
 # Share of the stage rows that a cheap trial run reads.
 SAMPLE_FRACTION = 0.05
@@ -29,7 +28,7 @@ def nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest suburb or village of every stage record, from a gazetteer of any size."""
     data = Views(spark, data_dir)
-    records = materialize(distinct_records(data.events(), "lat", "lon"))
+    records = distinct_records(data.events(), "lat", "lon")
     return with_nearest_city(records, data.gazetteer("geo_localities")).select(
         "event_id", F.col("city_id").alias("locality_id"), F.col("city").alias("locality"), "dist"
     )

@@ -35,24 +35,27 @@ def current_city(activity: DataFrame) -> DataFrame:
     return activity.groupBy("user_id").agg(_last_seen()).select("user_id", *_current_columns())
 
 
-def city_days(activity: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per user, city and active UTC `day`; `streak` counts the days in a row up to it.
-
-    Events are reduced to days before the shuffle, so the calendar bounds each user's window.
-    """
+def _with_streak(days: DataFrame) -> DataFrame:
+    """Add `streak`: on how many days in a row, up to the row's `day`, its user was in its city."""
     in_order = Window.partitionBy("user_id", "city").orderBy("day")
-    resumes = ~F.lag("day").over(in_order).eqNullSafe(F.date_sub("day", 1))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    continues = F.datediff("day", F.lag("day").over(in_order)) <= 1
     return (
-        activity.groupBy("user_id", "city", day_of("ts").alias("day"))
-        .agg(F.count("*").alias("events"), *aggregates)
-        .repartition("user_id")
-        .withColumn("resumed", F.when(resumes, F.col("day")))
+        days.withColumn("resumed", F.when(continues, None).otherwise(F.col("day")))
         .withColumn("streak", F.datediff("day", F.max("resumed").over(so_far)) + 1)
         .drop("resumed")
     )
 
 
+def city_days(activity: DataFrame) -> DataFrame:
+    """One row per user, city and active UTC `day`; `streak` counts the days in a row up to it.
+
+    Events are reduced to days before the shuffle, so the calendar bounds each user's window.
+    """
+    days = activity.select("user_id", "city", day_of("ts").alias("day")).distinct()
+    return _with_streak(days.repartition("user_id"))
+
+
 def latest_home(home_days: int) -> Column:
     """Aggregate over `city_days`: the long streak that ends last, then is longest, then by name."""
     return F.max(F.when(F.col("streak") >= home_days, F.struct("day", "streak", "city")))
@@ -64,48 +67,51 @@ def home_city(activity: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
     return homes.agg(latest_home(home_days)["city"].alias("home_city")).dropna()
 
 
-def _in_order(values: Column, *order: str) -> Column:
-    """Aggregate: the non-null values as an array, sorted by other columns."""
-    entry = F.when(values.isNotNull(), F.struct(*order, values.alias("value")))
-    return F.sort_array(F.collect_list(entry))["value"]
+def _is_leaving(*partition: Column | str) -> Column:
+    """Whether the next row of the partition is in another city, or there is none."""
+    in_order = Window.partitionBy(*partition).orderBy("ts", "event_id")
+    return ~F.col("city").eqNullSafe(F.lead("city").over(in_order))
 
 
-def travel_history(activity: DataFrame) -> DataFrame:
-    """Each user's cities in order, consecutive repeats collapsed, and their number.
+def _outline(activity: DataFrame) -> DataFrame:
+    """The rows that show where each user was on each day; `leaves` marks the last of a visit.
 
-    Repeats are first collapsed within short slices of time, in parallel. Only these stretches of
-    the route are brought together, so a user's task holds little more than the finished array.
+    Repeats of a city are dropped within short slices of time, in parallel. A user's own task then
+    holds one row per slice and per entry of their travel history, however many events they have.
     """
-    in_slice = Window.partitionBy("user_id", "slice").orderBy("ts", "event_id")
-    stretches = (
-        activity.withColumn("slice", time_slot("ts", SLICE_WIDTH))
-        .withColumn("entered", F.nullif(F.col("city"), F.lag("city").over(in_slice)))
-        .groupBy("user_id", "slice")
-        .agg(_in_order(F.col("entered"), "ts", "event_id").alias("cities"))
-    )
-    before = F.lag(F.element_at("cities", -1)).over(Window.partitionBy("user_id").orderBy("slice"))
-    first_new = F.when(F.element_at("cities", 1) == before, 2).otherwise(1)
     return (
-        stretches.withColumn("cities", F.slice("cities", first_new, F.size("cities")))
-        .where(F.size("cities") > 0)
-        .groupBy("user_id")
-        .agg(
-            F.sum(F.size("cities")).alias("travel_count"),
-            F.flatten(_in_order(F.col("cities"), "slice")).alias("travel_array"),
-        )
+        activity.withColumn("slice", time_slot("ts", SLICE_WIDTH))
+        .withColumn("leaves", _is_leaving("user_id", "slice"))
+        .where("leaves")
+        .withColumn("leaves", _is_leaving("user_id"))
     )
 
 
+def _travel_columns() -> list[Column]:
+    """Aggregates over an `_outline`: the number of visits, and their cities in order."""
+    visits = F.sort_array(F.collect_list(F.when(F.col("leaves"), F.struct("ts", "event_id", "city"))))
+    return [F.count_if("leaves").alias("travel_count"), visits["city"].alias("travel_array")]
+
+
+def travel_history(activity: DataFrame) -> DataFrame:
+    """Each user's cities in order, consecutive repeats collapsed, and their number."""
+    return _outline(activity).where("leaves").groupBy("user_id").agg(*_travel_columns())
+
+
 def user_mart(events_city: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
-    """One row per active user: current city, home city, travel history and local time."""
-    activity = user_activity(events_city)
-    places = (
-        city_days(activity, _last_seen())
+    """One row per active user: current city, home city, travel history and local time.
+
+    All four come from one pass over the events and need no join.
+    """
+    days = _with_streak(_outline(user_activity(events_city)).withColumn("day", day_of("ts")))
+    home = latest_home(home_days)["city"].alias("home_city")
+    return (
+        days.where(F.col("leaves") | (F.col("streak") >= home_days))
         .groupBy("user_id")
-        .agg(F.max("last").alias("last"), latest_home(home_days)["city"].alias("home_city"))
-        .select("user_id", "home_city", *_current_columns())
+        .agg(_last_seen(), home, *_travel_columns())
+        .select("*", *_current_columns())
+        .select(*schemas.DM_USER.names)
     )
-    return places.join(travel_history(activity), "user_id").select(*schemas.DM_USER.names)
 
 
 def last_position(events_city: DataFrame) -> DataFrame:

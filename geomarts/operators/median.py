@@ -1,86 +1,110 @@
-"""Geometric medians on the sphere, for all groups at once.
+"""Geometric medians on the sphere, for all groups at once and for groups of any size.
 
-This is Weiszfeld's iteration with a line search. A pass tries several step lengths per group and
-reduces the positions to a few sums before the shuffle, so a group may be of any size.
+Spark reduces a group's positions to weighted cells that are fine near a guessed centre and coarse
+far from it. There are at most some tens of thousands, however many positions there are, and their
+median is found in memory. A second pass, centred on that median, leaves an error of about a
+thousandth of the mean distance.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import EARTH_RADIUS_KM, unit_vector
-from geomarts.operators.ranking import first_per_group
-from geomarts.operators.skew import CrowdedKeys
+from geomarts.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector
+from geomarts.operators.skew import CrowdedKeys, spread
+from geomarts.sources.schemas import DOUBLE, columns
 from geomarts.sources.scratch import materialize
 
-_AXES = "xyz"
-_STEP_LENGTHS = (1.0, 2.0, 4.0, 12.0, 48.0)
-_MOST_PASSES = 60
+_AXES = ("x", "y", "z")
+_PASSES = 2
+
+# A cell's side is at most its distance from the centre divided by this.
+_CELLS_PER_DISTANCE = 8
+
+# One metre on the unit sphere. Positions closer than this to a centre count as on top of it.
+_METRE = 0.001 / EARTH_RADIUS_KM
 
-# Distances are smoothed by this much, so that the slope also vanishes on top of a position.
-_SMOOTHING_KM = 0.004
-_RELATIVE_ERROR = 0.008
+_STARTS = 64
+_MOST_STEPS = 500
+_FLAT_SLOPE = 0.001
 
 
 def geometric_medians(positions: DataFrame, group: str) -> DataFrame:
-    """Per group: its `positions`, and the `lat` and `lon` with the least `mean_km` to them.
+    """Per group: its `positions`, and the `lat` and `lon` with the least `mean_km` to them."""
+    points = materialize(positions.select(group, "lat", "lon"))
+    by_group, vectors = CrowdedKeys(points, [group]), points.withColumns(unit_vector())
+    centres = vectors.groupBy(group).agg(*(F.avg(a).alias(f"centre_{a}") for a in _AXES))
+    for _ in range(_PASSES):
+        cells = _weighted_cells(by_group.join(vectors, materialize(centres)), group)
+        centres = _medians_of_cells(cells, group)
+
+    medians = centres.selectExpr(
+        group,
+        "degrees(atan2(centre_z, hypot(centre_x, centre_y))) AS median_lat",
+        "degrees(atan2(centre_y, centre_x)) AS median_lon",
+    )
+    km = distance_km("lat", "lon", "median_lat", "median_lon")
+    return (
+        by_group.join(points, materialize(medians))
+        .groupBy(group, "median_lat", "median_lon")
+        .agg(F.count("*").alias("positions"), F.avg(km).alias("mean_km"))
+        .withColumnsRenamed({"median_lat": "lat", "median_lon": "lon"})
+    )
 
-    A group is done when its slope proves the mean to be within 0.8% plus 8 metres of the least.
-    The proof needs the positions to lie within a quarter of the globe's circumference.
-    """
-    points = materialize(positions.withColumns(unit_vector()).select(group, *_AXES))
-    crowded = CrowdedKeys(points, [group])
-    # The nudge gives a direction to positions whose vectors cancel out.
-    trials = points.groupBy(group).agg(*((F.avg(a) + 1e-15).alias(f"at_{a}") for a in _AXES))
-
-    # The best point is at most twice the mean distance away, and the slope bounds the gain per km.
-    possible_gain = 2 * F.col("mean_km") * _length("pull")
-    is_done = possible_gain <= _RELATIVE_ERROR * F.col("mean_km") + _SMOOTHING_KM
-    finished = []
-    for passes_left in reversed(range(_MOST_PASSES)):
-        best = materialize(_best_trial(crowded.join(points, _normalized(trials, group)), group))
-        moving = best.where(~is_done)
-        if not passes_left or moving.isEmpty():
-            finished.append(best)
-            break
-        finished.append(best.where(is_done))
-        trials = _steps(moving, group)
-
-    lat = F.degrees(F.atan2("at_z", F.hypot("at_x", "at_y"))).alias("lat")
-    lon = F.degrees(F.atan2("at_y", "at_x")).alias("lon")
-    return reduce(DataFrame.unionByName, finished).select(group, "positions", lat, lon, "mean_km")
-
-
-def _length(vector: str) -> Column:
-    return F.expr(f"sqrt({' + '.join(f'pow({vector}_{a}, 2)' for a in _AXES)})")
-
-
-def _normalized(trials: DataFrame, group: str) -> DataFrame:
-    on_sphere = (f"at_{a} / length AS at_{a}" for a in _AXES)
-    return trials.withColumn("length", _length("at")).selectExpr(group, *on_sphere).distinct()
-
-
-def _best_trial(pairs: DataFrame, group: str) -> DataFrame:
-    """Each group's best trial point, with the `pull` and `weight` of the positions there."""
-    chord = f"sqrt({' + '.join(f'pow({a} - at_{a}, 2)' for a in _AXES)})"
-    towards = "angle / greatest(sin(angle), 1e-15) / smoothed"
-    sums = [
-        "count(*) AS positions",
-        f"avg(angle) * {EARTH_RADIUS_KM}D AS mean_km",
-        "avg(smoothed) AS objective",
-        "avg(1 / smoothed) AS weight",
-        *(f"avg(({a} - cos(angle) * at_{a}) * {towards}) AS pull_{a}" for a in _AXES),
-    ]
-    measured = (
-        pairs.selectExpr("*", f"2 * asin(least({chord} / 2, 1)) AS angle")
-        .selectExpr("*", f"sqrt(angle * angle + {(_SMOOTHING_KM / EARTH_RADIUS_KM) ** 2}D) smoothed")
-        .groupBy(group, *(f"at_{a}" for a in _AXES))
-        .agg(*map(F.expr, sums))
+
+def _weighted_cells(vectors: DataFrame, group: str) -> DataFrame:
+    """The number of positions, as `weight`, and their mean vector in each cell around a centre."""
+    offsets = [F.col(a) - F.col(f"centre_{a}") for a in _AXES]
+    distance = F.sqrt(sum(offset * offset for offset in offsets)) + _METRE
+    side = F.pow(2.0, F.floor(F.log2(distance))) / _CELLS_PER_DISTANCE
+    return (
+        vectors.withColumn("side", side)
+        .groupBy(group, "side", *(F.floor(offset / F.col("side")) for offset in offsets))
+        .agg(F.count("*").alias("weight"), *(F.avg(a).alias(a) for a in _AXES))
+        .select(group, "weight", *_AXES)
     )
-    return first_per_group(measured, [group], ["objective", *(f"at_{a}" for a in _AXES)])
 
 
-def _steps(best: DataFrame, group: str) -> DataFrame:
-    moved = (f"at_{a} + stride * pull_{a} / weight AS at_{a}" for a in _AXES)
-    return best.withColumn("stride", F.explode(F.lit(list(_STEP_LENGTHS)))).selectExpr(group, *moved)
+def _medians_of_cells(cells: DataFrame, group: str) -> DataFrame:
+    """Weiszfeld's iteration over each group's cells, from their mean and from their best cell.
+
+    The second start matters where positions span much of the globe, and the mean distance can have
+    several minima. The helpers are nested so that they reach executors without this package.
+    """
+
+    def unit(vectors: np.ndarray) -> np.ndarray:
+        # The nudge gives a direction to vectors that cancel out.
+        return (vectors + 1e-15) / np.linalg.norm(vectors + 1e-15, axis=-1, keepdims=True)
+
+    def angles(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
+        return 2 * np.arcsin(np.minimum(np.linalg.norm(points - centre, axis=1) / 2, 1))
+
+    def descend(points: np.ndarray, shares: np.ndarray, centre: np.ndarray) -> np.ndarray:
+        for _ in range(_MOST_STEPS):
+            apart = angles(points, centre)
+            towards = (points - np.outer(np.cos(apart), centre)) / np.sinc(apart / np.pi)[:, None]
+            attraction = shares / np.hypot(apart, _METRE)
+            pull = attraction @ towards
+            if np.linalg.norm(pull) < _FLAT_SLOPE:
+                break
+            centre = unit(centre + pull / attraction.sum())
+        return centre
+
+    def median(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(a, "ascending") for a in _AXES])
+        points = unit(np.stack([table[a].to_numpy() for a in _AXES], axis=1))
+        shares = table["weight"].to_numpy() / table["weight"].to_numpy().sum()
+
+        def mean_angle(centre: np.ndarray) -> float:
+            return shares @ angles(points, centre)
+
+        tried = np.unique(np.searchsorted(shares.cumsum(), (np.arange(_STARTS) + 0.5) / _STARTS))
+        starts = unit(shares @ points), min(points[tried], key=mean_angle)
+        best = min((descend(points, shares, start) for start in starts), key=mean_angle)
+        found = {f"centre_{a}": [value] for a, value in zip(_AXES, best)}
+        return pa.table({group: table[group][:1], **found})
+
+    centre = {f"centre_{a}": DOUBLE for a in _AXES}
+    schema = columns(**{group: cells.schema[group].dataType}, **centre)
+    return spread(cells, group).groupBy(group).applyInArrow(median, schema)

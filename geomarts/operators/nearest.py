@@ -2,162 +2,87 @@
 
 Points are never compared with all sites. The globe is cut into cells (see `functions.cube`), each
 cell keeps the sites that can be nearest somewhere in it, and cells with many are cut again. A
-point then meets only the sites of its own cell.
-"""
+point then meets only the sites of its own cell, as one short array.
 
-from functools import reduce
+Points have `lat` and `lon`. Sites have a unique `site_id`, which breaks ties, `site_lat` and
+`site_lon`. Up to `BROADCAST_SITES` sites are indexed once and broadcast, so the points are read
+once and not shuffled. Beyond that, Spark builds the index and both sides stay distributed.
+"""
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.functions import cube
-from geomarts.functions.geo import (
-    distance_km,
-    haversine_sql,
-    haversine_to_km,
-    is_located,
-    unit_vector,
-)
-from geomarts.operators.ranking import top_per_group
-from geomarts.operators.site_index import SITES_PER_CELL, SiteIndex, build_site_index
-from geomarts.operators.skew import CrowdedKeys, lookup_join, pair_join
+from geomarts.functions.geo import arc_km_sql, haversine_sql, is_located
+from geomarts.operators import site_index, site_partitions
+from geomarts.operators.skew import lookup_join
 from geomarts.sources.scratch import materialize
 
-BROADCAST_SITES = 2_000
+BROADCAST_SITES = 10_000
 
-# A cell is not cut further once it has no more than this many positions or spare sites.
-_SMALL_CELL = 32
-_SITE = ("site_id", "site_lat", "site_lon")
+# Lists up to this length are unrolled, as Spark compiles plain expressions but interprets lambdas.
+_UNROLLED_SITES = 5
 
 
 def nearest_join(points: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add to each point its nearest site and the distance `dist` in kilometres.
-
-    Points have `lat` and `lon`. Sites have a unique `site_id`, which breaks ties, `site_lat` and
-    `site_lon`; the id and any further columns are added to the points. They are null where the
-    point is not located or no site is.
+    """Add to each point `dist` in kilometres, and the id and further columns of its nearest site.
 
-    Up to `BROADCAST_SITES` sites are indexed and broadcast, so the points are not shuffled.
-    Beyond that, both sides stay distributed.
+    No point is lost: the added columns are null where it is not located or no site is.
     """
     sites = sites.where(is_located("site_lat", "site_lon"))
-    details = [name for name in sites.columns if name not in _SITE[1:]]
-    first_sites = sites.limit(BROADCAST_SITES + 1).toArrow()
-    if first_sites.num_rows == 0:
-        nulls = {name: F.lit(None).cast(sites.schema[name].dataType) for name in details}
-        joined = points.withColumns(nulls | {"dist": F.lit(None).cast("double")})
-    elif first_sites.num_rows <= BROADCAST_SITES:
-        known = points.sparkSession.createDataFrame(first_sites.select(details))
-        found = _look_up(points, build_site_index(first_sites))
-        joined = found.join(F.broadcast(known), "site_id", "left")
+    details = [name for name in sites.columns if name not in ("site_lat", "site_lon")]
+    few = _collect_if_few(sites)
+    if few is None:
+        found = materialize(_nearest_candidate(site_partitions.with_candidates(points, sites, 1)))
+        joined = lookup_join(found, sites.select(*details), ["site_id"], "left")
     else:
-        nearest = materialize(nearest_sites(points, sites, 1).drop("rank"))
-        described = lookup_join(nearest, sites.select(*details), ["site_id"])
-        joined = lookup_join(points, described, ["lat", "lon"], "left")
+        index = site_index.build(few, 1)
+        found = _nearest_candidate(index.with_candidates(points), index.longest_list)
+        described = points.sparkSession.createDataFrame(few.select(details))
+        joined = found.join(F.broadcast(described), "site_id", "left")
     return joined.select(*points.columns, "dist", *details)
 
 
-def _look_up(points: DataFrame, index: SiteIndex) -> DataFrame:
-    """Find each point's unsplit cell in the index, and the nearest of the sites listed there."""
-    cell = cube.cell_sql(len(index.split))
-    for level, numbers in reversed(list(enumerate(index.split))):
-        here = cube.cell_sql(level)
-        cell = f"IF({here} IN ({', '.join(f'{number}L' for number in numbers)}), {cell}, {here})"
+def with_nearest_sites(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
+    """Add `nearest`: `dist` and `site_id` of the `k` nearest sites, in that order.
 
-    def scored(site: str) -> str:
-        angle = haversine_sql("lat", "lon", f"{site}.site_lat", f"{site}.site_lon")
-        return f"struct({angle} AS _haversine, {site}.site_id AS site_id)"
-
-    # Short lists are unrolled, because Spark compiles plain expressions but interprets lambdas.
-    if index.longest_list <= SITES_PER_CELL:
-        places = range(index.longest_list)
-        slots = (f"IF(size(_sites) > {n}, {scored(f'_sites[{n}]')}, NULL)" for n in places)
-        best = f"least({', '.join(slots)}, NULL)"
+    The array is shorter if there are fewer located sites, and null where there is nothing to list.
+    """
+    sites = sites.where(is_located("site_lat", "site_lon"))
+    few = _collect_if_few(sites)
+    if few is None:
+        listed = site_partitions.with_candidates(points, sites, k)
     else:
-        best = f"array_min(transform(_sites, site -> {scored('site')}))"
+        listed = site_index.build(few, k).with_candidates(points)
+    measured = f"struct({arc_km_sql(_haversine_to('site'))} AS dist, site.site_id AS site_id)"
+    nearest = f"slice(sort_array(transform(_sites, site -> {measured})), 1, {k}) AS nearest"
+    return listed.selectExpr(*points.columns, nearest)
 
-    # Unlike a projection, `inline` keeps later filters from evaluating the search a second time.
-    return (
-        cube.with_cube_position(points)
-        .withColumn("_cell", F.expr(cell))
-        .join(F.broadcast(points.sparkSession.createDataFrame(index.cells)), "_cell", "left")
-        .selectExpr("*", f"inline_outer(array({best}))")
-        .withColumn("dist", haversine_to_km("_haversine"))
-    )
 
+def _collect_if_few(sites: DataFrame) -> pa.Table | None:
+    first = sites.limit(BROADCAST_SITES + 1).toArrow()
+    return first if first.num_rows <= BROADCAST_SITES else None
 
-def nearest_sites(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
-    """The `k` nearest located sites of each distinct located position among the points.
 
-    Returns `lat`, `lon`, `site_id`, `dist` and `rank`, by distance and then id.
-    """
-    distinct = points.where(is_located()).select("lat", "lon").distinct()
-    positions = materialize(cube.with_cube_position(distinct))
-    # Of sites that share a position, only the first k can ever be listed.
-    eligible = top_per_group(sites.select(*_SITE), _SITE[1:], ["site_id"], k)
-
-    contenders, settled = materialize(_on_every_face(eligible)), []
-    for level in range(1, cube.DEEPEST_LEVEL + 1):
-        contenders = materialize(_refine(contenders, positions, level, k))
-        crowded = materialize(
-            contenders.where(F.col("_positions") > _SMALL_CELL)
-            .groupBy("_cell")
-            .count()
-            .where(F.col("count") > _SMALL_CELL + k)
-        )
-        if level == cube.DEEPEST_LEVEL or crowded.isEmpty():
-            settled.append(contenders)
-            break
-        by_cell = CrowdedKeys(contenders, ["_cell"])
-        settled.append(by_cell.join(contenders, crowded, "left_anti"))
-        contenders = by_cell.join(contenders, crowded, "left_semi").drop("_positions")
-
-    # Exactly one of the nested cells around a position is settled.
-    cells = F.array(*(F.expr(cube.cell_sql(level + 1)) for level in range(len(settled))))
-    probes = positions.select("lat", "lon", F.explode(cells).alias("_cell"))
-    candidates = reduce(DataFrame.unionByName, settled).select("_cell", *_SITE)
-    measured = pair_join(probes, candidates, ["_cell"]).select(
-        "lat", "lon", "site_id", distance_km("lat", "lon", "site_lat", "site_lon").alias("dist")
-    )
-    return top_per_group(measured, ["lat", "lon"], ["dist", "site_id"], k)
+def _haversine_to(site: str) -> str:
+    return haversine_sql("lat", "lon", f"{site}.site_lat", f"{site}.site_lon")
 
 
-def _on_every_face(sites: DataFrame) -> DataFrame:
-    faces = (
-        f"struct({cube.FIRST_FACE + n << cube.ROW_BITS}L AS _cell,"
-        f" struct({a} AS a, {b} AS b, {sign} * {w} AS w) AS _view)"
-        for n, (a, b, w, sign) in enumerate(cube.FACES)
-    )
-    vectors = sites.withColumns(unit_vector("site_lat", "site_lon"))
-    return vectors.selectExpr(*_SITE, f"inline(array({', '.join(faces)}))")
-
-
-def _refine(contenders: DataFrame, positions: DataFrame, level: int, k: int) -> DataFrame:
-    """Hand each cell's sites to its occupied children, less those that k others beat there."""
-    children = positions.groupBy(
-        F.expr(cube.cell_sql(level - 1)).alias("_cell"),
-        F.expr(cube.cell_sql(level)).alias("_child"),
-        cube.centre(cube.index_at("_column", level), level).alias("_u"),
-        cube.centre(cube.index_at("_row", level), level).alias("_v"),
-    ).agg(F.count("*").alias("_positions"))
-    by_cell = CrowdedKeys(contenders, ["_cell"], rows_per_part=4096)
-
-    def closeness(site: Column) -> Column:
-        return site["a"] * F.col("_u") + site["b"] * F.col("_v") + site["w"]
-
-    view = F.col("_view")
-    inherited = by_cell.pair(contenders, children)
-    leaders = (
-        top_per_group(inherited, ["_child"], [-closeness(view), "site_id"], k)
-        .groupBy(*children.columns)
-        .agg(F.collect_list(view).alias("_leaders"))
-    )
+def _nearest_candidate(points: DataFrame, longest_list: int | None = None) -> DataFrame:
+    """Replace each point's `_sites` by the `site_id` and `dist` of the nearest of them."""
+
+    def scored(site: str) -> str:
+        return f"struct({_haversine_to(site)} AS _haversine, {site}.site_id AS site_id)"
 
-    def is_beaten_by(leader: Column) -> Column:
-        slope = F.abs(leader["a"] - view["a"]) + F.abs(leader["b"] - view["b"])
-        lead = closeness(leader) - closeness(view)
-        return leader.isNotNull() & (lead > slope * cube.half_side(level) + cube.TOLERANCE)
+    if longest_list and longest_list <= _UNROLLED_SITES:
+        places = range(longest_list)
+        slots = (f"IF(size(_sites) > {n}, {scored(f'_sites[{n}]')}, NULL)" for n in places)
+        best = f"least({', '.join(slots)}, NULL)"
+    else:
+        best = f"array_min(transform(_sites, site -> {scored('site')}))"
 
-    beaten = reduce(Column.__and__, (is_beaten_by(F.get("_leaders", n)) for n in range(k)))
-    survivors = by_cell.pair(contenders, leaders).where(~beaten)
-    return survivors.select(F.col("_child").alias("_cell"), "_positions", *_SITE, "_view")
+    # Unlike a projection, `inline` keeps later filters from evaluating the search a second time.
+    kept = [name for name in points.columns if name != "_sites"]
+    return points.selectExpr(*kept, f"inline_outer(array({best}))").selectExpr(
+        *kept, "site_id", f"{arc_km_sql('_haversine')} AS dist"
+    )

@@ -1,75 +1,114 @@
-"""For a short list of sites, the few that can be nearest in each cell of the globe."""
+"""For a short list of sites, the few that can be nearest in each cell of the globe.
+
+The index has a bounded size, so it is built in memory and broadcast to the points.
+"""
 
 from collections import deque
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geomarts.functions import cube
 
-SITES_PER_CELL = 5
+# A cell is cut while it lists more sites than this, or than its share of a long list of sites.
+_SITES_PER_CELL = 5
+_SHARE_PER_CELL = 1 / 200
 
-# Bounds the index, at 64 cells per split. Cells left unsplit just list more sites.
-_MOST_SPLITS = 2048
+# Bounds the index, at 64 cells per cut. Cells left uncut just list more sites.
+_MOST_CUTS = 2048
 
-# In a cell, each site is compared with this many of those nearest to the centre.
+# Before a cell is cut, each of its sites is compared with this many of those nearest its centre.
 _RIVALS = 32
 
 
 @dataclass(frozen=True)
 class SiteIndex:
-    """`cells` lists the `_sites` of each unsplit `_cell`; `split` names the others, by level."""
+    """`cells` lists the `_sites` of each uncut `_cell`; `cut` names the others, by level."""
 
     cells: pa.Table
-    split: list[list[int]]
+    cut: list[list[int]]
     longest_list: int
 
-
-def _unbeaten(sites: np.ndarray, rivals: np.ndarray, centre: np.ndarray, level: int) -> np.ndarray:
-    """For each site, whether no rival is nearer throughout the cell."""
-    ahead = rivals[:, None, :] - sites[None, :, :]
-    least_lead = ahead @ centre - np.abs(ahead[..., :2]).sum(axis=2) * cube.half_side(level)
-    return (least_lead <= cube.TOLERANCE).all(axis=0)
-
-
-def _contenders(view: np.ndarray, members: np.ndarray, column: int, row: int, level: int):
-    """The members that may be nearest somewhere in the cell; `view` holds all sites' (a, b, w)."""
-    centre = np.array([cube.centre(column, level), cube.centre(row, level), 1.0])
-    members = members[np.argsort(-(view[members] @ centre))]
-    members = members[_unbeaten(view[members], view[members[:1]], centre, level)]
-    if len(members) <= SITES_PER_CELL:
-        return members
-    return members[_unbeaten(view[members], view[members[:_RIVALS]], centre, level)]
-
-
-def build_site_index(sites: pa.Table) -> SiteIndex:
-    """Index at least one site, given as `site_id`, `site_lat` and `site_lon`."""
-    sites = sites.group_by(["site_lat", "site_lon"]).aggregate([("site_id", "min")])
-    sites = sites.rename_columns({"site_id_min": "site_id"}).sort_by("site_id")
-    lat, lon = (np.radians(sites[name].to_numpy()) for name in ("site_lat", "site_lon"))
-    axes = {"x": np.cos(lat) * np.cos(lon), "y": np.cos(lat) * np.sin(lon), "z": np.sin(lat)}
-    views = [np.stack([axes[a], axes[b], sign * axes[w]], axis=1) for a, b, w, sign in cube.FACES]
-
+    def with_candidates(self, points: DataFrame) -> DataFrame:
+        """Add the `_sites` of the uncut cell that holds each point; null if it is not located."""
+        cell = cube.cell_sql(len(self.cut))
+        for level, numbers in reversed(list(enumerate(self.cut))):
+            here, listed = cube.cell_sql(level), ", ".join(f"{number}L" for number in numbers)
+            cell = f"IF({here} IN ({listed}), {cell}, {here})"
+        return (
+            cube.with_cube_position(points)
+            .selectExpr(*points.columns, f"{cell} AS _cell")
+            .join(F.broadcast(points.sparkSession.createDataFrame(self.cells)), "_cell", "left")
+            .drop("_cell")
+        )
+
+
+def build(sites: pa.Table, k: int) -> SiteIndex:
+    """Index located sites so that each cell lists the `k` nearest to any point in it."""
+    sites = _first_at_each_position(sites.select(["site_id", "site_lat", "site_lon"]), k)
+    longest = max(_SITES_PER_CELL, int(len(sites) * _SHARE_PER_CELL)) + 3 * (k - 1)
     everyone = np.arange(len(sites))
-    waiting = deque((view, everyone, cube.FIRST_FACE + n, 0, 0) for n, view in enumerate(views))
-    split = [[] for _ in range(cube.DEEPEST_LEVEL)]
-    listed, splits_left = {}, _MOST_SPLITS
+    faces = enumerate(_face_views(sites), start=cube.FIRST_FACE)
+    waiting = deque((view, everyone, column, 0, 0) for column, view in faces)
+    listed, cut, cuts_left = {}, [[] for _ in range(cube.DEEPEST_LEVEL)], _MOST_CUTS
+
     while waiting:
         view, members, column, row, level = waiting.popleft()
-        members = _contenders(view, members, column, row, level)
+        if len(members) > longest:
+            (stays,) = _contenders(view[members], [column], [row], level, k, k + _RIVALS)
+            members = members[stays]
         cell = (column << cube.ROW_BITS) + row
-        if len(members) <= SITES_PER_CELL or level == cube.DEEPEST_LEVEL or not splits_left:
+        if len(members) <= longest or level == cube.DEEPEST_LEVEL or not cuts_left:
             listed[cell] = members
             continue
-        split[level].append(cell)
-        splits_left -= 1
-        for right, up in np.ndindex(cube.SPLIT, cube.SPLIT):
-            child = column * cube.SPLIT + right, row * cube.SPLIT + up
-            waiting.append((view, members, *child, level + 1))
+        cut[level].append(cell)
+        cuts_left -= 1
+        right, up = np.divmod(np.arange(cube.SPLIT**2), cube.SPLIT)
+        columns, rows = (column * cube.SPLIT + right).tolist(), (row * cube.SPLIT + up).tolist()
+        inherits = _contenders(view[members], columns, rows, level + 1, k, k + 2)
+        for stays, *child in zip(inherits, columns, rows):
+            waiting.append((view, members[stays], *child, level + 1))
 
     lengths = [len(members) for members in listed.values()]
-    entries = sites.take(np.concatenate(list(listed.values()))).to_struct_array().combine_chunks()
+    chosen = sites.take(np.concatenate(list(listed.values())))
+    entries = pa.StructArray.from_arrays(
+        [column.combine_chunks() for column in chosen.columns], chosen.column_names
+    )
     lists = pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), entries)
     cells = pa.table({"_cell": list(listed), "_sites": lists})
-    return SiteIndex(cells, [numbers for numbers in split if numbers], max(lengths))
+    return SiteIndex(cells, [numbers for numbers in cut if numbers], max(lengths))
+
+
+def _first_at_each_position(sites: pa.Table, k: int) -> pa.Table:
+    """Of the sites that share a position, only the `k` with the lowest ids can ever be listed."""
+    sites = sites.sort_by([(name, "ascending") for name in ("site_lat", "site_lon", "site_id")])
+    lat, lon = sites["site_lat"].to_numpy(), sites["site_lon"].to_numpy()
+    is_early = np.ones(len(sites), dtype=bool)
+    is_early[k:] = (lat[k:] != lat[:-k]) | (lon[k:] != lon[:-k])
+    return sites.filter(is_early)
+
+
+def _face_views(sites: pa.Table) -> list[np.ndarray]:
+    """For each face, the (a, b, w) of all sites."""
+    lat, lon = (np.radians(sites[name].to_numpy()) for name in ("site_lat", "site_lon"))
+    axes = {"x": np.cos(lat) * np.cos(lon), "y": np.cos(lat) * np.sin(lon), "z": np.sin(lat)}
+    return [np.stack([axes[a], axes[b], sign * axes[w]], axis=1) for a, b, w, sign in cube.FACES]
+
+
+def _contenders(
+    sites: np.ndarray, columns: list[int], rows: list[int], level: int, k: int, rivals: int
+) -> np.ndarray:
+    """For each cell and site, whether fewer than `k` rivals are nearer throughout the cell."""
+    a, b, w = sites.T
+    u, v = (cube.centre(np.array(index), level)[:, None] for index in (columns, rows))
+    closeness = a * u + b * v + w
+    leaders = np.argpartition(-closeness, min(rivals, len(sites)) - 1, axis=1)[:, :rivals]
+    defeats = np.zeros(closeness.shape, dtype=int)
+    for leader in leaders.T[:, :, None]:
+        lead = np.take_along_axis(closeness, leader, axis=1) - closeness
+        slope = np.abs(a[leader] - a) + np.abs(b[leader] - b)
+        defeats += lead > slope * cube.half_side(level) + cube.TOLERANCE
+    return defeats < k

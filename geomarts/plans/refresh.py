@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from geomarts.marts.suggestions import RADIUS_KM
 from geomarts.marts.users import HOME_DAYS
 from geomarts.plans.build import build_dm_rec_sys, build_dm_region, build_dm_user, build_events_city
-from geomarts.sources.files import SharedPath
-from geomarts.sources.inputs import read_gazetteer, read_stage
-from geomarts.sources.tables import (
-    Table,
+from geomarts.sources import schemas
+from geomarts.sources.inputs import check_schema, files_version
+from geomarts.sources.layout import (
     dm_rec_sys_table,
     dm_region_table,
     dm_user_table,
     events_city_table,
 )
+from geomarts.sources.tables import Table
 
 
 def stored_tables(spark: SparkSession, events_city_path: str, marts_path: str) -> dict[str, Table]:
@@ -62,10 +62,10 @@ def refresh_all_marts(
     labelled with that identity, so a restart redoes only the rest, and a run on other input
     redoes everything. The first job to fail ends the run.
     """
-    inputs = read_stage(spark, stage_path), read_gazetteer(spark, gazetteer_path)
-    files = [sorted(table.inputFiles()) for table in inputs]
-    versions = [SharedPath(spark, path).size_and_time() for path in (stage_path, gazetteer_path)]
-    run = hashlib.sha256(repr((run_id, home_days, radius_km, files, versions)).encode()).hexdigest()
+    check_schema(spark, stage_path, schemas.STAGE)
+    check_schema(spark, gazetteer_path, schemas.GAZETTEER)
+    versions = [files_version(spark, path) for path in (stage_path, gazetteer_path)]
+    run = hashlib.sha256(repr((run_id, home_days, radius_km, versions)).encode()).hexdigest()
 
     paths = spark, events_city_path, marts_path
     jobs = {

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import haversine_to_km, is_located
+from geomarts.functions.geo import arc_km_sql, is_located
 from geomarts.marts.events import distinct_records, with_nearest_city
 from geomarts.operators.skew import CrowdedKeys, lookup_join
 from geomarts.sources.scratch import materialize
@@ -89,7 +89,7 @@ def with_legacy_city(positions: DataFrame, gazetteer: DataFrame) -> DataFrame:
         .withColumn("angle", legacy_haversine(F.col("lat"), F.col("lon")))
         .groupBy(*positions.columns)
         .agg(F.min(defined).alias("best"))
-        .select("*", "best.legacy_city", haversine_to_km("best.angle").alias("legacy_dist"))
+        .select("*", "best.legacy_city", F.expr(arc_km_sql("best.angle")).alias("legacy_dist"))
         .drop("best")
     )
 

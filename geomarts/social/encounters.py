@@ -10,9 +10,8 @@ from geomarts.functions.events import actor, event_time
 from geomarts.functions.geo import distance_km, is_located
 from geomarts.functions.grid import BandGrid
 from geomarts.marts.suggestions import PAIR, as_pair
-from geomarts.operators.nearest import nearest_sites
-from geomarts.operators.ranking import top_per_group
-from geomarts.operators.skew import lookup_join, pair_join
+from geomarts.operators.nearest import with_nearest_sites
+from geomarts.operators.skew import pair_join
 from geomarts.sources.scratch import materialize
 
 
@@ -20,14 +19,11 @@ def nearest_users(positions: DataFrame, k: int = 5) -> DataFrame:
     """The `k` other users nearest to each user's `lat` and `lon`, however far away."""
     users = materialize(positions.select("user_id", "lat", "lon"))
     # One more is sought, since a user is usually among those nearest to their own position.
-    nearest = nearest_sites(users, users.toDF("site_id", "site_lat", "site_lon"), k + 1)
-    neighbours = (
-        lookup_join(users, nearest, ["lat", "lon"])
-        .where("site_id <> user_id")
-        .selectExpr("user_id", "site_id AS neighbour_id", "dist AS km")
+    found = with_nearest_sites(users, users.toDF("site_id", "site_lat", "site_lon"), k + 1)
+    others = F.filter("nearest", lambda site: site["site_id"] != F.col("user_id"))
+    return found.select("user_id", F.posexplode(F.slice(others, 1, k))).selectExpr(
+        "user_id", "pos + 1 AS rank", "col.site_id AS neighbour_id", "col.dist AS km"
     )
-    ranked = top_per_group(neighbours, ["user_id"], ["km", "neighbour_id"], k)
-    return ranked.select("user_id", "rank", "neighbour_id", "km")
 
 
 def co_located_users(

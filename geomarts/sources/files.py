@@ -33,11 +33,6 @@ class SharedPath:
         """Whether the folder holds anything that Spark would read."""
         return any(not name.startswith(("_", ".")) for name in self.names())
 
-    def size_and_time(self) -> tuple[int, int]:
-        """Bytes under the path, and when it was last modified."""
-        size = self._system.getContentSummary(self._path).getLength()
-        return size, self._system.getFileStatus(self._path).getModificationTime()
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -35,6 +35,13 @@ def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
         raise SchemaError(f"{path}: {'; '.join(differences)}")
 
 
+def files_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Two numbers that change when a file under the path is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    stamp = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.bit_xor(stamp)).first())
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns of a table, after checking that it has them."""
     check_schema(spark, path, schema)

@@ -1,28 +1,30 @@
 """Stored tables: plain Parquet folders that any Spark job can read, changed in restartable steps.
 
 A full write is Spark's overwrite, and its `_SUCCESS` marker says that it ended. A partial change
-first saves its rows in a journal folder beside the table and only then touches the table, so a
-change that was stopped can be finished from the journal. A table has one writer at a time.
+goes through the table's journal. A table has one writer at a time.
 """
 
 import json
-import posixpath
 import secrets
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geomarts.operators.skew import spread
-from geomarts.sources import schemas
-from geomarts.sources.files import OwnFolder, SharedPath
+from geomarts.sources.files import SharedPath
+from geomarts.sources.journal import Change, Journal
+from geomarts.sources.schemas import TEXT
 from geomarts.sources.scratch import materialize
 
-_ROWS_PER_TASK = 1_000_000
-_SIDES = ("old", "new")
+# A partition with no more rows than this is written by one task, as one file.
+_ROWS_PER_FILE = 1_000_000
+
+# Spark files the empty string under this name. No table here has null partition values.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class IncompleteTableError(RuntimeError):
@@ -33,7 +35,8 @@ class IncompleteTableError(RuntimeError):
 class Table:
     """A Parquet table with a declared schema, a unique key and at most one partition column.
 
-    `small_partitions` promises that no partition outgrows one task, whatever the input.
+    Partitions are named by their value as text. `small_partitions` promises that none outgrows
+    one task, whatever the input.
     """
 
     spark: SparkSession
@@ -44,19 +47,36 @@ class Table:
     small_partitions: bool = False
 
     def is_complete(self) -> bool:
-        return self._file("_SUCCESS").exists() and not self._unfinished_changes()
+        return self._file("_SUCCESS").exists() and not self._journal.pending()
 
-    def read(self) -> DataFrame:
-        """The stored rows; fails rather than return those of a half-written table."""
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The stored rows, or those of some partitions. Fails if the table is half written."""
         if not self.is_complete():
             raise IncompleteTableError(f"{self.path} is absent or half-written; rerun its job")
-        return self._scan()
+        return self._scan(partitions)
+
+    def partitions(self) -> list[str]:
+        """The stored partitions."""
+        return sorted(self._folders())
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that rows belong to."""
+        return sorted(self._rows_per_partition(rows))
+
+    def in_partitions(self, partitions: Sequence[str]) -> Column:
+        """Whether a row belongs to one of these partitions."""
+        wanted = F.from_json(F.lit(json.dumps(list(partitions))), "array<string>")
+        return F.array_contains(wanted, F.col(self.partition).cast("string"))
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._save(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
-        for change in self._unfinished_changes():
-            (change / "pending").rename(change / "superseded")
+        arranged = self._arranged(rows, self.small_partitions)
+        # Spark deletes the old files in no particular order, so the marker is withdrawn first.
+        if self._file("_SUCCESS").exists():
+            self._file("_SUCCESS").rename(self._file("_REPLACING"))
+        for change in self._journal.pending():
+            change.close()
+        self._save(arranged, "overwrite", partitionOverwriteMode="static")
 
     def create_if_absent(self) -> None:
         """Start as an empty table unless rows, even those of an unfinished write, are there."""
@@ -64,27 +84,19 @@ class Table:
         if not self.is_complete() and not SharedPath(self.spark, self.path).has_data():
             self.write(self._no_rows())
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows belong to: one short value per folder of the table."""
-        values = rows.select(F.col(self.partition).cast("string")).distinct()
-        return sorted(value for (value,) in values.collect())
-
-    def in_partitions(self, values: Sequence[str]) -> Column:
-        """A filter that lets Spark skip all other partitions."""
-        wanted = F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-        return F.array_contains(wanted, F.col(self.partition).cast("string"))
-
-    def replace_partitions(self, values: Sequence[str], rows: DataFrame) -> None:
-        """Make the rows, which may derive from the table itself, the content of these partitions."""
-        if values:
-            self._change(rows, values, appended=[])
+    def replace_partitions(self, partitions: Sequence[str], rows: DataFrame) -> None:
+        """Make the rows, which may derive from the table, the content of these partitions."""
+        if partitions:
+            self._change(rows, partitions)
 
     def differences(
         self, stored: DataFrame, fresh: DataFrame, ignoring: Sequence[str] = ()
     ) -> DataFrame:
-        """The `old` and `new` row of each key where the two differ; null on a side that lacks it."""
+        """The `old` and `new` row of each key where they differ; null on a side that lacks it."""
         whole, key = F.struct(*self.schema.names), list(self.key)
-        old, new = (F.col(side).dropFields(*ignoring) if ignoring else F.col(side) for side in _SIDES)
+        old, new = F.col("old"), F.col("new")
+        if ignoring:
+            old, new = old.dropFields(*ignoring), new.dropFields(*ignoring)
         both = stored.select(*key, whole.alias("old")).join(
             fresh.select(*key, whole.alias("new")), key, "full"
         )
@@ -92,36 +104,29 @@ class Table:
 
     def apply(self, differences: DataFrame) -> None:
         """Put the new rows of `differences` in place of the old."""
-        self.update(*(differences.dropna(subset=side).select(f"{side}.*") for side in _SIDES))
+        removed, added = (differences.dropna(subset=s).select(f"{s}.*") for s in ("old", "new"))
+        self.update(removed, added)
 
     def update(self, removed: DataFrame, added: DataFrame) -> None:
-        """Take out the stored rows `removed` and put in the rows `added`.
+        """Take out the stored rows `removed` and put in the rows `added`; both are materialized.
 
-        Only partitions that lose a row are rewritten; the others get new files. Both arguments
-        are read more than once and should be materialized.
+        Only partitions that lose a row are rewritten. The others just get new files.
         """
-        stored, rewritten, appended = self.read(), [], []
-        if self.partition:
-            rewritten = self.partitions_of(removed)
-            appended = sorted(set(self.partitions_of(added)) - set(rewritten))
-            if not rewritten and not appended:
-                return
-            stored = stored.where(self.in_partitions(rewritten))
-        elif removed.isEmpty() and added.isEmpty():
+        rewritten = self.partitions_of(removed)
+        if not rewritten and added.isEmpty():
             return
+        stored = self.read(rewritten if self.partition else None)
         kept = stored.join(removed.select(*self.key), list(self.key), "left_anti")
-        self._change(kept.unionByName(added.select(*self.schema.names)), rewritten, appended)
+        self._change(kept.unionByName(added.select(*self.schema.names)), rewritten)
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose key is new to their partition, so that a repeat adds nothing."""
+    def insert_missing(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Add the rows whose key is new to their partitions, so that a repeat adds nothing."""
         self.recover()
-        missing = materialize(self._not_stored(rows, self.partitions_of(rows)))
-        if appended := self.partitions_of(missing):
-            self._change(missing, [], appended)
+        self._change(rows.join(self.read(partitions), list(self.key), "left_anti"), rewritten=[])
 
     def recover(self) -> None:
         """Finish the change that a stopped run left half done, if there is one."""
-        for change in self._unfinished_changes():
+        for change in self._journal.pending():
             self._carry_out(change, again=True)
 
     def label(self) -> str:
@@ -132,22 +137,32 @@ class Table:
     def set_label(self, text: str) -> None:
         self._file("_LABEL").write_text(text)
 
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, self.path)
+
     def _file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{name}")
 
-    def _journal(self) -> str:
-        parent, name = posixpath.split(self.path.rstrip("/"))
-        return posixpath.join(parent, "_journal", name)
-
-    def _unfinished_changes(self) -> list[SharedPath]:
-        journal = SharedPath(self.spark, self._journal())
-        changes = (journal / name for name in journal.names())
-        return [change for change in changes if (change / "pending").exists()]
-
-    def _scan(self) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if self.partition and self.schema[self.partition].dataType == schemas.TEXT:
-            # Spark files the empty string under its null partition; no partition value is null.
+    def _folders(self) -> dict[str, str]:
+        """The folder of each stored partition."""
+        prefix, folders = f"{self.partition}=", {}
+        for name in SharedPath(self.spark, self.path).names():
+            if name.startswith(prefix):
+                value = unquote(name.removeprefix(prefix))
+                folders["" if value == _EMPTY_VALUE else value] = f"{self.path}/{name}"
+        return folders
+
+    def _scan(self, partitions: Iterable[str] | None) -> DataFrame:
+        """Read without any check. Of a part of the table, only that part is even listed."""
+        paths = [self.path]
+        if partitions is not None:
+            folders = self._folders()
+            paths = [folders[value] for value in partitions if value in folders]
+            if not paths:
+                return self._no_rows()
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        if self.partition and self.schema[self.partition].dataType == TEXT:
             rows = rows.withColumn(self.partition, F.coalesce(self.partition, F.lit("")))
         return rows.select(*self.schema.names)
 
@@ -155,83 +170,54 @@ class Table:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls)
 
-    def _not_stored(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
-        stored = self._scan().where(self.in_partitions(partitions))
-        return rows.join(stored, list(self.key), "left_anti")
+    def _rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        """One short entry per folder. A table without a partition column has the partition ""."""
+        value = F.col(self.partition).cast("string") if self.partition else F.lit("")
+        return dict(rows.groupBy(value).count().collect())
 
-    def _arranged(self, rows: DataFrame, few: bool = False) -> DataFrame:
+    def _arranged(self, rows: DataFrame, small: bool) -> DataFrame:
         """Shuffle so that a partition gets few files, yet one too large for a task is split."""
         rows = rows.select(*self.schema.names)
         if not self.partition:
             return rows
-        if few or self.small_partitions:
-            return spread(rows, self.partition)
-        return rows.hint("rebalance", self.partition)
+        return spread(rows, self.partition) if small else rows.hint("rebalance", self.partition)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
         rows.write.options(**options).parquet(self.path, mode, partitionBy=self.partition)
 
-    def _change(self, rows: DataFrame, rewritten: Sequence[str], appended: Sequence[str]) -> None:
-        change = OwnFolder(self.spark, self._journal(), "change")
-        rows.select(*self.schema.names).write.parquet(str(change / "rows"))
-        (change / "partitions.json").write_text(json.dumps([rewritten, appended]))
-        (change / "pending").write_text("")
-        self._carry_out(change, again=False)
-        change.remove()
-
-    def _carry_out(self, change: SharedPath, again: bool) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(str(change / "rows"))
-        rewritten, appended = json.loads((change / "partitions.json").read_text())
-        few = rows.count() <= _ROWS_PER_TASK
-        if not self.partition:
-            self._save(rows, "overwrite")
-        if rewritten:
-            content = rows.where(self.in_partitions(rewritten))
-            self._save(self._arranged(content, few), "overwrite", partitionOverwriteMode="dynamic")
-            for value in sorted(set(rewritten) - set(self.partitions_of(content))):
-                self._overwrite_with_nothing(value)
-        if appended:
-            additions = rows.where(self.in_partitions(appended))
-            missing = self._not_stored(additions, appended) if again else additions
-            self._append(self._arranged(missing, few))
+    def _change(self, rows: DataFrame, rewritten: Sequence[str]) -> None:
+        folder = self._journal.save(rows.select(*self.schema.names), rewritten)
+        self._carry_out(Change(folder), again=False)
+        folder.remove()
+
+    def _carry_out(self, change: Change, again: bool) -> None:
+        rows = change.rows(self.spark, self.schema)
         if self._file("_LABEL").exists():
             self.set_label("")
-        (change / "pending").rename(change / "applied")
-
-    def _overwrite_with_nothing(self, value: str) -> None:
-        """Empty a partition, which a dynamic overwrite skips when it has no rows for it."""
-        view = f"table_{uuid.uuid4().hex}"
-        self.spark.read.schema(self.schema).parquet(self.path).createTempView(view)
-        nulls = ", ".join(["NULL"] * (len(self.schema) - 1))
-        try:
-            self.spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION ({self.partition} = :value) "
-                f"SELECT {nulls} WHERE false",
-                args={"value": value},
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
-
-    def _append(self, rows: DataFrame) -> None:
-        # Under the default attempt number, Hadoop would also commit files left by a killed job.
-        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31 - 1) + 1)}
-        self._save(rows, "append", **attempt)
-
-
-def events_city_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, schemas.EVENTS_CITY, ("event_id",), "date")
-
-
-def dm_user_table(spark: SparkSession, marts_path: str) -> Table:
-    return Table(spark, f"{marts_path}/dm_user", schemas.DM_USER, ("user_id",))
-
-
-def dm_region_table(spark: SparkSession, marts_path: str) -> Table:
-    path, key = f"{marts_path}/dm_region", ("month", "week", "region_id")
-    return Table(spark, path, schemas.DM_REGION, key, "region_id", small_partitions=True)
-
-
-def dm_rec_sys_table(spark: SparkSession, marts_path: str) -> Table:
-    key = ("user_left", "user_right")
-    return Table(spark, f"{marts_path}/dm_rec_sys", schemas.DM_REC_SYS, key, "zone_id")
+        if self.partition:
+            self._change_partitions(rows, change.rewritten(), again)
+        else:
+            self._save(rows, "overwrite")
+        change.close()
+
+    def _change_partitions(self, rows: DataFrame, rewritten: Sequence[str], again: bool) -> None:
+        sizes = self._rows_per_partition(rows)
+        small = max(sizes.values(), default=0) <= _ROWS_PER_FILE
+        if any(value in sizes for value in rewritten):
+            content = self._arranged(rows.where(self.in_partitions(rewritten)), small)
+            self._save(content, "overwrite", partitionOverwriteMode="dynamic")
+
+        # A dynamic overwrite skips the partitions that it has no rows for.
+        folders = self._folders()
+        for value in rewritten:
+            if value not in sizes and value in folders:
+                self._no_rows().drop(self.partition).write.parquet(folders[value], "overwrite")
+
+        if appended := sorted(set(sizes) - set(rewritten)):
+            additions = rows.where(self.in_partitions(appended))
+            if again:
+                additions = additions.join(self._scan(appended), list(self.key), "left_anti")
+            # Under the default attempt number, Hadoop would also commit what a killed job left.
+            attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(30) + 1)}
+            self._save(self._arranged(additions, small), "append", **attempt)

@@ -1,6 +1,6 @@
 """Streams that keep stored tables current as files arrive in the stage folder.
 
-Rows may be any amount late and must still count, so no watermark could ever release state. The
-stored tables are therefore the only state: each batch is merged into them by a step that can be
-repeated safely, which together with the stream's checkpoint applies every row exactly once.
+Rows may be any amount late and must still count, so there are no watermarks. Each batch is merged
+into a stored table by a step that can be repeated safely, which together with the stream's
+checkpoint applies every row exactly once.
 """

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geomarts.audience.campaigns import campaign_hits
+from geomarts.audience.campaigns import campaign_circles, campaign_hits, sightings
+from geomarts.functions.clock import month_of
 from geomarts.functions.events import actor, event_time
 from geomarts.marts.events import with_nearest_city
 from geomarts.operators.ranking import first_per_group
@@ -18,20 +19,25 @@ from geomarts.streaming.source import StageStream
 
 
 def registrations_table(spark: SparkSession, path: str) -> Table:
-    schema = columns(user_id=LONG, event_id=LONG, reg_date=DATE, city=TEXT)
-    return Table(spark, path, schema, ("user_id",), "reg_date")
+    """Each user's first event, by month, so that new users are appended to the latest one."""
+    schema = columns(user_id=LONG, event_id=LONG, reg_date=DATE, city=TEXT, month=DATE)
+    return Table(spark, path, schema, ("user_id",), "month")
 
 
 def campaign_entries_table(spark: SparkSession, path: str) -> Table:
+    """Each user's first event of a day inside each campaign's circle, by date."""
     schema = columns(campaign_id=LONG, user_id=LONG, date=DATE, event_id=LONG, ts=TIME)
     return Table(spark, path, schema, ("campaign_id", "user_id", "date"), "date")
 
 
 def _keep_first(table: Table, stored: DataFrame, arrived: DataFrame, order: Sequence[str]) -> None:
     """Store the arrived rows whose key is new, or that come before the key's stored row."""
-    rivals = materialize(stored.join(arrived, list(table.key), "left_semi"))
-    firsts = first_per_group(rivals.unionByName(arrived), table.key, order)
-    table.apply(table.differences(rivals, firsts))
+    key, whole = list(table.key), F.struct(*table.schema.names)
+    both = arrived.select(*key, whole.alias("new")).join(
+        stored.select(*key, whole.alias("old")), key, "left"
+    )
+    new, old = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("new", "old"))
+    table.apply(materialize(both.where(F.col("old").isNull() | (new < old))))
 
 
 def stream_registrations(
@@ -41,31 +47,30 @@ def stream_registrations(
     gazetteer = read_gazetteer(stream.spark, gazetteer_path)
     table, order = registrations_table(stream.spark, output_path), ["reg_date", "event_id"]
     table.create_if_absent()
+    rows = stream.rows().select(
+        actor().alias("user_id"), "event_id", F.col("date").alias("reg_date"), "lat", "lon"
+    )
 
     def process(batch: DataFrame, _: int) -> None:
-        rows = batch.select(
-            actor().alias("user_id"), "event_id", F.col("date").alias("reg_date"), "lat", "lon"
-        )
-        firsts = first_per_group(rows.dropna(subset="user_id"), table.key, order)
-        arrived = materialize(with_nearest_city(firsts, gazetteer).select(*table.schema.names))
-        _keep_first(table, table.read(), arrived, order)
+        firsts = first_per_group(batch, table.key, order)
+        located = with_nearest_city(firsts, gazetteer).withColumn("month", month_of("reg_date"))
+        _keep_first(table, table.read(), materialize(located.select(*table.schema.names)), order)
 
-    return stream.start(process)
+    return stream.start(rows.dropna(subset="user_id"), process)
 
 
 def stream_campaign_entries(
     stream: StageStream, campaigns_path: str, output_path: str
 ) -> StreamingQuery:
     """Keep, per running campaign, user and date, the first event inside the campaign's circle."""
-    campaigns = read_campaigns(stream.spark, campaigns_path)
+    circles = campaign_circles(read_campaigns(stream.spark, campaigns_path))
     table, order = campaign_entries_table(stream.spark, output_path), ["ts", "event_id"]
     table.create_if_absent()
+    rows = sightings(stream.rows(), event_time().alias("ts")).dropna(subset="ts")
 
     def process(batch: DataFrame, _: int) -> None:
-        timed = batch.withColumn("ts", event_time()).dropna(subset="ts")
-        hits = campaign_hits(timed, campaigns, "ts").select(*table.schema.names)
+        hits = campaign_hits(batch, circles).select(*table.schema.names)
         arrived = materialize(first_per_group(hits, table.key, order))
-        same_dates = table.read().where(table.in_partitions(table.partitions_of(arrived)))
-        _keep_first(table, same_dates, arrived, order)
+        _keep_first(table, table.read(table.partitions_of(arrived)), arrived, order)
 
-    return stream.start(process)
+    return stream.start(rows, process)

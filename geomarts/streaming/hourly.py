@@ -6,56 +6,68 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geomarts.functions.clock import day_of, hour_of, month_of
 from geomarts.functions.events import EVENT_TYPES, count_type, event_time
-from geomarts.marts.events import distinct_records, with_nearest_city
+from geomarts.functions.geo import is_located
+from geomarts.marts.events import with_nearest_city
 from geomarts.sources.inputs import read_gazetteer
 from geomarts.sources.schemas import DATE, LONG, TEXT, TIME, columns
 from geomarts.sources.scratch import materialize
 from geomarts.sources.tables import Table
 from geomarts.streaming.source import StageStream
 
+COUNTS = ("events", *(f"{name}s" for name in EVENT_TYPES))
+
 
 def hourly_counts_table(spark: SparkSession, path: str) -> Table:
-    per_type = {f"{name}s": LONG for name in EVENT_TYPES}
-    schema = columns(city=TEXT, hour_start=TIME, events=LONG, **per_type, month=DATE)
+    """The counts of each city and hour, by month; `batch` is the last one that added to them."""
+    counts = dict.fromkeys(COUNTS, LONG)
+    schema = columns(city=TEXT, hour_start=TIME, **counts, batch=LONG, month=DATE)
     return Table(spark, path, schema, ("city", "hour_start"), "month")
 
 
-def _counted_records(counts: Table) -> Table:
-    """The records counted so far. Copies share their day, so a batch searches its own days only."""
-    schema = columns(event_id=LONG, event_type=TEXT, city=TEXT, hour_start=TIME, day=DATE)
-    return Table(counts.spark, f"{counts.path}/_state/records", schema, ("event_id",), "day")
+def _count_by_hour(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    return (
+        with_nearest_city(records, gazetteer)
+        .dropna(subset="city")
+        .groupBy("city", hour_of("ts").alias("hour_start"))
+        .agg(F.count("*").alias("events"), *(count_type(t).alias(f"{t}s") for t in EVENT_TYPES))
+        .withColumn("month", month_of(day_of("hour_start")))
+    )
+
+
+def _add_once(table: Table, counts: DataFrame, batch: int) -> None:
+    """Add a batch's counts to the stored ones, except where a stopped run has done so already."""
+    key, whole = list(table.key), F.struct(*table.schema.names)
+    stored = table.read(table.partitions_of(counts)).select(*key, whole.alias("old"))
+    sums = {name: F.col(name) + F.zeroifnull(f"old.{name}") for name in COUNTS}
+    changes = (
+        counts.join(stored, key, "left")
+        .where(F.col("old").isNull() | (F.col("old.batch") < batch))
+        .withColumns({**sums, "batch": F.lit(batch).cast("long")})
+        .select("old", whole.alias("new"))
+    )
+    table.apply(materialize(changes))
 
 
 def stream_city_hourly_activity(
     stream: StageStream, gazetteer_path: str, output_path: str
 ) -> StreamingQuery:
-    """Count located events per city and UTC hour: each `event_id` once, however late it comes."""
+    """Count located events per city and UTC hour: each `event_id` once, however late it comes.
+
+    The ids seen so far are kept in Spark's state store, so a batch costs the same however long the
+    history is. The table belongs to its checkpoint: to start over, give both a new path.
+    """
     gazetteer = read_gazetteer(stream.spark, gazetteer_path)
-    counts = hourly_counts_table(stream.spark, output_path)
-    records = _counted_records(counts)
-    counts.create_if_absent()
-    records.create_if_absent()
-
-    def process(batch: DataFrame, _: int) -> None:
-        rows = distinct_records(batch, "event_type", "lat", "lon", event_time().alias("ts"))
-        arrived = materialize(
-            with_nearest_city(rows, gazetteer)
-            .dropna(subset=["city", "ts"])
-            .withColumns({"hour_start": hour_of("ts"), "day": day_of("ts")})
-            .select(*records.schema.names)
-        )
-        records.insert_missing(arrived)
-
-        # Counting the batch's hours anew, instead of adding to them, makes a repeat harmless.
-        hours = materialize(arrived.select(*counts.key, month_of("day").alias("month")).distinct())
-        recounted = (
-            records.read()
-            .where(records.in_partitions(records.partitions_of(arrived)))
-            .groupBy(*counts.key)
-            .agg(F.count("*").alias("events"), *(count_type(t).alias(f"{t}s") for t in EVENT_TYPES))
-            .join(hours, list(counts.key))
-        )
-        stored = counts.read().where(counts.in_partitions(counts.partitions_of(hours)))
-        counts.apply(counts.differences(stored.join(hours, list(counts.key), "left_semi"), recounted))
-
-    return stream.start(process)
+    table = hourly_counts_table(stream.spark, output_path)
+    table.create_if_absent()
+    records = (
+        stream.rows()
+        .where(is_located())
+        .select("event_id", "event_type", "lat", "lon", event_time().alias("ts"))
+        .dropna(subset="ts")
+        .dropDuplicates(["event_id"])
+    )
+
+    def process(batch: DataFrame, number: int) -> None:
+        _add_once(table, materialize(_count_by_hour(batch, gazetteer)), number)
+
+    return stream.start(records, process)

@@ -7,7 +7,7 @@ from geomarts.marts.suggestions import RADIUS_KM
 from geomarts.marts.users import HOME_DAYS
 from geomarts.plans.incremental import merge_events_city, upsert_dm_rec_sys, upsert_dm_user
 from geomarts.sources.inputs import read_gazetteer
-from geomarts.sources.tables import dm_rec_sys_table, dm_user_table, events_city_table
+from geomarts.sources.layout import dm_rec_sys_table, dm_user_table, events_city_table
 from geomarts.streaming.source import StageStream
 
 
@@ -21,7 +21,7 @@ def stream_events_city(
     def process(batch: DataFrame, _: int) -> None:
         merge_events_city(batch, gazetteer, events_city_path)
 
-    return stream.start(process)
+    return stream.start(stream.rows(), process)
 
 
 def stream_dm_user(
@@ -40,7 +40,7 @@ def stream_dm_user(
         merge_events_city(batch, gazetteer, events_city_path)
         upsert_dm_user(batch, events_city_path, marts_path, home_days=home_days)
 
-    return stream.start(process)
+    return stream.start(stream.rows(), process)
 
 
 def stream_friend_suggestions(
@@ -62,4 +62,4 @@ def stream_friend_suggestions(
         upsert_dm_user(batch, events_city_path, marts_path, home_days=home_days)
         upsert_dm_rec_sys(batch, events_city_path, marts_path, radius_km=radius_km)
 
-    return stream.start(process)
+    return stream.start(stream.rows(), process)

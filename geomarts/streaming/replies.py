@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geomarts.functions.clock import day_of, interval, seconds_between, time_slot
 from geomarts.functions.events import event_time, is_direct_message
-from geomarts.marts.events import distinct_records
 from geomarts.marts.suggestions import PAIR, as_pair
 from geomarts.operators.ordered import SLICE_WIDTH, SlicedWindow
 from geomarts.sources.schemas import DATE, DOUBLE, LONG, TIME, columns
@@ -22,6 +21,7 @@ _MESSAGE = columns(event_id=LONG, message_from=LONG, message_to=LONG, ts=TIME, d
 
 
 def replies_table(spark: SparkSession, path: str) -> Table:
+    """Every message with its reply, by the UTC day on which it was sent."""
     schema = columns(_MESSAGE, reply_event_id=LONG, reply_seconds=DOUBLE)
     return Table(spark, path, schema, ("event_id",), "day")
 
@@ -68,21 +68,24 @@ def stream_message_replies(
     """
     table = replies_table(stream.spark, output_path)
     table.create_if_absent()
+    messages = (
+        stream.rows()
+        .where(is_direct_message())
+        .select("event_id", "event.message_from", "event.message_to", event_time().alias("ts"))
+        .dropna(subset="ts")
+        .withColumn("day", day_of("ts"))
+    )
 
-    def process(batch: DataFrame, _: int) -> None:
-        ends = "event.message_from", "event.message_to"
-        sent = distinct_records(batch.where(is_direct_message()), *ends, event_time().alias("ts"))
-        arrived = materialize(sent.dropna(subset="ts").withColumn("day", day_of("ts")))
-
+    def process(arrived: DataFrame, _: int) -> None:
         pair, wait = as_pair("message_from", "message_to"), interval(longest_wait)
         days = F.sequence(day_of(F.col("ts") - wait), day_of(F.col("ts") + wait))
         wanted = materialize(arrived.select(*pair, F.explode(days).alias("day")).distinct())
-        nearby = table.read().where(table.in_partitions(table.partitions_of(wanted)))
+        nearby = table.read(table.partitions_of(wanted))
         stored = materialize(
             nearby.select("*", *pair).join(wanted, [*PAIR, "day"], "left_semi").drop(*PAIR)
         )
-        unseen = arrived.join(stored, "event_id", "left_anti")
+        unseen = arrived.distinct().join(stored, "event_id", "left_anti")
         matched = with_replies(stored.unionByName(unseen, allowMissingColumns=True), longest_wait)
         table.apply(table.differences(stored, matched))
 
-    return stream.start(process)
+    return stream.start(messages, process)

@@ -26,26 +26,29 @@ class StageStream:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def start(self, process: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Call `process` with each batch of stage rows and its number."""
+    def rows(self) -> DataFrame:
+        """The stage rows as a streaming table with their declared schema."""
         if SharedPath(self.spark, self.stage_path).has_data():
             check_schema(self.spark, self.stage_path, schemas.STAGE)
+        # By default Spark skips files that are a week older than the newest one it has seen.
+        reader = self.spark.readStream.schema(schemas.STAGE).option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.stage_path)
+
+    def start(self, rows: DataFrame, process: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Call `process` with each batch of `rows`, which derive from `rows()`, and its number."""
 
         def process_copy(batch: DataFrame, number: int) -> None:
             # The copy can be read often, and under the caller's settings instead of the stream's.
             with scratch_scope(self.spark):
                 path = scratch_path(self.spark, "batch")
                 batch.write.parquet(path)
-                process(self.spark.read.schema(schemas.STAGE).parquet(path), number)
+                process(self.spark.read.schema(batch.schema).parquet(path), number)
 
-        # By default Spark skips files that are a week older than the newest one it has seen.
-        reader = self.spark.readStream.schema(schemas.STAGE).option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            reader.parquet(self.stage_path)
-            .writeStream.foreachBatch(process_copy)
+            rows.writeStream.foreachBatch(process_copy)
             .option("checkpointLocation", self.checkpoint_path)
             .trigger(**pace)
             .start()
