@@ -36,12 +36,13 @@ class BandGrid:
         half_width = f"degrees(asin(least(sin(radians(_reach)) / cos(radians({lat})), 1)))"
         south, north = self._band(f"{lat} - _reach"), self._band(f"{lat} + _reach")
         west, east = (self._place(f"{lon} {sign} _sideways", "_width") for sign in "-+")
+        once_around = f"least({east}, {west} + _width - 1)"
         return (
             circles.withColumn("_reach", F.lit(radius_km / KM_PER_DEGREE + _MARGIN_DEGREES))
             .selectExpr("*", f"IF({clear_of_pole}, {half_width}, 180) AS _sideways")
             .selectExpr("*", f"explode(sequence({south}, {north})) AS _band")
             .selectExpr("*", f"{self._cells_in('_band')} AS _width")
-            .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + _width - 1))) AS _at")
+            .selectExpr("*", f"explode(sequence({west}, {once_around})) AS _at")
             .selectExpr(*circles.columns, f"{self._number('_band', '_at', '_width')} AS cell")
         )
 

@@ -38,7 +38,8 @@ def copy_rank(*tie_breaks: Column) -> Column:
     """Ranks the rows of one event: nearest to a city first, unlocated last, then by lowest id."""
     # The hash in front lets Spark sort by one number and compare whole events only where it ties.
     same_event = Window.partitionBy(F.xxhash64("event"), "event")
-    return F.row_number().over(same_event.orderBy(F.asc_nulls_last("dist"), "event_id", *tie_breaks))
+    best_first = same_event.orderBy(F.asc_nulls_last("dist"), "event_id", *tie_breaks)
+    return F.row_number().over(best_first)
 
 
 def events_city(stage: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -89,8 +89,9 @@ def _outline(activity: DataFrame) -> DataFrame:
 
 def _travel_columns() -> list[Column]:
     """Aggregates over an `_outline`: the number of visits, and their cities in order."""
-    visits = F.sort_array(F.collect_list(F.when(F.col("leaves"), F.struct("ts", "event_id", "city"))))
-    return [F.count_if("leaves").alias("travel_count"), visits["city"].alias("travel_array")]
+    visit = F.when(F.col("leaves"), F.struct("ts", "event_id", "city"))
+    cities = F.sort_array(F.collect_list(visit))["city"]
+    return [F.count_if("leaves").alias("travel_count"), cities.alias("travel_array")]
 
 
 def travel_history(activity: DataFrame) -> DataFrame:

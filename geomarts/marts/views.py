@@ -1,4 +1,4 @@
-"""The marts computed straight from a folder of raw tables, for one-off analyses."""
+"""The marts computed straight from a folder of raw tables, for analyses."""
 
 from functools import cached_property
 
@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from geomarts.marts.events import events_city
 from geomarts.marts.suggestions import RADIUS_KM, friend_suggestions, user_channels
 from geomarts.marts.users import current_city, user_activity
+from geomarts.sources.files import SharedPath
 from geomarts.sources.inputs import Inputs
+from geomarts.sources.layout import events_city_table
 from geomarts.sources.scratch import materialize
 
 
 class Views(Inputs):
-    """Methods return plans, to be read once. Properties are computed once, to be read often."""
+    """Methods return plans, to be read once. Properties are computed once, to be read often.
+
+    If the daily job stores its table in the same folder, as `events_city`, analyses start from it
+    and skip the search for cities and copies.
+    """
 
     def events_city(self) -> DataFrame:
+        if self._is_stored:
+            return events_city_table(self.spark, self._stored_path).read()
         return events_city(self.events(), self.gazetteer())
 
     def activity(self) -> DataFrame:
@@ -26,7 +34,9 @@ class Views(Inputs):
 
     @cached_property
     def kept_events(self) -> DataFrame:
-        """`events_city` without the message bodies, which only serve to tell events apart."""
+        """`events_city` for uses that need no message bodies, which only tell events apart."""
+        if self._is_stored:
+            return self.events_city()
         without_body = F.col("event").dropFields("message")
         return materialize(self.events_city().withColumn("event", without_body))
 
@@ -42,3 +52,11 @@ class Views(Inputs):
     @cached_property
     def channels(self) -> DataFrame:
         return materialize(user_channels(self.events()))
+
+    @property
+    def _stored_path(self) -> str:
+        return f"{self.folder}/events_city"
+
+    @cached_property
+    def _is_stored(self) -> bool:
+        return SharedPath(self.spark, self._stored_path).exists()

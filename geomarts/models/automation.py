@@ -5,6 +5,9 @@ accounts themselves, by quantiles that a few bots cannot move. An account is sco
 signals together exceed the usual.
 """
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,24 +21,35 @@ from geomarts.travel.history import is_too_fast, position_steps
 # An account is flagged above this score, which is in standard deviations.
 SUSPECT_SCORE = 6.0
 
-# Each signal with its formula and the least standard deviation assumed for it. The constants in
-# the denominators keep accounts with few events close to zero.
+
+class Signal(NamedTuple):
+    """A formula over `account_behaviour`, and bounds on how it enters the score."""
+
+    formula: str
+    least_deviation: float
+    greatest_excess: float = math.inf
+
+
+# The constants in the denominators keep accounts with few events close to zero. Some people are
+# simply very active or very sociable, so neither of these can flag an account alone.
 SIGNALS = {
-    "volume": ("ln(events / (days + 1))", 0.3),
-    "mass_messaging": ("log1p(recipients - friends)", 0.5),
-    "sleepless": ("quiet_hours_events / (events + 50)", 0.05),
-    "clockwork": ("equal_pauses / (events + 20)", 0.05),
-    "repeated_text": ("(texts - distinct_texts) / (texts + 20)", 0.1),
-    "teleporting": ("jumps / (steps + 30)", 0.025),
-    "pinned_position": ("standstills / (steps + 50)", 0.15),
+    "volume": Signal("ln(events / (days + 1))", 0.3, greatest_excess=4.0),
+    "mass_messaging": Signal("log1p(recipients - friends)", 0.5, greatest_excess=5.0),
+    "sleepless": Signal("quiet_hours_events / (events + 50)", 0.05),
+    "clockwork": Signal("equal_pauses / (events + 20)", 0.05),
+    "repeated_text": Signal("(texts - distinct_texts) / (texts + 20)", 0.1),
+    "teleporting": Signal("jumps / (steps + 30)", 0.025),
+    "pinned_position": Signal("standstills / (steps + 50)", 0.15),
 }
 
 
 def account_behaviour(events_city: DataFrame) -> DataFrame:
     """The counts behind the signals, per actor. Each is reduced before it is shuffled."""
-    rows = events_city.withColumns({"user_id": actor(), "ts": event_time()}).dropna(subset="user_id")
+    rows = events_city.withColumns({"user_id": actor(), "ts": event_time()})
+    rows = rows.dropna(subset="user_id")
     quarters = (F.count_if(F.expr(f"hour(ts) DIV 6 = {n}")) for n in range(4))
     text = F.when(F.length("event.message") > 0, F.xxhash64("event.message"))
+    recipient = F.when(is_direct_message(), F.col("event.message_to"))
     totals = rows.groupBy("user_id").agg(
         F.count("*").alias("events"),
         F.count_distinct("date").alias("days"),
@@ -47,7 +61,7 @@ def account_behaviour(events_city: DataFrame) -> DataFrame:
         .agg(
             F.count(text).alias("texts"),
             F.count_distinct(text).alias("distinct_texts"),
-            F.count_distinct(F.when(is_direct_message(), F.col("event.message_to"))).alias("recipients"),
+            F.count_distinct(recipient).alias("recipients"),
         )
     )
     friends = friend_links(events_city).groupBy("node").count().toDF("user_id", "friends")
@@ -73,21 +87,24 @@ def account_behaviour(events_city: DataFrame) -> DataFrame:
     return totals.fillna(0)
 
 
-def detect_automated_accounts(events_city: DataFrame, threshold: float = SUSPECT_SCORE) -> DataFrame:
+def detect_automated_accounts(
+    events_city: DataFrame, threshold: float = SUSPECT_SCORE
+) -> DataFrame:
     """Each actor's `score` and `verdict`: `person`, `automated` or `faked_location`.
 
     `reasons` names the signals that are more than three standard deviations above the usual.
     """
-    formulas = (f"{formula} AS {name}" for name, (formula, _) in SIGNALS.items())
+    formulas = (f"{signal.formula} AS {name}" for name, signal in SIGNALS.items())
     signals = materialize(account_behaviour(events_city).selectExpr("user_id", "events", *formulas))
     norms = signals.agg(*(F.percentile_approx(name, [0.5, 0.9]) for name in SIGNALS)).first()
 
     excess = {}
-    for (name, (_, least_deviation)), norm in zip(SIGNALS.items(), norms):
+    for (name, signal), norm in zip(SIGNALS.items(), norms):
         median, upper_decile = norm or (0.0, 0.0)
         # The upper decile of a normal distribution lies 1.28 standard deviations above its median.
-        deviation = max((upper_decile - median) / 1.28, least_deviation)
-        excess[name] = F.greatest((F.col(name) - median) / deviation, F.lit(0.0))
+        deviation = max((upper_decile - median) / 1.28, signal.least_deviation)
+        above = F.greatest((F.col(name) - median) / deviation, F.lit(0.0))
+        excess[name] = F.least(above, F.lit(signal.greatest_excess))
 
     squares = {name: F.col(name) ** 2 for name in SIGNALS}
     of_location = squares["teleporting"] + squares["pinned_position"]

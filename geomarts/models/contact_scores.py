@@ -1,4 +1,8 @@
-"""How likely each suggested pair is to start messaging."""
+"""How likely each suggested pair is to start messaging.
+
+People write to those they live near and have acquaintances in common with, the more readily the
+fewer others there are to choose from. A logistic regression learns how much each of these counts.
+"""
 
 from datetime import date
 
@@ -11,17 +15,18 @@ from geomarts.functions.grid import BandGrid
 from geomarts.marts.suggestions import PAIR, contacted_pairs, friend_suggestions, user_channels
 from geomarts.marts.users import current_city, user_activity
 from geomarts.models.learning import HORIZON, active_days, habits, learn_probability
+from geomarts.operators.contraction import both_directions
 from geomarts.operators.overlap import shared_items, with_holders
 from geomarts.operators.ranking import first_per_group
 from geomarts.operators.skew import lookup_both
-from geomarts.social.contacts import friend_links
 from geomarts.sources.scratch import materialize
 
 _NEIGHBOURHOODS = BandGrid(2.0)
 _FEATURES = (
-    "km",
+    "1 / (1 + pow(usual_km / 1.5, 4))",
     "ln(0.5 + least(usual_km, 30))",
-    "log1p(common_friends)",
+    "sqrt(common_contacts)",
+    "ln(left_suggestions + right_suggestions)",
     "ln(smallest_channel)",
     "ln(shared_channels)",
     *(
@@ -30,7 +35,7 @@ _FEATURES = (
         for end in ("least", "greatest")
     ),
 )
-_RULE_OF_THUMB = "0.05 * (1 + common_friends) / (2 + common_friends + km + usual_km)"
+_RULE_OF_THUMB = "0.05 * (1 + common_contacts) / (2 + common_contacts + km + usual_km)"
 
 
 def with_contacted(pairs: DataFrame, events: DataFrame, name: str = "contacted") -> DataFrame:
@@ -50,20 +55,23 @@ def _usual_places(events_city: DataFrame) -> DataFrame:
 
 
 def _common_ground(pairs: DataFrame, events_city: DataFrame) -> DataFrame:
-    """Each pair's number of common friends and the size of their smallest common channel."""
+    """Each pair's `common_contacts` and the size of their smallest common channel.
+
+    A contact counts for less the more people they are in touch with.
+    """
     channels = user_channels(events_city).selectExpr(
-        "user_id AS member", "struct(false AS is_friend, channel_id AS id) AS item"
+        "user_id AS member", "struct(false AS is_contact, channel_id AS id) AS item"
     )
-    friends = friend_links(events_city).selectExpr(
-        "node AS member", "struct(true AS is_friend, neighbour AS id) AS item"
+    contacts = both_directions(contacted_pairs(events_city), *PAIR).selectExpr(
+        "node AS member", "struct(true AS is_contact, neighbour AS id) AS item"
     )
-    ties = with_holders(materialize(channels.union(friends))).select("member", "item", "holders")
+    ties = with_holders(materialize(channels.union(contacts))).select("member", "item", "holders")
     return (
         shared_items(pairs.select(*PAIR), materialize(ties))
         .groupBy(*PAIR)
         .agg(
-            F.count_if("item.is_friend").alias("common_friends"),
-            F.expr("min(IF(item.is_friend, NULL, holders)) AS smallest_channel"),
+            F.expr("round(sum(IF(item.is_contact, 2 / holders, 0)), 9) AS common_contacts"),
+            F.expr("min(IF(item.is_contact, NULL, holders)) AS smallest_channel"),
         )
     )
 
@@ -72,7 +80,11 @@ def _described_suggestions(events_city: DataFrame, days: DataFrame, cutoff: date
     """The suggestions as they stood at the cut-off, with what was known about them then."""
     known = events_city.where(F.col("date") <= cutoff)
     pairs = materialize(friend_suggestions(known, current_city(user_activity(known))))
-    users = materialize(habits(days, cutoff).join(_usual_places(known), "user_id"))
+    ends = pairs.select(F.explode(F.array(*PAIR)).alias("user_id"))
+    choices = ends.groupBy("user_id").agg(F.count("*").alias("suggestions"))
+    users = materialize(
+        choices.join(habits(days, cutoff), "user_id").join(_usual_places(known), "user_id")
+    )
     return (
         lookup_both(pairs, users, PAIR)
         .withColumn("usual_km", distance_km("left_lat", "left_lon", "right_lat", "right_lon"))

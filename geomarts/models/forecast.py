@@ -67,6 +67,7 @@ def forecast_counts(counts: DataFrame, today: date, days_ahead: int = HORIZON.da
         .groupBy("city")
         .agg(F.sort_array(estimates)[1].alias("level"))
         .select("*", each_day(1, days_ahead))
-        .withColumns({"date": F.date_add(F.lit(today), "day"), "forecast": F.col("level") * expected})
+        .withColumn("date", F.date_add(F.lit(today), "day"))
+        .withColumn("forecast", F.col("level") * expected)
         .select("city", "date", "forecast")
     )

@@ -37,7 +37,7 @@ def user_traits(events_city: DataFrame) -> DataFrame:
 
 
 def _profiles(traits: DataFrame, audiences: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per campaign, traits with a `weight`: the log of how much commoner they are in its audience."""
+    """Per campaign, traits with a `weight`: the log of their lift in its audience."""
     population = max(traits.select("user_id").distinct().count(), 1)
     usual = traits.groupBy(*_TRAIT).agg((F.count("*") / population).alias("usual"))
     share = f"(holders + {_PRIOR_USERS} * usual) / (audience_size + {_PRIOR_USERS})"

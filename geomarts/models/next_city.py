@@ -49,10 +49,11 @@ def next_cities(activity: DataFrame, later_activity: DataFrame) -> DataFrame:
 def _candidates(activity: DataFrame, moves: DataFrame, anywhere: list[str]) -> DataFrame:
     """One row per user and candidate `city`, with the evidence for it."""
     user = Window.partitionBy("user_id")
+    visits = moves.groupBy("user_id", "city").agg(F.count("*").alias("visits"))
     own = materialize(
         activity.groupBy("user_id", "city")
         .agg(F.count("*").alias("events"), F.max(F.struct("ts", "event_id")).alias("last"))
-        .join(moves.groupBy("user_id", "city").agg(F.count("*").alias("visits")), ["user_id", "city"])
+        .join(visits, ["user_id", "city"])
         .withColumn("time_share", F.col("events") / F.sum("events").over(user))
         .withColumn("recency", F.row_number().over(user.orderBy(F.desc("last"))))
         .withColumn("is_previous", (F.col("recency") == 2).cast("int"))

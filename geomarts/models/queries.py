@@ -68,7 +68,8 @@ def predict_lapsing_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_city_from_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A city for every user with a friend, inferred from others, beside the one that is known."""
     data = Views(spark, data_dir)
-    return city_inference.infer_cities(data.events(), current_city(data.activity()), data.gazetteer())
+    users = current_city(data.activity())
+    return city_inference.infer_cities(data.events(), users, data.gazetteer())
 
 
 def forecast_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:

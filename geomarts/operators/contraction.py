@@ -83,7 +83,7 @@ def _favourites(links: DataFrame, hubs: CrowdedKeys) -> DataFrame:
 
 
 def _moves(favourites: DataFrame, total_weight: int) -> DataFrame:
-    """A node joins its favourite if that raises modularity, and the favourite is larger and stays."""
+    """A node joins its favourite if that raises modularity and the other is larger and stays."""
     gains = f"favourite.attraction * {total_weight} > volume"
     is_smaller = (
         "volume < favourite.volume"

@@ -18,7 +18,7 @@ from geomarts.operators import site_index, site_partitions
 from geomarts.operators.skew import lookup_join
 from geomarts.sources.scratch import materialize
 
-BROADCAST_SITES = 10_000
+BROADCAST_SITES = 100_000
 
 # Lists up to this length are unrolled, as Spark compiles plain expressions but interprets lambdas.
 _UNROLLED_SITES = 5

@@ -111,17 +111,14 @@ def user_timeline() -> SlicedWindow:
     return SlicedWindow(["user_id"], ["ts", "event_id"], time_slot("ts", SLICE_WIDTH))
 
 
-def as_of_join(probes: DataFrame, facts: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add to each probe the value of its user's latest fact at or before it, else null.
+def as_of(rows: DataFrame, is_probe: Column, name: str, value: Column) -> DataFrame:
+    """The probes among the rows, each with the value of its user's latest other row, else null.
 
-    Both sides have `user_id`, `ts` and a unique `event_id`; of facts at the same time, the one
-    with the highest id is the latest. The sides are merged into one timeline, so a user's probes
-    are never multiplied by their facts.
+    Rows have `user_id`, `ts` and an `event_id`. Only those at or before a probe count, and of
+    several at one time the one with the highest id. Probes and facts share one timeline, so a
+    user's probes are never multiplied by their facts.
     """
-    known = facts.select("user_id", "ts", "event_id", value.alias("_fact"))
-    merged = probes.withColumn("_probe", F.lit(True)).unionByName(
-        known.withColumn("_probe", F.lit(False)), allowMissingColumns=True
-    )
+    marked = rows.withColumn("_probe", is_probe)
     timeline = SlicedWindow(["user_id"], ["ts", "_probe", "event_id"], time_slot("ts", SLICE_WIDTH))
-    filled = timeline.latest(merged, name, F.col("_fact"))
-    return filled.where("_probe").select(*probes.columns, name)
+    filled = timeline.latest(marked, name, F.when(~F.col("_probe"), value))
+    return filled.where("_probe").drop("_probe")

@@ -39,4 +39,5 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
         for _ in range(_STEPS_PER_PASS):
             ranks = hubs.join(shares, ranks).groupBy(F.col("neighbour").alias("node")).agg(*step)
         ranks = materialize(ranks)
-    return ranks.select("node", (F.col("total") / ranks.agg(F.sum("total")).scalar()).alias("score"))
+    score = F.col("total") / ranks.agg(F.sum("total")).scalar()
+    return ranks.select("node", score.alias("score"))

@@ -55,8 +55,9 @@ def count_sharing_pairs(memberships: DataFrame) -> DataFrame:
         by_branch = CrowdedKeys(unfinished, _BRANCH)
         terms.append(_compare(by_branch.join(unfinished, large, "left_anti"), -sign))
         if large.isEmpty():
-            return reduce(DataFrame.union, terms).groupBy("group").agg(F.sum("pairs").alias("pairs"))
+            break
         lists, sign, few = by_branch.join(unfinished, large, "left_semi"), -sign, 4 * few
+    return reduce(DataFrame.union, terms).groupBy("group").agg(F.sum("pairs").alias("pairs"))
 
 
 def _branch(lists: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ _MISS_RATE = 0.01
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_items: int) -> DataFrame:
-    """Members `left` < `right` with their exact `shared` items and `jaccard` of `threshold` or more.
+    """Members `left` < `right` with their `shared` items and a `jaccard` of `threshold` or more.
 
     Only members with at least `min_items` count. No pair of sets up to `LONGEST_LIST` is missed.
     A pair with a larger set is found by MinHash, and missed at most once in a hundred times.
@@ -38,8 +38,9 @@ def similar_sets(memberships: DataFrame, threshold: float, min_items: int) -> Da
 
 
 def _match_lists(held: DataFrame, threshold: float, min_items: int) -> DataFrame:
-    """Prefix filtering: similar sets share two of their rarest items, and meet under that couple."""
-    share_needed = f"greatest({threshold}D * size, {threshold / (1 + threshold)}D * (size + {min_items}))"
+    """Prefix filtering: similar sets share two of their rarest items, and meet under the two."""
+    with_smallest = f"{threshold / (1 + threshold)}D * (size + {min_items})"
+    share_needed = f"greatest({threshold}D * size, {with_smallest})"
     rarest = f"slice(items, 1, size + 2 - ceil({share_needed} - 1e-9))"
     couples = (
         materialize(
@@ -73,7 +74,8 @@ def _match_minhashes(held: DataFrame, threshold: float) -> DataFrame:
         .groupBy(F.col("member").alias("left"), "band")
         .agg(F.xxhash64(*least).alias("signature"))
     )
-    met = pair_join(signatures, signatures.withColumnRenamed("left", "right"), ["band", "signature"])
+    others = signatures.withColumnRenamed("left", "right")
+    met = pair_join(signatures, others, ["band", "signature"])
     candidates = materialize(met.where("left < right").select("left", "right").distinct())
     return (
         shared_items(candidates, held.select("member", "item"))

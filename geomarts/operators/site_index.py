@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from geomarts.functions import cube
 
-# A cell is cut while it lists more sites than this, or than its share of a long list of sites.
-_SITES_PER_CELL = 5
+# A cell is cut while it lists more than this share of all sites, held within these two bounds.
 _SHARE_PER_CELL = 1 / 200
+_SITES_PER_CELL = (5, 48)
 
 # Bounds the index, at 64 cells per cut. Cells left uncut just list more sites.
-_MOST_CUTS = 2048
+_MOST_CUTS = 4096
 
 # Before a cell is cut, each of its sites is compared with this many of those nearest its centre.
 _RIVALS = 32
@@ -49,7 +49,7 @@ class SiteIndex:
 def build(sites: pa.Table, k: int) -> SiteIndex:
     """Index located sites so that each cell lists the `k` nearest to any point in it."""
     sites = _first_at_each_position(sites.select(["site_id", "site_lat", "site_lon"]), k)
-    longest = max(_SITES_PER_CELL, int(len(sites) * _SHARE_PER_CELL)) + 3 * (k - 1)
+    longest = np.clip(len(sites) * _SHARE_PER_CELL, *_SITES_PER_CELL) + 3 * (k - 1)
     everyone = np.arange(len(sites))
     faces = enumerate(_face_views(sites), start=cube.FIRST_FACE)
     waiting = deque((view, everyone, column, 0, 0) for column, view in faces)

@@ -16,7 +16,7 @@ from geomarts.operators.skew import CrowdedKeys, lookup_join
 from geomarts.sources.scratch import materialize
 
 # A cell is cut again while it keeps more than this many sites beyond those sought.
-_SPARE_SITES = 32
+_SPARE_SITES = 48
 
 # Each contender meets up to 64 children of its cell, so a task takes fewer than in a lookup.
 _CONTENDERS_PER_PART = 4096
@@ -31,31 +31,26 @@ def with_candidates(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     eligible = top_per_group(sites.select(*_SITE), _SITE[1:], ["site_id"], k)
     contenders = materialize(_on_every_face(eligible))
 
-    unsettled = placed.dropna(subset="_column")
-    routed, settled = placed.withColumn("_cell", F.expr(cube.cell_sql(1))), []
+    settled, cuts = [], []
     for level in range(1, cube.DEEPEST_LEVEL + 1):
-        contenders = materialize(_hand_down(contenders, _occupied(unsettled, level), level, k))
-        sizes = contenders.groupBy("_cell").count()
-        cut = materialize(sizes.where(F.col("count") > _SPARE_SITES + k))
+        children = _occupied(placed, cuts[-1] if cuts else None, level)
+        contenders = materialize(_hand_down(contenders, children, level, k))
+        sizes = contenders.groupBy("_cell").agg(F.count("*").alias("_size"))
+        cut = materialize(sizes.where(F.col("_size") > _SPARE_SITES + k))
         if level == cube.DEEPEST_LEVEL or cut.isEmpty():
             settled.append(contenders)
             break
         by_cell = CrowdedKeys(contenders, ["_cell"])
         settled.append(by_cell.join(contenders, cut, "left_anti"))
         contenders = by_cell.join(contenders, cut, "left_semi")
-
-        marked = lookup_join(routed, cut, ["_cell"], "left")
-        is_cut, child = F.col("count").isNotNull(), F.expr(cube.cell_sql(level + 1))
-        unsettled = marked.where(is_cut)
-        routed = marked.withColumn("_cell", F.when(is_cut, child).otherwise(F.col("_cell")))
-        routed = routed.drop("count")
+        cuts.append(cut)
 
     lists = (
         reduce(DataFrame.unionByName, settled)
         .groupBy("_cell")
         .agg(F.collect_list(F.struct(*_SITE)).alias("_sites"))
     )
-    joined = lookup_join(routed, materialize(lists), ["_cell"], "left")
+    joined = lookup_join(_with_uncut_cell(placed, cuts), materialize(lists), ["_cell"], "left")
     return joined.select(*points.columns, "_sites")
 
 
@@ -70,11 +65,25 @@ def _on_every_face(sites: DataFrame) -> DataFrame:
     return vectors.selectExpr(*_SITE, f"inline(array({', '.join(faces)}))")
 
 
-def _occupied(points: DataFrame, level: int) -> DataFrame:
-    """Each `_child` cell of a level that holds a point, with its parent `_cell` and its centre."""
-    parent, child = cube.cell_sql(level - 1), cube.cell_sql(level)
-    cells = points.selectExpr(f"{parent} AS _cell", f"{child} AS _child").distinct()
-    return materialize(cells.withColumns(dict(zip(("_u", "_v"), cube.cell_centre("_child", level)))))
+def _occupied(points: DataFrame, parents: DataFrame | None, level: int) -> DataFrame:
+    """Each `_child` of the parents that holds a point, with its parent `_cell` and its centre."""
+    cells = points.dropna(subset="_column").selectExpr(
+        f"{cube.cell_sql(level - 1)} AS _cell", f"{cube.cell_sql(level)} AS _child"
+    )
+    if parents is not None:
+        cells = lookup_join(cells, parents, ["_cell"], "left_semi")
+    u, v = cube.cell_centre("_child", level)
+    return materialize(cells.distinct().withColumns({"_u": u, "_v": v}))
+
+
+def _with_uncut_cell(points: DataFrame, cuts: list[DataFrame]) -> DataFrame:
+    """Add the `_cell` in which each point's descent through the cut cells of each level ends."""
+    points = points.withColumn("_cell", F.expr(cube.cell_sql(1)))
+    for level, cut in enumerate(cuts, start=1):
+        deeper = F.expr(f"IF(_size IS NULL, _cell, {cube.cell_sql(level + 1)})")
+        points = lookup_join(points, cut, ["_cell"], "left").withColumn("_cell", deeper)
+        points = points.drop("_size")
+    return points
 
 
 def _hand_down(contenders: DataFrame, children: DataFrame, level: int, k: int) -> DataFrame:

@@ -44,7 +44,7 @@ class CrowdedKeys:
         self._rows_per_part = rows_per_part or LOOKUP_ROWS_PER_PART
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `inner`, `left`, `left_semi` or `left_anti`; `rows` are crowded like those counted."""
+        """An inner, left, semi or anti join of `rows`, which are crowded like those counted."""
         if _is_broadcast_by_spark(other):
             return rows.join(other, self._on, how)
         rows, other, keys = self._split(rows, other)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.marts.suggestions import PAIR
-from geomarts.plans import build, incremental, refresh
+from geomarts.plans import build, incremental, maintenance, refresh
 from geomarts.sources.inputs import Inputs
 from geomarts.sources.scratch import materialize, scratch_path
 
@@ -78,7 +78,7 @@ def backfill_events_city(
     """The stored `events_city` after a date range is redone with the next gazetteer snapshot."""
     lake = _Lake(spark, data_dir)
     corrected = lake.inputs.path("geo_t_next")
-    return incremental.backfill_events_city(spark, corrected, lake.events_city.path, *dates).read()
+    return maintenance.backfill_events_city(spark, corrected, lake.events_city.path, *dates).read()
 
 
 def upsert_dm_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,9 +99,9 @@ def heavy_hitters(stage: DataFrame, min_share: float = 0.009) -> DataFrame:
     costs no more than any other. At most 1 / `min_share` ids per week can qualify, and only the
     greatest that many are compared with the week's total.
     """
-    ids = "stack(2, 'sender', event.message_from, 'channel', event.subscription_channel) AS (kind, id)"
+    ids = "stack(2, 'sender', event.message_from, 'channel', event.subscription_channel)"
     week = ["kind", "week"]
-    named = stage.select(F.expr(ids), week_of("date").alias("week")).dropna()
+    named = stage.select(F.expr(ids).alias("kind", "id"), week_of("date").alias("week")).dropna()
     counts = named.groupBy(*week, "id").agg(F.count("*").alias("events"))
     return (
         top_per_group(counts, week, [F.desc("events"), "id"], math.ceil(1 / min_share))

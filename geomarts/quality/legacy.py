@@ -100,7 +100,8 @@ def legacy_distance_audit(stage: DataFrame, gazetteer: DataFrame) -> DataFrame:
     positions = materialize(records.groupBy("lat", "lon").agg(F.count("*").alias("events")))
 
     def mean(distance: str) -> Column:
-        return (F.sum(F.col(distance) * F.col("events")) / F.sum("events")).alias(f"mean_{distance}")
+        total = F.sum(F.col(distance) * F.col("events"))
+        return (total / F.sum("events")).alias(f"mean_{distance}")
 
     return (
         with_nearest_city(with_legacy_city(positions, gazetteer), gazetteer)

@@ -7,11 +7,17 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The ids that a stream has seen do not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def open_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and cores are left to `spark-submit`."""
-    return SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()
+    """Join the running session or start one. Master and resources are left to `spark-submit`."""
+    running = SparkSession.getActiveSession()
+    builder = SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {}))
+    return running or builder.getOrCreate()

@@ -12,7 +12,7 @@ from geomarts.sources.scratch import materialize
 
 
 def top_channels_per_city(channels: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` channels with most subscribers in each `act_city`; `lift` above 1 marks local ones."""
+    """The `k` most subscribed channels in each `act_city`; `lift` above 1 marks local ones."""
     cities = users.select("user_id", F.col("act_city").alias("city"))
     subscribed = cities.join(channels.select("user_id").distinct(), "user_id")
     city_sizes = materialize(subscribed.groupBy("city").agg(F.count("*").alias("city_users")))

@@ -7,7 +7,7 @@ from geomarts.functions.events import is_direct_message
 from geomarts.marts.suggestions import PAIR, as_pair, contacted_pairs
 from geomarts.marts.users import user_activity
 from geomarts.operators.contraction import both_directions, communities, connected_components
-from geomarts.operators.ordered import as_of_join
+from geomarts.operators.ordered import as_of
 from geomarts.operators.overlap import pairs_sharing_several
 from geomarts.operators.pagerank import pagerank
 from geomarts.sources.scratch import materialize
@@ -83,12 +83,15 @@ def friends_of_friends(events: DataFrame) -> DataFrame:
 def intercity_messages(events_city: DataFrame) -> DataFrame:
     """Messages and senders from city to city; the recipient is where they were last seen before."""
     recipient = F.when(is_direct_message(), F.col(_RECIPIENT)).alias("recipient")
-    activity = materialize(user_activity(events_city, recipient).drop("timezone"))
-    messages = activity.dropna(subset="recipient").selectExpr(
-        "recipient AS user_id", "ts", "event_id", "user_id AS sender", "city AS from_city"
+    # Each event shows where its actor is, and a message also asks where its recipient is.
+    roles = "stack(2, user_id, NULL, recipient, user_id) AS (user_id, sender)"
+    timeline = (
+        user_activity(events_city, recipient)
+        .selectExpr(roles, "ts", "event_id", "city AS from_city")
+        .dropna(subset="user_id")
     )
     return (
-        as_of_join(messages, activity, "to_city", F.col("city"))
+        as_of(timeline, F.col("sender").isNotNull(), "to_city", F.col("from_city"))
         .dropna(subset="to_city")
         .groupBy("from_city", "to_city")
         .agg(F.count("*").alias("messages"), F.count_distinct("sender").alias("senders"))

@@ -55,7 +55,9 @@ def top_suggestions(suggestions: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("user_id", "rank", "candidate_id", "shared_channels", "km")
 
 
-def suggestion_funnel(events_city: DataFrame, users: DataFrame, suggestions: DataFrame) -> DataFrame:
+def suggestion_funnel(
+    events_city: DataFrame, users: DataFrame, suggestions: DataFrame
+) -> DataFrame:
     """Per city, the pairs that share a channel, have also never messaged, and are also near.
 
     The first two grow with the square of a city's users, so they are counted without being

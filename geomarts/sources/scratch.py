@@ -46,7 +46,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made in the block when it ends; for jobs that store their result."""
+    """Remove the scratch tables made in the block when it ends; for jobs that store results."""
     folder = OwnFolder(spark, shared_folder(spark), "geomarts-job")
     token = _scope.set(folder)
     try:

@@ -79,6 +79,7 @@ def travel_frequency(activity: DataFrame, home_days: int = HOME_DAYS) -> DataFra
         )
     )
     sets_out = F.coalesce("from_city", "home_city") == F.col("home_city")
+    first_stops = F.when(sets_out, F.col("visits"))
     trips = (
         arrivals(activity)
         .groupBy("user_id", "from_city", "city")
@@ -86,7 +87,7 @@ def travel_frequency(activity: DataFrame, home_days: int = HOME_DAYS) -> DataFra
         .join(residents, "user_id")
         .where(is_away)
         .groupBy("user_id", "city")
-        .agg(F.sum("visits").alias("visits"), F.sum(F.when(sets_out, F.col("visits"))).alias("trips"))
+        .agg(F.sum("visits").alias("visits"), F.sum(first_stops).alias("trips"))
         .groupBy("user_id")
         .agg(
             F.sum("trips").alias("trips"),

@@ -10,9 +10,8 @@ from geomarts.functions.events import actor, event_time
 from geomarts.functions.geo import distance_km, is_located
 from geomarts.marts.events import distinct_records
 from geomarts.marts.users import HOME_DAYS, city_days, latest_home
-from geomarts.operators.ordered import as_of_join, user_timeline
+from geomarts.operators.ordered import as_of, user_timeline
 from geomarts.sources.schemas import DATE, LONG, TEXT, columns
-from geomarts.sources.scratch import materialize
 from geomarts.sources.tables import Table
 
 
@@ -127,14 +126,17 @@ def is_too_fast(min_km: float = 100.0, top_speed_kmh: float = 1000.0) -> Column:
     return (F.col("km") > min_km) & (F.col("km") * 3600 > top_speed_kmh * F.col("seconds"))
 
 
-def fill_missing_city(events_city: DataFrame, max_age: timedelta = timedelta(hours=24)) -> DataFrame:
+def fill_missing_city(
+    events_city: DataFrame, max_age: timedelta = timedelta(hours=24)
+) -> DataFrame:
     """For each event without a city, that of its actor's last located event, if it is recent."""
-    rows = events_city.select("event_id", actor().alias("user_id"), event_time().alias("ts"), "city")
-    rows = materialize(rows.dropna(subset=["user_id", "ts"]))
-    missing = rows.where(F.col("city").isNull()).drop("city")
-    known = rows.dropna(subset="city")
+    rows = events_city.select(
+        "event_id", actor().alias("user_id"), event_time().alias("ts"), "city"
+    ).dropna(subset=["user_id", "ts"])
+    lacks_city = F.col("city").isNull()
+    source = F.when(~lacks_city, F.struct("ts", "event_id", "city"))
     is_recent = F.col("ts") <= F.col("source.ts") + interval(max_age)
-    return as_of_join(missing, known, "source", F.struct("ts", "event_id", "city")).select(
+    return as_of(rows, lacks_city, "source", source).select(
         "event_id",
         "user_id",
         F.when(is_recent, F.col("source.event_id")).alias("source_event_id"),
