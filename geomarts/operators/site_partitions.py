@@ -16,7 +16,7 @@ from geomarts.operators.skew import CrowdedKeys, lookup_join
 from geomarts.sources.scratch import materialize
 
 # A cell is cut again while it keeps more than this many sites beyond those sought.
-_SPARE_SITES = 48
+SPARE_SITES = 48
 
 # Each contender meets up to 64 children of its cell, so a task takes fewer than in a lookup.
 _CONTENDERS_PER_PART = 4096
@@ -36,7 +36,7 @@ def with_candidates(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
         children = _occupied(placed, cuts[-1] if cuts else None, level)
         contenders = materialize(_hand_down(contenders, children, level, k))
         sizes = contenders.groupBy("_cell").agg(F.count("*").alias("_size"))
-        cut = materialize(sizes.where(F.col("_size") > _SPARE_SITES + k))
+        cut = materialize(sizes.where(F.col("_size") > SPARE_SITES + k))
         if level == cube.DEEPEST_LEVEL or cut.isEmpty():
             settled.append(contenders)
             break

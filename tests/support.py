@@ -1,7 +1,8 @@
 """Builders of small tables, and comparisons. All people, places and texts here are made up."""
 
 import math
-from collections.abc import Iterable
+import random
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from geomarts.marts.events import events_city
 from geomarts.sources import schemas
+from geomarts.sources.scratch import materialize
 
 NAN = float("nan")
 
@@ -28,6 +30,9 @@ CITIES = [
     (4, "Edge", *DATE_LINE, "Pacific/Fiji"),
 ]
 
+# Where grids tend to break: the poles, the date line, the origin, and an edge and corner of a cube.
+AWKWARD_PLACES = [(90.0, 0.0), (-90.0, 0.0), (-16.8, 180.0), (0.0, 0.0), (0.0, 45.0), (35.26, -135.0)]
+
 SCHEMAS = {
     "geo_events": schemas.STAGE,
     "geo_events_delta": schemas.STAGE,
@@ -82,6 +87,30 @@ def great_circle_km(one: tuple, other: tuple) -> float:
     return 2 * 6371 * math.asin(min(math.sqrt(haversine), 1))
 
 
+def scattered(
+    rng: random.Random, size: int, km: float, centres: Sequence[tuple] = AWKWARD_PLACES
+) -> list[tuple]:
+    """Random positions, each within `km` of one of the centres."""
+    places = []
+    for lat, lon in (map(math.radians, rng.choice(centres)) for _ in range(size)):
+        arc, bearing = math.sqrt(rng.random()) * km / 6371, rng.uniform(0, 2 * math.pi)
+        north, east = math.sin(arc) * math.cos(bearing), math.sin(arc) * math.sin(bearing)
+        up = math.sin(lat) * math.cos(arc) + math.cos(lat) * north
+        out = math.cos(lat) * math.cos(arc) - math.sin(lat) * north
+        turned = math.degrees(lon + math.atan2(east, out))
+        places.append((math.degrees(math.asin(up)), (turned + 180) % 360 - 180))
+    return places
+
+
+def components(edges: Sequence[tuple]) -> dict[int, int]:
+    """The least node that each node is connected with."""
+    least = {node: node for edge in edges for node in edge}
+    while uneven := [(a, b) for a, b in edges if least[a] != least[b]]:
+        for a, b in uneven:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
 def at(time: str) -> datetime:
     return datetime.fromisoformat(time)
 
@@ -98,7 +127,8 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: StructType
 
 def located(spark: SparkSession, rows: list[dict], cities: list[tuple] = CITIES) -> DataFrame:
     """`events_city` for the stage rows."""
-    return events_city(frame(spark, rows, schemas.STAGE), frame(spark, cities, schemas.GAZETTEER))
+    stage, gazetteer = frame(spark, rows, schemas.STAGE), frame(spark, cities, schemas.GAZETTEER)
+    return materialize(events_city(stage, gazetteer))
 
 
 def write_file(path: Path, rows: Iterable[dict | tuple], schema: StructType = schemas.STAGE) -> str:
