@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import interval, time_slot, week_of
-from geomarts.functions.events import actor, event_time
+from geomarts.functions.events import actor, with_actor_and_time
 from geomarts.marts.regions import user_registrations
 
 
@@ -50,11 +50,8 @@ def user_sessions(stage: DataFrame, longest_pause: timedelta = timedelta(minutes
     single row. The calendar then bounds a user's window, however many events they have.
     """
     slots = (
-        stage.where(actor().isNotNull())
-        .select("event")
-        .distinct()
-        .select(actor().alias("user_id"), event_time().alias("ts"))
-        .dropna()
+        with_actor_and_time(stage.select("event").distinct())
+        .dropna(subset=["user_id", "ts"])
         .groupBy("user_id", time_slot("ts", longest_pause).alias("slot"))
         .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("events"))
     )

@@ -8,7 +8,7 @@ from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
-from geomarts.plans import build, incremental, maintenance, refresh
+from geomarts.plans import audit, build, incremental, maintenance, refresh, removal
 from geomarts.quality.rules import validate_stage
 from geomarts.reports import REPORTS, write_report
 from geomarts.session import open_session
@@ -24,7 +24,9 @@ BATCH_JOBS = (
     incremental.apply_delivery,
     maintenance.backfill_events_city,
     maintenance.compact_events_city,
+    removal.remove_users,
     validate_stage,
+    audit.audit_marts,
 )
 STREAMS = (
     marts.stream_events_city,

@@ -1,6 +1,6 @@
 """How the fields of a stage event are read: who acted, when, and towards whom."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The event types that the marts count.
@@ -24,6 +24,13 @@ def event_time() -> Column:
     return parse_time(F.coalesce("event.datetime", "event.message_ts"))
 
 
+def with_actor_and_time(events: DataFrame) -> DataFrame:
+    """Set `user_id` to the actor and add the event time as `ts`; either may be null."""
+    # Unlike a projection, a generator keeps a later filter on `ts` from parsing each time again.
+    parsed_once = F.explode_outer(F.array(event_time()))
+    return events.withColumn("user_id", actor()).withColumn("ts", parsed_once)
+
+
 def message_time() -> Column:
     """When the message was sent, judged by `message_ts` alone."""
     return parse_time(F.col("event.message_ts"))

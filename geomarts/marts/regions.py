@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.clock import month_label, month_of, week_of
 from geomarts.functions.events import EVENT_TYPES, actor, count_type, message_time
 from geomarts.operators.ranking import top_per_group
+from geomarts.operators.skew import spread
 
 # What the mart counts; "user" stands for registrations.
 MEASURES = (*EVENT_TYPES, "user")
@@ -99,7 +100,7 @@ def region_totals(contributions: DataFrame) -> DataFrame:
         for period in ("week", "month")
         for name in MEASURES
     )
-    return cells.repartition("region_id").select("month", "week", "region_id", *totals)
+    return spread(cells, "region_id").select("month", "week", "region_id", *totals)
 
 
 def region_mart(events_city: DataFrame) -> DataFrame:

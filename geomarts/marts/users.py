@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import day_of, local_time, time_slot
-from geomarts.functions.events import actor, event_time
+from geomarts.functions.events import with_actor_and_time
 from geomarts.functions.geo import is_located
 from geomarts.operators.ordered import SLICE_WIDTH
 from geomarts.sources import schemas
@@ -15,10 +15,9 @@ HOME_DAYS = 27
 
 def user_activity(events_city: DataFrame, *extra: Column | str) -> DataFrame:
     """Who was in which city when: the events with an actor, a time, a city and a time zone."""
-    rows = events_city.select(
-        "event_id", actor().alias("user_id"), event_time().alias("ts"), "city", "timezone", *extra
-    )
-    return rows.dropna(subset=["user_id", "ts", "city", "timezone"])
+    needed = ["user_id", "ts", "city", "timezone"]
+    rows = with_actor_and_time(events_city).select("event_id", *needed, *extra)
+    return rows.dropna(subset=needed)
 
 
 def _last_seen() -> Column:
@@ -120,11 +119,11 @@ def last_position(events_city: DataFrame) -> DataFrame:
 
     An event without a readable time counts as the earliest.
     """
-    latest = F.max(F.struct(event_time().alias("ts"), "event_id", "lat", "lon", "city"))
     return (
-        events_city.where(actor().isNotNull())
-        .groupBy(actor().alias("user_id"))
-        .agg(latest.alias("last"))
+        with_actor_and_time(events_city)
+        .dropna(subset="user_id")
+        .groupBy("user_id")
+        .agg(F.max(F.struct("ts", "event_id", "lat", "lon", "city")).alias("last"))
         .select("user_id", "last.event_id", "last.ts", "last.lat", "last.lon", "last.city")
         .where(is_located())
     )

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import seconds_between
-from geomarts.functions.events import actor, event_time, is_direct_message
+from geomarts.functions.events import actor, is_direct_message, with_actor_and_time
 from geomarts.operators.ordered import user_timeline
+from geomarts.operators.skew import lookup_join
 from geomarts.social.contacts import friend_links
 from geomarts.sources.scratch import materialize
 from geomarts.travel.history import is_too_fast, position_steps
@@ -45,8 +46,7 @@ SIGNALS = {
 
 def account_behaviour(events_city: DataFrame) -> DataFrame:
     """The counts behind the signals, per actor. Each is reduced before it is shuffled."""
-    rows = events_city.withColumns({"user_id": actor(), "ts": event_time()})
-    rows = rows.dropna(subset="user_id")
+    rows = with_actor_and_time(events_city).dropna(subset="user_id")
     quarters = (F.count_if(F.expr(f"hour(ts) DIV 6 = {n}")) for n in range(4))
     text = F.when(F.length("event.message") > 0, F.xxhash64("event.message"))
     recipient = F.when(is_direct_message(), F.col("event.message_to"))
@@ -119,3 +119,10 @@ def detect_automated_accounts(
         .withColumn("score", F.sqrt(sum(squares.values())))
         .select("user_id", "events", "score", verdict.alias("verdict"), reasons.alias("reasons"))
     )
+
+
+def events_of_people(events_city: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The materialized events without those of the accounts that `verdicts` flags."""
+    flagged = materialize(verdicts.where(F.col("verdict") != "person").select("user_id"))
+    by_user = events_city.withColumn("user_id", actor())
+    return lookup_join(by_user, flagged, ["user_id"], "left_anti").drop("user_id")

@@ -34,10 +34,7 @@ def related_channels(channels: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _popular_picks(channels: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
     """For each user, enough pages of the popularity chart to hold `k` channels that they lack."""
-    by_size = SlicedWindow(
-        [], [F.desc("size"), "lot", "channel_id"], F.struct("size", F.shiftright("lot", 56))
-    )
-    chart = by_size.row_number(sizes.withColumn("lot", F.xxhash64("channel_id")), "place")
+    chart = SlicedWindow([], [F.desc("size"), "channel_id"]).row_number(sizes, "place")
     pages = chart.selectExpr("channel_id AS pick", "place", f"(place - 1) DIV {_PAGE} AS page")
     wanted = (
         channels.groupBy("user_id")

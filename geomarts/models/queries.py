@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from geomarts.audience.campaigns import campaign_audience
 from geomarts.marts.events import events_city
+from geomarts.marts.regions import region_mart, top_cities_by_activity
 from geomarts.marts.suggestions import user_channels
 from geomarts.marts.users import current_city, user_activity
 from geomarts.marts.views import Views
@@ -94,3 +95,10 @@ def lookalike_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each account looks like a person, a bot or a faked location, and why."""
     return automation.detect_automated_accounts(materialize(Views(spark, data_dir).events_city()))
+
+
+def top_cities_of_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most active cities once bots and faked locations are left out."""
+    events = materialize(Views(spark, data_dir).events_city())
+    people = automation.events_of_people(events, automation.detect_automated_accounts(events))
+    return top_cities_by_activity(region_mart(people))

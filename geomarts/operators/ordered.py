@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.clock import time_slot
 
 SLICE_WIDTH = timedelta(minutes=15)
+ROWS_PER_SLICE = 32_768
 
 
 def _so_far(window: WindowSpec, until: int = Window.currentRow) -> WindowSpec:
@@ -26,12 +27,13 @@ def _so_far(window: WindowSpec, until: int = Window.currentRow) -> WindowSpec:
 class SlicedWindow:
     """The rows of each key in `order`, which must have no ties.
 
-    `slice` is never null and cuts the order into consecutive stretches.
+    `slice` is never null and cuts the order into consecutive stretches. Without one, the rows are
+    sorted and counted off: that takes one more shuffle, but bounds a slice whatever the values.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    slice: Column
+    slice: Column | None = None
 
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the value of the row before, null for a key's first row."""
@@ -90,7 +92,13 @@ class SlicedWindow:
             "_closes": F.lead("_slice").over(self._within).isNull(),
         }
         lane = F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_slice"))
-        return rows.withColumn("_slice", self.slice).withColumns(edges).withColumn("_lane", lane)
+        return self._with_slice(rows).withColumns(edges).withColumn("_lane", lane)
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        if self.slice is not None:
+            return rows.withColumn("_slice", self.slice)
+        counted_off = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_SLICE}")
+        return rows.orderBy(*self.keys, *self.order).withColumn("_slice", counted_off)
 
     @property
     def _within(self) -> WindowSpec:

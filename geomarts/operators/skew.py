@@ -97,13 +97,15 @@ def pair_join(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame
     return CrowdedKeys(rows, on, PAIR_ROWS_PER_PART).pair(rows, other)
 
 
-def lookup_both(pairs: DataFrame, lookup: DataFrame, ends: Sequence[str]) -> DataFrame:
-    """Keep the pairs with both ends in the first column of `lookup`, and add its other columns.
+def lookup_both(
+    pairs: DataFrame, lookup: DataFrame, ends: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join each end of the pairs to the first column of `lookup`, and add its other columns.
 
     They come twice, as `left_<name>` and `right_<name>`.
     """
     joined = pairs
     for side, end in zip(("left", "right"), ends):
         described = lookup.toDF(end, *(f"{side}_{name}" for name in lookup.columns[1:]))
-        joined = CrowdedKeys(pairs, [end]).join(joined, described)
+        joined = CrowdedKeys(pairs, [end]).join(joined, described, how)
     return joined

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.marts.suggestions import PAIR
-from geomarts.plans import build, incremental, maintenance, refresh
+from geomarts.plans import audit, build, incremental, maintenance, refresh
 from geomarts.sources.inputs import Inputs
 from geomarts.sources.scratch import materialize, scratch_path
 
@@ -35,6 +35,10 @@ class _Lake:
         incremental.merge_events_city(delivery, inputs.gazetteer(), self.events_city.path)
         return delivery
 
+    def delivered_users(self) -> DataFrame:
+        """Merge the next delivery and return the users that it concerns."""
+        return incremental.actors_of(self.merge_delivery())
+
 
 def build_events_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored `events_city`: every event once, with its nearest city."""
@@ -65,6 +69,14 @@ def refresh_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_all_marts(spark, *sources, f"{root}/events_city", f"{root}/marts")
 
 
+def audit_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rule that ties the four stored tables together, how often it is broken."""
+    lake = _Lake(spark, data_dir)
+    for job in (build.build_dm_user, build.build_dm_region, build.build_dm_rec_sys):
+        job(spark, *lake.paths)
+    return audit.audit_marts(spark, *lake.paths)
+
+
 def merge_events_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored `events_city` after the next delivery is merged into it."""
     lake = _Lake(spark, data_dir)
@@ -85,7 +97,7 @@ def upsert_dm_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user mart after the next delivery; each user is `new`, `changed` or the `same`."""
     lake = _Lake(spark, data_dir)
     build.build_dm_user(spark, *lake.paths)
-    mart = incremental.upsert_dm_user(lake.merge_delivery(), *lake.paths, _DELIVERY_ID)
+    mart = incremental.upsert_dm_user(lake.delivered_users(), *lake.paths, _DELIVERY_ID)
     changes = incremental.user_changes_table(spark, lake.marts_path).read().drop("delivery_id")
     return mart.read().join(changes, "user_id", "left").fillna({"change": "same"})
 
@@ -94,7 +106,7 @@ def upsert_dm_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region mart after the next delivery."""
     lake = _Lake(spark, data_dir)
     build.build_dm_region(spark, *lake.paths, keep_contributions=True)
-    return incremental.upsert_dm_region(lake.merge_delivery(), *lake.paths).read()
+    return incremental.upsert_dm_region(lake.delivered_users(), *lake.paths).read()
 
 
 def upsert_dm_rec_sys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +114,9 @@ def upsert_dm_rec_sys(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _Lake(spark, data_dir)
     build.build_dm_user(spark, *lake.paths)
     build.build_dm_rec_sys(spark, *lake.paths)
-    delivery = lake.merge_delivery()
-    incremental.upsert_dm_user(delivery, *lake.paths)
-    mart = incremental.upsert_dm_rec_sys(delivery, *lake.paths, _DELIVERY_ID)
+    users = lake.delivered_users()
+    incremental.upsert_dm_user(users, *lake.paths)
+    mart = incremental.upsert_dm_rec_sys(users, *lake.paths, _DELIVERY_ID)
 
     changes = incremental.suggestion_changes_table(spark, lake.marts_path).read()
     standing = mart.read().join(changes.select(*PAIR, "change"), PAIR, "left")

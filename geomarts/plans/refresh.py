@@ -12,25 +12,10 @@ from geomarts.marts.users import HOME_DAYS
 from geomarts.plans.build import build_dm_rec_sys, build_dm_region, build_dm_user, build_events_city
 from geomarts.sources import schemas
 from geomarts.sources.inputs import check_schema, files_version
-from geomarts.sources.layout import (
-    dm_rec_sys_table,
-    dm_region_table,
-    dm_user_table,
-    events_city_table,
-)
+from geomarts.sources.layout import stored_tables
 from geomarts.sources.tables import Table
 
 
-def stored_tables(spark: SparkSession, events_city_path: str, marts_path: str) -> dict[str, Table]:
-    """The four tables by name, each after those that it is built from."""
-    return {
-        "events_city": events_city_table(spark, events_city_path),
-        "dm_user": dm_user_table(spark, marts_path),
-        "dm_region": dm_region_table(spark, marts_path),
-        "dm_rec_sys": dm_rec_sys_table(spark, marts_path),
-    }
-
-
 def partition_sizes(tables: dict[str, Table]) -> DataFrame:
     """The stored rows per table and partition; an unpartitioned table has the partition ""."""
     sizes = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.clock import day_of, month_of, week_of
 from geomarts.functions.events import EVENT_TYPES, actor, event_time
 from geomarts.functions.geo import is_located
+from geomarts.marts.events import with_nearest_city
 from geomarts.marts.regions import located_message_time
 from geomarts.operators.ranking import top_per_group
 
@@ -48,6 +49,29 @@ def delivery_profile(stage: DataFrame) -> DataFrame:
     )
 
 
+def resent_events(stage: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The events that came under several ids: the copy that is kept, and how the copies differ.
+
+    `city_in_doubt` says that the located copies lie in different cities, so the choice mattered.
+    """
+    kept = F.min(F.struct(F.isnull("dist"), "dist", "event_id", "city"))
+    return (
+        with_nearest_city(stage, gazetteer)
+        .groupBy(F.xxhash64("event").alias("hash"), "event")
+        .agg(
+            kept["event_id"].alias("event_id"),
+            kept["city"].alias("city"),
+            F.coalesce(F.min("city") != F.max("city"), F.lit(False)).alias("city_in_doubt"),
+            F.count("*").alias("row_count"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            (F.min("event_id") < F.max("event_id")).alias("is_resent"),
+        )
+        .where("is_resent")
+        .drop("hash", "event", "is_resent")
+    )
+
+
 def _entries(*outcomes: tuple[Column | str, Column | int]) -> Column:
     """One row of `outcome` and `row_count` per argument."""
     entries = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.events import actor
 from geomarts.functions.geo import distance_km, is_located
-from geomarts.marts.events import with_nearest_city
+from geomarts.marts.events import distinct_records, with_nearest_city
 from geomarts.operators.median import geometric_medians
 
 # The quantiles reported for the distance from events to their city.
@@ -52,6 +52,31 @@ def distance_quantiles(events_city: DataFrame, accuracy: int = 2_000) -> DataFra
     )
 
 
+def missing_cities(
+    stage: DataFrame, gazetteer: DataFrame, localities: DataFrame, far_km: float = 25.0
+) -> DataFrame:
+    """Localities worth adding to the gazetteer, with the records and users that they would serve.
+
+    A record speaks for its nearest locality if that is within `far_km` of it, and no city is.
+    """
+    located = with_nearest_city(stage.where(is_located()), gazetteer)
+    remote = located.where(F.col("dist").isNull() | (F.col("dist") > far_km))
+    records = distinct_records(
+        remote, actor().alias("user_id"), "lat", "lon", F.col("dist").alias("city_km")
+    )
+    return (
+        with_nearest_city(records, localities)
+        .where(F.col("dist") <= far_km)
+        .groupBy(F.col("city_id").alias("locality_id"), F.col("city").alias("locality"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("user_id").alias("users"),
+            F.avg("city_km").alias("mean_km_to_city"),
+            F.avg("dist").alias("mean_km_to_locality"),
+        )
+    )
+
+
 def activity_centres(stage: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The geometric median of the distinct positions nearest to each entry, and its offset."""
     positions = stage.where(is_located()).select("lat", "lon").distinct()

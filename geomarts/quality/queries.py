@@ -30,6 +30,12 @@ def stage_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.delivery_profile(Views(spark, data_dir).events())
 
 
+def resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that were sent more than once, and which copy of each the marts use."""
+    data = Views(spark, data_dir)
+    return accounting.resent_events(data.events(), data.gazetteer())
+
+
 def reconcile_region_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the region mart counts each stage row and, if not, why."""
     data = Views(spark, data_dir)
@@ -42,12 +48,25 @@ def gazetteer_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return gazetteer.change_impact(data.events(), data.gazetteer(), data.gazetteer("geo_t_next"))
 
 
+def gazetteer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The localities that could serve events now more than 25 km from any city."""
+    data = Views(spark, data_dir)
+    localities = data.gazetteer("geo_localities")
+    return gazetteer.missing_cities(data.events(), data.gazetteer(), localities)
+
+
 def legacy_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city that the earlier distance formula chose, against the true one."""
     data = Views(spark, data_dir)
     return legacy.legacy_distance_audit(data.events(), data.gazetteer())
 
 
+def legacy_misplaced_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single records that the earlier distance formula put in another city, to correct them."""
+    data = Views(spark, data_dir)
+    return legacy.misplaced_records(data.events(), data.gazetteer())
+
+
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the distance from events to their city."""
     return gazetteer.distance_quantiles(Views(spark, data_dir).events_city())

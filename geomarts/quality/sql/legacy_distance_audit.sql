@@ -1,16 +1,7 @@
 -- The city by the earlier distance formula, against the true one.
--- uses: stage_records, nearest_city
-WITH legacy AS (
-    SELECT event_id, g.city AS legacy_city,
-        pow(sin((g.lat - e.lat) * (pi() / 360)), 2)
-            + cos(e.lat) * cos(g.lat) * pow(sin((g.lng - e.lon) * (pi() / 360)), 2) AS h
-    FROM stage_records e
-    JOIN geo_t g ON e.located AND g.lat BETWEEN -90 AND 90 AND g.lng BETWEEN -180 AND 180
-    WHERE h BETWEEN 0 AND 1
-    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY h, g.id) = 1
-)
+-- uses: stage_records, nearest_city, legacy_nearest_city
 SELECT city, legacy_city, count(*) AS events, avg(dist) AS mean_dist,
-    avg(2 * 6371 * asin(sqrt(h))) AS mean_legacy_dist
-FROM stage_records JOIN nearest_city USING (event_id) LEFT JOIN legacy USING (event_id)
+    avg(legacy_dist) AS mean_legacy_dist
+FROM stage_records JOIN nearest_city USING (event_id) LEFT JOIN legacy_nearest_city USING (event_id)
 WHERE located
 GROUP BY ALL

@@ -33,16 +33,21 @@ def contact_pairs(stage: DataFrame) -> DataFrame:
     )
 
 
-def friend_links(events: DataFrame) -> DataFrame:
-    """Friendships as `node` and `neighbour`, in both directions. No message body is read."""
+def friend_pairs(events: DataFrame) -> DataFrame:
+    """The pairs of friends. No message body is read."""
     is_rightward = F.col(_SENDER) < F.col(_RECIPIENT)
-    friends = (
+    return (
         events.where(is_direct_message())
         .groupBy(*as_pair(_SENDER, _RECIPIENT))
         .agg((F.bool_or(is_rightward) & F.bool_or(~is_rightward)).alias("mutual"))
         .where("mutual")
+        .drop("mutual")
     )
-    return both_directions(friends, *PAIR)
+
+
+def friend_links(events: DataFrame) -> DataFrame:
+    """Friendships as `node` and `neighbour`, in both directions."""
+    return both_directions(friend_pairs(events), *PAIR)
 
 
 def friend_components(events: DataFrame) -> DataFrame:

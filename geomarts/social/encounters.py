@@ -1,19 +1,51 @@
 """Users who are, or have been, near each other."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import day_of, interval, time_slot
-from geomarts.functions.events import actor, event_time
+from geomarts.functions.events import with_actor_and_time
 from geomarts.functions.geo import distance_km, is_located
 from geomarts.functions.grid import BandGrid
 from geomarts.marts.suggestions import PAIR, as_pair
 from geomarts.operators.nearest import with_nearest_sites
-from geomarts.operators.skew import pair_join
+from geomarts.operators.overlap import shared_items
+from geomarts.operators.skew import lookup_both, pair_join
 from geomarts.sources.scratch import materialize
 
+# Limits of the bands in which distances between friends are counted; the last holds the globe.
+DISTANCE_BANDS_KM = (1, 2, 5, 10, 25, 100, 1_000, 21_000)
+
+
+def friend_distances(
+    friends: DataFrame, positions: DataFrame, bands_km: Sequence[int] = DISTANCE_BANDS_KM
+) -> DataFrame:
+    """Pairs of friends by the least band that holds the distance between their positions."""
+    placed = lookup_both(friends, positions.select("user_id", "lat", "lon"), PAIR)
+    band = F.least(*(F.when(F.col("km") <= limit, limit) for limit in bands_km), F.lit(None))
+    return (
+        placed.withColumn("km", distance_km("left_lat", "left_lon", "right_lat", "right_lon"))
+        .groupBy(band.alias("up_to_km"))
+        .agg(F.count("*").alias("friend_pairs"))
+    )
+
+
+def travel_companions(friends: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Friends who went from one city to another on the same UTC day, and how often.
+
+    Only the journeys of given pairs are compared, so the travellers of a busy route never pair up.
+    """
+    journey = F.struct(day_of("ts").alias("day"), "from_city", "city")
+    journeys = arrivals.dropna(subset="from_city").select("user_id", journey.alias("item"))
+    return (
+        shared_items(friends, materialize(journeys.distinct()))
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("journeys"), F.max("item.day").alias("last_date"))
+    )
+
 
 def nearest_users(positions: DataFrame, k: int = 5) -> DataFrame:
     """The `k` other users nearest to each user's `lat` and `lon`, however far away."""
@@ -41,8 +73,8 @@ def co_located_users(
     """
     grid = BandGrid(3 * radius_km)
     seen = materialize(
-        events.where(is_located())
-        .select(actor().alias("user_id"), event_time().alias("ts"), "lat", "lon")
+        with_actor_and_time(events.where(is_located()))
+        .select("user_id", "ts", "lat", "lon")
         .dropna()
         .distinct()
         .withColumn("slot", time_slot("ts", within))

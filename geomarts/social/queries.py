@@ -6,6 +6,7 @@ from geomarts.marts.users import current_city, last_position
 from geomarts.marts.views import Views
 from geomarts.social import channels, contacts, encounters, evaluation
 from geomarts.sources.scratch import materialize
+from geomarts.travel.history import arrivals
 
 
 def contact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,20 @@ def co_located_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return encounters.co_located_users(Views(spark, data_dir).events())
 
 
+def friend_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart friends were last seen, to judge the distance limit of the suggestions."""
+    data = Views(spark, data_dir)
+    friends = materialize(contacts.friend_pairs(data.events()))
+    return encounters.friend_distances(friends, materialize(last_position(data.events_city())))
+
+
+def travel_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friends who have made the same journey on the same day."""
+    data = Views(spark, data_dir)
+    friends = materialize(contacts.friend_pairs(data.events()))
+    return encounters.travel_companions(friends, arrivals(data.activity()))
+
+
 def top_suggestions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five friend suggestions that each user is shown."""
     return evaluation.top_suggestions(Views(spark, data_dir).suggestions())

@@ -107,11 +107,12 @@ class Table:
         removed, added = (differences.dropna(subset=s).select(f"{s}.*") for s in ("old", "new"))
         self.update(removed, added)
 
-    def update(self, removed: DataFrame, added: DataFrame) -> None:
+    def update(self, removed: DataFrame, added: DataFrame | None = None) -> None:
         """Take out the stored rows `removed` and put in the rows `added`; both are materialized.
 
         Only partitions that lose a row are rewritten. The others just get new files.
         """
+        added = self._no_rows() if added is None else added
         rewritten = self.partitions_of(removed)
         if not rewritten and added.isEmpty():
             return

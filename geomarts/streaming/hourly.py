@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geomarts.functions.clock import day_of, hour_of, month_of
-from geomarts.functions.events import EVENT_TYPES, count_type, event_time
+from geomarts.functions.events import EVENT_TYPES, count_type, with_actor_and_time
 from geomarts.functions.geo import is_located
 from geomarts.marts.events import with_nearest_city
 from geomarts.sources.inputs import read_gazetteer
@@ -24,6 +24,21 @@ def hourly_counts_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, ("city", "hour_start"), "month")
 
 
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the first batch that holds it.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregate merges them
+    before the shuffle. A stream's clock shows one time per batch, and the same after a restart.
+    """
+    return (
+        rows.withColumn("arrived", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def _count_by_hour(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return (
         with_nearest_city(records, gazetteer)
@@ -53,21 +68,19 @@ def stream_city_hourly_activity(
 ) -> StreamingQuery:
     """Count located events per city and UTC hour: each `event_id` once, however late it comes.
 
-    The ids seen so far are kept in Spark's state store, so a batch costs the same however long the
-    history is. The table belongs to its checkpoint: to start over, give both a new path.
+    The records seen so far are kept in Spark's state store, so a batch costs the same however long
+    the history is. The table belongs to its checkpoint: to start over, give both a new path.
     """
     gazetteer = read_gazetteer(stream.spark, gazetteer_path)
     table = hourly_counts_table(stream.spark, output_path)
     table.create_if_absent()
     records = (
-        stream.rows()
-        .where(is_located())
-        .select("event_id", "event_type", "lat", "lon", event_time().alias("ts"))
+        with_actor_and_time(stream.rows().where(is_located()))
+        .select("event_id", "event_type", "lat", "lon", "ts")
         .dropna(subset="ts")
-        .dropDuplicates(["event_id"])
     )
 
     def process(batch: DataFrame, number: int) -> None:
         _add_once(table, materialize(_count_by_hour(batch, gazetteer)), number)
 
-    return stream.start(records, process)
+    return stream.start(_first_arrivals(records), process)

@@ -5,7 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geomarts.marts.suggestions import RADIUS_KM
 from geomarts.marts.users import HOME_DAYS
-from geomarts.plans.incremental import merge_events_city, upsert_dm_rec_sys, upsert_dm_user
+from geomarts.plans.incremental import (
+    actors_of,
+    merge_events_city,
+    upsert_dm_rec_sys,
+    upsert_dm_user,
+)
 from geomarts.sources.inputs import read_gazetteer
 from geomarts.sources.layout import dm_rec_sys_table, dm_user_table, events_city_table
 from geomarts.streaming.source import StageStream
@@ -38,7 +43,7 @@ def stream_dm_user(
 
     def process(batch: DataFrame, _: int) -> None:
         merge_events_city(batch, gazetteer, events_city_path)
-        upsert_dm_user(batch, events_city_path, marts_path, home_days=home_days)
+        upsert_dm_user(actors_of(batch), events_city_path, marts_path, home_days=home_days)
 
     return stream.start(stream.rows(), process)
 
@@ -59,7 +64,8 @@ def stream_friend_suggestions(
 
     def process(batch: DataFrame, _: int) -> None:
         merge_events_city(batch, gazetteer, events_city_path)
-        upsert_dm_user(batch, events_city_path, marts_path, home_days=home_days)
-        upsert_dm_rec_sys(batch, events_city_path, marts_path, radius_km=radius_km)
+        users = actors_of(batch)
+        upsert_dm_user(users, events_city_path, marts_path, home_days=home_days)
+        upsert_dm_rec_sys(users, events_city_path, marts_path, radius_km=radius_km)
 
     return stream.start(stream.rows(), process)

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geomarts.functions.clock import day_of, interval, seconds_between, time_slot
-from geomarts.functions.events import event_time, is_direct_message
+from geomarts.functions.clock import day_of, interval, seconds_between
+from geomarts.functions.events import is_direct_message, with_actor_and_time
 from geomarts.marts.suggestions import PAIR, as_pair
-from geomarts.operators.ordered import SLICE_WIDTH, SlicedWindow
+from geomarts.operators.ordered import SlicedWindow
 from geomarts.sources.schemas import DATE, DOUBLE, LONG, TIME, columns
 from geomarts.sources.scratch import materialize
 from geomarts.sources.tables import Table
@@ -39,11 +39,7 @@ def with_replies(messages: DataFrame, longest_wait: timedelta = LONGEST_WAIT) ->
         return F.struct(*ends, F.lit(is_answer).alias("is_answer"))
 
     roles = role("message_from", "message_to", False), role("message_to", "message_from", True)
-    backwards = SlicedWindow(
-        ["asker", "asked"],
-        [F.desc("ts"), "is_answer", F.desc("event_id")],
-        time_slot("ts", SLICE_WIDTH),
-    )
+    backwards = SlicedWindow(["asker", "asked"], [F.desc("ts"), "is_answer", F.desc("event_id")])
     answer = F.when(F.col("is_answer"), F.struct("ts", "event_id"))
     questions = backwards.latest(messages.select("*", F.inline(F.array(*roles))), "next", answer)
 
@@ -69,9 +65,8 @@ def stream_message_replies(
     table = replies_table(stream.spark, output_path)
     table.create_if_absent()
     messages = (
-        stream.rows()
-        .where(is_direct_message())
-        .select("event_id", "event.message_from", "event.message_to", event_time().alias("ts"))
+        with_actor_and_time(stream.rows().where(is_direct_message()))
+        .select("event_id", "event.message_from", "event.message_to", "ts")
         .dropna(subset="ts")
         .withColumn("day", day_of("ts"))
     )

@@ -48,7 +48,8 @@ class StageStream:
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(process_copy)
+            rows.writeStream.outputMode("update")
+            .foreachBatch(process_copy)
             .option("checkpointLocation", self.checkpoint_path)
             .trigger(**pace)
             .start()

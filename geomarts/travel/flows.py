@@ -3,15 +3,16 @@
 Everything here works on arrival rows, not on travel arrays, so a history may be of any length.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import day_of, month_of
 from geomarts.marts.users import HOME_DAYS, city_days, home_city, latest_home
 from geomarts.operators.ordered import user_timeline
 from geomarts.operators.ranking import top_per_group
+from geomarts.operators.skew import lookup_join
 from geomarts.sources.scratch import materialize
-from geomarts.travel.history import arrivals
+from geomarts.travel.history import arrivals, home_history
 
 
 def city_travel_flows(activity: DataFrame) -> DataFrame:
@@ -25,6 +26,24 @@ def city_travel_flows(activity: DataFrame) -> DataFrame:
     )
 
 
+def city_migration(activity: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
+    """Per city and month, how often users made it their home or gave it up for another.
+
+    A move is dated by the first day of the streak in the new home.
+    """
+    ends = F.expr("stack(2, city, true, previous_city, false)").alias("city", "is_inward")
+    return (
+        home_history(activity, home_days)
+        .where(F.col("city") != F.col("previous_city"))
+        .select(ends, month_of("start_date").alias("month"))
+        .groupBy("city", "month")
+        .agg(
+            F.count_if("is_inward").alias("moved_in"),
+            F.count_if(~F.col("is_inward")).alias("moved_out"),
+        )
+    )
+
+
 def frequent_routes(activity: DataFrame, min_users: int = 2) -> DataFrame:
     """Sequences of three cities that at least `min_users` users have followed."""
     moves = arrivals(activity).dropna(subset="from_city")
@@ -61,6 +80,38 @@ def top_destinations(activity: DataFrame, k: int = 5, home_days: int = HOME_DAYS
     )
 
 
+def user_trips(activity: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
+    """One row per absence from the home city, with its `stops`; `back_ts` is null while it lasts.
+
+    A trip is all arrivals from one departure up to the next, the return home included.
+    """
+    homes = materialize(home_city(activity, home_days))
+    moves = lookup_join(materialize(arrivals(activity)), homes, ["user_id"])
+    is_away = F.col("city") != F.col("home_city")
+    departure = F.when(is_away & _comes_from_home(), F.struct("event_id", "ts", "city"))
+    return (
+        user_timeline()
+        .latest(moves, "first", departure)
+        .dropna(subset="first")
+        .groupBy(
+            "user_id",
+            "home_city",
+            F.col("first.event_id").alias("first_event_id"),
+            F.col("first.city").alias("first_city"),
+            F.col("first.ts").alias("first_ts"),
+        )
+        .agg(
+            F.max(F.when(~is_away, F.col("ts"))).alias("back_ts"),
+            F.count_if(is_away).alias("stops"),
+        )
+    )
+
+
+def _comes_from_home() -> Column:
+    """Whether an arrival is from the home city, or is the first of a history."""
+    return F.coalesce("from_city", "home_city") == F.col("home_city")
+
+
 def travel_frequency(activity: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
     """Trips, days away and favourite destination of each user who has a home city.
 
@@ -78,8 +129,7 @@ def travel_frequency(activity: DataFrame, home_days: int = HOME_DAYS) -> DataFra
             (F.datediff(F.max("day"), F.min("day")) + 1).alias("days_known"),
         )
     )
-    sets_out = F.coalesce("from_city", "home_city") == F.col("home_city")
-    first_stops = F.when(sets_out, F.col("visits"))
+    first_stops = F.when(_comes_from_home(), F.col("visits"))
     trips = (
         arrivals(activity)
         .groupBy("user_id", "from_city", "city")

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import day_of, interval, seconds_between, week_of
-from geomarts.functions.events import actor, event_time
+from geomarts.functions.events import with_actor_and_time
 from geomarts.functions.geo import distance_km, is_located
 from geomarts.marts.events import distinct_records
 from geomarts.marts.users import HOME_DAYS, city_days, latest_home
-from geomarts.operators.ordered import as_of, user_timeline
+from geomarts.operators.ordered import SlicedWindow, as_of, user_timeline
 from geomarts.sources.schemas import DATE, LONG, TEXT, columns
 from geomarts.sources.tables import Table
 
@@ -108,10 +108,11 @@ def snapshots_table(spark: SparkSession, path: str) -> Table:
 
 def position_steps(events: DataFrame) -> DataFrame:
     """`km` and `seconds` from each located, timed record of a user to their next one."""
-    seen = distinct_records(
-        events.where(is_located()), actor().alias("user_id"), event_time().alias("ts"), "lat", "lon"
-    ).dropna()
-    steps = user_timeline().previous(seen, "before", F.struct("event_id", "ts", "lat", "lon"))
+    located = with_actor_and_time(events.where(is_located()))
+    seen = distinct_records(located, "user_id", "ts", "lat", "lon").dropna()
+    # Slices of time would not do here: all copies of a re-sent event share one instant.
+    timeline = SlicedWindow(["user_id"], ["ts", "event_id"])
+    steps = timeline.previous(seen, "before", F.struct("event_id", "ts", "lat", "lon"))
     return steps.dropna(subset="before").select(
         "event_id",
         F.col("before.event_id").alias("previous_event_id"),
@@ -130,9 +131,8 @@ def fill_missing_city(
     events_city: DataFrame, max_age: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """For each event without a city, that of its actor's last located event, if it is recent."""
-    rows = events_city.select(
-        "event_id", actor().alias("user_id"), event_time().alias("ts"), "city"
-    ).dropna(subset=["user_id", "ts"])
+    timed = with_actor_and_time(events_city).dropna(subset=["user_id", "ts"])
+    rows = timed.select("event_id", "user_id", "ts", "city")
     lacks_city = F.col("city").isNull()
     source = F.when(~lacks_city, F.struct("ts", "event_id", "city"))
     is_recent = F.col("ts") <= F.col("source.ts") + interval(max_age)

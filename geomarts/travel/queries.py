@@ -41,6 +41,16 @@ def travel_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.travel_frequency(Views(spark, data_dir).kept_activity)
 
 
+def user_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip away from the home city: where it first led, its stops and the return."""
+    return flows.user_trips(Views(spark, data_dir).kept_activity)
+
+
+def city_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The residents that each city gains and loses per month."""
+    return flows.city_migration(Views(spark, data_dir).activity())
+
+
 def city_travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly matrix of moves between cities."""
     return flows.city_travel_flows(Views(spark, data_dir).activity())

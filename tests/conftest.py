@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from geomarts.operators import skew
+from geomarts.operators import ordered, skew
 from geomarts.session import open_session
 from tests.town import write_town
 
@@ -44,6 +44,7 @@ def crowded(spark, monkeypatch):
     """Treat small tables like huge ones: nothing is broadcast unasked, and keys split early."""
     monkeypatch.setattr(skew, "LOOKUP_ROWS_PER_PART", 4)
     monkeypatch.setattr(skew, "PAIR_ROWS_PER_PART", 4)
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 4)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -31,7 +31,7 @@ CITIES = [
 ]
 
 # Where grids tend to break: the poles, the date line, the origin, and an edge and corner of a cube.
-AWKWARD_PLACES = [(90.0, 0.0), (-90.0, 0.0), (-16.8, 180.0), (0.0, 0.0), (0.0, 45.0), (35.26, -135.0)]
+AWKWARD_PLACES = [(90, 0), (-90, 0), (-16.8, 180), (0, 0), (0, 45), (35.26, -135)]
 
 SCHEMAS = {
     "geo_events": schemas.STAGE,
@@ -75,6 +75,11 @@ def resent(row: dict, place: tuple | None = None, **changes) -> dict:
     return row | {"event_id": next(_event_ids)} | position | changes
 
 
+def actor_of(row: dict) -> int | None:
+    users = ((row["event"] or {}).get(name) for name in ("message_from", "reaction_from", "user"))
+    return next((user for user in users if user is not None), None)
+
+
 def north_of(place: tuple, km: float) -> tuple:
     return place[0] + math.degrees(km / 6371), place[1]
 
@@ -145,6 +150,11 @@ def write_raw_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files under a folder. Spark names each anew, so equal sets mean no rewrite."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """A DuckDB statement's result over a folder of raw tables."""
     with duckdb.connect() as connection:

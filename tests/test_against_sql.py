@@ -46,6 +46,7 @@ WITHOUT_SQL = {
     "forecast_city_activity",
     "lookalike_audiences",
     "detect_automated_accounts",
+    "top_cities_of_people",
 }
 
 

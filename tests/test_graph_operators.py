@@ -107,7 +107,8 @@ def test_pairs_sharing_several_items(spark, sets):
 def test_sharing_pairs_are_counted_once_each(spark, monkeypatch, sets, few_lists):
     monkeypatch.setattr(pair_counts, "FEW_LISTS", few_lists)
     monkeypatch.setattr(pair_counts, "LONGEST_LIST", 10)
-    expected = Counter(a % 2 for a, b in combinations(sets, 2) if a % 2 == b % 2 and sets[a] & sets[b])
+    sharing = ((a, b) for a, b in combinations(sets, 2) if sets[a] & sets[b])
+    expected = Counter(a % 2 for a, b in sharing if a % 2 == b % 2)
     grouped = memberships_of(spark, sets).withColumn("group", F.col("member") % 2)
     assert dict(rows_of(pair_counts.count_sharing_pairs(grouped))) == expected
 

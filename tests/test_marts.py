@@ -83,7 +83,7 @@ class TestUserMart:
             for row in stay(user, place, days)
         ]
         homes = dict(rows_of(user_mart(located(spark, rows)), "user_id", "home_city"))
-        assert homes == {1: None, 2: "Alder", 3: None, 4: "Birch", 5: "Alder", 6: "Alder", 7: "Cedar"}
+        assert homes == dict(zip(stays, (None, "Alder", None, "Birch", "Alder", "Alder", "Cedar")))
 
     def test_the_days_that_make_a_home_are_a_parameter(self, spark):
         mart = user_mart(located(spark, stay(1, BIRCH, range(3))), home_days=3)
@@ -117,7 +117,8 @@ class TestRegionMart:
         ]
         events = located(spark, rows)
         counts = "region_id", "week_message", "week_reaction", "week_subscription", "week_user"
-        assert rows_of(region_mart(events), *counts) == [("Alder", 1, 0, 0, 0), ("Birch", 1, 0, 1, 1)]
+        found = rows_of(region_mart(events), *counts)
+        assert found == [("Alder", 1, 0, 0, 0), ("Birch", 1, 0, 1, 1)]
         assert rows_of(user_registrations(events), "user_id", "city", "by_fallback") == [
             (1, "Birch", True)
         ]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from geomarts.operators.ordered import as_of, user_timeline
+from geomarts.operators.ordered import SlicedWindow, as_of, user_timeline
 from geomarts.operators.skew import lookup_both, lookup_join, pair_join
 from tests.support import assert_same_rows, at, frame, rows_of
 
@@ -40,7 +40,7 @@ def timeline(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join(spark, crowded, lopsided, how):
-    lookup = frame(spark, [(7, "a"), (7, "b"), (2, "c"), (99, "d"), (None, "e")], "key int, v string")
+    lookup = frame(spark, zip((7, 7, 2, 99, None), "abcde"), "key int, letter string")
     assert_same_rows(lookup_join(lopsided, lookup, ["key"], how), lopsided.join(lookup, "key", how))
 
 
@@ -55,12 +55,13 @@ def test_pair_join_shares_a_crowded_key_among_tasks(crowded, lopsided):
 def test_lookup_both_describes_each_end(spark, crowded):
     pairs = frame(spark, [(1, n) for n in range(2, 12)], "a long, b long")
     names = frame(spark, [(1, "one"), (2, "two"), (3, "three")], "id long, name string")
-    found = lookup_both(pairs, names, ["a", "b"])
-    assert rows_of(found, "b", "left_name", "right_name") == [(2, "one", "two"), (3, "one", "three")]
+    found = rows_of(lookup_both(pairs, names, ["a", "b"]), "b", "left_name", "right_name")
+    assert found == [(2, "one", "two"), (3, "one", "three")]
 
 
-def test_sliced_windows_equal_whole_ones(timeline):
-    sliced, whole = user_timeline(), Window.partitionBy("user_id").orderBy("ts", "event_id")
+@pytest.mark.parametrize("sliced", [user_timeline(), SlicedWindow(["user_id"], ["ts", "event_id"])])
+def test_sliced_windows_equal_whole_ones(crowded, timeline, sliced):
+    whole = Window.partitionBy("user_id").orderBy("ts", "event_id")
     moved = ~F.col("city").eqNullSafe(F.lag("city").over(whole))
     for found, expected in (
         (sliced.previous(timeline, "result", F.col("rare")), F.lag("rare")),

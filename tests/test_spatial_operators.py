@@ -8,7 +8,16 @@ import pytest
 from geomarts.operators import nearest, proximity, site_partitions
 from geomarts.operators.density import density_clusters
 from geomarts.operators.median import geometric_medians
-from tests.support import ALDER, NAN, NOWHERE, components, frame, great_circle_km, rows_of, scattered
+from tests.support import (
+    ALDER,
+    NAN,
+    NOWHERE,
+    components,
+    frame,
+    great_circle_km,
+    rows_of,
+    scattered,
+)
 
 POINTS = "n long, lat double, lon double"
 SITES = "site_id long, site_lat double, site_lon double"

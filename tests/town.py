@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 from tests.support import (
@@ -100,8 +101,9 @@ def _spoiled(row: dict, rng: random.Random) -> dict:
     return row
 
 
+@cache
 def town_events() -> tuple[list[dict], list[dict]]:
-    """The stage rows and those of the next delivery."""
+    """The stage rows and those of the next delivery, under the same ids on every call."""
     rng = random.Random(11)
     homes = {user: _near(_HOMES[user % len(_HOMES)], rng) for user in range(1, 49)}
     homes[13] = homes[25] = homes[37]
