@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.clock import seconds_between
 from geomarts.functions.events import actor, is_direct_message, with_actor_and_time
+from geomarts.functions.geo import distance_km, is_located
 from geomarts.operators.ordered import user_timeline
 from geomarts.operators.skew import lookup_join
 from geomarts.social.contacts import friend_links
 from geomarts.sources.scratch import materialize
-from geomarts.travel.history import is_too_fast, position_steps
+from geomarts.travel.history import is_too_fast
 
 # An account is flagged above this score, which is in standard deviations.
 SUSPECT_SCORE = 6.0
@@ -44,6 +45,33 @@ SIGNALS = {
 }
 
 
+def _step_counts(rows: DataFrame) -> DataFrame:
+    """How each account gets from one event to the next: after what pause, and how far."""
+    timed = rows.select("user_id", "ts", "event_id", "lat", "lon").dropna(subset="ts")
+    before = "before.lat", "before.lon"
+    step = {
+        "seconds": seconds_between("before.ts", "ts"),
+        "km": F.when(is_located() & is_located(*before), distance_km(*before, "lat", "lon")),
+    }
+    return (
+        user_timeline()
+        .previous(timed, "before", F.struct("ts", "lat", "lon"))
+        .withColumns(step)
+        .groupBy("user_id", F.round("seconds"))
+        .agg(
+            F.count("*").alias("pauses"),
+            F.count("km").alias("steps"),
+            F.count_if(is_too_fast()).alias("jumps"),
+            F.count_if(F.col("km") == 0).alias("standstills"),
+        )
+        .groupBy("user_id")
+        .agg(
+            (F.max("pauses") - 1).alias("equal_pauses"),
+            *(F.sum(name).alias(name) for name in ("steps", "jumps", "standstills")),
+        )
+    )
+
+
 def account_behaviour(events_city: DataFrame) -> DataFrame:
     """The counts behind the signals, per actor. Each is reduced before it is shuffled."""
     rows = with_actor_and_time(events_city).dropna(subset="user_id")
@@ -65,24 +93,7 @@ def account_behaviour(events_city: DataFrame) -> DataFrame:
         )
     )
     friends = friend_links(events_city).groupBy("node").count().toDF("user_id", "friends")
-    rhythm = (
-        user_timeline()
-        .previous(rows.select("user_id", "ts", "event_id").dropna(), "before", F.col("ts"))
-        .groupBy("user_id", F.round(seconds_between("before", "ts")))
-        .count()
-        .groupBy("user_id")
-        .agg((F.max("count") - 1).alias("equal_pauses"))
-    )
-    movement = (
-        position_steps(events_city)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("steps"),
-            F.count_if(is_too_fast()).alias("jumps"),
-            F.count_if(F.col("km") == 0).alias("standstills"),
-        )
-    )
-    for counts in (writing, friends, rhythm, movement):
+    for counts in (writing, friends, _step_counts(rows)):
         totals = totals.join(counts, "user_id", "left")
     return totals.fillna(0)
 

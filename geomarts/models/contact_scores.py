@@ -9,31 +9,41 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.functions.events import actor
+from geomarts.functions.events import actor, is_direct_message
 from geomarts.functions.geo import distance_km, is_located
 from geomarts.functions.grid import BandGrid
-from geomarts.marts.suggestions import PAIR, contacted_pairs, friend_suggestions, user_channels
+from geomarts.marts.suggestions import (
+    PAIR,
+    RADIUS_KM,
+    as_pair,
+    contacted_pairs,
+    friend_suggestions,
+    user_channels,
+)
 from geomarts.marts.users import current_city, user_activity
 from geomarts.models.learning import HORIZON, active_days, habits, learn_probability
 from geomarts.operators.contraction import both_directions
 from geomarts.operators.overlap import shared_items, with_holders
 from geomarts.operators.ranking import first_per_group
-from geomarts.operators.skew import lookup_both
+from geomarts.operators.skew import lookup_both, lookup_join
 from geomarts.sources.scratch import materialize
 
 _NEIGHBOURHOODS = BandGrid(2.0)
+_BLOCKS = BandGrid(0.7)
+
+# Few suggestions come true, so pairs a little beyond the limit serve as further examples.
+_TRAINING_RADIUS_KM = 2 * RADIUS_KM
+
 _FEATURES = (
     "1 / (1 + pow(usual_km / 1.5, 4))",
     "ln(0.5 + least(usual_km, 30))",
     "sqrt(common_contacts)",
-    "ln(left_suggestions + right_suggestions)",
     "ln(smallest_channel)",
-    "ln(shared_channels)",
-    *(
-        f"log1p({end}(left_{habit}, right_{habit}))"
-        for habit in ("days_idle", "days_known", "active_of_14")
-        for end in ("least", "greatest")
-    ),
+    "ln(left_neighbours + right_neighbours)",
+    "log1p(left_contacts + right_contacts)",
+    "log1p(left_new_contacts + right_new_contacts)",
+    "log1p(greatest(left_days_idle, right_days_idle))",
+    "log1p(least(left_days_known, right_days_known))",
 )
 _RULE_OF_THUMB = "0.05 * (1 + common_contacts) / (2 + common_contacts + km + usual_km)"
 
@@ -45,29 +55,41 @@ def with_contacted(pairs: DataFrame, events: DataFrame, name: str = "contacted")
 
 
 def _usual_places(events_city: DataFrame) -> DataFrame:
-    """Each user's mean position in the neighbourhood where they are seen most."""
-    places = (
-        events_city.where(is_located())
+    """Each user's mean position where they are seen most, and the `neighbours` who live around."""
+    haunts = (
+        events_city.where(is_located() & actor().isNotNull())
         .groupBy(actor().alias("user_id"), _NEIGHBOURHOODS.cell().alias("cell"))
         .agg(F.count("*").alias("events"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
     )
-    return first_per_group(places, ["user_id"], [F.desc("events"), "cell"]).drop("cell", "events")
+    favourite = first_per_group(haunts, ["user_id"], [F.desc("events"), "cell"])
+    places = materialize(favourite.select("user_id", "lat", "lon"))
+    residents = places.groupBy(_BLOCKS.cell().alias("cell")).count()
+    around = lookup_join(_BLOCKS.covering(places, RADIUS_KM), residents, ["cell"])
+    return around.groupBy(*places.columns).agg(F.sum("count").alias("neighbours"))
 
 
-def _common_ground(pairs: DataFrame, events_city: DataFrame) -> DataFrame:
+def _contact_links(events_city: DataFrame) -> DataFrame:
+    """Contacts as `node` and `neighbour`, in both directions, with the date `since` when."""
+    return (
+        events_city.where(is_direct_message())
+        .groupBy(*as_pair("event.message_from", "event.message_to"))
+        .agg(F.min("date").alias("since"))
+        .transform(both_directions, *PAIR, "since")
+    )
+
+
+def _common_ground(pairs: DataFrame, channels: DataFrame, links: DataFrame) -> DataFrame:
     """Each pair's `common_contacts` and the size of their smallest common channel.
 
     A contact counts for less the more people they are in touch with.
     """
-    channels = user_channels(events_city).selectExpr(
+    subscriptions = channels.selectExpr(
         "user_id AS member", "struct(false AS is_contact, channel_id AS id) AS item"
     )
-    contacts = both_directions(contacted_pairs(events_city), *PAIR).selectExpr(
-        "node AS member", "struct(true AS is_contact, neighbour AS id) AS item"
-    )
-    ties = with_holders(materialize(channels.union(contacts))).select("member", "item", "holders")
+    contacts = links.selectExpr("node", "struct(true AS is_contact, neighbour AS id)")
+    ties = with_holders(materialize(subscriptions.union(contacts)))
     return (
-        shared_items(pairs.select(*PAIR), materialize(ties))
+        shared_items(pairs.select(*PAIR), materialize(ties.select("member", "item", "holders")))
         .groupBy(*PAIR)
         .agg(
             F.expr("round(sum(IF(item.is_contact, 2 / holders, 0)), 9) AS common_contacts"),
@@ -76,26 +98,34 @@ def _common_ground(pairs: DataFrame, events_city: DataFrame) -> DataFrame:
     )
 
 
-def _described_suggestions(events_city: DataFrame, days: DataFrame, cutoff: date) -> DataFrame:
+def _described_suggestions(
+    events_city: DataFrame, days: DataFrame, cutoff: date, radius_km: float
+) -> DataFrame:
     """The suggestions as they stood at the cut-off, with what was known about them then."""
     known = events_city.where(F.col("date") <= cutoff)
-    pairs = materialize(friend_suggestions(known, current_city(user_activity(known))))
-    ends = pairs.select(F.explode(F.array(*PAIR)).alias("user_id"))
-    choices = ends.groupBy("user_id").agg(F.count("*").alias("suggestions"))
+    pairs = materialize(friend_suggestions(known, current_city(user_activity(known)), radius_km))
+    links = materialize(_contact_links(known))
+    sociability = links.groupBy(F.col("node").alias("user_id")).agg(
+        F.count("*").alias("contacts"),
+        F.count_if(F.col("since") > cutoff - 2 * HORIZON).alias("new_contacts"),
+    )
     users = materialize(
-        choices.join(habits(days, cutoff), "user_id").join(_usual_places(known), "user_id")
+        _usual_places(known)
+        .join(habits(days, cutoff), "user_id")
+        .join(sociability, "user_id", "left")
+        .fillna(0)
     )
     return (
         lookup_both(pairs, users, PAIR)
         .withColumn("usual_km", distance_km("left_lat", "left_lon", "right_lat", "right_lon"))
-        .join(_common_ground(pairs, known), PAIR)
+        .join(_common_ground(pairs, user_channels(known), links), PAIR)
     )
 
 
 def score_suggestions(events_city: DataFrame, today: date) -> DataFrame:
     """Today's suggestions with a `score`, learned from what became of those of two weeks ago."""
     days = active_days(events_city)
-    earlier = _described_suggestions(events_city, days, today - HORIZON)
+    earlier = _described_suggestions(events_city, days, today - HORIZON, _TRAINING_RADIUS_KM)
     examples = with_contacted(earlier, events_city.where(F.col("date") <= today), "outcome")
-    score = learn_probability(examples, _FEATURES, _RULE_OF_THUMB)
-    return _described_suggestions(events_city, days, today).select(*PAIR, score.alias("score"))
+    score = learn_probability(examples, _FEATURES, _RULE_OF_THUMB).alias("score")
+    return _described_suggestions(events_city, days, today, RADIUS_KM).select(*PAIR, score)

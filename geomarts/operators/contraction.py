@@ -16,13 +16,13 @@ _HOPS_PER_PASS = 3
 _LEAST_IMPROVEMENT = 0.01
 
 
-def both_directions(edges: DataFrame, one: str, other: str) -> DataFrame:
-    """Undirected edges as links."""
+def both_directions(edges: DataFrame, one: str, other: str, *kept: str) -> DataFrame:
+    """Undirected edges as links, each with the columns `kept`."""
     forth, back = (
         F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
         for start, end in ((one, other), (other, one))
     )
-    return edges.select(F.inline(F.array(forth, back)))
+    return edges.select(F.inline(F.array(forth, back)), *kept)
 
 
 def _merge(links: DataFrame, hubs: CrowdedKeys, groups: DataFrame) -> DataFrame:

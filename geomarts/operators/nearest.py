@@ -20,8 +20,9 @@ from geomarts.sources.scratch import materialize
 
 BROADCAST_SITES = 100_000
 
-# Lists up to this length are unrolled, as Spark compiles plain expressions but interprets lambdas.
-_UNROLLED_SITES = 5
+# Spark compiles plain expressions but interprets lambdas, which is ten times slower. So this many
+# places of a list are written out, and only the rest goes through a lambda.
+_UNROLLED_SITES = site_index.LONG_LIST
 
 
 def nearest_join(points: DataFrame, sites: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def nearest_join(points: DataFrame, sites: DataFrame) -> DataFrame:
     """
     sites = sites.where(is_located("site_lat", "site_lon"))
     details = [name for name in sites.columns if name not in ("site_lat", "site_lon")]
-    few = _collect_if_few(sites)
+    few = _collect_if_few(sites, BROADCAST_SITES)
     if few is None:
         found = materialize(_nearest_candidate(site_partitions.with_candidates(points, sites, 1)))
         joined = lookup_join(found, sites.select(*details), ["site_id"], "left")
@@ -49,7 +50,7 @@ def with_nearest_sites(points: DataFrame, sites: DataFrame, k: int) -> DataFrame
     The array is shorter if there are fewer located sites, and null where there is nothing to list.
     """
     sites = sites.where(is_located("site_lat", "site_lon"))
-    few = _collect_if_few(sites)
+    few = _collect_if_few(sites, BROADCAST_SITES // k)
     if few is None:
         listed = site_partitions.with_candidates(points, sites, k)
     else:
@@ -59,30 +60,32 @@ def with_nearest_sites(points: DataFrame, sites: DataFrame, k: int) -> DataFrame
     return listed.selectExpr(*points.columns, nearest)
 
 
-def _collect_if_few(sites: DataFrame) -> pa.Table | None:
-    first = sites.limit(BROADCAST_SITES + 1).toArrow()
-    return first if first.num_rows <= BROADCAST_SITES else None
+def _collect_if_few(sites: DataFrame, most: int) -> pa.Table | None:
+    first = sites.limit(most + 1).toArrow()
+    return first if first.num_rows <= most else None
 
 
 def _haversine_to(site: str) -> str:
     return haversine_sql("lat", "lon", f"{site}.site_lat", f"{site}.site_lon")
 
 
-def _nearest_candidate(points: DataFrame, longest_list: int | None = None) -> DataFrame:
+def _nearest_candidate(points: DataFrame, longest_list: int = _UNROLLED_SITES) -> DataFrame:
     """Replace each point's `_sites` by the `site_id` and `dist` of the nearest of them."""
 
     def scored(site: str) -> str:
         return f"struct({_haversine_to(site)} AS _haversine, {site}.site_id AS site_id)"
 
-    if longest_list and longest_list <= _UNROLLED_SITES:
-        places = range(longest_list)
-        slots = (f"IF(size(_sites) > {n}, {scored(f'_sites[{n}]')}, NULL)" for n in places)
-        best = f"least({', '.join(slots)}, NULL)"
-    else:
-        best = f"array_min(transform(_sites, site -> {scored('site')}))"
+    places = range(min(max(longest_list, 1), _UNROLLED_SITES))
+    slots = (f"IF(size(_sites) > {n}, {scored(f'_sites[{n}]')}, NULL)" for n in places)
+    # A lambda, even an idle one, also has Spark cut a long formula into methods that Java compiles.
+    rest = f"transform(slice(_sites, {len(places) + 1}, size(_sites)), site -> {scored('site')})"
+    best_of_rest = "NULL" if longest_list <= site_index.SHORT_LIST else f"array_min({rest})"
+    best = f"least({', '.join(slots)}, {best_of_rest})"
 
     # Unlike a projection, `inline` keeps later filters from evaluating the search a second time.
     kept = [name for name in points.columns if name != "_sites"]
-    return points.selectExpr(*kept, f"inline_outer(array({best}))").selectExpr(
-        *kept, "site_id", f"{arc_km_sql('_haversine')} AS dist"
+    return (
+        points.selectExpr(*kept, f"{best} AS _best")
+        .selectExpr(*kept, "inline_outer(array(_best))")
+        .selectExpr(*kept, "site_id", f"{arc_km_sql('_haversine')} AS dist")
     )

@@ -15,7 +15,7 @@ from geomarts.functions import cube
 
 # A cell is cut while it lists more than this share of all sites, held within these two bounds.
 _SHARE_PER_CELL = 1 / 200
-_SITES_PER_CELL = (5, 48)
+SHORT_LIST, LONG_LIST = 5, 48
 
 # Bounds the index, at 64 cells per cut. Cells left uncut just list more sites.
 _MOST_CUTS = 4096
@@ -23,6 +23,8 @@ _MOST_CUTS = 4096
 # Before a cell is cut, each of its sites is compared with this many of those nearest its centre.
 _RIVALS = 32
 
+_COMPARISONS_AT_ONCE = 16_384
+
 
 @dataclass(frozen=True)
 class SiteIndex:
@@ -49,7 +51,7 @@ class SiteIndex:
 def build(sites: pa.Table, k: int) -> SiteIndex:
     """Index located sites so that each cell lists the `k` nearest to any point in it."""
     sites = _first_at_each_position(sites.select(["site_id", "site_lat", "site_lon"]), k)
-    longest = np.clip(len(sites) * _SHARE_PER_CELL, *_SITES_PER_CELL) + 3 * (k - 1)
+    longest = np.clip(len(sites) * _SHARE_PER_CELL, SHORT_LIST, LONG_LIST) + 3 * (k - 1)
     everyone = np.arange(len(sites))
     faces = enumerate(_face_views(sites), start=cube.FIRST_FACE)
     waiting = deque((view, everyone, column, 0, 0) for column, view in faces)
@@ -107,8 +109,9 @@ def _contenders(
     closeness = a * u + b * v + w
     leaders = np.argpartition(-closeness, min(rivals, len(sites)) - 1, axis=1)[:, :rivals]
     defeats = np.zeros(closeness.shape, dtype=int)
-    for leader in leaders.T[:, :, None]:
-        lead = np.take_along_axis(closeness, leader, axis=1) - closeness
-        slope = np.abs(a[leader] - a) + np.abs(b[leader] - b)
-        defeats += lead > slope * cube.half_side(level) + cube.TOLERANCE
+    at_once = max(_COMPARISONS_AT_ONCE // closeness.size, 1)
+    for some in np.split(leaders, range(at_once, leaders.shape[1], at_once), axis=1):
+        lead = np.take_along_axis(closeness, some, axis=1)[:, :, None] - closeness[:, None, :]
+        slope = np.abs(a[some, None] - a) + np.abs(b[some, None] - b)
+        defeats += (lead > slope * cube.half_side(level) + cube.TOLERANCE).sum(axis=1)
     return defeats < k

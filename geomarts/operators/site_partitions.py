@@ -6,7 +6,7 @@ points are visited, and a cell's sites are put into one array only once they are
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions import cube
@@ -22,6 +22,8 @@ SPARE_SITES = 48
 _CONTENDERS_PER_PART = 4096
 
 _SITE = ("site_id", "site_lat", "site_lon")
+_LEADER = ("_closeness", "_a", "_b")
+_CLOSENESS = "_a * _u + _b * _v + _w"
 
 
 def with_candidates(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
@@ -55,10 +57,10 @@ def with_candidates(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
 
 
 def _on_every_face(sites: DataFrame) -> DataFrame:
-    """Each site in each `_cell` of level 0, with its (a, b, w) there as `_view`."""
+    """Each site in each `_cell` of level 0, with its coordinates `_a`, `_b` and `_w` there."""
     faces = (
         f"struct({cube.FIRST_FACE + n << cube.ROW_BITS}L AS _cell,"
-        f" struct({a} AS a, {b} AS b, {sign} * {w} AS w) AS _view)"
+        f" {a} AS _a, {b} AS _b, {sign} * {w} AS _w)"
         for n, (a, b, w, sign) in enumerate(cube.FACES)
     )
     vectors = sites.withColumns(unit_vector("site_lat", "site_lon"))
@@ -86,25 +88,35 @@ def _with_uncut_cell(points: DataFrame, cuts: list[DataFrame]) -> DataFrame:
     return points
 
 
+def _leaders(inherited: DataFrame, k: int) -> DataFrame:
+    """Per child, `k` different sites near its centre, as `_closeness<n>`, `_a<n>` and `_b<n>`.
+
+    Any sites will do for ruling out others. So instead of being sorted, they meet in random heats,
+    and the best of the winners lead. A place is null where there are too few.
+    """
+    child, heat = ("_cell", "_child", "_u", "_v"), F.expr(f"pmod(hash(site_id), {2 * k - 1})")
+    winner = (F.expr(f"max_by({name}, _closeness) AS {name}") for name in _LEADER)
+    places = (f"get(_best, {n}).{name} AS {name}{n}" for n in range(k) for name in _LEADER)
+    return (
+        inherited.withColumn("_closeness", F.expr(_CLOSENESS))
+        .groupBy(*child, heat)
+        .agg(*winner)
+        .groupBy(*child)
+        .agg(F.sort_array(F.collect_list(F.struct(*_LEADER)), asc=False).alias("_best"))
+        .selectExpr(*child, *places)
+    )
+
+
 def _hand_down(contenders: DataFrame, children: DataFrame, level: int, k: int) -> DataFrame:
     """Give each cell's sites to its children, less those that k others beat throughout one."""
-    by_cell = CrowdedKeys(contenders, ["_cell"], _CONTENDERS_PER_PART)
-    view = F.col("_view")
-
-    def closeness(site: Column) -> Column:
-        return site["a"] * F.col("_u") + site["b"] * F.col("_v") + site["w"]
 
-    def is_beaten_by(leader: Column) -> Column:
-        slope = F.abs(leader["a"] - view["a"]) + F.abs(leader["b"] - view["b"])
-        lead = closeness(leader) - closeness(view)
-        return leader.isNotNull() & (lead > slope * cube.half_side(level) + cube.TOLERANCE)
+    def escapes(n: int) -> str:
+        slack = f"(abs(_a{n} - _a) + abs(_b{n} - _b)) * {cube.half_side(level)}D"
+        return f"_closeness{n} - ({_CLOSENESS}) <= {slack} + {cube.TOLERANCE}D"
 
-    inherited = by_cell.pair(contenders, children)
-    leaders = (
-        top_per_group(inherited, ["_child"], [-closeness(view), "site_id"], k)
-        .groupBy(*children.columns)
-        .agg(F.collect_list(view).alias("_leaders"))
+    by_cell = CrowdedKeys(contenders, ["_cell"], _CONTENDERS_PER_PART)
+    return (
+        by_cell.pair(contenders, _leaders(by_cell.pair(contenders, children), k))
+        .where(" OR ".join([f"_a{k - 1} IS NULL", *map(escapes, range(k))]))
+        .select(F.col("_child").alias("_cell"), *_SITE, "_a", "_b", "_w")
     )
-    beaten = reduce(Column.__and__, (is_beaten_by(F.get("_leaders", n)) for n in range(k)))
-    survivors = by_cell.pair(contenders, leaders).where(~beaten)
-    return survivors.select(F.col("_child").alias("_cell"), *_SITE, "_view")

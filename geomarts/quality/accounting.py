@@ -11,6 +11,8 @@ from geomarts.functions.geo import is_located
 from geomarts.marts.events import with_nearest_city
 from geomarts.marts.regions import located_message_time
 from geomarts.operators.ranking import top_per_group
+from geomarts.operators.skew import lookup_join
+from geomarts.sources.scratch import materialize
 
 
 def delivery_profile(stage: DataFrame) -> DataFrame:
@@ -53,11 +55,15 @@ def resent_events(stage: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The events that came under several ids: the copy that is kept, and how the copies differ.
 
     `city_in_doubt` says that the located copies lie in different cities, so the choice mattered.
+    Nearly all events are ruled out by their hash, before any is compared in full.
     """
+    hashed = stage.withColumn("hash", F.xxhash64("event"))
+    is_resent = (F.min("event_id") < F.max("event_id")).alias("is_resent")
+    suspects = materialize(hashed.groupBy("hash").agg(is_resent).where("is_resent"))
     kept = F.min(F.struct(F.isnull("dist"), "dist", "event_id", "city"))
     return (
-        with_nearest_city(stage, gazetteer)
-        .groupBy(F.xxhash64("event").alias("hash"), "event")
+        with_nearest_city(lookup_join(hashed, suspects, ["hash"], "left_semi"), gazetteer)
+        .groupBy("hash", "event")
         .agg(
             kept["event_id"].alias("event_id"),
             kept["city"].alias("city"),
@@ -65,7 +71,7 @@ def resent_events(stage: DataFrame, gazetteer: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
-            (F.min("event_id") < F.max("event_id")).alias("is_resent"),
+            is_resent,
         )
         .where("is_resent")
         .drop("hash", "event", "is_resent")

@@ -7,7 +7,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The ids that a stream has seen do not fit on the heap.
+    # Streams and iterative jobs repeat more plans than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The records that a stream has seen do not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -16,8 +19,25 @@ DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _local_defaults(spark: SparkSession) -> dict[str, int]:
+    """On one machine, tasks beyond its cores and jobs that list folders only cost time."""
+    return {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+    }
+
+
 def open_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Join the running session or start one. Master and resources are left to `spark-submit`."""
-    running = SparkSession.getActiveSession()
-    builder = SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {}))
-    return running or builder.getOrCreate()
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()
+    if is_local(spark):
+        for key, value in _local_defaults(spark).items():
+            spark.conf.set(key, spark.sparkContext.getConf().get(key, str(value)))
+    return spark
