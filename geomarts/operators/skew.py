@@ -35,7 +35,8 @@ class CrowdedKeys:
     In a join, a crowded key's rows are split into parts by a hash of their content, which is
     stable under task retries. The other side is repeated once per part, for these keys only.
     Finding the keys takes one counting pass over `rows`, which is skipped while the other side is
-    small enough for Spark to broadcast.
+    small enough for Spark to broadcast. Wholly equal rows stay together, and are left to Spark's
+    adaptive skew join.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], rows_per_part: int | None = None):

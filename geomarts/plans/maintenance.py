@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from geomarts.marts.events import relocate
+from geomarts.plans.merge import misfiled_index
 from geomarts.sources.inputs import read_gazetteer
 from geomarts.sources.layout import events_city_table
-from geomarts.sources.scratch import scratch_scope
+from geomarts.sources.scratch import materialize, scratch_scope
 from geomarts.sources.tables import Table
 
 
@@ -46,4 +47,8 @@ def compact_events_city(
     table = events_city_table(spark, events_city_path)
     dates = _stored_dates(table, first_date, last_date)
     table.replace_partitions(dates, table.read(dates))
+    index = misfiled_index(table)
+    if index.is_complete():
+        with scratch_scope(spark):
+            index.write(materialize(index.read().distinct()))
     return table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.marts.suggestions import PAIR
-from geomarts.plans import audit, build, incremental, maintenance, refresh
+from geomarts.plans import audit, build, incremental, maintenance, merge, refresh
 from geomarts.sources.inputs import Inputs
 from geomarts.sources.scratch import materialize, scratch_path
 
@@ -31,8 +31,8 @@ class _Lake:
     def merge_delivery(self) -> DataFrame:
         """Merge the next delivery into `events_city` and return its new records."""
         inputs = self.inputs
-        delivery = materialize(incremental.unseen_records(inputs.delivery(), inputs.events()))
-        incremental.merge_events_city(delivery, inputs.gazetteer(), self.events_city.path)
+        delivery = materialize(merge.unseen_records(inputs.delivery(), inputs.events()))
+        merge.merge_events_city(delivery, inputs.gazetteer(), self.events_city.path)
         return delivery
 
     def delivered_users(self) -> DataFrame:

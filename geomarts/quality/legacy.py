@@ -96,12 +96,12 @@ def with_legacy_city(positions: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 def misplaced_records(stage: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The located records whose `legacy_city` is not their true `city`, with both distances."""
-    located = stage.where(is_located())
-    positions = materialize(located.select("lat", "lon").distinct())
+    records = materialize(distinct_records(stage.where(is_located()), "date", "lat", "lon"))
+    positions = materialize(records.select("lat", "lon").distinct())
     judged = with_nearest_city(with_legacy_city(positions, gazetteer), gazetteer)
     misplaced = materialize(judged.where(~F.col("city").eqNullSafe(F.col("legacy_city"))))
-    rows = lookup_join(located.select("event_id", "date", "lat", "lon"), misplaced, ["lat", "lon"])
-    return distinct_records(rows, "date", "city", "dist", "legacy_city", "legacy_dist")
+    rows = lookup_join(records, misplaced, ["lat", "lon"])
+    return rows.select("event_id", "date", "city", "dist", "legacy_city", "legacy_dist")
 
 
 def legacy_distance_audit(stage: DataFrame, gazetteer: DataFrame) -> DataFrame:

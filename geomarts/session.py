@@ -25,9 +25,11 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def _local_defaults(spark: SparkSession) -> dict[str, int]:
-    """On one machine, tasks beyond its cores and jobs that list folders only cost time."""
+    """On one machine: a task per core, also for small tables, and no jobs to list folders."""
     return {
         "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 1 << 20,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1 << 17,
         "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
     }
 

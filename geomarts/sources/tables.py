@@ -78,6 +78,10 @@ class Table:
             change.close()
         self._save(arranged, "overwrite", partitionOverwriteMode="static")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without the journal; only for tables in which a repeated row does no harm."""
+        self._save(self._arranged(rows, self.small_partitions), "append")
+
     def create_if_absent(self) -> None:
         """Start as an empty table unless rows, even those of an unfinished write, are there."""
         self.recover()

@@ -5,12 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geomarts.marts.suggestions import RADIUS_KM
 from geomarts.marts.users import HOME_DAYS
-from geomarts.plans.incremental import (
-    actors_of,
-    merge_events_city,
-    upsert_dm_rec_sys,
-    upsert_dm_user,
-)
+from geomarts.plans.incremental import actors_of, upsert_dm_rec_sys, upsert_dm_user
+from geomarts.plans.merge import merge_events_city
 from geomarts.sources.inputs import read_gazetteer
 from geomarts.sources.layout import dm_rec_sys_table, dm_user_table, events_city_table
 from geomarts.streaming.source import StageStream

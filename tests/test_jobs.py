@@ -13,24 +13,30 @@ from geomarts.marts.views import Views
 from geomarts.plain_sql import statement
 from geomarts.plans import build, incremental, maintenance, refresh
 from geomarts.plans.audit import audit_marts
+from geomarts.plans.merge import merge_events_city
 from geomarts.plans.removal import remove_users
 from geomarts.reports import REPORTS
+from geomarts.sources import schemas
 from geomarts.sources.inputs import SchemaError
 from geomarts.sources.journal import Change
-from geomarts.sources.layout import stored_tables
+from geomarts.sources.layout import events_city_table, stored_tables
 from geomarts.sources.schemas import LONG, columns
 from geomarts.sources.tables import IncompleteTableError, Table
 from tests.support import (
     ALDER,
+    CITIES,
     NOWHERE,
     Stop,
     actor_of,
     assert_same_rows,
     data_files,
+    frame,
     message,
+    north_of,
     resent,
     rows_of,
     run_sql,
+    stage_row,
     stop_at,
     write_file,
     write_raw_tables,
@@ -142,12 +148,34 @@ def test_a_merge_rewrites_only_the_date_that_loses_a_copy(spark, tmp_path):
         build.build_events_city(spark, data.path("geo_events"), data.path("geo_t"), path).path
     )
 
-    incremental.merge_events_city(data.delivery(), data.gazetteer(), path)
+    merge_events_city(data.delivery(), data.gazetteer(), path)
     expected = [(row["event_id"], row["date"]) for row in (better, late, replacement)]
     assert rows_of(data.events_city(), "event_id", "date") == expected
     assert {file.parent.name for file in before - data_files(path)} == {"date=2025-01-01"}
 
 
+def test_a_merge_finds_copies_under_any_date_without_reading_the_others(spark, tmp_path):
+    table = events_city_table(spark, str(tmp_path / "events_city"))
+    table.create_if_absent()
+
+    def merge(*rows: dict) -> None:
+        gazetteer = frame(spark, CITIES, schemas.GAZETTEER)
+        merge_events_city(frame(spark, rows, schemas.STAGE), gazetteer, table.path)
+
+    late = message(1, 2, "2025-01-01 12:00:00", NOWHERE) | {"date": date(2025, 1, 20)}
+    untimed = stage_row("reaction", NOWHERE, date(2025, 1, 21), reaction_from=1)
+    merge(late, untimed, message(3, 4, "2025-01-10 12:00:00"))
+    # Deliberately corrupted, so that any read of this date fails.
+    for file in data_files(f"{table.path}/date=2025-01-10"):
+        file.write_text("not Parquet")
+
+    for km, day in ((5, date(2025, 2, 1)), (1, date(2025, 2, 2))):
+        best = [resent(row, north_of(ALDER, km), date=day) for row in (late, untimed)]
+        merge(*best)
+    readable = set(table.partitions()) - {"2025-01-10"}
+    assert rows_of(table.read(readable), "event_id") == [(row["event_id"],) for row in best]
+
+
 def test_a_backfill_stays_in_its_range_and_the_audit_finds_the_marts_stale(spark, lake):
     before, dates = data_files(lake.root), (date(2025, 2, 15), date(2025, 2, 16))
     maintenance.backfill_events_city(spark, lake.raw("geo_t_next"), lake.paths[0], *dates)
@@ -166,12 +194,12 @@ def test_a_backwards_range_is_refused(spark, lake):
 
 def test_compaction_leaves_the_same_rows_in_one_file_per_date(spark, lake):
     data = Views(spark, lake.data_dir)
-    table = incremental.merge_events_city(data.delivery(), data.gazetteer(), lake.paths[0])
+    table = merge_events_city(data.delivery(), data.gazetteer(), lake.paths[0])
     rows = table.read().toArrow()
-    assert len(data_files(table.path)) > len(table.partitions())
+    assert len(table.read().inputFiles()) > len(table.partitions())
 
     maintenance.compact_events_city(spark, table.path, date(2025, 1, 1), date(2025, 12, 31))
-    assert len(data_files(table.path)) == len(table.partitions())
+    assert len(table.read().inputFiles()) == len(table.partitions())
     assert_same_rows(table.read(), rows)
 
 
