@@ -20,10 +20,6 @@ from geomarts.sources.scratch import materialize
 
 BROADCAST_SITES = 100_000
 
-# Spark compiles plain expressions but interprets lambdas, which is ten times slower. So this many
-# places of a list are written out, and only the rest goes through a lambda.
-_UNROLLED_SITES = site_index.LONG_LIST
-
 
 def nearest_join(points: DataFrame, sites: DataFrame) -> DataFrame:
     """Add to each point `dist` in kilometres, and the id and further columns of its nearest site.
@@ -69,23 +65,28 @@ def _haversine_to(site: str) -> str:
     return haversine_sql("lat", "lon", f"{site}.site_lat", f"{site}.site_lon")
 
 
-def _nearest_candidate(points: DataFrame, longest_list: int = _UNROLLED_SITES) -> DataFrame:
-    """Replace each point's `_sites` by the `site_id` and `dist` of the nearest of them."""
+def _scored(site: str) -> str:
+    """A site's haversine and id, which rank in that order; null for no site."""
+    score = f"struct({_haversine_to(site)} AS _haversine, {site}.site_id AS site_id)"
+    return f"IF({site} IS NULL, NULL, {score})"
 
-    def scored(site: str) -> str:
-        return f"struct({_haversine_to(site)} AS _haversine, {site}.site_id AS site_id)"
 
-    places = range(min(max(longest_list, 1), _UNROLLED_SITES))
-    slots = (f"IF(size(_sites) > {n}, {scored(f'_sites[{n}]')}, NULL)" for n in places)
-    # A lambda, even an idle one, also has Spark cut a long formula into methods that Java compiles.
-    rest = f"transform(slice(_sites, {len(places) + 1}, size(_sites)), site -> {scored('site')})"
-    best_of_rest = "NULL" if longest_list <= site_index.SHORT_LIST else f"array_min({rest})"
-    best = f"least({', '.join(slots)}, {best_of_rest})"
+def _nearest_candidate(points: DataFrame, longest_list: int = site_index.LONG_LIST) -> DataFrame:
+    """Replace each point's `_sites` by the `site_id` and `dist` of the nearest of them.
 
-    # Unlike a projection, `inline` keeps later filters from evaluating the search a second time.
+    Spark compiles plain expressions but interprets lambdas, so the places of a list are written
+    out. Java in turn compiles no method over 8 kB, which decides where the formula may stand.
+    """
     kept = [name for name in points.columns if name != "_sites"]
-    return (
-        points.selectExpr(*kept, f"{best} AS _best")
-        .selectExpr(*kept, "inline_outer(array(_best))")
-        .selectExpr(*kept, "site_id", f"{arc_km_sql('_haversine')} AS dist")
-    )
+    places = [f"_site{n}" for n in range(min(max(longest_list, 2), site_index.LONG_LIST))]
+    listed = points.selectExpr("*", *(f"get(_sites, {n}) AS {p}" for n, p in enumerate(places)))
+    best = f"least({', '.join(map(_scored, places))})"
+    if longest_list > site_index.SHORT_LIST:
+        # A projection with a lambda, which here takes any further places, is cut into methods.
+        further = f"slice(_sites, {len(places) + 1}, size(_sites))"
+        best_further = f"array_min(transform({further}, site -> {_scored('site')}))"
+        listed, best = listed.selectExpr(*kept, f"least({best}, {best_further}) AS _best"), "_best"
+
+    # A generator gets a method of its own, and keeps later filters from repeating the search.
+    found = listed.selectExpr(*kept, f"inline_outer(array({best}))")
+    return found.selectExpr(*kept, "site_id", f"{arc_km_sql('_haversine')} AS dist")

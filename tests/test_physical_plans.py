@@ -15,9 +15,9 @@ from geomarts.plans.build import build_events_city
 from geomarts.sources.tables import Table
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -38,6 +38,13 @@ def test_events_meet_cities_by_equi_join_and_copies_are_thinned_before_the_shuff
     assert steps(plan, "WindowGroupLimit") == 2
 
 
+def test_the_search_for_cities_is_short_enough_for_java_to_compile(spark, town):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    code = plan_of(Views(session, town).events_city(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 @pytest.mark.parametrize("mart", [user_mart, region_mart, last_position])
 def test_a_mart_scans_the_events_once_without_their_bodies_and_joins_nothing(stored, mart):
     plan = plan_of(mart(stored.read()))
