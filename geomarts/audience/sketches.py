@@ -29,6 +29,7 @@ def daily_audiences(events_city: DataFrame) -> DataFrame:
 
 
 def daily_audiences_table(spark: SparkSession, path: str) -> Table:
+    """The stored `daily_audiences`."""
     return Table(spark, path, columns(city=TEXT, date=DATE, sketch=BinaryType()), ("city", "date"))
 
 

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from typing import Any, get_args
@@ -110,6 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command. A stream runs until it has caught up or, with an interval, for good."""
     given = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("geomarts").setLevel(logging.INFO)
     spark = open_session(f"geomarts {given.command}")
     if given.job in STREAMS:
         _call(given.job, _call(StageStream, spark, given), given).awaitTermination()

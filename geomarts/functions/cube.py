@@ -63,7 +63,8 @@ def with_cube_position(rows: DataFrame) -> DataFrame:
     column = f"shiftleft(_face + {FIRST_FACE}, {ROW_BITS}) + {index(0)}"
     return (
         rows.selectExpr("*", f"{located_sql()} AS _located")
-        .selectExpr("*", *vector)
+        # A generator starts a new method in the generated code, which keeps that short enough.
+        .selectExpr("*", f"inline_outer(array(struct({', '.join(vector)})))")
         .selectExpr("*", "greatest(abs(_x), abs(_y), abs(_z)) AS _w")
         .selectExpr("*", f"CASE _w {facing} END AS _face")
         .selectExpr(*rows.columns, f"{column} AS _column", f"{index(1)} AS _row")

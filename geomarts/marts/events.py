@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.operators.nearest import nearest_join
+from geomarts.operators.ranking import first_per_group
 from geomarts.sources import schemas
 
 
@@ -34,21 +35,19 @@ def date_range(events: DataFrame) -> tuple[date, date] | tuple[None, None]:
     return tuple(events.agg(F.min("date"), F.max("date")).first())
 
 
-def copy_rank(*tie_breaks: Column) -> Column:
-    """Ranks the rows of one event: nearest to a city first, unlocated last, then by lowest id."""
+def locate(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Stage or stored rows as `events_city` rows, with their city found anew. All copies stay."""
+    located = with_nearest_city(events.select(*schemas.STAGE.names), gazetteer)
+    return located.select(*schemas.EVENTS_CITY.names)
+
+
+def best_copies(located: DataFrame, *tie_breaks: str) -> DataFrame:
+    """One row per distinct event: the nearest to a city, unlocated last, then the lowest id."""
     # The hash in front lets Spark sort by one number and compare whole events only where it ties.
-    same_event = Window.partitionBy(F.xxhash64("event"), "event")
-    best_first = same_event.orderBy(F.asc_nulls_last("dist"), "event_id", *tie_breaks)
-    return F.row_number().over(best_first)
+    same_event = [F.xxhash64("event"), "event"]
+    return first_per_group(located, same_event, [F.asc_nulls_last("dist"), "event_id", *tie_breaks])
 
 
 def events_city(stage: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Give each stage row its nearest city, and keep the best copy of each distinct event."""
-    located = with_nearest_city(stage, gazetteer).withColumn("copy", copy_rank())
-    return located.where(F.col("copy") == 1).select(*schemas.EVENTS_CITY.names)
-
-
-def relocate(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Give `events_city` rows their city anew, without choosing among copies again."""
-    again = with_nearest_city(located.select(*schemas.STAGE.names), gazetteer)
-    return again.select(*schemas.EVENTS_CITY.names)
+    return best_copies(locate(stage, gazetteer))

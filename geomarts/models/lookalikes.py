@@ -7,14 +7,13 @@ from geomarts.audience.cities import city_visits
 from geomarts.marts.suggestions import PAIR, contacted_pairs, user_channels
 from geomarts.operators.contraction import both_directions
 from geomarts.operators.ordered import SlicedWindow
-from geomarts.operators.ranking import top_per_group
 from geomarts.operators.skew import CrowdedKeys, lookup_join
 from geomarts.sources.scratch import materialize
 
 TRAIT_KINDS = ("place", "channel", "contact")
 
-# An audience's profile is its most telling traits.
-_PROFILE_TRAITS = 200
+# An audience's profile is the traits that are this many times as common in it as in the network.
+_LEAST_LIFT = 2
 
 # A profile is pulled towards the whole network as if this many average users were in the audience.
 _PRIOR_USERS = 20
@@ -47,15 +46,13 @@ def _profiles(traits: DataFrame, audiences: DataFrame, sizes: DataFrame) -> Data
         .agg(F.count("*").alias("holders"))
         .join(usual, _TRAIT)
     )
-    weighted = (
+    weight = f"ln({share} / usual) * holders / (holders + 1) AS weight"
+    return (
         CrowdedKeys(audiences, ["campaign_id"])
         .join(telling, sizes)
-        .selectExpr("*", f"ln({share} / usual) * holders / (holders + 1) AS weight")
-        .where("weight > 0")
+        .where(f"holders / audience_size >= {_LEAST_LIFT} * usual")
+        .selectExpr("campaign_id", "audience_size", *_TRAIT, weight)
     )
-    order = [F.expr("-weight * holders"), *_TRAIT]
-    best = top_per_group(weighted, ["campaign_id"], order, _PROFILE_TRAITS)
-    return best.select("campaign_id", "audience_size", *_TRAIT, "weight")
 
 
 def lookalike_audiences(traits: DataFrame, audiences: DataFrame, growth: float = 1.0) -> DataFrame:

@@ -15,9 +15,14 @@ from geomarts.marts.suggestions import PAIR, contacted_pairs
 from geomarts.marts.users import current_city, user_activity
 from geomarts.operators.skew import lookup_both
 from geomarts.sources.layout import stored_tables
+from geomarts.sources.scratch import materialize
 from geomarts.sources.tables import Table
 
 
+class AuditError(RuntimeError):
+    """Stored rows break a rule."""
+
+
 def _rules(tables: dict[str, Table]) -> Iterator[tuple[str, str, DataFrame, str]]:
     """Each rule's table and name, the rows that it applies to, and what must be true of each."""
     stored = {name: table.read() for name, table in tables.items()}
@@ -43,8 +48,13 @@ def _rules(tables: dict[str, Table]) -> Iterator[tuple[str, str, DataFrame, str]
     yield "dm_rec_sys", "never_messaged", pairs.join(contacts, PAIR, "left"), "contacted IS NULL"
 
 
-def audit_marts(spark: SparkSession, events_city_path: str, marts_path: str) -> DataFrame:
-    """Check the stored tables against each other; report the rows that break each rule."""
+def audit_marts(
+    spark: SparkSession, events_city_path: str, marts_path: str, strict: bool = False
+) -> DataFrame:
+    """Check the stored tables against each other; count the rows that break each rule.
+
+    With `strict`, a broken rule fails the job, so that a scheduler can hold back what follows.
+    """
     counts = (
         rows.agg(
             F.lit(table).alias("table_name"),
@@ -54,4 +64,7 @@ def audit_marts(spark: SparkSession, events_city_path: str, marts_path: str) ->
         )
         for table, rule, rows, holds in _rules(stored_tables(spark, events_city_path, marts_path))
     )
-    return reduce(DataFrame.unionByName, counts)
+    report = materialize(reduce(DataFrame.unionByName, counts))
+    if strict and (broken := report.where("broken > 0").collect()):
+        raise AuditError("; ".join(f"{r.table_name} {r.rule}: {r.broken} rows" for r in broken))
+    return report

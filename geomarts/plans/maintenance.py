@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from geomarts.marts.events import relocate
+from geomarts.marts.events import locate
 from geomarts.plans.merge import misfiled_index
 from geomarts.sources.inputs import read_gazetteer
 from geomarts.sources.layout import events_city_table
@@ -36,7 +36,7 @@ def backfill_events_city(
     table = events_city_table(spark, events_city_path)
     dates = _stored_dates(table, first_date, last_date)
     with scratch_scope(spark):
-        table.replace_partitions(dates, relocate(table.read(dates), gazetteer))
+        table.replace_partitions(dates, locate(table.read(dates), gazetteer))
     return table
 
 

@@ -1,6 +1,7 @@
 """All four builds in dependency order, resumable after a stop."""
 
 import hashlib
+import logging
 from datetime import datetime
 from functools import partial, reduce
 
@@ -15,6 +16,8 @@ from geomarts.sources.inputs import check_schema, files_version
 from geomarts.sources.layout import stored_tables
 from geomarts.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 def partition_sizes(tables: dict[str, Table]) -> DataFrame:
     """The stored rows per table and partition; an unpartitioned table has the partition ""."""
@@ -63,7 +66,9 @@ def refresh_all_marts(
     }
     tables = stored_tables(*paths)
     for name, table in tables.items():
-        if table.label() != run:
+        if table.label() == run:
+            _log.info("kept %s, which this run has already built", table.path)
+        else:
             jobs[name]()
             table.set_label(run)
     return partition_sizes(tables)

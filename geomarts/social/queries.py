@@ -66,7 +66,7 @@ def co_located_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def friend_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far apart friends were last seen, to judge the distance limit of the suggestions."""
+    """How far apart friends were last seen, to weigh the distance limit of the suggestions."""
     data = Views(spark, data_dir)
     friends = materialize(contacts.friend_pairs(data.events()))
     return encounters.friend_distances(friends, materialize(last_position(data.events_city())))

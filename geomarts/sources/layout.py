@@ -7,19 +7,23 @@ from geomarts.sources.tables import Table
 
 
 def events_city_table(spark: SparkSession, path: str) -> Table:
+    """Every event with its city, by date."""
     return Table(spark, path, schemas.EVENTS_CITY, ("event_id",), "date")
 
 
 def dm_user_table(spark: SparkSession, marts_path: str) -> Table:
+    """The user mart, unpartitioned."""
     return Table(spark, f"{marts_path}/dm_user", schemas.DM_USER, ("user_id",))
 
 
 def dm_region_table(spark: SparkSession, marts_path: str) -> Table:
+    """The region mart, by city. The calendar bounds a city's rows."""
     path, key = f"{marts_path}/dm_region", ("month", "week", "region_id")
     return Table(spark, path, schemas.DM_REGION, key, "region_id", small_partitions=True)
 
 
 def dm_rec_sys_table(spark: SparkSession, marts_path: str) -> Table:
+    """The friend suggestions, by city."""
     key = ("user_left", "user_right")
     return Table(spark, f"{marts_path}/dm_rec_sys", schemas.DM_REC_SYS, key, "zone_id")
 

@@ -5,6 +5,7 @@ goes through the table's journal. A table has one writer at a time.
 """
 
 import json
+import logging
 import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from geomarts.sources.journal import Change, Journal
 from geomarts.sources.schemas import TEXT
 from geomarts.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 # A partition with no more rows than this is written by one task, as one file.
 _ROWS_PER_FILE = 1_000_000
 
@@ -47,6 +50,7 @@ class Table:
     small_partitions: bool = False
 
     def is_complete(self) -> bool:
+        """Whether the table is there, and no write or change of it is under way or stopped."""
         return self._file("_SUCCESS").exists() and not self._journal.pending()
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -77,6 +81,7 @@ class Table:
         for change in self._journal.pending():
             change.close()
         self._save(arranged, "overwrite", partitionOverwriteMode="static")
+        _log.info("wrote %s", self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without the journal; only for tables in which a repeated row does no harm."""
@@ -112,7 +117,7 @@ class Table:
         self.update(removed, added)
 
     def update(self, removed: DataFrame, added: DataFrame | None = None) -> None:
-        """Take out the stored rows `removed` and put in the rows `added`; both are materialized.
+        """Take out the stored rows `removed` and put in the rows `added`; both are read twice.
 
         Only partitions that lose a row are rewritten. The others just get new files.
         """
@@ -140,6 +145,7 @@ class Table:
         return marker.read_text() if self.is_complete() and marker.exists() else ""
 
     def set_label(self, text: str) -> None:
+        """Note which run made the table's present content."""
         self._file("_LABEL").write_text(text)
 
     @property
@@ -205,6 +211,7 @@ class Table:
         else:
             self._save(rows, "overwrite")
         change.close()
+        _log.info("%s %s", "recovered" if again else "changed", self.path)
 
     def _change_partitions(self, rows: DataFrame, rewritten: Sequence[str], again: bool) -> None:
         sizes = self._rows_per_partition(rows)

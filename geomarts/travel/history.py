@@ -101,6 +101,7 @@ def user_snapshots(
 
 
 def snapshots_table(spark: SparkSession, path: str) -> Table:
+    """The stored `user_snapshots`, by Monday."""
     key = {"snapshot_date": DATE, "user_id": LONG}
     schema = columns(**key, act_city=TEXT, home_city=TEXT, travel_count=LONG)
     return Table(spark, path, schema, tuple(key), "snapshot_date")

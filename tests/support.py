@@ -160,7 +160,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            # A file's least and greatest value leave out NaN, which DuckDB must not rely on.
+            file = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {name} AS FROM {file}")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -12,7 +12,7 @@ from geomarts import cli
 from geomarts.marts.views import Views
 from geomarts.plain_sql import statement
 from geomarts.plans import build, incremental, maintenance, refresh
-from geomarts.plans.audit import audit_marts
+from geomarts.plans.audit import AuditError, audit_marts
 from geomarts.plans.merge import merge_events_city
 from geomarts.plans.removal import remove_users
 from geomarts.reports import REPORTS
@@ -185,6 +185,8 @@ def test_a_backfill_stays_in_its_range_and_the_audit_finds_the_marts_stale(spark
     findings = audit_marts(spark, *lake.paths).where("broken > 0")
     stale = [("dm_region", "matches_events"), ("dm_user", "matches_events")]
     assert rows_of(findings, "table_name", "rule") == stale
+    with pytest.raises(AuditError, match="dm_user matches_events"):
+        audit_marts(spark, *lake.paths, strict=True)
 
 
 def test_a_backwards_range_is_refused(spark, lake):

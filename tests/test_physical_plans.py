@@ -12,6 +12,7 @@ from geomarts.marts.suggestions import friend_suggestions, user_channels
 from geomarts.marts.users import last_position, user_mart
 from geomarts.marts.views import Views
 from geomarts.plans.build import build_events_city
+from geomarts.reports import REPORTS
 from geomarts.sources.tables import Table
 
 
@@ -38,10 +39,11 @@ def test_events_meet_cities_by_equi_join_and_copies_are_thinned_before_the_shuff
     assert steps(plan, "WindowGroupLimit") == 2
 
 
-def test_the_search_for_cities_is_short_enough_for_java_to_compile(spark, town):
+@pytest.mark.parametrize("name", ["user_activity", "gazetteer_change_impact"])
+def test_the_search_for_cities_is_short_enough_for_java_to_compile(spark, data_root, name):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
-    code = plan_of(Views(session, town).events_city(), "codegen")
+    code = plan_of(REPORTS[name](session, f"{data_root}/sf0.001"), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 

@@ -90,7 +90,7 @@ def test_suggestions_are_withdrawn_and_added(spark, run, cities, out):
     assert rows_of(standing, "user_left", "user_right") == [(1, 5), (2, 5)]
 
 
-def test_hourly_counts_take_each_record_once(spark, run, cities, out):
+def test_hourly_counts_take_each_record_once(spark, run, cities, out, tmp_path):
     early, late = message(1, 2, "2025-03-09 02:59:59.9"), reaction(1, "2025-03-09 02:00:00")
     other = reaction(2, "2025-04-01 00:10:00", BIRCH) | {"event_type": "repost"}
     batches = [early, early], [late, early, resent(early), other], [late, resent(late, NOWHERE)]
@@ -100,6 +100,7 @@ def test_hourly_counts_take_each_record_once(spark, run, cities, out):
         ("Alder", at("2025-03-09 02:00:00"), 3, 2, 1, 0),
         ("Birch", at("2025-04-01 00:00:00"), 1, 0, 0, 0),
     ]
+    assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
 
 
 def test_an_earlier_row_corrects_a_registration(spark, run, cities, out):

@@ -24,7 +24,7 @@ from tests.support import (
 SERVICE_ACCOUNT = 999
 FIRST_DAY, STAGE_DAYS, DELIVERY_DAYS = date(2025, 1, 15), 33, 4
 
-FAR_NORTH, ISLAND = (78.2, 15.6), (0.0, 0.0)
+FAR_NORTH, ISLAND, OUTPOST = (78.2, 15.6), (0.0, 0.0), (-30.0, 135.0)
 GAZETTEER = [
     *CITIES,
     (5, "0123", *FAR_NORTH, "Mars/Olympus"),
@@ -89,6 +89,12 @@ def _clean_day(day: date, homes: dict[int, tuple], rng: random.Random) -> list[d
     return rows + [message(SERVICE_ACCOUNT, user, sent, CEDAR) for user in rng.sample(users, 4)]
 
 
+def _house_move(user: int, days: list[date]) -> list[dict]:
+    """Two homes that overlap in time, and a stop far from any city."""
+    stays = (("06", ALDER, days[:28]), ("12", OUTPOST, days[3:5]), ("18", BIRCH, days[4:32]))
+    return [reaction(user, f"{day} {hour}:00:00", at) for hour, at, span in stays for day in span]
+
+
 def _spoiled(row: dict, rng: random.Random) -> dict:
     luck = rng.random()
     if luck < 0.05:
@@ -126,7 +132,7 @@ def town_events() -> tuple[list[dict], list[dict]]:
     on_time = [row["date"] < days[STAGE_DAYS] and rng.random() < 0.96 for row in rows]
     stage = [row for row, is_early in zip(rows, on_time) if is_early]
     delivery = [row for row, is_early in zip(rows, on_time) if not is_early]
-    return stage, delivery + stage[:5]
+    return stage + _house_move(72, days), delivery + stage[:5]
 
 
 def write_town(folder: Path) -> str:
@@ -143,6 +149,6 @@ def write_town(folder: Path) -> str:
         geo_events_delta=delivery,
         geo_t=GAZETTEER,
         geo_t_next=NEXT_GAZETTEER,
-        geo_localities=villages + GAZETTEER,
+        geo_localities=[*villages, *GAZETTEER, (99, "Outpost", *_near(OUTPOST, rng), "UTC")],
         ad_campaigns=CAMPAIGNS,
     )
