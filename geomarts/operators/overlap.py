@@ -30,7 +30,8 @@ def shared_items(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
         )
     )
     also_held = memberships.toDF("other_member", "item", *(f"other_{name}" for name in details))
-    wanted = pair_join(oriented, held, ["member"])
+    needed = lookup_join(held, oriented.select("member").distinct(), ["member"], "left_semi")
+    wanted = pair_join(oriented, needed, ["member"])
     return lookup_join(wanted, also_held, ["other_member", "item"]).drop("member", "other_member")
 
 

@@ -1 +1 @@
-"""Jobs that store tables: full builds, the resumable refresh and incremental updates."""
+"""Jobs on the stored tables: full builds, incremental updates, maintenance and the audit."""

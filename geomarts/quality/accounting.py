@@ -11,7 +11,7 @@ from geomarts.functions.geo import is_located
 from geomarts.marts.events import with_nearest_city
 from geomarts.marts.regions import located_message_time
 from geomarts.operators.ranking import top_per_group
-from geomarts.operators.skew import lookup_join
+from geomarts.operators.skew import CrowdedKeys
 from geomarts.sources.scratch import materialize
 
 
@@ -55,20 +55,22 @@ def resent_events(stage: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The events that came under several ids: the copy that is kept, and how the copies differ.
 
     `city_in_doubt` says that the located copies lie in different cities, so the choice mattered.
-    Nearly all events are ruled out by their hash, before any is compared in full.
+    Exact repeats are merged first, and nearly all events are then ruled out by their hash.
     """
     hashed = stage.withColumn("hash", F.xxhash64("event"))
+    records = hashed.groupBy(*hashed.columns).count()
     is_resent = (F.min("event_id") < F.max("event_id")).alias("is_resent")
     suspects = materialize(hashed.groupBy("hash").agg(is_resent).where("is_resent"))
     kept = F.min(F.struct(F.isnull("dist"), "dist", "event_id", "city"))
+    copies = CrowdedKeys(hashed, ["hash"]).join(records, suspects).drop("is_resent")
     return (
-        with_nearest_city(lookup_join(hashed, suspects, ["hash"], "left_semi"), gazetteer)
+        with_nearest_city(copies, gazetteer)
         .groupBy("hash", "event")
         .agg(
             kept["event_id"].alias("event_id"),
             kept["city"].alias("city"),
             F.coalesce(F.min("city") != F.max("city"), F.lit(False)).alias("city_in_doubt"),
-            F.count("*").alias("row_count"),
+            F.sum("count").alias("row_count"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
             is_resent,
