@@ -59,8 +59,9 @@ def test_lookup_both_describes_each_end(spark, crowded):
     assert found == [(2, "one", "two"), (3, "one", "three")]
 
 
-@pytest.mark.parametrize("sliced", [user_timeline(), SlicedWindow(["user_id"], ["ts", "event_id"])])
-def test_sliced_windows_equal_whole_ones(crowded, timeline, sliced):
+@pytest.mark.parametrize("cut_by", ["time", "count"])
+def test_sliced_windows_equal_whole_ones(crowded, timeline, cut_by):
+    sliced = user_timeline() if cut_by == "time" else SlicedWindow(["user_id"], ["ts", "event_id"])
     whole = Window.partitionBy("user_id").orderBy("ts", "event_id")
     moved = ~F.col("city").eqNullSafe(F.lag("city").over(whole))
     for found, expected in (
