@@ -4,7 +4,7 @@ A written table survives the loss of any executor, cuts the lineage of iterative
 the optimizer its true size.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,20 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from geomarts.session import is_local
 from geomarts.sources.files import OwnFolder
 
+LOCAL_SCRATCH_VARIABLE = "GEOMARTS_SCRATCH_DIR"
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="geomarts-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder. On one machine, `GEOMARTS_SCRATCH_DIR` may stand in."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and is_local(spark):
+        folder = os.environ.get(LOCAL_SCRATCH_VARIABLE)
+    if not folder:
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder that all executors can reach"
+            f" (on one machine, {LOCAL_SCRATCH_VARIABLE} will also do)"
+        )
+    return folder
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
@@ -57,9 +62,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, and return them as read back from a scratch table."""
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute the rows once, and return them as read back from a scratch table.
+
+    Nothing can need the shuffle files behind a written table again, so their disk is freed at once.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    path, setting = scratch_path(spark, "rows"), spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path, compression=compression)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, setting)
     return spark.read.schema(rows.schema).parquet(path)
