@@ -6,13 +6,14 @@ Tokenizer files are taken from the folder that `TOKENIZER_DIR` names.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import packing, quality
+from geomarts.llm import chat, curve_search, line_dedup, packing, quality, simhash
 from geomarts.llm.streaming_bpe import StreamingBpe
 from geomarts.llm.tables import read_table
 from geomarts.llm.token_counts import count_tokens
 from geomarts.llm.vocabulary import BYTE_BPE, WORD_BPE, tokenizer_file
 
 TOKEN_LIMIT = 512
+QUERY_EVERY = 20
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= quality.ACCEPTED_SCORE).cast("int").alias("predicted"),
     )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal, and its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that the corpus already has, exactly or nearly."""
+    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return curve_search.nearest_neighbours(vectors, queries)
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation once per participant, with that one as the assistant: text, ids and masks."""
+    dialogues = chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    rendered = chat.render_dialogues(dialogues, tokenizer_file(BYTE_BPE))
+    return rendered.withColumn("n_turns", F.size("messages")).drop("messages")
