@@ -6,6 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.sources.scratch import materialize
+
 LOOKUP_ROWS_PER_PART = 100_000
 PAIR_ROWS_PER_PART = 256
 
@@ -64,9 +66,8 @@ class CrowdedKeys:
             .where(F.col("_parts") > 1)
             .orderBy(F.desc("_parts"), "_key")
             .limit(_MOST_SPLIT_KEYS)
-            .toArrow()
         )
-        return self._counted.sparkSession.createDataFrame(crowded) if crowded.num_rows else None
+        return None if crowded.isEmpty() else materialize(crowded)
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
         # Equal keys hash alike only if their types are the same.
