@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomarts.session import is_local
+from geomarts.session import is_local, setting
 from geomarts.sources.files import OwnFolder
 
 LOCAL_SCRATCH_VARIABLE = "GEOMARTS_SCRATCH_DIR"
@@ -68,10 +68,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     Nothing can need the shuffle files behind a written table again, so their disk is freed at once.
     """
     spark = rows.sparkSession
-    path, setting = scratch_path(spark, "rows"), spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    path = scratch_path(spark, "rows")
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"):
         rows.write.parquet(path, compression=compression)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, setting)
     return spark.read.schema(rows.schema).parquet(path)
