@@ -16,6 +16,7 @@ from geomarts.llm.line_signatures import MinHash
 from geomarts.llm.tables import document_key, whole_row
 from geomarts.llm.union_find import find, union
 from geomarts.operators.skew import lookup_both, lookup_join, pair_join, spread
+from geomarts.session import setting
 from geomarts.sources.scratch import materialize
 
 # The lines of a bucket up to this size are compared with each other directly.
@@ -40,6 +41,17 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each `id` with its earliest `place`, its number of `copies` and its `bands`, but no text."""
+    copies = minhash.with_bands(_lines(docs)).groupBy("id")
+    merged = copies.agg(
+        F.min("place").alias("place"), F.count("*").alias("copies"), F.first("bands").alias("bands")
+    )
+    # Fused into one method, the bands exceed the size that the JVM compiles, and run interpreted.
+    with setting(docs.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"):
+        return materialize(merged)
+
+
 def _join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
     if stored.count() <= MOST_BROADCAST_ROWS:
         return rows.join(F.broadcast(stored), key, how)
@@ -137,11 +149,7 @@ def _superseded(docs: DataFrame, distinct: DataFrame, minhash: MinHash) -> DataF
 
 def _kept_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each `row` with its `lines`, and the numbers of the `kept` and of the `blank` ones."""
-    distinct = materialize(
-        minhash.with_bands(_lines(docs))
-        .groupBy("id")
-        .agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
-    )
+    distinct = _distinct_lines(docs, minhash)
     staying = _join_stored(distinct.select("id", "place"), _superseded(docs, distinct, minhash), "id", "anti")
     kept = staying.select("place.*").groupBy("key").agg(F.collect_list("number").alias("kept"))
 
