@@ -169,8 +169,10 @@ def train_quality_model(
         yield pa.record_batch({"weights": [np.vstack([model.embeddings, model.output]).tobytes()]})
 
     ordered = examples.repartition(1).sortWithinPartitions("doc_id")
-    (fitted,) = ordered.mapInArrow(fit, "weights binary").collect()
-    weights = np.frombuffer(fitted.weights, np.float32).reshape(-1, training.dimensions)
+    fitted = ordered.mapInArrow(fit, "weights binary").collect()
+    if not fitted:
+        return training.descend([])
+    weights = np.frombuffer(fitted[0].weights, np.float32).reshape(-1, training.dimensions)
     return QualityModel(training.subwords, weights[:-2], weights[-2:])
 
 
