@@ -6,80 +6,80 @@ from geomarts.audience import campaigns, cities, engagement, sampling, sketches
 from geomarts.marts.events import date_range
 from geomarts.marts.regions import region_mart
 from geomarts.marts.users import current_city, last_position, user_activity
-from geomarts.marts.views import Views
+from geomarts.marts.views import Source, Views
 from geomarts.operators.density import density_clusters
 from geomarts.sources.scratch import materialize, scratch_path
 
 
-def campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_audience(spark: SparkSession, source: Source) -> DataFrame:
     """The users last seen inside each campaign that runs on the last day of the data."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     _, today = date_range(data.events())
     return campaigns.campaign_audience(data.kept_events, data.campaigns(), today)
 
 
-def campaign_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_daily_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Events, users and reach so far of each campaign and day."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     return campaigns.daily_reach(data.events(), data.campaigns())
 
 
-def city_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Exact daily, rolling 7-day and rolling 30-day users per city."""
-    return cities.active_users(Views(spark, data_dir).events_city())
+    return cities.active_users(Views(spark, source).events_city())
 
 
-def city_residents_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_residents_visitors(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's weekly audience as residents, visitors and users with no known home."""
-    return cities.residents_and_visitors(Views(spark, data_dir).activity())
+    return cities.residents_and_visitors(Views(spark, source).activity())
 
 
-def local_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_hour_activity(spark: SparkSession, source: Source) -> DataFrame:
     """When each city's users are active, by local weekday and hour."""
-    return cities.local_hour_activity(Views(spark, data_dir).activity())
+    return cities.local_hour_activity(Views(spark, source).activity())
 
 
-def city_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_weekly_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Week-on-week growth of each city's activity, and its registered users so far."""
-    return cities.weekly_growth(materialize(region_mart(Views(spark, data_dir).events_city())))
+    return cities.weekly_growth(materialize(region_mart(Views(spark, source).events_city())))
 
 
-def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     """Events and users on a map grid at three zoom levels."""
-    return cities.heatmap(Views(spark, data_dir).events())
+    return cities.heatmap(Views(spark, source).events())
 
 
-def position_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_hotspots(spark: SparkSession, source: Source) -> DataFrame:
     """Dense neighbourhoods: chains of users who each have four others within a kilometre."""
-    users = last_position(Views(spark, data_dir).events_city()).select("user_id", "lat", "lon")
+    users = last_position(Views(spark, source).events_city()).select("user_id", "lat", "lon")
     clusters = density_clusters(materialize(users), "user_id", radius_km=1.0, min_neighbours=4)
     return clusters.withColumnRenamed("cluster_id", "hotspot_id")
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each city's weekly newcomers are active in each later week."""
-    return engagement.cohort_retention(Views(spark, data_dir).kept_events)
+    return engagement.cohort_retention(Views(spark, source).kept_events)
 
 
-def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's sessions, cut at pauses of over 30 minutes."""
-    return engagement.user_sessions(Views(spark, data_dir).events())
+    return engagement.user_sessions(Views(spark, source).events())
 
 
-def approx_city_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_city_audience(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated users per city and period, from stored daily sketches."""
     table = sketches.daily_audiences_table(spark, scratch_path(spark, "audiences"))
-    table.write(sketches.daily_audiences(Views(spark, data_dir).events_city()))
+    table.write(sketches.daily_audiences(Views(spark, source).events_city()))
     return sketches.audience_by_period(table.read())
 
 
-def approx_city_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_city_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated users that any two cities have in common."""
-    return sketches.audience_overlap(sketches.daily_audiences(Views(spark, data_dir).events_city()))
+    return sketches.audience_overlap(sketches.daily_audiences(Views(spark, source).events_city()))
 
 
-def sample_users_by_city(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def sample_users_by_city(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
     """A twentieth of each city's users, whose whole histories are stored as a sample table."""
-    events = materialize(Views(spark, data_dir).events_city())
+    events = materialize(Views(spark, source).events_city())
     users = materialize(current_city(user_activity(events)))
     return sampling.store_user_sample(events, users, scratch_path(spark, "sample"), seed=seed)

@@ -9,7 +9,8 @@ from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
-from geomarts.plans import audit, build, incremental, maintenance, refresh, removal
+from geomarts.marts.scorecard import city_scorecard
+from geomarts.plans import audit, build, incremental, maintenance, refresh, removal, source_stage
 from geomarts.quality.rules import validate_stage
 from geomarts.reports import REPORTS, write_report
 from geomarts.session import open_session
@@ -18,6 +19,7 @@ from geomarts.streaming.source import StageStream
 
 BATCH_JOBS = (
     build.build_events_city,
+    source_stage.load_source_stage,
     build.build_dm_user,
     build.build_dm_region,
     build.build_dm_rec_sys,
@@ -25,9 +27,11 @@ BATCH_JOBS = (
     incremental.apply_delivery,
     maintenance.backfill_events_city,
     maintenance.compact_events_city,
+    maintenance.reindex_events_city,
     removal.remove_users,
     validate_stage,
     audit.audit_marts,
+    city_scorecard,
 )
 STREAMS = (
     marts.stream_events_city,
@@ -105,6 +109,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(names, name, query)
         command.add_argument("--data-dir", required=True)
         command.add_argument("--output-path", required=True)
+        command.add_argument("--events-city-path", help="a stored events_city to start from")
+        command.add_argument("--marts-path", help="stored marts to answer from")
     return parser
 
 

@@ -6,80 +6,79 @@ from pyspark.sql import functions as F
 from geomarts.functions.clock import local_time
 from geomarts.marts import regions, suggestions, users
 from geomarts.marts.events import distinct_records, with_nearest_city
-from geomarts.marts.views import Views
+from geomarts.marts.views import Source, Views
 from geomarts.sources.inputs import read_stage
 
 # Share of the stage rows that a cheap trial run reads.
 SAMPLE_FRACTION = 0.05
 
 
-def sample_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_events(spark: SparkSession, source: Source) -> DataFrame:
     """A repeatable 5% sample of the stage rows."""
-    return read_stage(spark, Views(spark, data_dir).path("geo_events"), SAMPLE_FRACTION)
+    return read_stage(spark, Views(spark, source).path("geo_events"), SAMPLE_FRACTION)
 
 
-def nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_city(spark: SparkSession, source: Source) -> DataFrame:
     """The nearest gazetteer entry of every stage record, re-sent events included."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     located = with_nearest_city(distinct_records(data.events(), "lat", "lon"), data.gazetteer())
     return located.select("event_id", "city_id", "city", "timezone", "dist")
 
 
-def nearest_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_locality(spark: SparkSession, source: Source) -> DataFrame:
     """The nearest suburb or village of every stage record, from a gazetteer of any size."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     records = distinct_records(data.events(), "lat", "lon")
     return with_nearest_city(records, data.gazetteer("geo_localities")).select(
         "event_id", F.col("city_id").alias("locality_id"), F.col("city").alias("locality"), "dist"
     )
 
 
-def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Who was in which city when, in UTC and in local time."""
-    return Views(spark, data_dir).activity().withColumn("local_time", local_time("ts", "timezone"))
+    return Views(spark, source).activity().withColumn("local_time", local_time("ts", "timezone"))
 
 
-def current_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_city(spark: SparkSession, source: Source) -> DataFrame:
     """City and local time of each user's latest activity of any type."""
-    return users.current_city(Views(spark, data_dir).activity())
+    return users.current_city(Views(spark, source).activity())
 
 
-def home_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_city(spark: SparkSession, source: Source) -> DataFrame:
     """The home city of each user who has one."""
-    return users.home_city(Views(spark, data_dir).activity())
+    return users.home_city(Views(spark, source).activity())
 
 
-def travel_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_history(spark: SparkSession, source: Source) -> DataFrame:
     """The cities that each user has been to, in order."""
-    return users.travel_history(Views(spark, data_dir).activity())
+    return users.travel_history(Views(spark, source).activity())
 
 
-def last_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_position(spark: SparkSession, source: Source) -> DataFrame:
     """Where each user's latest event happened."""
-    return users.last_position(Views(spark, data_dir).events_city())
+    return users.last_position(Views(spark, source).events_city())
 
 
-def last_message_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_message_city(spark: SparkSession, source: Source) -> DataFrame:
     """Where each user sent their last located message."""
-    return regions.last_message_city(Views(spark, data_dir).events_city())
+    return regions.last_message_city(Views(spark, source).events_city())
 
 
-def user_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_registrations(spark: SparkSession, source: Source) -> DataFrame:
     """When and in which city each user registered."""
-    return regions.user_registrations(Views(spark, data_dir).events_city())
+    return regions.user_registrations(Views(spark, source).events_city())
 
 
-def user_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_channels(spark: SparkSession, source: Source) -> DataFrame:
     """Who has subscribed to which channel, and since when."""
-    return suggestions.user_channels(Views(spark, data_dir).events())
+    return suggestions.user_channels(Views(spark, source).events())
 
 
-def top_cities_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_cities_activity(spark: SparkSession, source: Source) -> DataFrame:
     """The ten cities with the most messages, reactions and subscriptions."""
-    return regions.top_cities_by_activity(regions.region_mart(Views(spark, data_dir).events_city()))
+    return regions.top_cities_by_activity(Views(spark, source).region_mart())
 
 
-def top_cities_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_cities_registrations(spark: SparkSession, source: Source) -> DataFrame:
     """The ten cities with the most registrations, per month and overall."""
-    mart = regions.region_mart(Views(spark, data_dir).events_city())
-    return regions.top_cities_by_registrations(mart)
+    return regions.top_cities_by_registrations(Views(spark, source).region_mart())

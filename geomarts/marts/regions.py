@@ -108,7 +108,8 @@ def region_mart(events_city: DataFrame) -> DataFrame:
     return region_totals(user_contributions(events_city))
 
 
-def _monthly(mart: DataFrame) -> DataFrame:
+def monthly_totals(mart: DataFrame) -> DataFrame:
+    """The measures of each `month` and `region_id`, once each."""
     totals = (F.col(f"month_{name}").alias(name) for name in MEASURES)
     return mart.select("month", "region_id", *totals).distinct()
 
@@ -122,7 +123,7 @@ def _top_regions(counts: DataFrame, group: str, measure: str, k: int) -> DataFra
 
 def top_cities_by_activity(mart: DataFrame, k: int = 10) -> DataFrame:
     """The `k` cities with the most events of each type, and of all three together."""
-    months = _monthly(mart).withColumn("total", sum(map(F.col, EVENT_TYPES)))
+    months = monthly_totals(mart).withColumn("total", sum(map(F.col, EVENT_TYPES)))
     counts = months.unpivot("region_id", [*EVENT_TYPES, "total"], "metric", "events")
     return _top_regions(counts, "metric", "events", k)
 
@@ -130,5 +131,5 @@ def top_cities_by_activity(mart: DataFrame, k: int = 10) -> DataFrame:
 def top_cities_by_registrations(mart: DataFrame, k: int = 10) -> DataFrame:
     """The `k` cities with the most registrations in each month, and over all months."""
     period = F.explode(F.array(month_label("month"), F.lit("all"))).alias("period")
-    counts = _monthly(mart).select("region_id", period, F.col("user").alias("registrations"))
+    counts = monthly_totals(mart).select("region_id", period, F.col("user").alias("registrations"))
     return _top_regions(counts, "period", "registrations", k)

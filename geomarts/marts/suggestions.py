@@ -40,51 +40,57 @@ def contacted_pairs(events: DataFrame) -> DataFrame:
     return events.where(is_direct_message()).select(*pair).distinct()
 
 
-def friend_suggestions(
-    events_city: DataFrame,
-    users: DataFrame,
-    radius_km: float = RADIUS_KM,
-    concerning: DataFrame | None = None,
-) -> DataFrame:
-    """Pairs who share a city and a channel, are at most `radius_km` apart and never messaged.
-
-    `users` gives each user's `act_city` and `local_time`. A pair comes with its `zone_id`, the
-    left user's `local_time`, its distance `km` and its number of `shared_channels`. With
-    `concerning`, a table of distinct `user_id`s, only pairs with one of these users are sought.
-
-    Subscribers are matched within grid cells, so the members of a channel are never paired as a
-    whole, however large it is.
-    """
+def channel_members(events_city: DataFrame, users: DataFrame) -> DataFrame:
+    """Each subscription of the `users` who have a last position, with it and their `zone_id`."""
     profiles = users.select("user_id", F.col("act_city").alias("zone_id"), "local_time").join(
         last_position(events_city).select("user_id", "lat", "lon"), "user_id"
     )
-    seeks = F.lit(True).alias("seeks")
-    if concerning is None:
-        profiles = profiles.select("*", seeks)
-    else:
-        profiles = profiles.join(concerning.select("user_id", seeks), "user_id", "left")
-    channels = user_channels(events_city).drop("first_date")
-    members = materialize(lookup_join(channels, profiles, ["user_id"]))
+    return lookup_join(user_channels(events_city).drop("first_date"), profiles, ["user_id"])
+
+
+def matched_pairs(
+    members: DataFrame, contacts: DataFrame, radius_km: float, others: DataFrame | None = None
+) -> DataFrame:
+    """The suggestions among materialized `channel_members`, and between them and `others`.
 
+    Subscribers are matched within grid cells, so the members of a channel are never paired as a
+    whole, however large it is. Pairs are shuffled once, both to be merged and to meet `contacts`.
+    """
     own = ("user_id", "lat", "lon", "local_time")
-    seekers = members.where("seeks").select(
+    seekers = members.select(
         "zone_id", "channel_id", *(F.col(name).alias(f"other_{name}") for name in own)
     )
+    sought = members.withColumn("seeks", F.lit(True))
+    if others is not None:
+        sought = sought.unionByName(others.withColumn("seeks", F.lit(False)))
     is_left = F.col("user_id") < F.col("other_user_id")
     left_time = F.when(is_left, F.col("local_time")).otherwise(F.col("other_local_time"))
     return (
-        radius_join(members, seekers, radius_km, on=["channel_id", "zone_id"])
-        .where(is_left | F.col("seeks").isNull())
-        .groupBy(*as_pair("user_id", "other_user_id"), "zone_id")
+        radius_join(sought, seekers, radius_km, on=["channel_id", "zone_id"])
+        .where(is_left | ~F.col("seeks"))
+        .groupBy(*as_pair("user_id", "other_user_id"))
         .agg(
+            F.min("zone_id").alias("zone_id"),
             F.min(left_time).alias("local_time"),
             F.min("km").alias("km"),
             F.count("*").alias("shared_channels"),
         )
-        .join(contacted_pairs(events_city), PAIR, "left_anti")
+        .join(contacts, PAIR, "left_anti")
     )
 
 
+def friend_suggestions(
+    events_city: DataFrame, users: DataFrame, radius_km: float = RADIUS_KM
+) -> DataFrame:
+    """Pairs who share a city and a channel, are at most `radius_km` apart and never messaged.
+
+    `users` are those who may be suggested, with their `act_city` and `local_time`. A pair comes with
+    its `zone_id`, the left user's `local_time`, its distance `km` and its `shared_channels`.
+    """
+    members = materialize(channel_members(events_city, users))
+    return matched_pairs(members, contacted_pairs(events_city), radius_km)
+
+
 def suggestion_mart(suggestions: DataFrame, run_time: datetime) -> DataFrame:
     """The stored form of suggestions, stamped with the time of the run."""
     stamped = suggestions.withColumn("processed_dttm", F.lit(run_time))

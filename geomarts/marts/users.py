@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomarts.functions.clock import day_of, local_time, time_slot
+from geomarts.functions.clock import day_of, local_time
 from geomarts.functions.events import with_actor_and_time
 from geomarts.functions.geo import is_located
-from geomarts.operators.ordered import SLICE_WIDTH
+from geomarts.operators.ordered import counted_off
 from geomarts.sources import schemas
 
 # Consecutive active days in one city that make it a user's home.
@@ -66,26 +66,33 @@ def home_city(activity: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
     return homes.agg(latest_home(home_days)["city"].alias("home_city")).dropna()
 
 
-def _is_leaving(*partition: Column | str) -> Column:
-    """Whether the next row of the partition is in another city, or there is none."""
+def _next_differs(column: str, *partition: str) -> Column:
+    """Whether the next row of the partition has another value, or there is none."""
     in_order = Window.partitionBy(*partition).orderBy("ts", "event_id")
-    return ~F.col("city").eqNullSafe(F.lead("city").over(in_order))
+    return ~F.col(column).eqNullSafe(F.lead(column).over(in_order))
 
 
 def _outline(activity: DataFrame) -> DataFrame:
-    """The rows that show where each user was on each day; `leaves` marks the last of a visit.
+    """The rows that show where each user was on each `day`; `leaves` marks the last of a visit.
 
-    Repeats of a city are dropped within short slices of time, in parallel. A user's own task then
-    holds one row per slice and per entry of their travel history, however many events they have.
+    Repeats of a city and day are dropped within slices of a bounded number of rows, in parallel. A
+    user's own task then holds one row per slice, day and entry of their travel history.
     """
+    sliced = counted_off(activity, ["user_id", "ts", "event_id"], "slice")
+    is_last = _next_differs("city", "user_id", "slice") | _next_differs("day", "user_id", "slice")
     return (
-        activity.withColumn("slice", time_slot("ts", SLICE_WIDTH))
-        .withColumn("leaves", _is_leaving("user_id", "slice"))
+        sliced.withColumn("day", day_of("ts"))
+        .withColumn("leaves", is_last)
         .where("leaves")
-        .withColumn("leaves", _is_leaving("user_id"))
+        .withColumn("leaves", _next_differs("city", "user_id"))
     )
 
 
+def outline_with_streaks(activity: DataFrame) -> DataFrame:
+    """Each user's outline in one partition, with `streak`: all that days, visits and homes need."""
+    return _with_streak(_outline(activity))
+
+
 def _travel_columns() -> list[Column]:
     """Aggregates over an `_outline`: the number of visits, and their cities in order."""
     visit = F.when(F.col("leaves"), F.struct("ts", "event_id", "city"))
@@ -103,7 +110,7 @@ def user_mart(events_city: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
 
     All four come from one pass over the events and need no join.
     """
-    days = _with_streak(_outline(user_activity(events_city)).withColumn("day", day_of("ts")))
+    days = outline_with_streaks(user_activity(events_city))
     home = latest_home(home_days)["city"].alias("home_city")
     return (
         days.where(F.col("leaves") | (F.col("streak") >= home_days))

@@ -1,31 +1,50 @@
-"""The marts computed straight from a folder of raw tables, for analyses."""
+"""The marts as analyses see them: computed from raw tables, unless stored ones are named."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.marts.events import events_city
+from geomarts.marts.regions import region_mart
 from geomarts.marts.suggestions import RADIUS_KM, friend_suggestions, user_channels
 from geomarts.marts.users import current_city, user_activity
-from geomarts.sources.files import SharedPath
 from geomarts.sources.inputs import Inputs
-from geomarts.sources.layout import events_city_table
+from geomarts.sources.layout import dm_region_table, dm_user_table, events_city_table
 from geomarts.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class Stored:
+    """A folder of raw tables, with stored tables that the caller wants read in place of theirs."""
+
+    data_dir: str
+    events_city_path: str | None = None
+    marts_path: str | None = None
+
+
+# What a report reads: just a folder of raw tables, or one with stored tables.
+Source = str | Stored
+
+
 class Views(Inputs):
-    """Methods return plans, to be read once. Properties are computed once, to be read often.
+    """Methods return plans, to be read once. Properties are computed once, to be read often."""
 
-    If the daily job stores its table in the same folder, as `events_city`, analyses start from it
-    and skip the search for cities and copies.
-    """
+    def __init__(self, spark: SparkSession, source: Source):
+        self._stored = source if isinstance(source, Stored) else Stored(source)
+        super().__init__(spark, self._stored.data_dir)
 
     def events_city(self) -> DataFrame:
-        if self._is_stored:
-            return events_city_table(self.spark, self._stored_path).read()
+        if path := self._stored.events_city_path:
+            return events_city_table(self.spark, path).read()
         return events_city(self.events(), self.gazetteer())
 
+    def region_mart(self) -> DataFrame:
+        if path := self._stored.marts_path:
+            return dm_region_table(self.spark, path).read()
+        return region_mart(self.events_city())
+
     def activity(self) -> DataFrame:
         return user_activity(self.events_city())
 
@@ -35,7 +54,7 @@ class Views(Inputs):
     @cached_property
     def kept_events(self) -> DataFrame:
         """`events_city` for uses that need no message bodies, which only tell events apart."""
-        if self._is_stored:
+        if self._stored.events_city_path:
             return self.events_city()
         without_body = F.col("event").dropFields("message")
         return materialize(self.events_city().withColumn("event", without_body))
@@ -47,16 +66,10 @@ class Views(Inputs):
     @cached_property
     def users(self) -> DataFrame:
         """`act_city` and `local_time` of the user mart."""
+        if path := self._stored.marts_path:
+            return dm_user_table(self.spark, path).read().select("user_id", "act_city", "local_time")
         return materialize(current_city(user_activity(self.kept_events)))
 
     @cached_property
     def channels(self) -> DataFrame:
         return materialize(user_channels(self.events()))
-
-    @property
-    def _stored_path(self) -> str:
-        return f"{self.folder}/events_city"
-
-    @cached_property
-    def _is_stored(self) -> bool:
-        return SharedPath(self.spark, self._stored_path).exists()

@@ -132,8 +132,13 @@ def detect_automated_accounts(
     )
 
 
+def flagged_accounts(verdicts: DataFrame) -> DataFrame:
+    """The verdicts on the accounts that do not look like a person."""
+    return verdicts.where(F.col("verdict") != "person")
+
+
 def events_of_people(events_city: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The materialized events without those of the accounts that `verdicts` flags."""
-    flagged = materialize(verdicts.where(F.col("verdict") != "person").select("user_id"))
+    flagged = materialize(flagged_accounts(verdicts).select("user_id"))
     by_user = events_city.withColumn("user_id", actor())
     return lookup_join(by_user, flagged, ["user_id"], "left_anti").drop("user_id")

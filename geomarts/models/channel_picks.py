@@ -1,4 +1,9 @@
-"""Channel recommendations by item-to-item collaborative filtering."""
+"""Channel recommendations by item-to-item collaborative filtering.
+
+A channel's score for a user is its strongest relation to any channel that they have. So the best k
+that they lack are, in some one of their channels' lists, among the first k plus as many as they
+have. Lists of any length are read just that far, page by page, and nothing is lost by it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +14,6 @@ from geomarts.operators.ranking import top_per_group
 from geomarts.operators.skew import lookup_both, lookup_join
 from geomarts.sources.scratch import materialize
 
-# The model remembers this many related channels for each channel.
-_RELATED_CHANNELS = 50
-
 # A share of few subscribers is discounted as if there were this many more without the channel.
 _PRIOR_SUBSCRIBERS = 5
 
@@ -19,9 +21,9 @@ _PAGE = 16
 
 
 def related_channels(channels: DataFrame, sizes: DataFrame) -> DataFrame:
-    """For each channel, the `pick`s that the largest `share` of its subscribers also have."""
+    """For each channel, every `pick` that several of its subscribers have, with their `share`."""
     pairs = materialize(pairs_sharing_several(channels.select("channel_id", "user_id")))
-    shares = (
+    return (
         lookup_both(pairs, sizes, ["left", "right"])
         .selectExpr(
             "stack(2, left, right, left_size, right, left, right_size) AS (channel_id, pick, size)",
@@ -29,31 +31,36 @@ def related_channels(channels: DataFrame, sizes: DataFrame) -> DataFrame:
         )
         .selectExpr("channel_id", "pick", f"common / (size + {_PRIOR_SUBSCRIBERS}) AS share")
     )
-    return top_per_group(shares, ["channel_id"], [F.desc("share"), "pick"], _RELATED_CHANNELS)
 
 
-def _popular_picks(channels: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
-    """For each user, enough pages of the popularity chart to hold `k` channels that they lack."""
-    chart = SlicedWindow([], [F.desc("size"), "channel_id"]).row_number(sizes, "place")
-    pages = chart.selectExpr("channel_id AS pick", "place", f"(place - 1) DIV {_PAGE} AS page")
-    wanted = (
-        channels.groupBy("user_id")
-        .count()
-        .selectExpr("user_id", f"explode(sequence(0, (count + {k} - 1) DIV {_PAGE})) AS page")
-    )
-    return lookup_join(wanted, pages, ["page"])
+def _paged(rows: DataFrame, order: SlicedWindow) -> DataFrame:
+    placed = order.row_number(rows, "place")
+    return materialize(placed.withColumn("page", F.expr(f"(place - 1) DIV {_PAGE}")))
+
+
+def _pages_up_to(readers: DataFrame, place: str) -> DataFrame:
+    return readers.withColumn("page", F.expr(f"explode(sequence(0, ({place} - 1) DIV {_PAGE}))"))
 
 
 def recommend_channels(channels: DataFrame, k: int = 10) -> DataFrame:
     """For each subscriber, `k` channels they lack: related ones first, then popular ones."""
     sizes = materialize(channels.groupBy("channel_id").agg(F.count("*").alias("size")))
-    related = materialize(related_channels(channels, sizes))
+    depths = materialize(channels.groupBy("user_id").agg((F.count("*") + k).alias("depth")))
+    chart = _paged(sizes.toDF("pick", "size"), SlicedWindow([], [F.desc("size"), "pick"]))
+    lists = _paged(
+        related_channels(channels, sizes), SlicedWindow(["channel_id"], [F.desc("share"), "pick"])
+    )
+
+    lengths = lists.groupBy("channel_id").agg(F.max("place").alias("length"))
+    readers = lookup_join(lookup_join(channels, depths, ["user_id"]), lengths, ["channel_id"])
+    related = lookup_join(_pages_up_to(readers, "least(depth, length)"), lists, ["channel_id", "page"])
+    popular = lookup_join(_pages_up_to(depths, "depth"), chart, ["page"])
     picks = (
-        lookup_join(channels, related, ["channel_id"])
-        .unionByName(_popular_picks(channels, sizes, k), allowMissingColumns=True)
+        related.select("user_id", "pick", "share")
+        .unionByName(popular.select("user_id", "pick", "place"), allowMissingColumns=True)
         .groupBy("user_id", F.col("pick").alias("channel_id"))
-        .agg(F.round(F.sum("share"), 9).alias("score"), F.min("place").alias("place"))
+        .agg(F.coalesce(F.max("share"), -F.min("place")).alias("score"))
         .join(channels, ["user_id", "channel_id"], "left_anti")
     )
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "channel_id"]
-    return top_per_group(picks, ["user_id"], order, k).select("user_id", "rank", "channel_id")
+    ranked = top_per_group(picks, ["user_id"], [F.desc("score"), "channel_id"], k)
+    return ranked.select("user_id", "rank", "channel_id")

@@ -5,6 +5,7 @@ fewer others there are to choose from. A logistic regression learns how much eac
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +32,6 @@ from geomarts.sources.scratch import materialize
 _NEIGHBOURHOODS = BandGrid(2.0)
 _BLOCKS = BandGrid(0.7)
 
-# Few suggestions come true, so pairs a little beyond the limit serve as further examples.
-_TRAINING_RADIUS_KM = 2 * RADIUS_KM
-
 _FEATURES = (
     "1 / (1 + pow(usual_km / 1.5, 4))",
     "ln(0.5 + least(usual_km, 30))",
@@ -45,7 +43,6 @@ _FEATURES = (
     "log1p(greatest(left_days_idle, right_days_idle))",
     "log1p(least(left_days_known, right_days_known))",
 )
-_RULE_OF_THUMB = "0.05 * (1 + common_contacts) / (2 + common_contacts + km + usual_km)"
 
 
 def with_contacted(pairs: DataFrame, events: DataFrame, name: str = "contacted") -> DataFrame:
@@ -98,12 +95,10 @@ def _common_ground(pairs: DataFrame, channels: DataFrame, links: DataFrame) -> D
     )
 
 
-def _described_suggestions(
-    events_city: DataFrame, days: DataFrame, cutoff: date, radius_km: float
-) -> DataFrame:
+def _described_suggestions(events_city: DataFrame, days: DataFrame, cutoff: date) -> DataFrame:
     """The suggestions as they stood at the cut-off, with what was known about them then."""
     known = events_city.where(F.col("date") <= cutoff)
-    pairs = materialize(friend_suggestions(known, current_city(user_activity(known)), radius_km))
+    pairs = materialize(friend_suggestions(known, current_city(user_activity(known))))
     links = materialize(_contact_links(known))
     sociability = links.groupBy(F.col("node").alias("user_id")).agg(
         F.count("*").alias("contacts"),
@@ -122,10 +117,18 @@ def _described_suggestions(
     )
 
 
-def score_suggestions(events_city: DataFrame, today: date) -> DataFrame:
-    """Today's suggestions with a `score`, learned from what became of those of two weeks ago."""
+def score_suggestions(events_city: DataFrame, today: date, training_cutoffs: int = 3) -> DataFrame:
+    """Today's suggestions with a `score`, learned from what became of earlier ones.
+
+    The labelled examples are the suggestions of `training_cutoffs` earlier days, a horizon apart,
+    each with whether the two wrote within the horizon after it.
+    """
     days = active_days(events_city)
-    earlier = _described_suggestions(events_city, days, today - HORIZON, _TRAINING_RADIUS_KM)
-    examples = with_contacted(earlier, events_city.where(F.col("date") <= today), "outcome")
-    score = learn_probability(examples, _FEATURES, _RULE_OF_THUMB).alias("score")
-    return _described_suggestions(events_city, days, today, RADIUS_KM).select(*PAIR, score)
+
+    def examples(cutoff: date) -> DataFrame:
+        by_then = events_city.where(F.col("date") <= cutoff + HORIZON)
+        return with_contacted(_described_suggestions(events_city, days, cutoff), by_then, "outcome")
+
+    earlier = (examples(today - n * HORIZON) for n in range(1, training_cutoffs + 1))
+    score = learn_probability(reduce(DataFrame.unionByName, earlier), _FEATURES)
+    return _described_suggestions(events_city, days, today).select(*PAIR, score.alias("score"))

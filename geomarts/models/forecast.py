@@ -1,7 +1,8 @@
 """Daily events per city over the coming days.
 
 Growth and the rhythm of the week are learned from all cities together, since most are too small
-to show them. Each city then has a level, its share of that common curve.
+to show them. Each city then has a level, its share of that common curve. Every day of the history
+counts, with a weight that fades with its age.
 """
 
 from datetime import date
@@ -14,9 +15,9 @@ from geomarts.functions.geo import is_located
 from geomarts.marts.events import distinct_records, with_nearest_city
 from geomarts.models.learning import HORIZON
 
-_CURVE_WEEKS = 8
-_LEVEL_DAYS = 14
-_HALF_LIFE_DAYS = 3
+# The ages, in days, at which a day's weight has halved: for the curve, and for a city's level.
+_CURVE_HALF_LIFE = 21
+_SLOW_HALF_LIFE, _FAST_HALF_LIFE = 7, 3
 
 
 def daily_counts(stage: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -27,41 +28,53 @@ def daily_counts(stage: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def _common_curve(totals: dict[int, int], days: np.ndarray) -> np.ndarray:
-    """A straight trend times a weekday factor, fitted to the totals of days numbered up to 0."""
-    past = np.arange(min(totals, default=0), 1)
+    """A straight trend times a weekday factor, fitted to the totals of the `days` up to 0.
+
+    Weak priors, of no growth and no rhythm, keep the fit defined however short the history is.
+    """
+    past = days[days <= 0]
     events = np.array([totals.get(day, 0) for day in past]) + 1.0
-    if len(past) < 14:
-        return np.full(len(days), events.mean())
-    weekday = np.array([events[past % 7 == n].mean() for n in range(7)]) / events.mean()
-    trend = np.polyval(np.polyfit(past, events / weekday[past % 7], 1), days)
-    return np.maximum(trend, events.mean() / 10) * weekday[days % 7]
+    weights = 0.5 ** (-past / _CURVE_HALF_LIFE)
+
+    def trend(values: np.ndarray) -> np.ndarray:
+        level, middle = np.average(values, weights=weights), np.average(past, weights=weights)
+        slope = weights @ ((past - middle) * values) / (weights @ (past - middle) ** 2 + 100)
+        return np.maximum(level + slope * (days - middle), level / 10)
+
+    expected = trend(events)[: len(past)]
+    seen, usual = (np.bincount(past % 7, weights * v, minlength=7) for v in (events, expected))
+    weekday = (seen + expected[-1] / 10) / (usual + expected[-1] / 10)
+    return trend(events / weekday[past % 7]) * weekday[days % 7]
 
 
 def forecast_counts(counts: DataFrame, today: date, days_ahead: int = HORIZON.days) -> DataFrame:
     """A `forecast` for each city of the materialized `daily_counts` and each day after today.
 
     The level is the middle one of three estimates: two medians, which ignore a passing crowd, and
-    a quickly fading mean. The shorter two outvote the longest after a lasting change.
+    a quickly fading mean. The quicker two outvote the slowest after a lasting change.
     """
     numbered = counts.withColumn("day", F.datediff("date", F.lit(today))).where("day <= 0")
-    recent = numbered.where(F.col("day") > -7 * _CURVE_WEEKS).groupBy("day").sum("events")
-    days = np.arange(1 - _LEVEL_DAYS, days_ahead + 1)
-    curve = _common_curve(dict(recent.collect()), days)
-    expected = F.get(F.lit(curve.tolist()), F.col("day") + _LEVEL_DAYS - 1)
+    totals = dict(numbered.groupBy("day").sum("events").collect())
+    first_day = min(totals, default=0)
+    curve = _common_curve(totals, np.arange(first_day, days_ahead + 1))
+    expected = F.get(F.lit(curve), F.col("day") - first_day)
 
     def each_day(first: int, last: int) -> Column:
         return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
 
-    fading = F.pow(0.5, -F.col("day") / _HALF_LIFE_DAYS)
+    def weight(half_life: int) -> Column:
+        return F.ceil(1e9 * F.pow(0.5, -F.col("day") / half_life))
+
+    slow, fast = weight(_SLOW_HALF_LIFE), weight(_FAST_HALF_LIFE)
     estimates = F.array(
-        F.median("share"),
-        F.median(F.when(F.col("day") > -7, F.col("share"))),
-        F.sum(F.col("share") * fading) / F.sum(fading),
+        F.percentile("share", 0.5, slow),
+        F.percentile("share", 0.5, fast),
+        F.sum(F.col("share") * fast) / F.sum(fast),
     )
     return (
         numbered.select("city")
         .distinct()
-        .select("city", each_day(1 - _LEVEL_DAYS, 0))
+        .select("city", each_day(first_day, 0))
         .join(numbered, ["city", "day"], "left")
         .withColumn("share", F.zeroifnull("events") / expected)
         .groupBy("city")

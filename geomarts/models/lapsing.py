@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from geomarts.models.learning import HORIZON, active_days, habits, learn_probability
 
-_TRAINING_CUTOFFS = 3
 _USUAL_RATE = "days_active / (days_known - days_idle + 7)"
 _FEATURES = (
     "days_idle",
@@ -20,7 +19,6 @@ _FEATURES = (
     f"ln({_USUAL_RATE})",
     f"log1p(days_idle * {_USUAL_RATE})",
 )
-_RULE_OF_THUMB = "1 / (1 + active_of_28)"
 
 
 def _recent_users(days: DataFrame, cutoff: date) -> DataFrame:
@@ -34,10 +32,14 @@ def with_lapsed(users: DataFrame, days: DataFrame, cutoff: date, name: str = "la
     return users.join(returned, "user_id", "left").fillna({name: True})
 
 
-def lapse_risks(events: DataFrame, cutoff: date) -> DataFrame:
-    """For users active in the 28 days up to the cut-off, the `risk` of silence over the horizon."""
+def lapse_risks(events: DataFrame, cutoff: date, training_cutoffs: int = 3) -> DataFrame:
+    """For users active in the 28 days up to the cut-off, the `risk` of silence over the horizon.
+
+    The labelled examples are the users as they stood at each of `training_cutoffs` earlier days, a
+    horizon apart. Their habits come from their whole history.
+    """
     days = active_days(events.where(F.col("date") <= cutoff))
-    earlier = (cutoff - n * HORIZON for n in range(1, _TRAINING_CUTOFFS + 1))
+    earlier = (cutoff - n * HORIZON for n in range(1, training_cutoffs + 1))
     examples = (with_lapsed(_recent_users(days, day), days, day, "outcome") for day in earlier)
-    risk = learn_probability(reduce(DataFrame.union, examples), _FEATURES, _RULE_OF_THUMB)
+    risk = learn_probability(reduce(DataFrame.union, examples), _FEATURES)
     return _recent_users(days, cutoff).select("user_id", "days_idle", risk.alias("risk"))

@@ -15,9 +15,6 @@ from geomarts.sources.scratch import materialize
 # How far ahead the models look.
 HORIZON = timedelta(days=14)
 
-# Fewer examples of either outcome than this teach less than a rule of thumb knows.
-_FEWEST_EXAMPLES = 10
-
 # The ridge penalty weighs as much as this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 5
 
@@ -47,18 +44,22 @@ def habits(days: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def learn_probability(examples: DataFrame, features: Sequence[str], rule_of_thumb: str) -> Column:
+def learn_probability(examples: DataFrame, features: Sequence[str]) -> Column:
     """Fit the chance of a true `outcome` from SQL expressions, and return it as an expression.
 
-    Where the history is too short to learn from, the expression `rule_of_thumb` is used instead.
+    Half an example of each outcome is added at the features' mean. With that and the ridge penalty,
+    the same fit holds for few examples, for one outcome alone, and for none.
     """
-    values = F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)")
+    # The fit scales each feature by its spread, so a constant one must not vary by rounding.
+    values = F.array(*(F.round(F.expr(feature).cast("double"), 9) for feature in features))
     rows = materialize(examples.select(values.alias("values"), F.col("outcome").cast("double")))
-    total, positive = rows.agg(F.count("*"), F.count_if(F.col("outcome") == 1)).first()
-    if min(positive, total - positive) < _FEWEST_EXAMPLES:
-        return F.expr(rule_of_thumb).cast("double")
-
-    learner = LogisticRegression(labelCol="outcome", regParam=_PRIOR_EXAMPLES / total, maxIter=50)
-    model = learner.fit(rows.withColumn("features", array_to_vector("values")))
+    means = (F.round(F.zeroifnull(F.avg(F.col("values")[n])), 9) for n in range(len(features)))
+    total, *average = rows.agg(F.count("*"), *means).first()
+    prior = rows.sparkSession.range(0, 2, 1, 1).select(F.lit(average), F.col("id").cast("double"))
+    weighted = rows.withColumn("weight", F.lit(1.0)).union(prior.withColumn("weight", F.lit(0.5)))
+
+    penalty = _PRIOR_EXAMPLES / (total + 1)
+    learner = LogisticRegression(labelCol="outcome", weightCol="weight", regParam=penalty)
+    model = learner.fit(weighted.withColumn("features", array_to_vector("values")))
     terms = (f"{weight:.7g}D * ({name})" for weight, name in zip(model.coefficients, features))
     return F.expr(f"1 / (1 + exp(-({model.intercept:.7g}D + {' + '.join(terms)})))")

@@ -1,7 +1,7 @@
 """The city that each user will go to next.
 
-The candidates are the user's own earlier cities and the usual destinations, from their current
-city and overall. A logistic regression learns from past moves how to weigh them.
+The candidates are the user's own earlier cities and every city that anyone has gone to from their
+current one. A logistic regression learns from past moves how to weigh them.
 """
 
 from datetime import date
@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.clock import day_of
 from geomarts.models.learning import HORIZON, learn_probability
-from geomarts.operators.ranking import first_per_group, top_per_group
+from geomarts.operators.ranking import first_per_group
 from geomarts.operators.skew import lookup_join
 from geomarts.sources.scratch import materialize
 from geomarts.travel.history import arrivals
 
-_USUAL_DESTINATIONS = 5
 _EVIDENCE = ("visits", "time_share", "is_previous", "route_share")
 _FEATURES = (
     "sign(visits)",
@@ -28,7 +27,6 @@ _FEATURES = (
     "sqrt(route_share)",
     "time_share_here",
 )
-_RULE_OF_THUMB = "time_share + route_share / 10"
 
 
 def _last_seen(activity: DataFrame) -> DataFrame:
@@ -68,10 +66,9 @@ def _candidates(activity: DataFrame, moves: DataFrame, anywhere: list[str]) -> D
         .agg(F.count_distinct("user_id").alias("count"))
         .withColumn("route_share", F.col("count") / (departures + 1))
     )
-    usual = top_per_group(routes, ["act_city"], [F.desc("count"), "city"], _USUAL_DESTINATIONS)
     popular = here.select("user_id", F.explode(F.lit(anywhere).cast("array<string>")).alias("city"))
     return (
-        own.unionByName(lookup_join(here, usual, ["act_city"]), allowMissingColumns=True)
+        own.unionByName(lookup_join(here, routes, ["act_city"]), allowMissingColumns=True)
         .unionByName(popular, allowMissingColumns=True)
         .groupBy("user_id", "city")
         .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in _EVIDENCE))
@@ -82,7 +79,8 @@ def _candidates(activity: DataFrame, moves: DataFrame, anywhere: list[str]) -> D
 def predict_next_city(activity: DataFrame, gazetteer: DataFrame, today: date) -> DataFrame:
     """Each user's `act_city` and `predicted_city`, which is null only if there is no other."""
     moves = materialize(arrivals(activity))
-    # The two most visited names leave every user at least one city other than their own.
+    # All cities without any evidence score alike, so the busiest stands for them. Two are taken,
+    # since one may be the user's own.
     visited = moves.dropna(subset="from_city").select("city").union(gazetteer.select("city"))
     busiest = visited.groupBy("city").count().orderBy(F.desc("count"), "city").take(2)
     anywhere = [row.city for row in busiest]
@@ -95,8 +93,9 @@ def predict_next_city(activity: DataFrame, gazetteer: DataFrame, today: date) ->
         .join(next_cities(activity.where(is_past), activity.where(~is_past)), "user_id")
         .withColumn("outcome", F.col("city") == F.col("actual_city"))
     )
-    chance = F.when(is_elsewhere, learn_probability(examples, _FEATURES, _RULE_OF_THUMB))
+    chance = F.when(is_elsewhere, learn_probability(examples, _FEATURES))
     scored = _candidates(activity, moves, anywhere).withColumn("chance", chance)
-    best = first_per_group(scored, ["user_id"], [F.desc_nulls_last("chance"), "city"])
+    order = [F.desc_nulls_last("chance"), F.desc("time_share"), F.desc("route_share"), "city"]
+    best = first_per_group(scored, ["user_id"], order)
     predicted = F.when(is_elsewhere, F.col("city")).alias("predicted_city")
     return best.select("user_id", "act_city", predicted)

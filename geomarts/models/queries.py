@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from geomarts.audience.campaigns import campaign_audience
 from geomarts.marts.events import events_city
 from geomarts.marts.regions import region_mart, top_cities_by_activity
-from geomarts.marts.suggestions import user_channels
+from geomarts.marts.suggestions import PAIR, friend_suggestions, user_channels
 from geomarts.marts.users import current_city, user_activity
-from geomarts.marts.views import Views
+from geomarts.marts.views import Source, Views
 from geomarts.models import (
     automation,
     channel_picks,
@@ -24,25 +24,25 @@ from geomarts.models.learning import active_days, last_day
 from geomarts.sources.scratch import materialize
 
 
-def predict_next_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_next_city(spark: SparkSession, source: Source) -> DataFrame:
     """The city that each user is expected to go to next, and the one they went to."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     activity, gazetteer = data.kept_activity, data.gazetteer()
     later = user_activity(events_city(data.delivery(), gazetteer))
     predictions = next_city.predict_next_city(activity, gazetteer, last_day(data.events()))
     return predictions.join(next_city.next_cities(activity, later), "user_id", "left")
 
 
-def score_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     """The chance that each suggested pair starts messaging within two weeks, and whether it did."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     scores = contact_scores.score_suggestions(data.kept_events, last_day(data.events()))
     return contact_scores.with_contacted(scores, data.delivery())
 
 
-def recommend_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_channels(spark: SparkSession, source: Source) -> DataFrame:
     """Ten channels for each subscriber, and whether they went on to subscribe."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     later = user_channels(data.delivery())
     subscribed = F.col("first_date").isNotNull().alias("subscribed_later")
     return (
@@ -52,30 +52,30 @@ def recommend_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_users(spark: SparkSession, source: Source) -> DataFrame:
     """Six audience segments by activity, travel and subscriptions."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     return segments.segment_users(segments.user_counts(data.kept_activity, data.channels))
 
 
-def predict_lapsing_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_lapsing_users(spark: SparkSession, source: Source) -> DataFrame:
     """The risk that each recently active user is silent for two weeks, and whether they were."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     today = last_day(data.events())
     risks = lapsing.lapse_risks(data.events(), today)
     return lapsing.with_lapsed(risks, active_days(data.delivery()), today)
 
 
-def infer_city_from_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_city_from_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """A city for every user with a friend, inferred from others, beside the one that is known."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     users = current_city(data.activity())
     return city_inference.infer_cities(data.events(), users, data.gazetteer())
 
 
-def forecast_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_city_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's expected and actual events on each of the next 14 days."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     history = materialize(forecast.daily_counts(data.events(), data.gazetteer()))
     actual = forecast.daily_counts(data.delivery(), data.gazetteer())
     return (
@@ -85,20 +85,33 @@ def forecast_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lookalike_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookalike_audiences(spark: SparkSession, source: Source) -> DataFrame:
     """For each running campaign, as many similar users from outside its circle as are inside."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     audiences = campaign_audience(data.kept_events, data.campaigns(), last_day(data.events()))
     return lookalikes.lookalike_audiences(lookalikes.user_traits(data.kept_events), audiences)
 
 
-def detect_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_automated_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each account looks like a person, a bot or a faked location, and why."""
-    return automation.detect_automated_accounts(materialize(Views(spark, data_dir).events_city()))
+    return automation.detect_automated_accounts(materialize(Views(spark, source).events_city()))
 
 
-def top_cities_of_people(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_cities_of_people(spark: SparkSession, source: Source) -> DataFrame:
     """The ten most active cities once bots and faked locations are left out."""
-    events = materialize(Views(spark, data_dir).events_city())
+    events = materialize(Views(spark, source).events_city())
     people = automation.events_of_people(events, automation.detect_automated_accounts(events))
     return top_cities_by_activity(region_mart(people))
+
+
+def flagged_accounts(spark: SparkSession, source: Source) -> DataFrame:
+    """The bots and faked locations alone: a list that the suggestion jobs can exclude."""
+    return automation.flagged_accounts(detect_automated_accounts(spark, source))
+
+
+def suggestions_of_people(spark: SparkSession, source: Source) -> DataFrame:
+    """The friend suggestions once bots and faked locations are left out."""
+    events = materialize(Views(spark, source).events_city())
+    flagged = automation.flagged_accounts(automation.detect_automated_accounts(events))
+    people = current_city(user_activity(events)).join(flagged, "user_id", "left_anti")
+    return friend_suggestions(events, people).select(*PAIR, "zone_id", "local_time")

@@ -5,7 +5,7 @@ and only points in near-empty cells count their neighbours one by one. Clusters
 groups of cells, not of points (Gunawan, "A faster algorithm for DBSCAN", 2013).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import chord_length, distance_km, unit_vector
@@ -62,7 +62,27 @@ def density_clusters(
     return placed.select(key, "role", "cluster_id")
 
 
-def _touching_cells(core: DataFrame, grid: BandGrid, radius_km: float) -> DataFrame:
+def chained_clusters(points: DataFrame, owner: str, radius_km: float) -> DataFrame:
+    """Add a `cluster` to materialized, located points: equal where steps within the radius join them.
+
+    Only points with the same `owner` are linked, and an owner may have any number.
+    """
+    grid = BandGrid(radius_km * _CELL_SHARE)
+    homed = points.withColumn("home", _owned(grid.cell(), owner))
+    spots = materialize(homed.select("home", *_POSITION).distinct())
+    touching = _touching_cells(spots, grid, radius_km, owned=True)
+    groups = connected_components(both_directions(touching, *_CELLS))
+    found = lookup_join(homed, materialize(groups.selectExpr("node AS home", "group")), ["home"], "left")
+    return found.select(*points.columns, F.coalesce("group.cell", "home.cell").alias("cluster"))
+
+
+def _owned(cell: Column, owner: str) -> Column:
+    return F.struct(F.col(owner).alias("owner"), cell.alias("cell"))
+
+
+def _touching_cells(
+    core: DataFrame, grid: BandGrid, radius_km: float, owned: bool = False
+) -> DataFrame:
     """Pairs of cells, `home` and `cell`, with two core points within the radius of each other.
 
     Nearly all are settled by the point of each cell that is closest to the other's bounding box.
@@ -72,8 +92,11 @@ def _touching_cells(core: DataFrame, grid: BandGrid, radius_km: float) -> DataFr
     bounds = (F.expr(f"{end}({a}) AS {end}_{a}") for a in "xyz" for end in ("min", "max"))
     boxes = vectors.groupBy(F.col("home").alias("cell")).agg(*bounds)
     outside = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in "xyz")
+    visits = grid.covering(vectors, radius_km)
+    if owned:
+        visits = visits.withColumn("cell", _owned(F.col("cell"), "home.owner"))
     in_reach = materialize(
-        lookup_join(grid.covering(vectors, radius_km).where("cell <> home"), boxes, ["cell"])
+        lookup_join(visits.where("cell <> home"), boxes, ["cell"])
         .selectExpr(*_CELLS, *_POSITION, f"sqrt({outside}) AS gap")
         .where(F.col("gap") <= chord_length(radius_km) + 1e-12)
     )

@@ -1,49 +1,66 @@
-"""Shortest chains between given pairs of nodes, up to a small length."""
+"""Shortest chains between given pairs of nodes, up to a small length.
+
+Two nodes are n hops apart if a neighbour of one is n - 1 hops from the other. The search always
+steps from the end with fewer neighbours, so a hub's are listed only to reach a still greater hub.
+Pairs that lead to the same question share it.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.operators.overlap import shared_items
-from geomarts.operators.skew import PAIR_ROWS_PER_PART, CrowdedKeys, lookup_join
+from geomarts.operators.skew import PAIR_ROWS_PER_PART, CrowdedKeys, lookup_both, lookup_join
 from geomarts.sources.scratch import materialize
 
-HUB_DEGREE = 64
+_QUESTION = ["node", "goal"]
+
+
+def _from_lesser(one: str, one_degree: str, other: str, other_degree: str) -> Column:
+    """The question about two nodes: `node` has fewer neighbours than its `goal`."""
+    is_lesser = F.array(one_degree, one) < F.array(other_degree, other)
+    forth, back = (
+        F.expr(f"struct({node} AS node, {goal} AS goal, {degree} AS goal_degree)")
+        for node, goal, degree in ((one, other, other_degree), (other, one, one_degree))
+    )
+    return F.when(is_lesser, forth).otherwise(back).alias("question")
+
+
+def _with_walk(questions: DataFrame, length: int, links: DataFrame, hubs: CrowdedKeys) -> DataFrame:
+    """The distinct ones of the stored questions whose nodes a walk of this length joins."""
+    questions = questions.select(*_QUESTION, "goal_degree").distinct()
+    if length == 1:
+        return questions.join(links.selectExpr("node", "neighbour AS goal"), _QUESTION, "left_semi")
+    onward = _from_lesser("neighbour", "neighbour_degree", "goal", "goal_degree")
+    steps = materialize(
+        hubs.pair(links, questions)
+        .select(F.struct(*_QUESTION).alias("asked"), onward)
+        .select("asked", "question.*")
+    )
+    answered = materialize(_with_walk(steps, length - 1, links, hubs))
+    return lookup_join(steps, answered, _QUESTION, "left_semi").select("asked.*").distinct()
 
 
 def with_hops(pairs: DataFrame, ends: Sequence[str], links: DataFrame, max_hops: int) -> DataFrame:
-    """Add `hops`, the exact distance between the two ends; null if it is above `max_hops`.
+    """Add `hops`, the exact distance between two different ends; null if it is above `max_hops`.
 
-    Every node announces itself to its surroundings, and a pair's distance is the least sum over
-    the sources that both ends have heard of. An ordinary source goes half the way and stops at
-    hubs, so the neighbours of a hub are never paired up. Chains through hubs are covered by the
-    greatest hub on them, which goes all the way but only through lesser nodes.
+    Lengths are tried in turn, and a pair that is settled takes no part in the longer searches.
     """
-    degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
+    degrees = materialize(links.groupBy("node").agg(F.count("*").alias("degree")))
     links = materialize(
         lookup_join(links, degrees, ["node"]).selectExpr(
             "neighbour AS node", "node AS neighbour", "degree AS neighbour_degree"
         )
     )
-    crowded = CrowdedKeys(links, ["node"], PAIR_ROWS_PER_PART)
-    is_hub = F.col("source_degree") > HUB_DEGREE
-    is_lesser = F.array("degree", "node") <= F.array("source_degree", "source")
-    half_way = (max_hops + 1) // 2
-
-    heard = degrees.selectExpr("*", "node AS source", "degree AS source_degree", "0 AS hops")
-    for hops in range(max(max_hops - 1, half_way)):
-        within_half = (F.col("degree") <= HUB_DEGREE) & F.lit(hops < half_way)
-        passing_on = heard.where(F.col("hops") == hops).where(
-            F.when(is_hub, is_lesser).otherwise(within_half)
-        )
-        news = crowded.pair(links, passing_on).selectExpr(
-            "neighbour", "neighbour_degree", "source", "source_degree", "hops + 1"
-        )
-        heard = materialize(
-            heard.union(news).groupBy(*heard.columns[:-1]).agg(F.min("hops").alias("hops"))
-        )
+    hubs = CrowdedKeys(links, ["node"], PAIR_ROWS_PER_PART)
+    question = _from_lesser(ends[0], "left_degree", ends[1], "right_degree")
+    asked = lookup_both(pairs.select(*ends).distinct(), degrees, ends).select(*ends, question)
 
-    meetings = shared_items(pairs.select(*ends), heard.select("node", "source", "hops"))
-    shortest = meetings.groupBy(*ends).agg(F.min(F.expr("hops + other_hops")).alias("hops"))
-    return pairs.join(shortest.where(F.col("hops") <= max_hops), list(ends), "left")
+    unsettled, settled = materialize(asked.select(*ends, "question.*")), []
+    for hops in range(1, max_hops + 1):
+        joined = _with_walk(unsettled, hops, links, hubs).select(*_QUESTION, F.lit(hops).alias("hops"))
+        tried = materialize(unsettled.join(joined, _QUESTION, "left"))
+        settled.append(tried.dropna(subset="hops").select(*ends, "hops"))
+        unsettled = tried.where(F.isnull("hops")).drop("hops")
+    return pairs.join(reduce(DataFrame.union, settled), list(ends), "left")

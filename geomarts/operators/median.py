@@ -2,75 +2,98 @@
 
 Spark reduces a group's positions to weighted cells that are fine near a guessed centre and coarse
 far from it. There are at most some tens of thousands, however many positions there are, and their
-median is found in memory. A second pass, centred on that median, leaves an error of about a
-thousandth of the mean distance.
+median is found in memory. That median is then checked against all positions, and the groups that
+fail get another pass around it.
+
+The check is a bound. The best point is at most twice the mean distance away, so it is better by at
+most that times the slope of the mean distance.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector
+from geomarts.functions.geo import EARTH_RADIUS_KM, unit_vector
 from geomarts.operators.skew import CrowdedKeys, spread
 from geomarts.sources.schemas import DOUBLE, columns
 from geomarts.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
-_PASSES = 2
+_CENTRE = [f"centre_{a}" for a in _AXES]
 
-# A cell's side is at most its distance from the centre divided by this.
+# In the first pass, a cell's side is at most its distance from the centre divided by this.
 _CELLS_PER_DISTANCE = 8
 
-# One metre on the unit sphere. Positions closer than this to a centre count as on top of it.
+# One metre on the unit sphere. Distances are smoothed by it, so that the slope exists everywhere.
 _METRE = 0.001 / EARTH_RADIUS_KM
 
-_STARTS = 64
-_MOST_STEPS = 500
-_FLAT_SLOPE = 0.001
 
+def geometric_medians(positions: DataFrame, group: str, tolerance: float = 0.005) -> DataFrame:
+    """Per group: its `positions`, and the `lat` and `lon` with the least `mean_km` to them.
 
-def geometric_medians(positions: DataFrame, group: str) -> DataFrame:
-    """Per group: its `positions`, and the `lat` and `lon` with the least `mean_km` to them."""
+    `mean_km` exceeds the least possible by at most the share `tolerance`, plus three metres.
+    """
     points = materialize(positions.select(group, "lat", "lon"))
     by_group, vectors = CrowdedKeys(points, [group]), points.withColumns(unit_vector())
-    centres = vectors.groupBy(group).agg(*(F.avg(a).alias(f"centre_{a}") for a in _AXES))
-    for _ in range(_PASSES):
-        cells = _weighted_cells(by_group.join(vectors, materialize(centres)), group)
-        centres = _medians_of_cells(cells, group)
-
-    medians = centres.selectExpr(
+    means = (F.avg(a).alias(name) for a, name in zip(_AXES, _CENTRE))
+    guesses, fineness, found = materialize(vectors.groupBy(group).agg(*means)), _CELLS_PER_DISTANCE, []
+    is_proven = 2 * F.col("slope") * F.col("mean_km") <= tolerance * F.col("mean_km") + 0.001
+
+    while not found or not guesses.isEmpty():
+        cells = _weighted_cells(by_group.join(vectors, guesses), group, fineness)
+        centres = materialize(_medians_of_cells(cells, group, flat_slope=tolerance / 5))
+        checked = materialize(_measured(by_group.join(vectors, centres), group))
+        found.append(checked.where(is_proven))
+        # Ever finer cells end at the positions themselves, so the passes cannot go on for good.
+        guesses, fineness = checked.where(~is_proven).select(group, *_CENTRE), 1.5 * fineness
+
+    return reduce(DataFrame.union, found).selectExpr(
         group,
-        "degrees(atan2(centre_z, hypot(centre_x, centre_y))) AS median_lat",
-        "degrees(atan2(centre_y, centre_x)) AS median_lon",
+        "degrees(atan2(centre_z, hypot(centre_x, centre_y))) AS lat",
+        "degrees(atan2(centre_y, centre_x)) AS lon",
+        "positions",
+        "mean_km",
     )
-    km = distance_km("lat", "lon", "median_lat", "median_lon")
+
+
+def _measured(vectors: DataFrame, group: str) -> DataFrame:
+    """Per centre: its `positions`, the `mean_km` to them, and the `slope` of that mean there."""
+    chord = F.sqrt(sum((F.col(a) - F.col(c)) ** 2 for a, c in zip(_AXES, _CENTRE)))
+    angle = F.col("angle")
+    scale = F.zeroifnull(F.try_divide(angle / F.hypot(angle, F.lit(_METRE)), F.sin(angle) + 1e-12))
+    pulls = (F.avg((F.col(a) - F.cos(angle) * F.col(c)) * scale) for a, c in zip(_AXES, _CENTRE))
     return (
-        by_group.join(points, materialize(medians))
-        .groupBy(group, "median_lat", "median_lon")
-        .agg(F.count("*").alias("positions"), F.avg(km).alias("mean_km"))
-        .withColumnsRenamed({"median_lat": "lat", "median_lon": "lon"})
+        vectors.withColumn("angle", 2 * F.asin(F.least(chord / 2, F.lit(1.0))))
+        .groupBy(group, *_CENTRE)
+        .agg(
+            F.count("*").alias("positions"),
+            (EARTH_RADIUS_KM * F.avg(angle)).alias("mean_km"),
+            F.sqrt(sum(pull**2 for pull in pulls)).alias("slope"),
+        )
     )
 
 
-def _weighted_cells(vectors: DataFrame, group: str) -> DataFrame:
+def _weighted_cells(vectors: DataFrame, group: str, fineness: float) -> DataFrame:
     """The number of positions, as `weight`, and their mean vector in each cell around a centre."""
-    offsets = [F.col(a) - F.col(f"centre_{a}") for a in _AXES]
+    offsets = [F.col(a) - F.col(c) for a, c in zip(_AXES, _CENTRE)]
     distance = F.sqrt(sum(offset * offset for offset in offsets)) + _METRE
-    side = F.pow(2.0, F.floor(F.log2(distance))) / _CELLS_PER_DISTANCE
     return (
-        vectors.withColumn("side", side)
+        vectors.withColumn("side", F.pow(2.0, F.floor(F.log2(distance))) / fineness)
         .groupBy(group, "side", *(F.floor(offset / F.col("side")) for offset in offsets))
         .agg(F.count("*").alias("weight"), *(F.avg(a).alias(a) for a in _AXES))
         .select(group, "weight", *_AXES)
     )
 
 
-def _medians_of_cells(cells: DataFrame, group: str) -> DataFrame:
-    """Weiszfeld's iteration over each group's cells, from their mean and from their best cell.
+def _medians_of_cells(cells: DataFrame, group: str, flat_slope: float) -> DataFrame:
+    """Weiszfeld's iteration over each group's cells, until the slope is flat.
 
-    The second start matters where positions span much of the globe, and the mean distance can have
-    several minima. The helpers are nested so that they reach executors without this package.
+    The mean distance has one minimum unless positions lie a quarter of the globe away. If they do,
+    every cell is tried as a second start. The helpers are nested so that they reach executors
+    without this package.
     """
 
     def unit(vectors: np.ndarray) -> np.ndarray:
@@ -81,15 +104,14 @@ def _medians_of_cells(cells: DataFrame, group: str) -> DataFrame:
         return 2 * np.arcsin(np.minimum(np.linalg.norm(points - centre, axis=1) / 2, 1))
 
     def descend(points: np.ndarray, shares: np.ndarray, centre: np.ndarray) -> np.ndarray:
-        for _ in range(_MOST_STEPS):
+        while True:
             apart = angles(points, centre)
-            towards = (points - np.outer(np.cos(apart), centre)) / np.sinc(apart / np.pi)[:, None]
             attraction = shares / np.hypot(apart, _METRE)
-            pull = attraction @ towards
-            if np.linalg.norm(pull) < _FLAT_SLOPE:
-                break
+            stretch = apart / (np.sin(apart) + 1e-12)
+            pull = (attraction * stretch) @ (points - np.outer(np.cos(apart), centre))
+            if np.linalg.norm(pull) < flat_slope:
+                return centre
             centre = unit(centre + pull / attraction.sum())
-        return centre
 
     def median(table: pa.Table) -> pa.Table:
         table = table.sort_by([(a, "ascending") for a in _AXES])
@@ -99,12 +121,10 @@ def _medians_of_cells(cells: DataFrame, group: str) -> DataFrame:
         def mean_angle(centre: np.ndarray) -> float:
             return shares @ angles(points, centre)
 
-        tried = np.unique(np.searchsorted(shares.cumsum(), (np.arange(_STARTS) + 0.5) / _STARTS))
-        starts = unit(shares @ points), min(points[tried], key=mean_angle)
-        best = min((descend(points, shares, start) for start in starts), key=mean_angle)
-        found = {f"centre_{a}": [value] for a, value in zip(_AXES, best)}
-        return pa.table({group: table[group][:1], **found})
+        best = descend(points, shares, unit(shares @ points))
+        if angles(points, best).max() + 2 * mean_angle(best) > np.pi / 2:
+            best = min(best, descend(points, shares, min(points, key=mean_angle)), key=mean_angle)
+        return pa.table({group: table[group][:1], **{c: [value] for c, value in zip(_CENTRE, best)}})
 
-    centre = {f"centre_{a}": DOUBLE for a in _AXES}
-    schema = columns(**{group: cells.schema[group].dataType}, **centre)
+    schema = columns(**{group: cells.schema[group].dataType}, **dict.fromkeys(_CENTRE, DOUBLE))
     return spread(cells, group).groupBy(group).applyInArrow(median, schema)

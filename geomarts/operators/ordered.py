@@ -8,14 +8,10 @@ slice needs from those before it.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from geomarts.functions.clock import time_slot
-
-SLICE_WIDTH = timedelta(minutes=15)
 ROWS_PER_SLICE = 32_768
 
 
@@ -23,6 +19,15 @@ def _so_far(window: WindowSpec, until: int = Window.currentRow) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, until)
 
 
+def counted_off(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort the rows, and number their consecutive slices of at most `ROWS_PER_SLICE` as `name`.
+
+    The order must have no ties, so that a task that is run again numbers its rows alike.
+    """
+    number = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_SLICE}")
+    return rows.orderBy(*order).withColumn(name, number)
+
+
 @dataclass(frozen=True, eq=False)
 class SlicedWindow:
     """The rows of each key in `order`, which must have no ties.
@@ -97,8 +102,7 @@ class SlicedWindow:
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         if self.slice is not None:
             return rows.withColumn("_slice", self.slice)
-        counted_off = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_SLICE}")
-        return rows.orderBy(*self.keys, *self.order).withColumn("_slice", counted_off)
+        return counted_off(rows, [*self.keys, *self.order], "_slice")
 
     @property
     def _within(self) -> WindowSpec:
@@ -115,8 +119,8 @@ class SlicedWindow:
 
 
 def user_timeline() -> SlicedWindow:
-    """Each `user_id`'s rows by `ts`, then `event_id`."""
-    return SlicedWindow(["user_id"], ["ts", "event_id"], time_slot("ts", SLICE_WIDTH))
+    """Each `user_id`'s rows by `ts`, then `event_id`, however many fall in one instant."""
+    return SlicedWindow(["user_id"], ["ts", "event_id"])
 
 
 def as_of(rows: DataFrame, is_probe: Column, name: str, value: Column) -> DataFrame:
@@ -127,6 +131,6 @@ def as_of(rows: DataFrame, is_probe: Column, name: str, value: Column) -> DataFr
     user's probes are never multiplied by their facts.
     """
     marked = rows.withColumn("_probe", is_probe)
-    timeline = SlicedWindow(["user_id"], ["ts", "_probe", "event_id"], time_slot("ts", SLICE_WIDTH))
+    timeline = SlicedWindow(["user_id"], ["ts", "_probe", "event_id"])
     filled = timeline.latest(marked, name, F.when(~F.col("_probe"), value))
     return filled.where("_probe").drop("_probe")

@@ -17,7 +17,7 @@ from geomarts.operators.overlap import with_holders
 from geomarts.operators.skew import CrowdedKeys, lookup_join, pair_join
 from geomarts.sources.scratch import materialize
 
-# Members with more shared items than this are never put in a list, but joined to their partners.
+# Members with more shared items than this are never put in a list, but counted as rows.
 LONGEST_LIST = 64
 
 # The different lists that may be compared directly. Four times as many are allowed at each
@@ -85,11 +85,23 @@ def _compare(lists: DataFrame, sign: int) -> DataFrame:
 
 
 def _pairs_with_long_lists(held: DataFrame) -> DataFrame:
-    long = held.where("is_long").selectExpr("group", "item", "member AS long_member")
-    return (
-        pair_join(held, long, ["group", "item"])
-        .where("NOT is_long OR member < long_member")
-        .select("group", "member", "long_member")
-        .distinct()
-        .selectExpr("group", "1L AS pairs")
-    )
+    """The pairs with at least one long member.
+
+    Such a member's partners in their largest item are counted by its size, and only those outside
+    it are listed. Two long members find each other twice, so everything is counted in `halves`.
+    """
+    weighed = held.selectExpr("group", "item", "member AS partner", "IF(is_long, 1, 2) AS halves")
+    long = held.where("is_long")
+    largest = F.max(F.struct("holders", "item"))["item"].alias("largest")
+    tops = materialize(long.groupBy("group", "member").agg(largest))
+
+    sizes = weighed.groupBy("group", F.col("item").alias("largest")).agg(F.sum("halves").alias("all"))
+    inside = lookup_join(tops, sizes, ["group", "largest"]).selectExpr("group", "all - 1 AS halves")
+
+    lesser = lookup_join(long, tops, ["group", "member"]).where("item <> largest")
+    met = pair_join(weighed, lesser, ["group", "item"])
+    partners = materialize(met.select("group", "member", "largest", "partner", "halves").distinct())
+    holding = weighed.selectExpr("partner", "item AS largest")
+    outside = lookup_join(partners, holding, ["partner", "largest"], "left_anti")
+    both = inside.union(outside.select("group", "halves"))
+    return both.groupBy("group").agg(F.expr("sum(halves) DIV 2 AS pairs"))

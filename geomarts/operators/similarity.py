@@ -1,84 +1,53 @@
 """Pairs of members whose sets of items have a high Jaccard similarity."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.operators.ordered import SlicedWindow
 from geomarts.operators.overlap import shared_items, with_holders
 from geomarts.operators.skew import lookup_join, pair_join
 from geomarts.sources.scratch import materialize
 
-# Sets up to this size are matched exactly, as arrays. Larger ones are never put in one row.
-LONGEST_LIST = 64
-
-_HASHES_PER_BAND = 3
-_MISS_RATE = 0.01
-
 
 def similar_sets(memberships: DataFrame, threshold: float, min_items: int) -> DataFrame:
     """Members `left` < `right` with their `shared` items and a `jaccard` of `threshold` or more.
 
-    Only members with at least `min_items` count. No pair of sets up to `LONGEST_LIST` is missed.
-    A pair with a larger set is found by MinHash, and missed at most once in a hundred times.
+    Only members with at least `min_items` count, and no pair is missed. With items ordered from
+    rarest to most popular, the first one that two similar sets share leaves both with enough `rest`
+    to reach the threshold. So sets meet only under their rarest items, and are then counted
+    exactly. They stay rows throughout, and may be of any size.
     """
-    if not (threshold <= 1 and threshold * min_items > 1):
-        raise ValueError("threshold and min_items must make similar sets share at least two items")
-    held = memberships.select(*memberships.columns[:2]).toDF("member", "item")
-    sizes = held.groupBy("member").agg(F.count("*").alias("size"))
-    held = materialize(lookup_join(held, sizes.where(F.col("size") >= min_items), ["member"]))
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
 
-    pairs = _match_lists(held.where(F.col("size") <= LONGEST_LIST), threshold, min_items)
-    large = held.where(F.col("size") > threshold * LONGEST_LIST)
-    if not large.where(F.col("size") > LONGEST_LIST).isEmpty():
-        pairs = pairs.unionByName(_match_minhashes(large, threshold))
-    jaccard = F.col("shared") / (F.col("sizes") - F.col("shared"))
-    scored = pairs.select("left", "right", "shared", jaccard.alias("jaccard"))
-    return scored.where(F.col("jaccard") >= threshold).distinct()
+    def needed(one_size: Column, other_size: Column) -> Column:
+        return threshold / (1 + threshold) * (one_size + other_size) - 1e-9
 
+    size, smaller_size, rest = F.col("size"), F.col("smaller_size"), F.col("rest")
+    held = memberships.select(*memberships.columns[:2]).toDF("member", "item")
+    sizes = held.groupBy("member").agg(F.count("*").alias("size"))
+    held = materialize(lookup_join(held, sizes.where(size >= min_items), ["member"]))
 
-def _match_lists(held: DataFrame, threshold: float, min_items: int) -> DataFrame:
-    """Prefix filtering: similar sets share two of their rarest items, and meet under the two."""
-    with_smallest = f"{threshold / (1 + threshold)}D * (size + {min_items})"
-    share_needed = f"greatest({threshold}D * size, {with_smallest})"
-    rarest = f"slice(items, 1, size + 2 - ceil({share_needed} - 1e-9))"
-    couples = (
-        materialize(
-            with_holders(held)
-            .groupBy("member", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("holders", "item")))["item"].alias("items"))
-        )
-        .selectExpr("member", "items", f"{rarest} AS rarest")
-        .selectExpr("*", "posexplode(rarest) AS (place, first)")
-        .selectExpr("member", "items", "first", "explode(slice(rarest, 1, place)) AS second")
+    popular_first = SlicedWindow(["member"], [F.desc("holders"), "item"])
+    prefixes = materialize(
+        popular_first.row_number(with_holders(held).where("holders > 1"), "rest")
+        .where(rest >= needed(size, F.greatest(threshold * size, F.lit(min_items))))
+        .select("item", "member", "size", "rest")
     )
-    others = couples.toDF("other_member", "other_items", "first", "second")
-    return (
-        pair_join(couples, others, ["first", "second"])
-        .where("member < other_member")
-        .selectExpr(
-            "member AS left",
-            "other_member AS right",
-            "CAST(size(array_intersect(items, other_items)) AS BIGINT) AS shared",
-            "size(items) + size(other_items) AS sizes",
-        )
+    smaller = prefixes.where(rest >= needed(size, size)).toDF(
+        "item", "smaller", "smaller_size", "smaller_rest"
     )
-
-
-def _match_minhashes(held: DataFrame, threshold: float) -> DataFrame:
-    """Sets meet where a band of their least item hashes is equal, and are then counted exactly."""
-    bands = math.ceil(-math.log(_MISS_RATE) / threshold**_HASHES_PER_BAND)
-    least = (F.min(F.xxhash64(F.lit(n), "band", "item")) for n in range(_HASHES_PER_BAND))
-    signatures = materialize(
-        held.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy(F.col("member").alias("left"), "band")
-        .agg(F.xxhash64(*least).alias("signature"))
+    candidates = materialize(
+        pair_join(prefixes, smaller, ["item"])
+        .where("smaller_size < size OR smaller_size = size AND smaller < member")
+        .where(F.least(rest, "smaller_rest") >= needed(size, smaller_size))
+        .selectExpr("least(member, smaller) AS left", "greatest(member, smaller) AS right")
+        .distinct()
     )
-    others = signatures.withColumnRenamed("left", "right")
-    met = pair_join(signatures, others, ["band", "signature"])
-    candidates = materialize(met.where("left < right").select("left", "right").distinct())
     return (
         shared_items(candidates, held.select("member", "item"))
         .groupBy("left", "right", F.expr("left_items + right_items AS sizes"))
         .agg(F.count("*").alias("shared"))
+        .selectExpr("left", "right", "shared", "shared / (sizes - shared) AS jaccard")
+        .where(F.col("jaccard") >= threshold)
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.sources.scratch import materialize
@@ -16,7 +16,7 @@ PAIR_ROWS_PER_PART = 256
 _MOST_SPLIT_KEYS = 20_000
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle into a fixed number of partitions, ahead of a step that costs much per row.
 
     Adaptive execution sizes tasks by their input, and would merge them into a few long ones.

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from geomarts.marts.events import locate
-from geomarts.plans.merge import misfiled_index
+from geomarts.plans.indexes import EventIndexes
 from geomarts.sources.inputs import read_gazetteer
-from geomarts.sources.layout import events_city_table
-from geomarts.sources.scratch import materialize, scratch_scope
+from geomarts.sources.layout import events_city_as_declared, events_city_as_stored
+from geomarts.sources.scratch import scratch_scope
 from geomarts.sources.tables import Table
 
 
@@ -33,22 +33,36 @@ def backfill_events_city(
     not touched; rebuild them afterwards.
     """
     gazetteer = read_gazetteer(spark, gazetteer_path)
-    table = events_city_table(spark, events_city_path)
+    table = events_city_as_declared(spark, events_city_path)
     dates = _stored_dates(table, first_date, last_date)
+    # This index holds the cities too. The next delivery builds it anew.
+    EventIndexes(table).by_actor.withdraw()
     with scratch_scope(spark):
         table.replace_partitions(dates, locate(table.read(dates), gazetteer))
     return table
 
 
 def compact_events_city(
-    spark: SparkSession, events_city_path: str, first_date: date, last_date: date
+    spark: SparkSession,
+    events_city_path: str,
+    first_date: date = date.min,
+    last_date: date = date.max,
+    target_bytes: int = 128 << 20,
 ) -> Table:
-    """Merge the many small files that deliveries and streams leave in a range of dates."""
-    table = events_city_table(spark, events_city_path)
-    dates = _stored_dates(table, first_date, last_date)
-    table.replace_partitions(dates, table.read(dates))
-    index = misfiled_index(table)
-    if index.is_complete():
-        with scratch_scope(spark):
-            index.write(materialize(index.read().distinct()))
+    """Merge the small files that deliveries and streams leave, in all dates or a range of them.
+
+    A date ends with at most its bytes divided by `target_bytes`, rounded up, in files. One that has
+    no more than that already is left alone.
+    """
+    if target_bytes < 1:
+        raise ValueError(f"target_bytes must be positive, not {target_bytes}")
+    table = events_city_as_stored(spark, events_city_path)
+    table.compact(_stored_dates(table, first_date, last_date), target_bytes)
     return table
+
+
+def reindex_events_city(spark: SparkSession, events_city_path: str) -> None:
+    """Write the table's indexes anew: in few files, and in as many buckets as are configured now."""
+    table = events_city_as_declared(spark, events_city_path)
+    table.recover()
+    EventIndexes(table).write(table.read())

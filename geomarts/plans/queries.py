@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomarts.marts import scorecard
 from geomarts.marts.suggestions import PAIR
-from geomarts.plans import audit, build, incremental, maintenance, merge, refresh
+from geomarts.plans import audit, build, incremental, maintenance, merge, refresh, removal
 from geomarts.sources.inputs import Inputs
 from geomarts.sources.scratch import materialize, scratch_path
 
@@ -17,16 +18,24 @@ _DELIVERY_ID = "next"
 
 
 class _Lake:
-    """A new lake in scratch space, with `events_city` built from the stage layer."""
+    """A new lake in scratch space, with `events_city` built from the stage layer.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.inputs = Inputs(spark, data_dir)
-        root = scratch_path(spark, "lake")
+    One that is `to_be_changed` gets the side tables that deliveries need.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, to_be_changed: bool = False):
+        self.inputs, root = Inputs(spark, data_dir), scratch_path(spark, "lake")
         self.marts_path = f"{root}/marts"
-        self.events_city = build.build_events_city(
-            spark, self.inputs.path("geo_events"), self.inputs.path("geo_t"), f"{root}/events_city"
-        )
-        self.paths = self.events_city.path, self.marts_path
+        self.paths = f"{root}/events_city", self.marts_path
+        self.options = {"no_deliveries": not to_be_changed}
+        sources = map(self.inputs.path, ("geo_events", "geo_t"))
+        self.events_city = build.build_events_city(spark, *sources, self.paths[0], **self.options)
+
+    def with_marts(self) -> "_Lake":
+        build.build_dm_user(self.inputs.spark, *self.paths)
+        for job in (build.build_dm_region, build.build_dm_rec_sys):
+            job(self.inputs.spark, *self.paths, **self.options)
+        return self
 
     def merge_delivery(self) -> DataFrame:
         """Merge the next delivery into `events_city` and return its new records."""
@@ -35,9 +44,9 @@ class _Lake:
         merge.merge_events_city(delivery, inputs.gazetteer(), self.events_city.path)
         return delivery
 
-    def delivered_users(self) -> DataFrame:
+    def delivered_users(self) -> incremental.Concerned:
         """Merge the next delivery and return the users that it concerns."""
-        return incremental.actors_of(self.merge_delivery())
+        return incremental.Concerned.by(self.merge_delivery(), self.events_city.path)
 
 
 def build_events_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +61,15 @@ def build_dm_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dm_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored region mart."""
-    return build.build_dm_region(spark, *_Lake(spark, data_dir).paths).read()
+    lake = _Lake(spark, data_dir)
+    return build.build_dm_region(spark, *lake.paths, **lake.options).read()
 
 
 def build_dm_rec_sys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored friend suggestions."""
     lake = _Lake(spark, data_dir)
     build.build_dm_user(spark, *lake.paths)
-    return build.build_dm_rec_sys(spark, *lake.paths).read()
+    return build.build_dm_rec_sys(spark, *lake.paths, **lake.options).read()
 
 
 def refresh_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +81,23 @@ def refresh_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rule that ties the four stored tables together, how often it is broken."""
-    lake = _Lake(spark, data_dir)
-    for job in (build.build_dm_user, build.build_dm_region, build.build_dm_rec_sys):
-        job(spark, *lake.paths)
-    return audit.audit_marts(spark, *lake.paths)
+    return audit.audit_marts(spark, *_Lake(spark, data_dir).with_marts().paths)
+
+
+def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's audience, activity and suggestions, answered from the stored marts."""
+    return scorecard.city_scorecard(spark, _Lake(spark, data_dir).with_marts().marts_path)
+
+
+def remove_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in each stored table and partition when the closed accounts are taken out."""
+    lake = _Lake(spark, data_dir, to_be_changed=True).with_marts()
+    return removal.remove_users(spark, lake.inputs.path("closed_accounts"), *lake.paths)
 
 
 def merge_events_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored `events_city` after the next delivery is merged into it."""
-    lake = _Lake(spark, data_dir)
+    lake = _Lake(spark, data_dir, to_be_changed=True)
     lake.merge_delivery()
     return lake.events_city.read()
 
@@ -95,28 +113,28 @@ def backfill_events_city(
 
 def upsert_dm_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user mart after the next delivery; each user is `new`, `changed` or the `same`."""
-    lake = _Lake(spark, data_dir)
+    lake = _Lake(spark, data_dir, to_be_changed=True)
     build.build_dm_user(spark, *lake.paths)
-    mart = incremental.upsert_dm_user(lake.delivered_users(), *lake.paths, _DELIVERY_ID)
+    mart = incremental.upsert_dm_user(lake.delivered_users(), lake.marts_path, _DELIVERY_ID)
     changes = incremental.user_changes_table(spark, lake.marts_path).read().drop("delivery_id")
     return mart.read().join(changes, "user_id", "left").fillna({"change": "same"})
 
 
 def upsert_dm_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region mart after the next delivery."""
-    lake = _Lake(spark, data_dir)
-    build.build_dm_region(spark, *lake.paths, keep_contributions=True)
-    return incremental.upsert_dm_region(lake.delivered_users(), *lake.paths).read()
+    lake = _Lake(spark, data_dir, to_be_changed=True)
+    build.build_dm_region(spark, *lake.paths)
+    return incremental.upsert_dm_region(lake.delivered_users(), lake.marts_path).read()
 
 
 def upsert_dm_rec_sys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suggestions that the next delivery has `added`, `kept` or `withdrawn`."""
-    lake = _Lake(spark, data_dir)
+    lake = _Lake(spark, data_dir, to_be_changed=True)
     build.build_dm_user(spark, *lake.paths)
     build.build_dm_rec_sys(spark, *lake.paths)
     users = lake.delivered_users()
-    incremental.upsert_dm_user(users, *lake.paths)
-    mart = incremental.upsert_dm_rec_sys(users, *lake.paths, _DELIVERY_ID)
+    incremental.upsert_dm_user(users, lake.marts_path)
+    mart = incremental.upsert_dm_rec_sys(users, lake.marts_path, _DELIVERY_ID)
 
     changes = incremental.suggestion_changes_table(spark, lake.marts_path).read()
     standing = mart.read().join(changes.select(*PAIR, "change"), PAIR, "left")

@@ -20,7 +20,7 @@ _log = logging.getLogger(__name__)
 
 
 def partition_sizes(tables: dict[str, Table]) -> DataFrame:
-    """The stored rows per table and partition; an unpartitioned table has the partition ""."""
+    """The stored rows per table and partition; the user mart counts as the one partition ""."""
     sizes = (
         table.read()
         .groupBy(
@@ -43,6 +43,7 @@ def refresh_all_marts(
     home_days: int = HOME_DAYS,
     radius_km: float = RADIUS_KM,
     run_time: datetime | None = None,
+    excluded_path: str | None = None,
 ) -> DataFrame:
     """Build the four tables and report their partition sizes.
 
@@ -52,7 +53,8 @@ def refresh_all_marts(
     """
     check_schema(spark, stage_path, schemas.STAGE)
     check_schema(spark, gazetteer_path, schemas.GAZETTEER)
-    versions = [files_version(spark, path) for path in (stage_path, gazetteer_path)]
+    inputs = filter(None, (stage_path, gazetteer_path, excluded_path))
+    versions = [files_version(spark, path) for path in inputs]
     run = hashlib.sha256(repr((run_id, home_days, radius_km, versions)).encode()).hexdigest()
 
     paths = spark, events_city_path, marts_path
@@ -62,7 +64,7 @@ def refresh_all_marts(
         ),
         "dm_user": partial(build_dm_user, *paths, home_days),
         "dm_region": partial(build_dm_region, *paths),
-        "dm_rec_sys": partial(build_dm_rec_sys, *paths, radius_km, run_time),
+        "dm_rec_sys": partial(build_dm_rec_sys, *paths, radius_km, run_time, excluded_path),
     }
     tables = stored_tables(*paths)
     for name, table in tables.items():

@@ -116,11 +116,12 @@ def reconcile_region_mart(stage: DataFrame, events_city: DataFrame) -> DataFrame
     moved = per_user.withColumn("fate", fate).select(
         "month", _entries((F.col("fate"), F.col("events")), ("same_event", -F.col("events")))
     )
+    mismatch = F.raise_error(F.lit("events_city holds events that are not in the stage layer"))
     return (
         booked.unionByName(moved)
         .groupBy("month", "outcome")
         .agg(F.sum("row_count").alias("row_count"))
-        .where(F.col("row_count") > 0)
+        .where(F.when(F.col("row_count") < 0, mismatch).otherwise(F.col("row_count") > 0))
     )
 
 

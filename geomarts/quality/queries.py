@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.marts.views import Views
+from geomarts.marts.views import Source, Views
 from geomarts.quality import accounting, gazetteer, legacy, rules
 from geomarts.sources.scratch import scratch_path
 
 
-def validate_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_stage_events(spark: SparkSession, source: Source) -> DataFrame:
     """The stage records set aside in the quarantine table, with their problems."""
-    stage_path, root = Views(spark, data_dir).path("geo_events"), scratch_path(spark, "validated")
+    stage_path, root = Views(spark, source).path("geo_events"), scratch_path(spark, "validated")
     quarantine = rules.validate_stage(spark, stage_path, f"{root}/clean", f"{root}/quarantine")
     return quarantine.read().select("event_id", "date", "problems").distinct()
 
 
-def validate_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_gazetteer(spark: SparkSession, source: Source) -> DataFrame:
     """The faulty entries of the city gazetteer and of the locality gazetteer."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     cities, localities = (
         rules.gazetteer_problems(data.gazetteer(name)).select(F.lit(name).alias("source"), "*")
         for name in ("geo_t", "geo_localities")
@@ -25,59 +25,59 @@ def validate_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.unionByName(localities)
 
 
-def stage_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_delivery_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Daily volume, repeats, re-sent events, missing positions and lateness."""
-    return accounting.delivery_profile(Views(spark, data_dir).events())
+    return accounting.delivery_profile(Views(spark, source).events())
 
 
-def resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_events(spark: SparkSession, source: Source) -> DataFrame:
     """The events that were sent more than once, and which copy of each the marts use."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     return accounting.resent_events(data.events(), data.gazetteer())
 
 
-def reconcile_region_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_region_mart(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the region mart counts each stage row and, if not, why."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     return accounting.reconcile_region_mart(data.events(), data.events_city())
 
 
-def gazetteer_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def gazetteer_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     """The events and users that the next gazetteer snapshot would move."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     return gazetteer.change_impact(data.events(), data.gazetteer(), data.gazetteer("geo_t_next"))
 
 
-def gazetteer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def gazetteer_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The localities that could serve events now more than 25 km from any city."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     localities = data.gazetteer("geo_localities")
     return gazetteer.missing_cities(data.events(), data.gazetteer(), localities)
 
 
-def legacy_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_distance_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The city that the earlier distance formula chose, against the true one."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     return legacy.legacy_distance_audit(data.events(), data.gazetteer())
 
 
-def legacy_misplaced_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_misplaced_events(spark: SparkSession, source: Source) -> DataFrame:
     """The single records that the earlier distance formula put in another city, to correct them."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     return legacy.misplaced_records(data.events(), data.gazetteer())
 
 
-def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distance_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated quantiles of the distance from events to their city."""
-    return gazetteer.distance_quantiles(Views(spark, data_dir).events_city())
+    return gazetteer.distance_quantiles(Views(spark, source).events_city())
 
 
-def city_activity_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_activity_centres(spark: SparkSession, source: Source) -> DataFrame:
     """The real centre of each city's activity, and how far the gazetteer's point is from it."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     return gazetteer.activity_centres(data.events(), data.gazetteer())
 
 
-def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, source: Source) -> DataFrame:
     """The senders and channels with about 1% or more of a week, which skew rankings and joins."""
-    return accounting.heavy_hitters(Views(spark, data_dir).events())
+    return accounting.heavy_hitters(Views(spark, source).events())

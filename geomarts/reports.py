@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geomarts.audience import queries as audience
 from geomarts.marts import queries as marts
+from geomarts.marts.views import Source, Stored
 from geomarts.models import queries as models
 from geomarts.quality import queries as quality
 from geomarts.social import queries as social
 from geomarts.sources.scratch import scratch_scope
 from geomarts.travel import queries as travel
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 
 def queries_in(module: ModuleType) -> dict[str, Query]:
@@ -31,7 +32,20 @@ REPORTS: dict[str, Query] = {
 }
 
 
-def write_report(spark: SparkSession, name: str, data_dir: str, output_path: str) -> None:
-    """Run a query on a folder of raw tables and store its result as Parquet, in a new folder."""
+def write_report(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output_path: str,
+    events_city_path: str | None = None,
+    marts_path: str | None = None,
+) -> None:
+    """Run a query on a folder of raw tables and store its result as Parquet, in a new folder.
+
+    With `events_city_path`, it starts from that stored table and skips the search for cities and
+    copies. With `marts_path`, it takes the region mart and users' cities from there. Stored tables
+    are read as they are, with every delivery that has been applied to them.
+    """
     with scratch_scope(spark):
-        REPORTS[name](spark, data_dir).write.parquet(output_path, "errorifexists")
+        source = Stored(data_dir, events_city_path, marts_path)
+        REPORTS[name](spark, source).write.parquet(output_path, "errorifexists")

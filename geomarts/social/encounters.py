@@ -12,6 +12,7 @@ from geomarts.functions.geo import distance_km, is_located
 from geomarts.functions.grid import BandGrid
 from geomarts.marts.suggestions import PAIR, as_pair
 from geomarts.operators.nearest import with_nearest_sites
+from geomarts.operators.ordered import counted_off
 from geomarts.operators.overlap import shared_items
 from geomarts.operators.skew import lookup_both, pair_join
 from geomarts.sources.scratch import materialize
@@ -69,7 +70,8 @@ def co_located_users(
     A row marks a meeting if another user was seen near it at its time or up to `within` later.
     Time is cut into slots of that length, in which a user's first and last time at a position
     tell all that matters. Rows first find the other users present and only then their positions,
-    so the many rows of one busy account are never compared with each other.
+    so the many rows of one busy account are never compared with each other. Both its rows and its
+    positions are shared among tasks.
     """
     grid = BandGrid(3 * radius_km)
     seen = materialize(
@@ -79,19 +81,23 @@ def co_located_users(
         .distinct()
         .withColumn("slot", time_slot("ts", within))
     )
-    presence = grid.cell().alias("cell"), "slot", F.col("user_id").alias("other_id")
-    position = F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon")
-    period = F.min("ts").alias("first"), F.max("ts").alias("last")
+    spot = ["cell", "slot", "other_id", "other_lat", "other_lon"]
+    periods = seen.groupBy(grid.cell(), "slot", "user_id", "lat", "lon").agg(F.min("ts"), F.max("ts"))
+    positions = materialize(counted_off(periods.toDF(*spot, "first", "last"), spot, "slice"))
+    presence = ["cell", "slot", "other_id", "slice"]
+    present = positions.groupBy(presence).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     follows = (F.col("last") >= F.col("ts")) & (F.col("first") <= F.col("ts") + interval(within))
 
     probes = grid.covering(seen, radius_km).withColumn(
         "slot", F.explode(F.array("slot", F.col("slot") + 1))
     )
-    return (
-        pair_join(seen.groupBy(*presence).agg(*period), probes, ["cell", "slot"])
+    near = materialize(
+        pair_join(probes, present, ["cell", "slot"])
         .where((F.col("other_id") != F.col("user_id")) & follows)
         .drop("first", "last")
-        .join(seen.groupBy(*presence, *position).agg(*period), ["cell", "slot", "other_id"])
+    )
+    return (
+        pair_join(near, positions, presence)
         .where(follows & (distance_km("lat", "lon", "other_lat", "other_lon") <= radius_km))
         .groupBy(*as_pair("user_id", "other_id"))
         .agg(

@@ -3,107 +3,107 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geomarts.marts.users import current_city, last_position
-from geomarts.marts.views import Views
+from geomarts.marts.views import Source, Views
 from geomarts.social import channels, contacts, encounters, evaluation
 from geomarts.sources.scratch import materialize
 from geomarts.travel.history import arrivals
 
 
-def contact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of users who have messaged, with counts in each direction."""
-    return contacts.contact_pairs(Views(spark, data_dir).events())
+    return contacts.contact_pairs(Views(spark, source).events())
 
 
-def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def friend_components(spark: SparkSession, source: Source) -> DataFrame:
     """The separate islands of the friendship graph."""
-    return contacts.friend_components(Views(spark, data_dir).events())
+    return contacts.friend_components(Views(spark, source).events())
 
 
-def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def friend_communities(spark: SparkSession, source: Source) -> DataFrame:
     """Close-knit circles of friends."""
-    return contacts.friend_communities(Views(spark, data_dir).events())
+    return contacts.friend_communities(Views(spark, source).events())
 
 
-def contact_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_influence(spark: SparkSession, source: Source) -> DataFrame:
     """How central each user is in the message graph."""
-    return contacts.contact_influence(Views(spark, data_dir).events())
+    return contacts.contact_influence(Views(spark, source).events())
 
 
-def friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+def friends_of_friends(spark: SparkSession, source: Source) -> DataFrame:
     """Users who never messaged each other but have several friends in common."""
-    return contacts.friends_of_friends(Views(spark, data_dir).events())
+    return contacts.friends_of_friends(Views(spark, source).events())
 
 
-def intercity_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def intercity_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Message traffic between cities."""
-    return contacts.intercity_messages(Views(spark, data_dir).events_city())
+    return contacts.intercity_messages(Views(spark, source).events_city())
 
 
-def top_channels_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_channels_per_city(spark: SparkSession, source: Source) -> DataFrame:
     """The ten most subscribed channels in each city, and how local they are."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     return channels.top_channels_per_city(data.channels, materialize(current_city(data.activity())))
 
 
-def channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """For each channel, the five whose audience is most like its own."""
-    return channels.channel_overlap(Views(spark, data_dir).channels)
+    return channels.channel_overlap(Views(spark, source).channels)
 
 
-def approx_similar_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_subscribers(spark: SparkSession, source: Source) -> DataFrame:
     """Users with at least four channels who have half of their combined channels in common."""
-    return channels.similar_subscribers(Views(spark, data_dir).channels)
+    return channels.similar_subscribers(Views(spark, source).channels)
 
 
-def nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_users(spark: SparkSession, source: Source) -> DataFrame:
     """The five people last seen nearest to each user."""
-    return encounters.nearest_users(last_position(Views(spark, data_dir).events_city()))
+    return encounters.nearest_users(last_position(Views(spark, source).events_city()))
 
 
-def co_located_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_located_users(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs who were within 200 metres and ten minutes of each other on several days."""
-    return encounters.co_located_users(Views(spark, data_dir).events())
+    return encounters.co_located_users(Views(spark, source).events())
 
 
-def friend_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def friend_distances(spark: SparkSession, source: Source) -> DataFrame:
     """How far apart friends were last seen, to weigh the distance limit of the suggestions."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     friends = materialize(contacts.friend_pairs(data.events()))
     return encounters.friend_distances(friends, materialize(last_position(data.events_city())))
 
 
-def travel_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_companions(spark: SparkSession, source: Source) -> DataFrame:
     """Friends who have made the same journey on the same day."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     friends = materialize(contacts.friend_pairs(data.events()))
     return encounters.travel_companions(friends, arrivals(data.activity()))
 
 
-def top_suggestions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_suggestions_per_user(spark: SparkSession, source: Source) -> DataFrame:
     """The five friend suggestions that each user is shown."""
-    return evaluation.top_suggestions(Views(spark, data_dir).suggestions())
+    return evaluation.top_suggestions(Views(spark, source).suggestions())
 
 
-def suggestion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggestion_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Per city, how many pairs survive each rule of the friend suggestions."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     return evaluation.suggestion_funnel(data.kept_events, data.users, data.suggestions())
 
 
-def suggestion_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggestion_radius_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Suggestions and users served at distance limits from 250 metres to 2 km."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     widest = data.suggestions(radius_km=max(evaluation.SWEEP_RADII_M) / 1000)
     return evaluation.radius_sweep(widest, data.users)
 
 
-def suggestion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggestion_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """How well the suggestions foretell who starts messaging in the next delivery."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     return evaluation.backtest(data.suggestions(), data.users, data.events(), data.delivery())
 
 
-def suggestion_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggestion_hops(spark: SparkSession, source: Source) -> DataFrame:
     """How far apart each suggested pair is in the friendship graph."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     return evaluation.suggestion_hops(data.suggestions(), data.events())

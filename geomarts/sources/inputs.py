@@ -1,6 +1,6 @@
 """Parquet inputs, read with their declared schemas."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,26 +13,38 @@ _DRAWS = 1 << 40
 
 
 class SchemaError(ValueError):
-    """A table lacks a declared column or stores it with another type."""
+    """A table lacks a declared column, has it with another type, or has a field too many."""
 
 
-def _differences(declared: StructType, stored: StructType, prefix: str = "") -> Iterator[str]:
-    stored_types = {field.name: field.dataType for field in stored}
-    for field in declared:
-        name, wanted, found = prefix + field.name, field.dataType, stored_types.get(field.name)
-        if found is None:
-            yield f"column {name} is missing"
-        elif isinstance(wanted, StructType) and isinstance(found, StructType):
-            yield from _differences(wanted, found, f"{name}.")
-        elif wanted.simpleString() != found.simpleString():
-            yield f"column {name} is {found.simpleString()}, not {wanted.simpleString()}"
+def check_schema(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    optional: Collection[str] = (),
+    open_structs: bool = False,
+) -> None:
+    """Refuse a table in which Spark would silently fill a declared column with nulls.
 
+    Undeclared fields of a struct are refused too, unless structs are open: without them, events
+    that differ would be read as one. Undeclared columns tell no events apart, and are let pass.
+    """
+
+    def differences(declared: StructType, stored: StructType, prefix: str) -> Iterator[str]:
+        stored_types = {field.name: field.dataType for field in stored}
+        for field in declared:
+            name, wanted = prefix + field.name, field.dataType
+            found = stored_types.pop(field.name, wanted if name in optional else None)
+            if found is None:
+                yield f"column {name} is missing"
+            elif isinstance(wanted, StructType) and isinstance(found, StructType):
+                yield from differences(wanted, found, f"{name}.")
+            elif wanted.simpleString() != found.simpleString():
+                yield f"column {name} is {found.simpleString()}, not {wanted.simpleString()}"
+        for name in stored_types if prefix and not open_structs else ():
+            yield f"field {prefix}{name} is not declared (load_source_stage keeps such fields)"
 
-def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Refuse a table in which Spark would silently fill a declared column with nulls."""
-    differences = list(_differences(schema, spark.read.parquet(path).schema))
-    if differences:
-        raise SchemaError(f"{path}: {'; '.join(differences)}")
+    if faults := list(differences(schema, spark.read.parquet(path).schema, "")):
+        raise SchemaError(f"{path}: {'; '.join(faults)}")
 
 
 def files_version(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -73,6 +85,11 @@ def read_campaigns(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.CAMPAIGNS)
 
 
+def read_users(spark: SparkSession, path: str) -> DataFrame:
+    """Read the distinct, non-null values of `user_id` in a list of accounts."""
+    return read_parquet(spark, path, schemas.columns(user_id=schemas.LONG)).dropna().distinct()
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds the raw tables as `<name>.parquet`."""

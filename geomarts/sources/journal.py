@@ -6,7 +6,7 @@ between would lose rows, so a change first saves everything that it is going to
 
 import json
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,11 @@ class Change:
         """The partitions whose stored rows are replaced; those of all others stay."""
         return json.loads((self.folder / "rewritten.json").read_text())
 
+    def files(self) -> dict[str, int]:
+        """For a compaction, the most files that each partition may get."""
+        listed = self.folder / "files.json"
+        return json.loads(listed.read_text()) if listed.exists() else {}
+
     def close(self) -> None:
         (self.folder / "pending").rename(self.folder / "closed")
 
@@ -40,11 +45,15 @@ class Journal:
         self._spark = spark
         self._path = posixpath.join(parent, "_journal", name)
 
-    def save(self, rows: DataFrame, rewritten: Sequence[str]) -> OwnFolder:
+    def save(
+        self, rows: DataFrame, rewritten: Sequence[str], files: Mapping[str, int]
+    ) -> OwnFolder:
         """Save a change in a folder of its own. It counts once its `pending` marker is there."""
         folder = OwnFolder(self._spark, self._path, "change")
         rows.write.parquet(str(folder / "rows"))
         (folder / "rewritten.json").write_text(json.dumps(list(rewritten)))
+        if files:
+            (folder / "files.json").write_text(json.dumps(files))
         (folder / "pending").write_text("")
         return folder
 

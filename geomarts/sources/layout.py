@@ -1,8 +1,14 @@
 """Where the four main tables lie, how they are partitioned and what identifies their rows."""
 
-from pyspark.sql import SparkSession
+import json
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from geomarts.sources import schemas
+from geomarts.sources.files import SharedPath
+from geomarts.sources.inputs import SchemaError
 from geomarts.sources.tables import Table
 
 
@@ -11,9 +17,32 @@ def events_city_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.EVENTS_CITY, ("event_id",), "date")
 
 
+def store_events_as_they_are(events: DataFrame, path: str) -> None:
+    """Write an `events_city` that has other columns than the declared ones, and note which."""
+    table = replace(events_city_table(events.sparkSession, path), schema=events.schema)
+    table.write(events)
+    SharedPath(table.spark, f"{path}/_SCHEMA").write_text(events.schema.json())
+
+
+def events_city_as_stored(spark: SparkSession, path: str) -> Table:
+    """`events_city` with all the columns that it was loaded with, for jobs that rewrite rows."""
+    table, noted = events_city_table(spark, path), SharedPath(spark, f"{path}/_SCHEMA")
+    if not noted.exists():
+        return table
+    return replace(table, schema=StructType.fromJson(json.loads(noted.read_text())))
+
+
+def events_city_as_declared(spark: SparkSession, path: str) -> Table:
+    """`events_city` for jobs that would lose any column but the declared ones."""
+    table = events_city_as_stored(spark, path)
+    if table.schema.simpleString() != schemas.EVENTS_CITY.simpleString():
+        raise SchemaError(f"{path} has its source's own columns; use load_source_stage to change it")
+    return table
+
+
 def dm_user_table(spark: SparkSession, marts_path: str) -> Table:
-    """The user mart, unpartitioned."""
-    return Table(spark, f"{marts_path}/dm_user", schemas.DM_USER, ("user_id",))
+    """The user mart, in buckets of users."""
+    return Table(spark, f"{marts_path}/dm_user", schemas.DM_USER, ("user_id",), by_user=True)
 
 
 def dm_region_table(spark: SparkSession, marts_path: str) -> Table:

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -14,7 +15,7 @@ from pyspark.sql.types import (
 )
 
 LONG, DOUBLE, TEXT = LongType(), DoubleType(), StringType()
-DATE, TIME = DateType(), TimestampNTZType()
+BOOLEAN, DATE, TIME = BooleanType(), DateType(), TimestampNTZType()
 
 
 def columns(*bases: StructType, **types: DataType) -> StructType:
@@ -23,6 +24,11 @@ def columns(*bases: StructType, **types: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in types.items()])
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 EVENT = columns(
     message_from=LONG,
     message_to=LONG,

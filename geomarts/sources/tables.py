@@ -7,7 +7,7 @@ goes through the table's journal. A table has one writer at a time.
 import json
 import logging
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from geomarts.operators.skew import spread
 from geomarts.sources.files import SharedPath
 from geomarts.sources.journal import Change, Journal
-from geomarts.sources.schemas import TEXT
+from geomarts.sources.schemas import TEXT, quoted
 from geomarts.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
@@ -29,6 +29,9 @@ _ROWS_PER_FILE = 1_000_000
 # Spark files the empty string under this name. No table here has null partition values.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# The session setting with the number of buckets that a table stored by user gets when it is built.
+USER_BUCKETS, _DEFAULT_BUCKETS = "spark.geomarts.userBuckets", "16"
+
 
 class IncompleteTableError(RuntimeError):
     """The table is absent, or the job that last wrote it did not finish."""
@@ -40,6 +43,10 @@ class Table:
 
     Partitions are named by their value as text. `small_partitions` promises that none outgrows
     one task, whatever the input.
+
+    A table stored `by_user` has no such column. Its partitions are hash buckets of `user_id`, in
+    folders like `bucket=3-of-16`, so a few users' rows can be read and replaced alone. Each file
+    is `sorted_by` one column, on which Parquet's statistics then skip row groups.
     """
 
     spark: SparkSession
@@ -48,6 +55,8 @@ class Table:
     key: tuple[str, ...]
     partition: str | None = None
     small_partitions: bool = False
+    by_user: bool = False
+    sorted_by: str = "user_id"
 
     def is_complete(self) -> bool:
         """Whether the table is there, and no write or change of it is under way or stopped."""
@@ -63,6 +72,11 @@ class Table:
         """The stored partitions."""
         return sorted(self._folders())
 
+    def buckets(self) -> int:
+        """How many buckets a table stored by user has, as its folders tell."""
+        stored = next(iter(self._folders()), None)
+        return int(stored.rpartition("-")[2]) if stored else self._configured_buckets()
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows belong to."""
         return sorted(self._rows_per_partition(rows))
@@ -70,19 +84,23 @@ class Table:
     def in_partitions(self, partitions: Sequence[str]) -> Column:
         """Whether a row belongs to one of these partitions."""
         wanted = F.from_json(F.lit(json.dumps(list(partitions))), "array<string>")
-        return F.array_contains(wanted, F.col(self.partition).cast("string"))
+        return F.array_contains(wanted, self._partition_value())
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        arranged = self._arranged(rows, self.small_partitions)
+        arranged = self._arranged(rows, self.small_partitions, self._configured_buckets())
         # Spark deletes the old files in no particular order, so the marker is withdrawn first.
-        if self._file("_SUCCESS").exists():
-            self._file("_SUCCESS").rename(self._file("_REPLACING"))
+        self.withdraw()
         for change in self._journal.pending():
             change.close()
         self._save(arranged, "overwrite", partitionOverwriteMode="static")
         _log.info("wrote %s", self.path)
 
+    def withdraw(self) -> None:
+        """Mark the table as incomplete until it is written again."""
+        if self._file("_SUCCESS").exists():
+            self._file("_SUCCESS").rename(self._file("_REPLACING"))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without the journal; only for tables in which a repeated row does no harm."""
         self._save(self._arranged(rows, self.small_partitions), "append")
@@ -98,6 +116,17 @@ class Table:
         if partitions:
             self._change(rows, partitions)
 
+    def compact(self, partitions: Sequence[str], target_bytes: int) -> None:
+        """Rewrite those partitions that have more files than their bytes need at the target size."""
+        folders = self._folders()
+        if not (paths := [folders[value] for value in partitions]):
+            return
+        listing = self.spark.read.format("binaryFile").option("basePath", self.path).load(paths)
+        needed = F.ceil(F.sum("length") / target_bytes).alias("needed")
+        sizes = listing.groupBy(self._partition_value()).agg(needed, F.count("*").alias("files"))
+        if files := dict(sizes.where("files > needed").drop("files").collect()):
+            self._change(self.read(files), list(files), files)
+
     def differences(
         self, stored: DataFrame, fresh: DataFrame, ignoring: Sequence[str] = ()
     ) -> DataFrame:
@@ -125,9 +154,9 @@ class Table:
         rewritten = self.partitions_of(removed)
         if not rewritten and added.isEmpty():
             return
-        stored = self.read(rewritten if self.partition else None)
+        stored = self.read(rewritten if self._folder_column else None)
         kept = stored.join(removed.select(*self.key), list(self.key), "left_anti")
-        self._change(kept.unionByName(added.select(*self.schema.names)), rewritten)
+        self._change(kept.unionByName(self._declared(added)), rewritten)
 
     def insert_missing(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Add the rows whose key is new to their partitions, so that a repeat adds nothing."""
@@ -152,12 +181,29 @@ class Table:
     def _journal(self) -> Journal:
         return Journal(self.spark, self.path)
 
+    @property
+    def _folder_column(self) -> str | None:
+        return "bucket" if self.by_user else self.partition
+
+    def _configured_buckets(self) -> int:
+        return int(self.spark.conf.get(USER_BUCKETS, _DEFAULT_BUCKETS))
+
+    def _partition_value(self, buckets: int | None = None) -> Column:
+        """A row's partition. A table without any has the partition ""."""
+        if self.by_user:
+            count = buckets or self.buckets()
+            return F.expr(f"concat(pmod(xxhash64(bigint(user_id)), {count}), '-of-{count}')")
+        return F.col(self.partition).cast("string") if self.partition else F.lit("")
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(quoted, self.schema.names))
+
     def _file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{name}")
 
     def _folders(self) -> dict[str, str]:
         """The folder of each stored partition."""
-        prefix, folders = f"{self.partition}=", {}
+        prefix, folders = f"{self._folder_column}=", {}
         for name in SharedPath(self.spark, self.path).names():
             if name.startswith(prefix):
                 value = unquote(name.removeprefix(prefix))
@@ -175,30 +221,40 @@ class Table:
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         if self.partition and self.schema[self.partition].dataType == TEXT:
             rows = rows.withColumn(self.partition, F.coalesce(self.partition, F.lit("")))
-        return rows.select(*self.schema.names)
+        return self._declared(rows)
 
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls)
 
     def _rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
-        """One short entry per folder. A table without a partition column has the partition ""."""
-        value = F.col(self.partition).cast("string") if self.partition else F.lit("")
-        return dict(rows.groupBy(value).count().collect())
+        """One short entry per folder."""
+        return dict(rows.groupBy(self._partition_value()).count().collect())
 
-    def _arranged(self, rows: DataFrame, small: bool) -> DataFrame:
+    def _arranged(self, rows: DataFrame, small: bool, buckets: int | None = None) -> DataFrame:
         """Shuffle so that a partition gets few files, yet one too large for a task is split."""
-        rows = rows.select(*self.schema.names)
-        if not self.partition:
+        rows, column = self._declared(rows), self._folder_column
+        if not column:
             return rows
-        return spread(rows, self.partition) if small else rows.hint("rebalance", self.partition)
+        if self.by_user:
+            rows = rows.withColumn(column, self._partition_value(buckets))
+        rows = spread(rows, column) if small else rows.hint("rebalance", column)
+        return rows.sortWithinPartitions(column, self.sorted_by) if self.by_user else rows
+
+    def _dealt_to_files(self, rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
+        """Shuffle so that each partition goes to at most its number of tasks."""
+        counts = F.from_json(F.lit(json.dumps(files)), "map<string,long>")
+        file = F.pmod(F.xxhash64(*self.key), counts[self._partition_value()])
+        return spread(rows, self.partition, file)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
-        rows.write.options(**options).parquet(self.path, mode, partitionBy=self.partition)
+        rows.write.options(**options).parquet(self.path, mode, partitionBy=self._folder_column)
 
-    def _change(self, rows: DataFrame, rewritten: Sequence[str]) -> None:
-        folder = self._journal.save(rows.select(*self.schema.names), rewritten)
+    def _change(
+        self, rows: DataFrame, rewritten: Sequence[str], files: Mapping[str, int] | None = None
+    ) -> None:
+        folder = self._journal.save(self._declared(rows), rewritten, files or {})
         self._carry_out(Change(folder), again=False)
         folder.remove()
 
@@ -206,7 +262,10 @@ class Table:
         rows = change.rows(self.spark, self.schema)
         if self._file("_LABEL").exists():
             self.set_label("")
-        if self.partition:
+        if files := change.files():
+            dealt = self._dealt_to_files(rows, files)
+            self._save(dealt, "overwrite", partitionOverwriteMode="dynamic", maxRecordsPerFile="0")
+        elif self._folder_column:
             self._change_partitions(rows, change.rewritten(), again)
         else:
             self._save(rows, "overwrite")
@@ -224,7 +283,8 @@ class Table:
         folders = self._folders()
         for value in rewritten:
             if value not in sizes and value in folders:
-                self._no_rows().drop(self.partition).write.parquet(folders[value], "overwrite")
+                nothing = self._no_rows().drop(self._folder_column)
+                nothing.write.parquet(folders[value], "overwrite")
 
         if appended := sorted(set(sizes) - set(rewritten)):
             additions = rows.where(self.in_partitions(appended))

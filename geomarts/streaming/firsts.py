@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geomarts.audience.campaigns import campaign_circles, campaign_hits, sightings
-from geomarts.functions.clock import month_of
 from geomarts.functions.events import actor, event_time
 from geomarts.marts.events import with_nearest_city
 from geomarts.operators.ranking import first_per_group
@@ -19,9 +18,9 @@ from geomarts.streaming.source import StageStream
 
 
 def registrations_table(spark: SparkSession, path: str) -> Table:
-    """Each user's first event, by month, so that new users are appended to the latest one."""
-    schema = columns(user_id=LONG, event_id=LONG, reg_date=DATE, city=TEXT, month=DATE)
-    return Table(spark, path, schema, ("user_id",), "month")
+    """Each user's first event, in buckets of users, so that a batch reads only its own."""
+    schema = columns(user_id=LONG, event_id=LONG, reg_date=DATE, city=TEXT)
+    return Table(spark, path, schema, ("user_id",), by_user=True)
 
 
 def campaign_entries_table(spark: SparkSession, path: str) -> Table:
@@ -30,9 +29,10 @@ def campaign_entries_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, ("campaign_id", "user_id", "date"), "date")
 
 
-def _keep_first(table: Table, stored: DataFrame, arrived: DataFrame, order: Sequence[str]) -> None:
+def _keep_first(table: Table, arrived: DataFrame, order: Sequence[str]) -> None:
     """Store the arrived rows whose key is new, or that come before the key's stored row."""
     key, whole = list(table.key), F.struct(*table.schema.names)
+    stored = table.read(table.partitions_of(arrived))
     both = arrived.select(*key, whole.alias("new")).join(
         stored.select(*key, whole.alias("old")), key, "left"
     )
@@ -53,8 +53,8 @@ def stream_registrations(
 
     def process(batch: DataFrame, _: int) -> None:
         firsts = first_per_group(batch, table.key, order)
-        located = with_nearest_city(firsts, gazetteer).withColumn("month", month_of("reg_date"))
-        _keep_first(table, table.read(), materialize(located.select(*table.schema.names)), order)
+        arrived = materialize(with_nearest_city(firsts, gazetteer).select(*table.schema.names))
+        _keep_first(table, arrived, order)
 
     return stream.start(rows.dropna(subset="user_id"), process)
 
@@ -71,6 +71,6 @@ def stream_campaign_entries(
     def process(batch: DataFrame, _: int) -> None:
         hits = campaign_hits(batch, circles).select(*table.schema.names)
         arrived = materialize(first_per_group(hits, table.key, order))
-        _keep_first(table, table.read(table.partitions_of(arrived)), arrived, order)
+        _keep_first(table, arrived, order)
 
     return stream.start(rows, process)

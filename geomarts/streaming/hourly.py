@@ -24,19 +24,10 @@ def hourly_counts_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, ("city", "hour_start"), "month")
 
 
-def _first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the first batch that holds it.
-
-    `dropDuplicates` would send all copies of a row to one task, whereas an aggregate merges them
-    before the shuffle. A stream's clock shows one time per batch, and the same after a restart.
-    """
-    return (
-        rows.withColumn("arrived", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+def _seen_records(counts: Table) -> Table:
+    """The ids that have been counted, by date, each with the `batch` that brought it."""
+    schema = columns(event_id=LONG, batch=LONG, date=DATE)
+    return Table(counts.spark, f"{counts.path}/_state/seen", schema, ("event_id",), "date")
 
 
 def _count_by_hour(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -68,19 +59,26 @@ def stream_city_hourly_activity(
 ) -> StreamingQuery:
     """Count located events per city and UTC hour: each `event_id` once, however late it comes.
 
-    The records seen so far are kept in Spark's state store, so a batch costs the same however long
-    the history is. The table belongs to its checkpoint: to start over, give both a new path.
+    The stream keeps no state of its own. Copies of a record share their date, so a batch looks up
+    the counted ids of its own dates only. The table belongs to its checkpoint: to start over, give
+    both a new path.
     """
     gazetteer = read_gazetteer(stream.spark, gazetteer_path)
     table = hourly_counts_table(stream.spark, output_path)
     table.create_if_absent()
+    seen = _seen_records(table)
+    seen.create_if_absent()
     records = (
         with_actor_and_time(stream.rows().where(is_located()))
-        .select("event_id", "event_type", "lat", "lon", "ts")
+        .select("event_id", "event_type", "lat", "lon", "ts", "date")
         .dropna(subset="ts")
     )
 
     def process(batch: DataFrame, number: int) -> None:
-        _add_once(table, materialize(_count_by_hour(batch, gazetteer)), number)
+        # A batch that is run again overlooks what it has recorded itself, and so counts the same.
+        earlier = seen.read(seen.partitions_of(batch)).where(F.col("batch") < number)
+        fresh = materialize(batch.distinct().join(earlier, "event_id", "left_anti"))
+        _add_once(table, materialize(_count_by_hour(fresh, gazetteer)), number)
+        seen.append(fresh.withColumn("batch", F.lit(number).cast("long")))
 
-    return stream.start(_first_arrivals(records), process)
+    return stream.start(records, process)

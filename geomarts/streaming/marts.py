@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geomarts.marts.suggestions import RADIUS_KM
 from geomarts.marts.users import HOME_DAYS
-from geomarts.plans.incremental import actors_of, upsert_dm_rec_sys, upsert_dm_user
+from geomarts.plans.incremental import Concerned, upsert_dm_rec_sys, upsert_dm_user
 from geomarts.plans.merge import merge_events_city
 from geomarts.sources.inputs import read_gazetteer
 from geomarts.sources.layout import dm_rec_sys_table, dm_user_table, events_city_table
@@ -39,7 +39,7 @@ def stream_dm_user(
 
     def process(batch: DataFrame, _: int) -> None:
         merge_events_city(batch, gazetteer, events_city_path)
-        upsert_dm_user(actors_of(batch), events_city_path, marts_path, home_days=home_days)
+        upsert_dm_user(Concerned.by(batch, events_city_path), marts_path, home_days=home_days)
 
     return stream.start(stream.rows(), process)
 
@@ -60,8 +60,8 @@ def stream_friend_suggestions(
 
     def process(batch: DataFrame, _: int) -> None:
         merge_events_city(batch, gazetteer, events_city_path)
-        users = actors_of(batch)
-        upsert_dm_user(users, events_city_path, marts_path, home_days=home_days)
-        upsert_dm_rec_sys(users, events_city_path, marts_path, radius_km=radius_km)
+        concerned = Concerned.by(batch, events_city_path)
+        upsert_dm_user(concerned, marts_path, home_days=home_days)
+        upsert_dm_rec_sys(concerned, marts_path, radius_km=radius_km)
 
     return stream.start(stream.rows(), process)

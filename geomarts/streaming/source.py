@@ -1,7 +1,6 @@
 """The stage folder as a stream of batches."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +11,6 @@ from geomarts.sources.files import SharedPath
 from geomarts.sources.inputs import check_schema
 from geomarts.sources.scratch import scratch_path, scratch_scope
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in the block keep state off the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
 
 @dataclass(frozen=True)
 class StageStream:
@@ -64,6 +47,5 @@ class StageStream:
                 process(self.spark.read.schema(batch.schema).parquet(path), number)
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(process_copy).trigger(**pace)
-        with _state_on_disk(self.spark):
-            return writer.start(checkpointLocation=self.checkpoint_path)
+        writer = rows.writeStream.foreachBatch(process_copy).trigger(**pace)
+        return writer.start(checkpointLocation=self.checkpoint_path)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import day_of, month_of
-from geomarts.marts.users import HOME_DAYS, city_days, home_city, latest_home
+from geomarts.marts.users import HOME_DAYS, home_city, latest_home, outline_with_streaks
 from geomarts.operators.ordered import user_timeline
 from geomarts.operators.ranking import top_per_group
 from geomarts.operators.skew import lookup_join
@@ -115,46 +115,29 @@ def _comes_from_home() -> Column:
 def travel_frequency(activity: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
     """Trips, days away and favourite destination of each user who has a home city.
 
-    A trip begins on leaving home, or with a history that starts elsewhere.
+    A trip begins on leaving home, or with a history that starts elsewhere. Everything comes from
+    one outline of each user, with no join.
     """
+    user = Window.partitionBy("user_id")
     is_away = F.col("city") != F.col("home_city")
-    home = latest_home(home_days).over(Window.partitionBy("user_id"))["city"]
-    residents = materialize(
-        city_days(activity)
-        .withColumn("home_city", home)
+    history = {
+        "home_city": latest_home(home_days).over(user)["city"],
+        "from_city": F.lag("city").over(user.orderBy("ts", "event_id")),
+        "visits": F.count_if("leaves").over(Window.partitionBy("user_id", "city")),
+    }
+    trips = F.count_if(is_away & _comes_from_home())
+    days_known = F.datediff(F.max("day"), F.min("day")) + 1
+    favourite = F.min(F.when(is_away, F.struct(-F.col("visits"), "city")))
+    return (
+        outline_with_streaks(activity)
+        .withColumns(history)
         .dropna(subset="home_city")
         .groupBy("user_id", "home_city")
         .agg(
+            trips.alias("trips"),
+            F.size(F.collect_set(F.when(is_away, F.col("city")))).cast("long").alias("cities_visited"),
             F.count_distinct(F.when(is_away, F.col("day"))).alias("days_away"),
-            (F.datediff(F.max("day"), F.min("day")) + 1).alias("days_known"),
-        )
-    )
-    first_stops = F.when(_comes_from_home(), F.col("visits"))
-    trips = (
-        arrivals(activity)
-        .groupBy("user_id", "from_city", "city")
-        .agg(F.count("*").alias("visits"))
-        .join(residents, "user_id")
-        .where(is_away)
-        .groupBy("user_id", "city")
-        .agg(F.sum("visits").alias("visits"), F.sum(first_stops).alias("trips"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.count("*").alias("cities_visited"),
-            F.min_by("city", F.struct(-F.col("visits"), "city")).alias("top_destination"),
-        )
-    )
-    return (
-        residents.join(trips, "user_id", "left")
-        .fillna(0, ["trips", "cities_visited"])
-        .select(
-            "user_id",
-            "home_city",
-            "trips",
-            "cities_visited",
-            "days_away",
-            (30 * F.col("trips") / F.col("days_known")).alias("trips_per_30_days"),
-            "top_destination",
+            (30 * trips / days_known).alias("trips_per_30_days"),
+            favourite["city"].alias("top_destination"),
         )
     )

@@ -3,64 +3,69 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geomarts.marts.events import date_range
-from geomarts.marts.views import Views
+from geomarts.marts.views import Source, Views
 from geomarts.sources.scratch import scratch_path
-from geomarts.travel import flows, history
+from geomarts.travel import flows, history, places
 
 
-def city_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_stays(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's location history as dated stays."""
-    return history.city_stays(Views(spark, data_dir).activity())
+    return history.city_stays(Views(spark, source).activity())
 
 
-def home_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_history(spark: SparkSession, source: Source) -> DataFrame:
     """All periods in which a user lived in a city."""
-    return history.home_history(Views(spark, data_dir).activity())
+    return history.home_history(Views(spark, source).activity())
 
 
-def dm_user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def dm_user_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     """The user mart as it stood on every past Monday, stored by snapshot date."""
-    data = Views(spark, data_dir)
+    data = Views(spark, source)
     table = history.snapshots_table(spark, scratch_path(spark, "snapshots"))
     table.write(history.user_snapshots(data.kept_activity, *date_range(data.events())))
     return table.read()
 
 
-def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+def impossible_travel(spark: SparkSession, source: Source) -> DataFrame:
     """Jumps of over 100 km at over 1000 km/h, which put false cities into travel histories."""
-    return history.position_steps(Views(spark, data_dir).events()).where(history.is_too_fast())
+    return history.position_steps(Views(spark, source).events()).where(history.is_too_fast())
 
 
-def fill_missing_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_city(spark: SparkSession, source: Source) -> DataFrame:
     """A city for events without a position, from the same user's previous 24 hours."""
-    return history.fill_missing_city(Views(spark, data_dir).events_city())
+    return history.fill_missing_city(Views(spark, source).events_city())
 
 
-def travel_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """How often, for how long and where each user with a home city travels."""
-    return flows.travel_frequency(Views(spark, data_dir).kept_activity)
+    return flows.travel_frequency(Views(spark, source).activity())
 
 
-def user_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_trips(spark: SparkSession, source: Source) -> DataFrame:
     """Every trip away from the home city: where it first led, its stops and the return."""
-    return flows.user_trips(Views(spark, data_dir).kept_activity)
+    return flows.user_trips(Views(spark, source).kept_activity)
 
 
-def city_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_migration(spark: SparkSession, source: Source) -> DataFrame:
     """The residents that each city gains and loses per month."""
-    return flows.city_migration(Views(spark, data_dir).activity())
+    return flows.city_migration(Views(spark, source).activity())
 
 
-def city_travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_travel_flows(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly matrix of moves between cities."""
-    return flows.city_travel_flows(Views(spark, data_dir).activity())
+    return flows.city_travel_flows(Views(spark, source).activity())
 
 
-def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_destinations(spark: SparkSession, source: Source) -> DataFrame:
     """The five cities that each city's residents visit most."""
-    return flows.top_destinations(Views(spark, data_dir).kept_activity)
+    return flows.top_destinations(Views(spark, source).kept_activity)
 
 
-def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_routes(spark: SparkSession, source: Source) -> DataFrame:
     """Three-city itineraries that several users have followed."""
-    return flows.frequent_routes(Views(spark, data_dir).activity())
+    return flows.frequent_routes(Views(spark, source).activity())
+
+
+def user_places(spark: SparkSession, source: Source) -> DataFrame:
+    """The places that each user has come back to on another day."""
+    return places.user_places(Views(spark, source).events())

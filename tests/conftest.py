@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = open_session("geomarts tests", settings)

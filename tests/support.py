@@ -40,6 +40,7 @@ SCHEMAS = {
     "geo_t_next": schemas.GAZETTEER,
     "geo_localities": schemas.GAZETTEER,
     "ad_campaigns": schemas.CAMPAIGNS,
+    "closed_accounts": schemas.columns(request_id=schemas.LONG, user_id=schemas.LONG),
 }
 
 _event_ids = count(1)
@@ -75,11 +76,6 @@ def resent(row: dict, place: tuple | None = None, **changes) -> dict:
     return row | {"event_id": next(_event_ids)} | position | changes
 
 
-def actor_of(row: dict) -> int | None:
-    users = ((row["event"] or {}).get(name) for name in ("message_from", "reaction_from", "user"))
-    return next((user for user in users if user is not None), None)
-
-
 def north_of(place: tuple, km: float) -> tuple:
     return place[0] + math.degrees(km / 6371), place[1]
 
@@ -191,6 +187,18 @@ def assert_same_rows(found: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert found_row == tuple(close)
 
 
+def watch_scratch(monkeypatch: pytest.MonkeyPatch, module: object) -> list[DataFrame]:
+    """A list that gets every table that the module materializes from now on."""
+    tables = []
+
+    def watched(rows: DataFrame) -> DataFrame:
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(module, "materialize", watched)
+    return tables
+
+
 class Stop(Exception):
     """Stands for the death of a job."""
 

@@ -21,6 +21,7 @@ SQL_FILES = {
     "upsert_dm_user": "dm_user_after_delivery",
     "upsert_dm_region": "dm_region_after_delivery",
     "upsert_dm_rec_sys": "dm_rec_sys_after_delivery",
+    "remove_users": "changes_by_removal",
     "validate_stage_events": "stage_problems",
     "validate_gazetteer": "gazetteer_problems",
     "approx_similar_subscribers": "similar_subscribers",
@@ -47,6 +48,8 @@ WITHOUT_SQL = {
     "lookalike_audiences",
     "detect_automated_accounts",
     "top_cities_of_people",
+    "flagged_accounts",
+    "suggestions_of_people",
 }
 
 

@@ -16,6 +16,7 @@ from geomarts.reports import REPORTS
 from geomarts.sources.inputs import read_stage
 from geomarts.sources.layout import events_city_table
 from tests.support import assert_same_rows, great_circle_km, rows_of, run_sql
+from tests.town import GAZETTEER
 
 
 def exact(town: str, name: str, *columns: str) -> list[tuple]:
@@ -50,6 +51,11 @@ def test_a_user_sample_has_each_citys_share_with_whole_histories(spark, town, tm
     assert rows_of(reordered, "user_id") == [(user,) for user in events]
 
 
+def test_the_user_sample_query_draws_a_twentieth_of_each_city(spark, town):
+    drawn = Counter(city for _, city, _, _ in rows_of(REPORTS["sample_users_by_city"](spark, town)))
+    assert drawn == {city: math.ceil(size / 20) for city, size in exact(town, "zone_sizes")}
+
+
 def test_sketches_of_small_audiences_are_exact(spark, town):
     audiences = defaultdict(set)
     for city, day, user in exact(town, "city_events", "city", "date", "actor"):
@@ -115,10 +121,11 @@ def test_each_activity_centre_is_at_least_as_central_as_any_position(spark, town
 
     found = rows_of(REPORTS["city_activity_centres"](spark, town))
     assert {row[0]: row[2] for row in found} == {n: len(own) for n, own in positions.items()}
-    for city_id, _, size, lat, lon, mean_km, _ in found:
+    for city_id, _, size, lat, lon, mean_km, shift_km in found:
         own = positions[city_id]
         means = [sum(great_circle_km(a, b) for b in own) / size for a in [(lat, lon), *own]]
         assert mean_km == pytest.approx(means[0], abs=1e-3)
+        assert shift_km == pytest.approx(great_circle_km((lat, lon), GAZETTEER[city_id - 1][2:4]), abs=1e-6)
         assert mean_km <= 1.002 * min(means) + 0.005
 
 

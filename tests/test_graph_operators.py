@@ -12,7 +12,7 @@ from geomarts.operators import hops, pair_counts, similarity
 from geomarts.operators.contraction import both_directions, communities, connected_components
 from geomarts.operators.overlap import pairs_sharing_several
 from geomarts.operators.pagerank import pagerank
-from tests.support import components, frame, rows_of
+from tests.support import components, frame, rows_of, watch_scratch
 
 
 def links_of(spark, edges):
@@ -70,8 +70,7 @@ def test_pagerank_reaches_the_fixed_point_with_sinks_and_traps(spark):
     assert sum(found.values()) == pytest.approx(1)
 
 
-def test_hops_are_exact_through_hubs_too(spark, monkeypatch):
-    monkeypatch.setattr(hops, "HUB_DEGREE", 3)
+def test_hops_are_exact_through_hubs_too(spark):
     rng = random.Random(12)
     edges = {tuple(sorted(rng.sample(range(50), 2))) for _ in range(50)}
     edges |= {(0, n) for n in range(40, 48)} | {(1, n) for n in range(30, 36)}
@@ -93,6 +92,16 @@ def test_hops_are_exact_through_hubs_too(spark, monkeypatch):
     assert rows_of(found) == [(*pair, shortest(*pair)) for pair in pairs]
 
 
+def test_the_search_for_hops_stays_near_its_pairs_among_many_hubs(spark, monkeypatch):
+    # Forty hubs in a ring each have a hundred followers, who also follow the next hub.
+    edges = [(1000 + 100 * hub + n, (hub + step) % 40) for hub in range(40) for n in range(100) for step in (0, 1)]
+    pairs = frame(spark, [(1000, 1001), (1000, 1200), (1000, 3000)], "a long, b long")
+    stored = watch_scratch(monkeypatch, hops)
+    found = hops.with_hops(pairs, "ab", links_of(spark, edges), 4)
+    assert rows_of(found, "b", "hops") == [(1001, 2), (1200, 4), (3000, None)]
+    assert sum(table.count() for table in stored if "goal" in table.columns) < 1_000
+
+
 def test_pairs_sharing_several_items(spark, sets):
     holders = Counter(item for items in sets.values() for item in items)
     expected = [
@@ -113,9 +122,17 @@ def test_sharing_pairs_are_counted_once_each(spark, monkeypatch, sets, few_lists
     assert dict(rows_of(pair_counts.count_sharing_pairs(grouped))) == expected
 
 
-@pytest.mark.parametrize("longest_list", [10, 64])
-def test_similar_sets_small_and_large(spark, monkeypatch, sets, longest_list):
-    monkeypatch.setattr(similarity, "LONGEST_LIST", longest_list)
+def test_the_largest_item_of_a_long_list_is_counted_and_not_listed(spark, monkeypatch):
+    sets = {n: {0} for n in range(3_000)} | {n: set(range(70)) for n in range(20)}
+    stored = watch_scratch(monkeypatch, pair_counts)
+    found = pair_counts.count_sharing_pairs(memberships_of(spark, sets).withColumn("group", F.lit(1)))
+    assert rows_of(found) == [(1, 3_000 * 2_999 // 2)]
+    assert [table.count() for table in stored if "partner" in table.columns] == [20 * 20]
+
+
+def test_similar_sets_small_and_large(spark, sets):
+    # Sets of 66 items in a row, each exactly at the threshold with the next.
+    sets = sets | {100 + n: set(range(22 * n, 22 * n + 66)) for n in range(60)}
     scored = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations((member for member in sets if len(sets[member]) >= 4), 2)

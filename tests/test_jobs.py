@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,7 @@ from geomarts.plans import build, incremental, maintenance, refresh
 from geomarts.plans.audit import AuditError, audit_marts
 from geomarts.plans.merge import merge_events_city
 from geomarts.plans.removal import remove_users
+from geomarts.plans.state import TOTALS_USER
 from geomarts.reports import REPORTS
 from geomarts.sources import schemas
 from geomarts.sources.inputs import SchemaError
@@ -27,21 +29,22 @@ from tests.support import (
     CITIES,
     NOWHERE,
     Stop,
-    actor_of,
     assert_same_rows,
     data_files,
     frame,
     message,
     north_of,
+    reaction,
     resent,
     rows_of,
     run_sql,
     stage_row,
     stop_at,
+    subscription,
     write_file,
     write_raw_tables,
 )
-from tests.town import GAZETTEER, SERVICE_ACCOUNT, town_events
+from tests.town import GAZETTEER, town_events
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,6 @@ class Lake:
 def built(spark, town, tmp_path_factory) -> Lake:
     lake = Lake(spark, town, tmp_path_factory.mktemp("built"))
     lake.refresh()
-    build.build_dm_region(spark, *lake.paths, keep_contributions=True)
     return lake
 
 
@@ -135,6 +137,42 @@ def test_a_delivery_stopped_again_and_again_ends_like_a_rebuild(spark, lake, tmp
     assert data_files(lake.root) == files
 
 
+def test_one_event_needs_a_small_part_of_the_lake_and_changes_few_files(spark, lake, tmp_path):
+    news = reaction(13, "2025-02-16 23:59:00", north_of(ALDER, 0.7))
+    small = Lake(spark, write_raw_tables(tmp_path, geo_events_delta=[news], geo_t=GAZETTEER), lake.root)
+    users = frame(spark, [(13,), (TOTALS_USER,)], "user_id long")
+    needed = {"misfiled", "date=2025-02-16", "region_id=Alder", "zone_id=Alder"}
+    needed |= {f"bucket={bucket}" for bucket in lake.table("dm_user").partitions_of(users)}
+    before = data_files(lake.root)
+    hidden = {f: f.read_bytes() for f in before if f.parent.name not in needed and "members" not in f.parts}
+    left = [file for file in before - set(hidden) if file.parent.name.startswith("date=")]
+    assert sum(pq.read_metadata(file).num_rows for file in left) < len(town_events()[0]) / 10
+
+    # Deliberately corrupted, so that any read of these files fails.
+    for file in hidden:
+        file.write_text("not Parquet")
+    small.deliver()
+    assert set(hidden) <= data_files(lake.root)
+    assert len([file for file in before - data_files(lake.root) if "dm_user" in file.parts]) == 1
+    for file, content in hidden.items():
+        file.write_bytes(content)
+    events = [*town_events()[0], news]
+    lake.assert_as_built_from(write_raw_tables(tmp_path / "whole", geo_events=events, geo_t=GAZETTEER))
+
+
+def test_tables_built_without_side_tables_still_take_a_delivery(spark, tmp_path):
+    rows = [subscription(user, 7, "2025-01-10 10:00:00") for user in (1, 2, 3)]
+    rows.append(message(1, 2, "2025-01-11 10:00:00"))
+    lake = Lake(spark, write_raw_tables(tmp_path, geo_events=rows[:2], geo_events_delta=rows[2:]), tmp_path)
+    build.build_events_city(spark, lake.raw("geo_events"), lake.raw("geo_t"), lake.paths[0], no_deliveries=True)
+    build.build_dm_user(spark, *lake.paths)
+    for job in (build.build_dm_region, build.build_dm_rec_sys):
+        job(spark, *lake.paths, no_deliveries=True)
+    assert not list(tmp_path.rglob("_state"))
+    lake.deliver()
+    lake.assert_as_built_from(write_raw_tables(tmp_path / "whole", geo_events=rows))
+
+
 def test_a_merge_rewrites_only_the_date_that_loses_a_copy(spark, tmp_path):
     days = [f"2025-01-0{n}" for n in range(1, 4)]
     worse, better, late = (
@@ -150,7 +188,7 @@ def test_a_merge_rewrites_only_the_date_that_loses_a_copy(spark, tmp_path):
 
     merge_events_city(data.delivery(), data.gazetteer(), path)
     expected = [(row["event_id"], row["date"]) for row in (better, late, replacement)]
-    assert rows_of(data.events_city(), "event_id", "date") == expected
+    assert rows_of(events_city_table(spark, path).read(), "event_id", "date") == expected
     assert {file.parent.name for file in before - data_files(path)} == {"date=2025-01-01"}
 
 
@@ -194,26 +232,74 @@ def test_a_backwards_range_is_refused(spark, lake):
         maintenance.compact_events_city(spark, lake.paths[0], date(2025, 2, 2), date(2025, 2, 1))
 
 
-def test_compaction_leaves_the_same_rows_in_one_file_per_date(spark, lake):
+def test_compaction_keeps_the_rows_and_touches_only_dates_with_too_many_files(spark, lake, monkeypatch):
     data = Views(spark, lake.data_dir)
     table = merge_events_city(data.delivery(), data.gazetteer(), lake.paths[0])
-    rows = table.read().toArrow()
+    rows, before = table.read().toArrow(), data_files(table.path)
     assert len(table.read().inputFiles()) > len(table.partitions())
 
-    maintenance.compact_events_city(spark, table.path, date(2025, 1, 1), date(2025, 12, 31))
+    maintenance.compact_events_city(spark, table.path, target_bytes=100)
+    assert data_files(table.path) == before
+    maintenance.compact_events_city(spark, table.path, last_date=date(2025, 1, 31))
+    assert {file.parent.name[:12] for file in before ^ data_files(table.path)} == {"date=2025-01"}
+
+    stop_at(monkeypatch, Change, "close")
+    with pytest.raises(Stop):
+        maintenance.compact_events_city(spark, table.path)
+    compact = data_files(maintenance.compact_events_city(spark, table.path).path)
     assert len(table.read().inputFiles()) == len(table.partitions())
+    assert data_files(maintenance.compact_events_city(spark, table.path).path) == compact
     assert_same_rows(table.read(), rows)
 
+    maintenance.reindex_events_city(spark, table.path)
+    index = data_files(f"{table.path}/_state/by_actor")
+    assert len(index) == len({file.parent for file in index})
+
+
+def test_a_stopped_removal_ends_like_a_rebuild_and_leaves_no_trace(spark, tmp_path, monkeypatch):
+    closed, noon = 7_654_321, "2025-01-10 12:00:00"
+    rest = [*(subscription(user, 7, noon) for user in (1, 2, 3)), message(3, 1, noon)]
+    # The message to the closed account had taken its sender away from the others.
+    theirs = [subscription(closed, 7, noon), message(2, closed, "2025-01-11 12:00:00", north_of(ALDER, 9))]
+    lake = Lake(spark, write_raw_tables(tmp_path, geo_events=rest, geo_events_delta=theirs), tmp_path / "lake")
+    lake.refresh()
+    lake.deliver()
+
+    listed = write_file(tmp_path / "closed.parquet", [(closed,), (None,)], columns(user_id=LONG))
+    stop_at(monkeypatch, incremental, "upsert_dm_rec_sys")
+    with pytest.raises(Stop):
+        remove_users(spark, listed, *lake.paths)
+    remove_users(spark, listed, *lake.paths, delivery_id="removal")
+    lake.assert_as_built_from(write_raw_tables(tmp_path / "rest", geo_events=rest))
+    files = data_files(lake.root)
+    assert not any(str(closed) in str(pq.ParquetFile(file).read().to_pylist()) for file in files)
+
+    report = remove_users(spark, listed, *lake.paths)
+    assert set(rows_of(report, "removed", "added", "changed")) == {(0, 0, 0)}
+    assert data_files(lake.root) == files
+
+
+def test_a_report_reads_stored_tables_only_when_they_are_named(spark, lake, tmp_path):
+    folder = write_raw_tables(lake.root, geo_events=[message(1, 2, "2025-01-01 12:00:00")])
+    assert rows_of(REPORTS["current_city"](spark, folder), "user_id") == [(1,)]
+    options = {"current_city": ["--events-city-path", lake.paths[0]]}
+    options["top_cities_activity"] = ["--marts-path", lake.paths[1]]
+    for name, stored in options.items():
+        cli.main(["report", name, "--data-dir", "absent", "--output-path", f"{tmp_path}/{name}", *stored])
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(lake.data_dir, statement(name)))
+
+
+def test_the_scorecard_refuses_a_half_written_mart(spark, lake):
+    lake.table("dm_region").withdraw()
+    with pytest.raises(IncompleteTableError, match="dm_region"):
+        cli.main(["city-scorecard", "--marts-path", lake.paths[1]])
 
-def test_removed_users_leave_the_tables_as_if_they_had_never_acted(spark, lake, tmp_path):
-    (suggested,), *_ = rows_of(lake.table("dm_rec_sys").read(), "user_left")
-    gone = [suggested, suggested, SERVICE_ACCOUNT, 123_456]
-    listed = [(user,) for user in (*gone, None)]
-    path = write_file(tmp_path / "gone.parquet", listed, columns(user_id=LONG))
-    remove_users(spark, path, *lake.paths)
 
-    rest = [row for row in town_events()[0] if actor_of(row) not in gone]
-    lake.assert_as_built_from(write_raw_tables(tmp_path / "rest", geo_events=rest, geo_t=GAZETTEER))
+def test_excluded_users_are_not_suggested(spark, lake, tmp_path):
+    pairs = rows_of(lake.table("dm_rec_sys").read(), "user_left", "user_right")
+    listed = write_file(tmp_path / "excluded.parquet", [pairs[0][:1]], columns(user_id=LONG))
+    mart = build.build_dm_rec_sys(spark, *lake.paths, excluded_path=listed)
+    assert rows_of(mart.read(), "user_left", "user_right") == [p for p in pairs if pairs[0][0] not in p]
 
 
 def test_a_job_takes_its_parameters_from_the_command_line(lake):

@@ -1,17 +1,22 @@
 """The models find patterns planted in made-up histories, judged on data that they never saw."""
 
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import combinations, permutations
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from geomarts.marts.users import current_city, user_activity
-from geomarts.models import automation, forecast, lookalikes
+from geomarts.marts.views import Views
+from geomarts.models import forecast, lookalikes
 from geomarts.models.channel_picks import recommend_channels
 from geomarts.models.city_inference import infer_cities
+from geomarts.models.learning import learn_probability
 from geomarts.models.segments import COUNTS, segment_users
+from geomarts.plain_sql import statement
 from geomarts.reports import REPORTS
 from geomarts.sources import schemas
 from tests.support import (
@@ -21,14 +26,17 @@ from tests.support import (
     CITIES,
     DATE_LINE,
     NOWHERE,
+    assert_same_rows,
     frame,
     located,
     message,
     north_of,
     reaction,
     rows_of,
+    run_sql,
     scattered,
     subscription,
+    write_file,
     write_raw_tables,
 )
 
@@ -48,6 +56,13 @@ def split(folder, rows: list[dict], days: int) -> str:
     return write_raw_tables(folder, geo_events=stage, geo_events_delta=delivery)
 
 
+def assert_blind_to_the_delivery(spark, name: str, folder: str, found: list[tuple], unknown) -> None:
+    """Without the delivery, the query gives the same rows but for their last column, the outcome."""
+    write_file(Path(folder, "geo_events_delta.parquet"), [])
+    expected = [pytest.approx((*row[:-1], unknown), abs=1e-4) for row in found]
+    assert rows_of(REPORTS[name](spark, folder)) == expected
+
+
 def area_under_curve(scored: list[tuple[float, bool]]) -> float:
     hits, misses = (np.array([s for s, outcome in scored if outcome is it]) for it in (True, False))
     return (np.sign(hits[:, None] - misses).mean() + 1) / 2
@@ -65,6 +80,19 @@ def test_lapse_risk_ranks_users_and_is_calibrated(spark, tmp_path):
     assert area_under_curve(scored) > 0.8
     assert mean_risk == pytest.approx(lapsed_share, abs=0.08)
 
+    ages = [(row["event"]["reaction_from"], 69 - (row["date"] - START.date()).days) for row in rows]
+    assert dict(rows_of(found, "user_id", "days_idle")) == {u: age for u, age in ages if 0 <= age < 28}
+    assert_blind_to_the_delivery(spark, "predict_lapsing_users", str(tmp_path), rows_of(found), True)
+
+
+@pytest.mark.parametrize(
+    "examples, order", [([], 0), ([(1.0, False), (2.0, False)], 0), ([(0.0, False), (1.0, True)], 1)]
+)
+def test_a_probability_is_fitted_to_however_few_examples(spark, examples, order):
+    chance = learn_probability(frame(spark, examples, "x double, outcome boolean"), ["x"])
+    (_, low), (_, high) = rows_of(spark.range(2).toDF("x").withColumn("chance", chance))
+    assert 0 < low < 1 and np.sign(round(high - low, 4)) == order
+
 
 def test_the_next_city_is_learned_from_habits_and_not_from_the_delivery(spark, tmp_path):
     rng, rows = random.Random(21), []
@@ -77,9 +105,20 @@ def test_the_next_city_is_learned_from_habits_and_not_from_the_delivery(spark, t
     assert all(predicted not in (None, here) for _, here, predicted, _ in found)
     assert np.mean([predicted == actual for _, _, predicted, actual in found]) > 0.8
 
-    past = [row for row in rows if row["date"] < (START + timedelta(56)).date()]
-    blind = rows_of(REPORTS["predict_next_city"](spark, split(tmp_path / "blind", past, 56)))
-    assert blind == [(*row[:3], None) for row in found]
+    assert_blind_to_the_delivery(spark, "predict_next_city", str(tmp_path), found, None)
+
+
+def test_the_sixth_route_from_a_city_decides_between_equally_known_ones(spark, tmp_path):
+    cities = [(n, f"City {n}", *north_of(ALDER, 100 * n), "UTC") for n in range(9)]
+    # Two users each take the routes to the first five cities, and one that to the seventh.
+    tours = [[0, goal] for goal in (1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 7)] + [[7, 6, 8, 0]]
+    rows = [
+        reaction(user, time(day), cities[city][2:4])
+        for user, tour in enumerate(tours)
+        for day, city in enumerate(tour)
+    ]
+    found = REPORTS["predict_next_city"](spark, write_raw_tables(tmp_path, geo_events=rows, geo_t=cities))
+    assert rows_of(found, "user_id", "predicted_city")[-1] == (11, "City 7")
 
 
 def test_suggestions_from_small_channels_are_learned_to_come_true(spark, tmp_path):
@@ -97,6 +136,7 @@ def test_suggestions_from_small_channels_are_learned_to_come_true(spark, tmp_pat
     scored = rows_of(found, "score", "contacted")
     assert all(0 <= score <= 1 for score, _ in scored)
     assert area_under_curve(scored) > 0.8
+    assert_blind_to_the_delivery(spark, "score_suggestions", str(tmp_path), rows_of(found), False)
 
 
 def test_the_channel_missing_from_a_users_circle_is_recommended_first(spark):
@@ -115,12 +155,39 @@ def test_the_channel_missing_from_a_users_circle_is_recommended_first(spark):
         assert len(set(own) - channels) == len(ranks)
 
 
+def test_recommendations_use_every_relation_and_show_which_came_true(spark, tmp_path):
+    # The last user has nearly all channels, so their picks lie far down lists of 69 relations.
+    rng = random.Random(26)
+    held = {user: set(rng.sample(range(70), rng.choice([1, 3, 40]))) for user in range(60)}
+    held[60] = set(range(62))
+    sizes = Counter(channel for own in held.values() for channel in own)
+    common = Counter(pair for own in held.values() for pair in permutations(own, 2))
+    later = {(user, rng.randrange(70)) for user in held for _ in range(5)}
+
+    def order(own: set, pick: int) -> tuple:
+        shares = [common[mine, pick] / (sizes[mine] + 5) for mine in own if common[mine, pick] > 1]
+        return (-max(shares), 0, pick) if shares else (0, -sizes[pick], pick)
+
+    expected = [
+        (user, rank, pick, (user, pick) in later)
+        for user, own in held.items()
+        for rank, (*_, pick) in enumerate(sorted(order(own, pick) for pick in set(sizes) - own)[:10], 1)
+    ]
+    rows = [subscription(user, channel, time(0)) for user in held for channel in held[user]]
+    folder = split(tmp_path, rows + [subscription(*pair, time(1)) for pair in later], 1)
+    assert rows_of(REPORTS["recommend_channels"](spark, folder)) == expected
+    assert_blind_to_the_delivery(spark, "recommend_channels", folder, expected, False)
+
+
 def test_a_city_is_inferred_from_friends_and_never_from_the_user(spark):
     places = {1: BIRCH, 2: BIRCH, 3: BIRCH, 4: NOWHERE, 5: CEDAR, 11: ALDER, 12: ALDER, 13: NOWHERE}
     pairs = (pair for pair in permutations(places, 2) if pair[0] // 10 == pair[1] // 10)
     events = located(spark, [message(a, b, time(0), places[a]) for a, b in pairs])
     users, gazetteer = current_city(user_activity(events)), frame(spark, CITIES, schemas.GAZETTEER)
-    found = dict(rows_of(infer_cities(events, users, gazetteer), "user_id", "predicted_city"))
+    inferred = infer_cities(events, users, gazetteer).toArrow()
+    names = {place: city[1] for place, city in zip(PLACES, CITIES)}
+    assert rows_of(inferred, "user_id", "known_city") == [(u, names.get(places[u])) for u in places]
+    found = dict(rows_of(inferred, "user_id", "predicted_city"))
     assert found == {user: "Birch" if user < 10 else "Alder" for user in places}
 
 
@@ -137,6 +204,26 @@ def test_segments_are_the_planted_groups_in_order_of_engagement(spark):
     assert rows_of(segment_users(frame(spark, few, schema)), "segment") == [(0,), (0,), (1,)]
 
 
+def test_segments_come_with_each_users_true_counts(spark, town):
+    counts = f"""
+        SELECT user_id, count(*) AS events, count(DISTINCT ts::DATE) AS active_days, travel_count,
+            (SELECT count(*) FROM ({statement("user_channels")}) own WHERE own.user_id = seen.user_id)
+                AS channels
+        FROM ({statement("user_activity")}) seen JOIN ({statement("travel_history")}) USING (user_id)
+        GROUP BY user_id, travel_count
+    """
+    found = REPORTS["segment_users"](spark, town)
+    assert_same_rows(found.where("segment BETWEEN 0 AND 5"), run_sql(town, counts))
+
+
+def test_a_forecast_from_a_few_days_stands_beside_the_actual_counts(spark, tmp_path):
+    rows = [reaction(user, time(day)) for day, users in enumerate((9, 9, 9, 4, 0, 2)) for user in range(users)]
+    folder = split(tmp_path, [*rows, rows[-1], reaction(50, time(3), NOWHERE)], 3)
+    found = rows_of(REPORTS["forecast_city_activity"](spark, folder))
+    assert [row[2:] for row in found] == [(pytest.approx(9), n) for n in (4, 0, 2, *[0] * 11)]
+    assert_blind_to_the_delivery(spark, "forecast_city_activity", folder, found, 0)
+
+
 def test_a_forecast_beats_repeating_the_last_week(spark):
     rng, today = np.random.default_rng(24), date(2025, 3, 2)
     days = np.arange(-55, 15)
@@ -154,6 +241,13 @@ def test_a_forecast_beats_repeating_the_last_week(spark):
     assert np.abs(found - actual).sum() < 0.8 * np.abs(repeated - actual).sum()
 
 
+def test_traits_are_a_users_cities_channels_and_circles(spark):
+    events = located(spark, [subscription(1, 7, time(0)), message(1, 2, time(1), BIRCH)])
+    circles = [(user, "contact", circle) for user in (1, 2) for circle in "12"]
+    own = [(1, "channel", "7"), (1, "place", "Alder"), (1, "place", "Birch")]
+    assert rows_of(lookalikes.user_traits(events)) == sorted(circles + own)
+
+
 def test_lookalikes_are_the_held_out_half_of_an_audience(spark):
     traits = [(user, "place", "Alder") for user in range(100)]
     traits += [(user, "channel", f"club {user // 20}") for user in range(100)]
@@ -177,18 +271,22 @@ def test_a_bot_and_a_faked_location_stand_out_and_leave_the_ranking(spark, tmp_p
     rows += [message(bot, n % 300, time(0, n / 2), CEDAR, "offer") for n in range(900)]
     rows += [reaction(faker, time(n // 4, rng.uniform(9, 10)), PLACES[n % 4]) for n in range(60)]
 
-    verdicts = automation.detect_automated_accounts(located(spark, rows))
-    flagged = rows_of(verdicts.where("verdict <> 'person'"), "user_id", "verdict")
+    folder = write_raw_tables(tmp_path, geo_events=rows)
+    flagged = rows_of(REPORTS["flagged_accounts"](spark, folder), "user_id", "verdict")
     assert flagged == [(bot, "automated"), (faker, "faked_location")]
-    ranking = REPORTS["top_cities_of_people"](spark, write_raw_tables(tmp_path, geo_events=rows))
+    ranking = REPORTS["top_cities_of_people"](spark, folder)
     assert rows_of(ranking) == [(metric, 1, "Alder", of_people) for metric in ("message", "total")]
 
+    rows += [subscription(user, 7, time(30)) for user in (bot, 500, 501)]
+    folder, pair = write_raw_tables(tmp_path / "joined", geo_events=rows), ("user_left", "user_right")
+    assert rows_of(Views(spark, folder).suggestions(), *pair) == [(bot, 500), (bot, 501), (500, 501)]
+    assert rows_of(REPORTS["suggestions_of_people"](spark, folder), *pair) == [(500, 501)]
+
 
 @pytest.mark.parametrize(
     "name, key",
     [
         ("recommend_channels", ["user_id", "rank"]),
-        ("segment_users", ["user_id"]),
         ("infer_city_from_contacts", ["user_id"]),
         ("forecast_city_activity", ["city", "date"]),
         ("lookalike_audiences", ["campaign_id", "user_id"]),

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from geomarts.marts.regions import region_mart
 from geomarts.marts.suggestions import friend_suggestions, user_channels
-from geomarts.marts.users import last_position, user_mart
+from geomarts.marts.users import last_position, user_activity, user_mart
 from geomarts.marts.views import Views
 from geomarts.plans.build import build_events_city
 from geomarts.reports import REPORTS
 from geomarts.sources.tables import Table
+from geomarts.travel.flows import travel_frequency
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -26,6 +27,10 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 
 
+def travels(events_city: DataFrame) -> DataFrame:
+    return travel_frequency(user_activity(events_city))
+
+
 @pytest.fixture(scope="module")
 def stored(spark, town, tmp_path_factory) -> Table:
     data, path = Views(spark, town), str(tmp_path_factory.mktemp("plans") / "events_city")
@@ -47,18 +52,23 @@ def test_the_search_for_cities_is_short_enough_for_java_to_compile(spark, data_r
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
-@pytest.mark.parametrize("mart", [user_mart, region_mart, last_position])
-def test_a_mart_scans_the_events_once_without_their_bodies_and_joins_nothing(stored, mart):
+@pytest.mark.parametrize(
+    "mart, shuffles", [(user_mart, 3), (travels, 3), (region_mart, 4), (last_position, 1)]
+)
+def test_a_mart_scans_the_events_once_without_their_bodies_and_joins_nothing(stored, mart, shuffles):
     plan = plan_of(mart(stored.read()))
     (columns,) = re.findall(r"ReadSchema: (.*)", plan)
     assert "message:" not in columns
     assert steps(plan, r"\w*Join") == 0
     assert plan.count("RLIKE") == 1
+    assert steps(plan, "Exchange") == shuffles
 
 
-def test_suggestions_need_only_equi_joins(stored, crowded):
+def test_suggestions_need_only_equi_joins_and_shuffle_their_pairs_once(stored, crowded):
     plan = plan_of(friend_suggestions(stored.read(), user_mart(stored.read())))
     assert steps(plan, "(CartesianProduct|BroadcastNestedLoopJoin)") == 0
+    # Two bring the subscribers together, one merges the pairs, and the contacts take two.
+    assert steps(plan, "Exchange") <= 5
 
 
 def test_subscriptions_are_filtered_in_the_scan(stored):

@@ -2,14 +2,21 @@
 
 import random
 from datetime import timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from geomarts.functions.clock import time_slot
+from geomarts.marts.users import travel_history
+from geomarts.operators import ordered
 from geomarts.operators.ordered import SlicedWindow, as_of, user_timeline
 from geomarts.operators.skew import lookup_both, lookup_join, pair_join
-from tests.support import assert_same_rows, at, frame, rows_of
+from geomarts.session import setting
+from geomarts.social import encounters
+from geomarts.sources import schemas
+from tests.support import assert_same_rows, at, frame, message, reaction, rows_of, watch_scratch
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +68,8 @@ def test_lookup_both_describes_each_end(spark, crowded):
 
 @pytest.mark.parametrize("cut_by", ["time", "count"])
 def test_sliced_windows_equal_whole_ones(crowded, timeline, cut_by):
-    sliced = user_timeline() if cut_by == "time" else SlicedWindow(["user_id"], ["ts", "event_id"])
+    by_time = SlicedWindow(["user_id"], ["ts", "event_id"], time_slot("ts", timedelta(minutes=15)))
+    sliced = by_time if cut_by == "time" else user_timeline()
     whole = Window.partitionBy("user_id").orderBy("ts", "event_id")
     moved = ~F.col("city").eqNullSafe(F.lag("city").over(whole))
     for found, expected in (
@@ -83,3 +91,34 @@ def test_as_of_takes_the_latest_fact_at_or_before_each_probe(timeline):
             expected.append((event_id, facts[-1] if facts else None))
     found = as_of(timeline, F.col("rare").isNull(), "fact", F.col("rare"))
     assert rows_of(found, "event_id", "fact") == sorted(expected)
+
+
+@pytest.fixture
+def many_tasks(spark, crowded):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        with setting(spark, "spark.sql.shuffle.partitions", "16"):
+            yield
+
+
+def test_a_mailing_in_one_instant_is_shared_among_tasks(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 100)
+    activity = spark.range(9_000).selectExpr(
+        "IF(id < 3000, 0, id DIV 10) AS user_id",
+        "TIMESTAMP_NTZ '2025-01-01 12:00:00' AS ts",
+        "id AS event_id",
+        "string(id DIV 777 % 2) AS city",
+    )
+    numbered = user_timeline().previous(activity, "before", F.col("event_id"))
+    assert max(rows_of(numbered.groupBy(F.spark_partition_id()).count(), "count"))[0] < 1_500
+    route = [city for city, _ in groupby(str(n // 777 % 2) for n in range(3_000))]
+    assert rows_of(travel_history(activity))[0] == (0, len(route), route)
+
+
+def test_the_meetings_of_a_mailing_are_shared_among_tasks(spark, many_tasks, monkeypatch):
+    days = "2025-01-01", "2025-01-02"
+    rows = [message(0, n, f"{days[0]} 12:00:00.{n:03}") for n in range(600)]
+    rows += [reaction(user, f"{day} 12:05:00") for user in (0, 1) for day in days]
+    stored = watch_scratch(monkeypatch, encounters)
+    found = encounters.co_located_users(frame(spark, rows, schemas.STAGE))
+    assert rows_of(found) == [(0, 1, 2, at(f"{days[0]} 12:00:00"), at(f"{days[1]} 12:05:00"))]
+    assert max(rows_of(stored[-1].groupBy(F.input_file_name()).count(), "count"))[0] < 150

@@ -100,7 +100,7 @@ def test_hourly_counts_take_each_record_once(spark, run, cities, out, tmp_path):
         ("Alder", at("2025-03-09 02:00:00"), 3, 2, 1, 0),
         ("Birch", at("2025-04-01 00:00:00"), 1, 0, 0, 0),
     ]
-    assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert not (tmp_path / "progress" / "state").exists()
 
 
 def test_an_earlier_row_corrects_a_registration(spark, run, cities, out):
@@ -108,7 +108,7 @@ def test_an_earlier_row_corrects_a_registration(spark, run, cities, out):
     second, same_day = reaction(2, "2025-01-02 23:00:00"), reaction(2, "2025-01-02 01:00:00", BIRCH)
     batches = [reaction(1, "2025-02-01 10:00:00"), same_day], [earliest, second], [same_day]
     run(firsts.stream_registrations, [cities, out], *batches)
-    assert rows_of(firsts.registrations_table(spark, out).read().drop("month")) == [
+    assert rows_of(firsts.registrations_table(spark, out).read()) == [
         (1, earliest["event_id"], date(2024, 12, 31), None),
         (2, second["event_id"], date(2025, 1, 2), "Alder"),
     ]

@@ -22,6 +22,7 @@ from tests.support import (
 )
 
 SERVICE_ACCOUNT = 999
+CLOSED_ACCOUNTS = [3, 13, 36, 123_456]
 FIRST_DAY, STAGE_DAYS, DELIVERY_DAYS = date(2025, 1, 15), 33, 4
 
 FAR_NORTH, ISLAND, OUTPOST = (78.2, 15.6), (0.0, 0.0), (-30.0, 135.0)
@@ -151,4 +152,5 @@ def write_town(folder: Path) -> str:
         geo_t_next=NEXT_GAZETTEER,
         geo_localities=[*villages, *GAZETTEER, (99, "Outpost", *_near(OUTPOST, rng), "UTC")],
         ad_campaigns=CAMPAIGNS,
+        closed_accounts=list(enumerate([*CLOSED_ACCOUNTS, CLOSED_ACCOUNTS[0], None])),
     )
