@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from geomarts.llm.line_signatures import MinHash
 from geomarts.llm.tables import document_key, whole_row
 from geomarts.llm.union_find import find, union
+from geomarts.operators.ranking import first_per_group
 from geomarts.operators.skew import lookup_both, lookup_join, pair_join, spread
 from geomarts.session import setting
 from geomarts.sources.scratch import materialize
@@ -26,51 +27,52 @@ SMALL_BUCKET = 6
 MOST_BROADCAST_ROWS = 1_000_000
 
 
-def _trimmed(line: Column | str) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+def _trimmed(line: Column) -> Column:
+    # Trimming given characters walks the whole line, so first see whether there are any.
+    is_padded = (F.ascii(line) <= 32) | F.endswith(line, F.lit("\t")) | F.endswith(
+        line, F.lit("\r")
+    )
+    return F.when(is_padded | line.endswith(" "), F.btrim(line, F.lit(" \t\r"))).otherwise(line)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every `line` that is not blank, with its `id` and `place`: document `key` and line `number`."""
+    """Every `line` that is not blank, with its `id`, its document's `key` and its `number`."""
     split = docs.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
     return (
         split.select("key", F.posexplode_outer("lines").alias("number", "line"))
-        .select(F.struct("key", "number").alias("place"), _trimmed("line").alias("line"))
+        .withColumn("line", _trimmed(F.col("line")))
         .where(F.col("line") != "")
         .withColumn("id", F.xxhash64("line"))
     )
 
 
-def _distinct_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each `id` with its earliest `place`, its number of `copies` and its `bands`, but no text."""
-    copies = minhash.with_bands(_lines(docs)).groupBy("id")
-    merged = copies.agg(
-        F.min("place").alias("place"), F.count("*").alias("copies"), F.first("bands").alias("bands")
-    )
-    # Fused into one method, the bands exceed the size that the JVM compiles, and run interpreted.
-    with setting(docs.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"):
-        return materialize(merged)
-
-
 def _join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
     if stored.count() <= MOST_BROADCAST_ROWS:
         return rows.join(F.broadcast(stored), key, how)
     return lookup_join(rows, stored, [key], how)
 
 
-def _bucket_members(distinct: DataFrame) -> DataFrame:
+def _bucket_members(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each `id` of each `band` that several lines share, with that bucket's `size` and `leader`.
 
     The leader is the line with the most copies, which its variants are most likely made from.
     """
-    bands = distinct.select("id", "copies", F.explode("bands").alias("band"))
+    # The minima are fastest in one method, as long as that is small enough for the JVM to compile.
+    with (
+        setting(
+            docs.sparkSession, "spark.sql.codegen.aggregate.splitAggregateFunc.enabled", "false"
+        ),
+        setting(docs.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"),
+    ):
+        signatures = materialize(minhash.signatures(_lines(docs)))
+    bands = signatures.select("id", "copies", F.explode("bands").alias("band"))
+    shared = materialize(bands.groupBy("band").count().where("count > 1").select("band"))
+    members = materialize(_join_stored(bands, shared, "band", "semi"))
+
     standing = F.expr("shiftleft(least(copies, 4095), 50) + shiftrightunsigned(id, 14)")
-    buckets = (
-        bands.groupBy("band")
-        .agg(F.count("*").alias("size"), F.max_by("id", standing).alias("leader"))
-        .where("size > 1")
-    )
-    return materialize(_join_stored(bands.drop("copies"), materialize(buckets), "band", "inner"))
+    leader = F.max_by("id", standing).alias("leader")
+    buckets = members.groupBy("band").agg(F.count("*").alias("size"), leader)
+    return materialize(lookup_join(members.drop("copies"), buckets, ["band"]))
 
 
 def _first_pairs(members: DataFrame) -> DataFrame:
@@ -90,30 +92,37 @@ def _remaining_pairs(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> D
     they meet lines, so no pair inside a component is ever formed.
     """
     split = F.min("component") != F.max("component")
-    undecided = crowds.groupBy("leader").agg(split.alias("split")).where("split").select("leader")
-    members = lookup_join(crowds, undecided, ["leader"], "semi").join(texts, "id")
-    sets = materialize(members.select("id", "component", "leader", minhash.shingles("line").alias("set")))
-    held = (
-        sets.withColumn("size", F.size("set"))
-        .withColumn("shingle", F.explode("set"))
-        .select("id", "component", "leader", "size", F.xxhash64("leader", "shingle").alias("shingle"))
+    undecided = crowds.groupBy("leader").agg(F.count("*").alias("crowd"), split.alias("split"))
+    members = lookup_join(crowds, undecided.where("split"), ["leader"]).join(texts, "id")
+    by_hash = F.sort_array(minhash.shingles("line")).alias("set")
+    sets = materialize(members.select("id", "component", "leader", "crowd", by_hash))
+    held = sets.withColumn("size", F.size("set")).select(
+        "*", F.posexplode("set").alias("smaller", "hash")
     )
+    held = held.withColumn("shingle", F.xxhash64("leader", "hash")).drop("set")
     uses = held.groupBy("shingle").agg(F.count("*").alias("uses"), split.alias("split"))
-    # Shingles of one line alone are its rarest, and so are not among the rest of any other.
-    shared = _join_stored(held, materialize(uses.where("uses > 1")), "shingle", "inner")
+    counted = _join_stored(held, materialize(uses.where("uses > 1")), "shingle", "left")
 
     size, other_size, rest = F.col("size"), F.col("other_size"), F.col("rest")
-    commonest_first = Window.partitionBy("id", "leader").orderBy(F.desc("uses"), "shingle")
+    least_rest = minhash.least_overlap(size, size * minhash.threshold)
+    # Shingles that most of the crowd has come last, by hash, so most are out before any sorting.
+    is_common = F.zeroifnull("uses") * 2 > F.col("crowd")
+    rarity = F.when(is_common, F.col("crowd")).otherwise(F.col("uses")).alias("rarity")
+    rarest_first = Window.partitionBy("id", "leader").orderBy("rarity", "hash")
     prefixes = materialize(
-        shared.withColumn("rest", F.row_number().over(commonest_first))
-        .where(F.col("split") & (rest >= minhash.least_overlap(size, size * minhash.threshold)))
+        counted.where(~is_common | (size - F.col("smaller") >= least_rest))
+        .select("*", rarity)
+        .withColumn("rest", size + 1 - F.row_number().over(rarest_first))
+        .where(F.col("split") & (rest >= least_rest))
         .select("shingle", "id", "component", "size", "rest")
     )
     # The other line of a pair is the smaller, for which a shorter prefix will do.
     others = prefixes.where(rest >= minhash.least_overlap(size, size)).toDF(
         "shingle", "other", "other_component", "other_size", "other_rest"
     )
-    kind, needed = ["shingle", "other_component", "other_size"], minhash.least_overlap(size, other_size)
+    kind, needed = ["shingle", "other_component", "other_size"], minhash.least_overlap(
+        size, other_size
+    )
     reachable = pair_join(prefixes, others.select(kind).distinct(), ["shingle"]).where(
         (F.col("component") != F.col("other_component")) & (other_size <= size) & (rest >= needed)
     )
@@ -125,16 +134,22 @@ def _remaining_pairs(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> D
 
 def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     both = lookup_both(materialize(pairs.distinct()), texts.select("id", "line"), ["id", "other"])
-    judged = spread(both, "id", "other").withColumn("alike", minhash.alike("left_line", "right_line"))
+    judged = minhash.with_verdicts(spread(both, "id", "other"), "left_line", "right_line")
     return materialize(judged.select("id", "other", "alike")).where("alike").drop("alike")
 
 
-def _superseded(docs: DataFrame, distinct: DataFrame, minhash: MinHash) -> DataFrame:
-    """The `id` of each distinct line whose component has an earlier one."""
-    members = _bucket_members(distinct)
-    wanted = _join_stored(_lines(docs), materialize(members.select("id").distinct()), "id", "semi")
-    texts = materialize(wanted.groupBy("id").agg(F.min("line").alias("line"), F.min("place").alias("place")))
+def _first_copies(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The earliest copy of each distinct line. Only members of a bucket keep their `line`."""
+    wanted = materialize(members.select("id", F.lit(True).alias("wanted")).distinct())
+    lines = _join_stored(_lines(docs), wanted, "id", "left")
+    narrow = lines.select(
+        "id", "key", "number", F.when(F.col("wanted"), F.col("line")).alias("line")
+    )
+    return materialize(first_per_group(narrow, ["id"], ["key", "number"]))
 
+
+def _superseded(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `id` of each distinct line whose component has an earlier one."""
     forest = union(_verified(_first_pairs(members), texts, minhash))
     crowded = members.where(F.col("size") > SMALL_BUCKET).select("leader", "id").distinct()
     crowds = materialize(find(crowded, "id", forest, "component"))
@@ -142,16 +157,20 @@ def _superseded(docs: DataFrame, distinct: DataFrame, minhash: MinHash) -> DataF
         links = _verified(_remaining_pairs(crowds, texts, minhash), texts, minhash)
         forest = union(find(find(links, "id", forest), "other", forest), forest)
 
-    placed = find(texts.select("id", "place"), "id", forest, "component")
-    earliest = placed.groupBy("component").agg(F.min_by("id", "place").alias("id"))
+    placed = find(texts.drop("line"), "id", forest, "component")
+    earliest = placed.groupBy("component").agg(
+        F.min_by("id", F.struct("key", "number")).alias("id")
+    )
     return materialize(texts.select("id").join(earliest, "id", "anti"))
 
 
 def _kept_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each `row` with its `lines`, and the numbers of the `kept` and of the `blank` ones."""
-    distinct = _distinct_lines(docs, minhash)
-    staying = _join_stored(distinct.select("id", "place"), _superseded(docs, distinct, minhash), "id", "anti")
-    kept = staying.select("place.*").groupBy("key").agg(F.collect_list("number").alias("kept"))
+    members = _bucket_members(docs, minhash)
+    firsts = _first_copies(docs, members)
+    superseded = _superseded(members, firsts.dropna(subset="line"), minhash)
+    staying = _join_stored(firsts.drop("line"), superseded, "id", "anti")
+    kept = staying.groupBy("key").agg(F.collect_list("number").alias("kept"))
 
     lines = F.col("lines")
     numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
@@ -166,16 +185,17 @@ def _kept_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _cleaned_text() -> Column:
     numbers = F.sort_array(F.concat("kept", "blank"))
-    return F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
+    rebuilt = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
+    return F.when(F.size("kept") == F.size("lines"), F.col("row.text")).otherwise(rebuilt)
 
 
 def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """A row per input row: `doc_id`, the cleaned `text`, its earlier `n_lines`, and `n_removed`.
 
     Lines end at line feeds, and are compared without the spaces, tabs and carriage returns around
-    them. The earliest line of a component stays: by `doc_id`, nulls last, then by line number. Blank
-    lines always stay, and a null text stays null with no lines. Rows equal in `doc_id` and `text`
-    are one document, and each gets its result. Other columns are ignored.
+    them. The earliest line of a component stays: by `doc_id`, nulls last, then by line number.
+    Blank lines always stay, and a null text stays null with no lines. Rows equal in `doc_id` and
+    `text` are one document, and each gets its result. Other columns are ignored.
     """
     n_lines = F.coalesce(F.array_size("lines"), F.lit(0))
     n_left = F.size("kept") + F.coalesce(F.array_size("blank"), F.lit(0))

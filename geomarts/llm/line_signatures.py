@@ -1,11 +1,12 @@
 """Character shingles, their MinHash bands and their Jaccard similarity, as column expressions."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_NO_SHINGLE = -(1 << 31)
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -26,59 +27,68 @@ class MinHash:
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.rows) < 1:
             raise ValueError("the threshold must lie in (0, 1], and all sizes must be positive")
 
-    def _hashes(self, line: Column | str, hashed: Callable[[Column], Column]) -> Column:
-        width = F.lit(2 * self.shingle_chars)
-
-        def each_shingle(units: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.length(units) - width + 1, F.lit(1)), F.lit(2))
-            return F.transform(starts, lambda start: hashed(F.substring(units, start, width)))
+    def _starts(self, units: Column) -> Column:
+        last = F.greatest(F.length(units) - (2 * self.shingle_chars - 1), F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(2))
 
-        # Fixed-width text is cut in constant time. The one-element array binds it once per line.
-        return F.transform(F.array(F.encode(line, "UTF-16LE")), each_shingle)[0]
+    def _shingle(self, units: Column, start: Column) -> Column:
+        return F.substring(units, start, F.lit(2 * self.shingle_chars))
 
     def shingles(self, line: Column | str) -> Column:
         """The set of a line's shingles, as 64-bit hashes."""
-        return F.array_distinct(self._hashes(line, F.xxhash64))
 
-    def alike(self, line: Column | str, other: Column | str) -> Column:
-        """Whether the exact Jaccard similarity reaches the threshold."""
+        def each_shingle(units: Column) -> Column:
+            return F.transform(self._starts(units), lambda at: F.xxhash64(self._shingle(units, at)))
 
-        def reaches(sets: Column) -> Column:
-            common = F.size(F.array_intersect(sets[0], sets[1]))
-            return common >= self.least_overlap(F.size(sets[0]), F.size(sets[1]))
+        # The one-element array binds the encoded line, which would else be copied for each shingle.
+        return F.array_distinct(F.transform(F.array(_fixed_width(line)), each_shingle)[0])
 
-        return F.exists(F.array(F.array(self.shingles(line), self.shingles(other))), reaches)
+    def with_verdicts(self, pairs: DataFrame, line: str, other: str) -> DataFrame:
+        """The rows with, for their two lines, whether these are `alike` by exact similarity."""
+        sets = pairs.withColumns({name: self.shingles(name) for name in (line, other)})
+        size, other_size = F.size(line), F.size(other)
+        common = size - F.size(F.array_except(line, other))
+        judged = sets.withColumn("alike", common >= self.least_overlap(size, other_size))
+        return judged.drop(line, other)
 
     def least_overlap(self, size: Column, other_size: Column) -> Column:
         """How many shingles two alike sets of these sizes share at least."""
         return (size + other_size) * (self.threshold / (1 + self.threshold) * (1 - 1e-12))
 
-    def with_bands(self, lines: DataFrame) -> DataFrame:
-        """The rows with the keys of their `bands` in place of the `line`.
+    def signatures(self, lines: DataFrame) -> DataFrame:
+        """For rows of `id` and `line`: each id once, with its `copies` and the keys of its `bands`.
 
-        Shingles are hashed once and sorted onto a ring. Each band reads the ring from a mark of its
-        own, which is another permutation of the shingles, and takes the `rows` least. Two sets
-        agree on these as often as on as many independent minima (Broder, 1997).
+        One hash per shingle serves all minima: it picks a bin, and each bin keeps its least hash
+        (Li, Owen and Zhang, "One permutation hashing", 2012). A band reads on from a bin of its own
+        and skips the empty ones (Shrivastava and Li, 2014). Shingles are reduced in the task that
+        makes them, so only the minima are shuffled.
         """
-        kept = [name for name in lines.columns if name != "line"]
-        marks = {f"_{n}": F.lit((n << 32) // self.bands - (1 << 31)) for n in range(self.bands)}
-        all_marks, ring = F.array(*marks.values()), F.col("_ring")
-
-        def least(name: str) -> Column:
-            # Only repeated shingles and the ring's end make a band look beyond its next values.
-            turned = F.concat(F.slice(ring, F.col(name), F.size(ring)), ring)
-            enough = F.size(f"{name}_next") >= self.rows
-            values = F.when(enough, F.col(f"{name}_next")).otherwise(F.array_except(turned, all_marks))
-            return F.xxhash64(marks[name], F.slice(values, 1, self.rows))
-
-        places = {name: F.array_position(ring, mark).cast("int") for name, mark in marks.items()}
-        next_values = {
-            f"{name}_next": F.array_except(F.slice(ring, F.col(name) + 1, self.rows + 3), all_marks)
-            for name in marks
-        }
+        units, start = F.col("units"), F.col("start")
+        bins = [f"least_{n}" for n in range(self.bands * self.rows)]
+        minima = (F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS {b}") for n, b in enumerate(bins))
+        filled = F.array_remove(F.array(*(F.nvl(b, F.lit(_NO_SHINGLE)) for b in bins)), _NO_SHINGLE)
+
+        def filled_in(band: int) -> Column:
+            own = bins[band * self.rows :][: self.rows]
+            return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in own))
+
+        def key(band: int) -> Column:
+            first = sum((F.col(f"filled_{earlier}") for earlier in range(band)), F.lit(1))
+            return F.xxhash64(F.lit(band), F.slice("ring", first, self.rows))
+
         return (
-            lines.withColumn("_ring", F.sort_array(F.concat(all_marks, self._hashes("line", F.hash))))
-            .withColumns(places)
-            .withColumns(next_values)
-            .select(*kept, F.array(*map(least, marks)).alias("bands"))
+            lines.select("id", _fixed_width("line").alias("units"))
+            .withColumn("start", F.explode(self._starts(units)))
+            .select("id", "start", F.hash(self._shingle(units, start)).alias("hash"))
+            .withColumn("bin", F.expr(f"shiftright((hash & 65535) * {len(bins)}, 16)"))
+            .groupBy("id")
+            .agg(F.expr("count(*) FILTER (WHERE start = 1) AS copies"), *minima)
+            .withColumn("ring", F.flatten(F.array_repeat(filled, 2)))
+            .withColumns({f"filled_{band}": filled_in(band) for band in range(self.bands)})
+            .select("id", "copies", F.array(*map(key, range(self.bands))).alias("bands"))
         )
+
+
+def _fixed_width(line: Column | str) -> Column:
+    """The line as UTF-16, which unlike Spark's strings is cut at any position in constant time."""
+    return F.encode(line, "UTF-16LE")

@@ -54,16 +54,22 @@ def test_the_default_bands_find_pairs_at_the_threshold(table):
     lines = [prose(60, seed)[:260] for seed in range(400)]
     pairs = [(n, line, variant(line, 4, draw)) for n, line in enumerate(lines)]
     pairs = table([*pairs, (400, lines[0], lines[0] * 30)], "n long, one string, other string")
-    one, other = (minhash.with_bands(pairs.select("n", F.col(c).alias("line"))) for c in ("one", "other"))
-    met = one.join(other.toDF("n", "others"), "n").where(F.arrays_overlap("bands", "others"))
-    found = {row.n for row in met.collect()}
-    assert pairs.where(minhash.alike("one", "other")).count() == 401
+    one, other = (
+        minhash.signatures(pairs.selectExpr("n AS id", f"{c} AS line")) for c in ("one", "other")
+    )
+    met = one.join(other.withColumnRenamed("bands", "others"), "id")
+    found = {row.id for row in met.where(F.arrays_overlap("bands", "others")).collect()}
+    assert minhash.with_verdicts(pairs, "one", "other").where("alike").count() == 401
     assert len(found) >= 0.97 * 401 and 400 in found
 
 
 def test_the_threshold_itself_counts_as_alike(table):
-    pairs = table([("abcdefghij", "abcdefghijk"), ("abcdefghi", "abcdefghij"), ("ab", "ac")], "a string, b string")
-    assert [row.a for row in pairs.where(MinHash().alike("a", "b")).collect()] == ["abcdefghij"]
+    pairs = table(
+        [("abcdefghij", "abcdefghijk"), ("abcdefghi", "abcdefghij"), ("ab", "ac")],
+        "a string, b string",
+    )
+    judged = MinHash().with_verdicts(pairs.withColumn("kept", F.col("a")), "a", "b")
+    assert [row.kept for row in judged.where("alike").collect()] == ["abcdefghij"]
 
 
 def test_odd_rows_keep_their_columns_and_only_emptied_documents_go(table):
