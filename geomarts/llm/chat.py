@@ -36,7 +36,9 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """The turns with their `part`. Only conversations too long for one are range-sorted for it."""
     sizes = turns.groupBy("conversation").count()
     long = materialize(sizes.where(F.col("count") > part_turns).select("conversation"))
-    whole = lookup_join(turns, long, ["conversation"], "anti").withColumn("part", F.lit(0).cast("long"))
+    whole = lookup_join(turns, long, ["conversation"], "anti").withColumn(
+        "part", F.lit(0).cast("long")
+    )
     if long.isEmpty():
         return whole
 
@@ -44,7 +46,9 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     ranked = with_total_before(crowded, ["conversation", "said"], F.lit(1), "rank")
     firsts = materialize(ranked.groupBy("conversation").agg(F.min("rank").alias("first")))
     part = F.expr(f"(rank - first) div {part_turns} AS part")
-    return whole.unionByName(lookup_join(ranked, firsts, ["conversation"]).select(*turns.columns, part))
+    return whole.unionByName(
+        lookup_join(ranked, firsts, ["conversation"]).select(*turns.columns, part)
+    )
 
 
 def rotate_perspectives(
@@ -53,9 +57,10 @@ def rotate_perspectives(
     """A row per `conv_id`, `part` and `speaker`, with the `messages` as that speaker sees them.
 
     Turns have `conv_id`, `turn`, `role` and `text`, and the column `speaker` tells participants
-    apart. A message has a `role`, a `name` if it is a user's, and its `content`. Turns with the role
-    system stay so for everyone, and give no perspective. A conversation longer than `part_turns`
-    goes on in further parts, each seen by those who speak in it, so none has to fit in one task.
+    apart. A message has a `role`, a `name` if it is a user's, and its `content`. Turns with the
+    role system stay so for everyone, and give no perspective. A conversation longer than
+    `part_turns` goes on in further parts, each seen by those who speak in it, so none has to fit in
+    one task.
 
     Turns are ordered by `turn`, nulls last, then with the system's first, by speaker and by text.
     Repeated rows count once. A null text is empty, a null speaker is named unknown, and the turns
@@ -79,7 +84,9 @@ def rotate_perspectives(
 
     speakers = F.array_distinct(F.filter("dialogue", lambda turn: turn.spoken).speaker)
     return (
-        _parts(turns.select(F.struct("conv_id").alias("conversation"), said.alias("said")), part_turns)
+        _parts(
+            turns.select(F.struct("conv_id").alias("conversation"), said.alias("said")), part_turns
+        )
         .groupBy("conversation", "part")
         .agg(F.sort_array(F.collect_set("said")).alias("dialogue"))
         .withColumn("speaker", F.explode(speakers))

@@ -146,12 +146,16 @@ def _ranked(scores: DataFrame, most: int) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score").distinct()
 
 
-def _measured_window(vectors: DataFrame, queries: DataFrame, places: DataFrame, search: Search) -> int:
+def _measured_window(
+    vectors: DataFrame, queries: DataFrame, places: DataFrame, search: Search
+) -> int:
     trials = _drawn(queries, search.trial_queries, search.seed)
 
     def scan(some: pa.RecordBatch) -> Iterator[np.ndarray]:
         everything = np.tile([0, len(some)], (len(trials), 1))
-        return map(np.concatenate, zip(*_best_in_windows(trials, some, everything, search.neighbours)))
+        return map(
+            np.concatenate, zip(*_best_in_windows(trials, some, everything, search.neighbours))
+        )
 
     truth = _ranked(map_rows(vectors, scan, _SCORES), search.neighbours)
     found = places.where("indexed").join(F.broadcast(truth), "vec_id")
@@ -165,11 +169,15 @@ def _measured_window(vectors: DataFrame, queries: DataFrame, places: DataFrame,
 
 
 def _window_scores(vectors: DataFrame, queries: DataFrame, most: int) -> DataFrame:
-    """Score queries, which reach from `low` to before `high`, against the vectors at each `place`."""
+    """Score each query against the vectors with a `place` from its `low` to before its `high`."""
     blocks = F.expr(f"sequence(low div {TILE_PLACES}, (high - 1) div {TILE_PLACES})")
     probes = queries.withColumn("block", F.explode(blocks))
-    loads = materialize(probes.groupBy("block").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("tiles")))
-    probes = lookup_join(probes, loads, ["block"]).withColumn("tile", F.pmod(F.xxhash64("vec_id"), "tiles"))
+    loads = materialize(
+        probes.groupBy("block").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("tiles"))
+    )
+    probes = lookup_join(probes, loads, ["block"]).withColumn(
+        "tile", F.pmod(F.xxhash64("vec_id"), "tiles")
+    )
     blocked = vectors.withColumn("block", F.expr(f"place div {TILE_PLACES}")).join(loads, "block")
     tiled = blocked.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
 
@@ -187,12 +195,14 @@ def _window_scores(vectors: DataFrame, queries: DataFrame, most: int) -> DataFra
     return both.applyInArrow(score, _SCORES)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: Search = Search()
+) -> DataFrame:
     """Each query's nearest vectors: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. A query never finds its
-    own id, and ties go to the smaller id. A row takes no part if its id or vector is null, or if the
-    vector is zero, has a null or non-finite component, or is not of the commonest length. An id
+    own id, and ties go to the smaller id. A row takes no part if its id or vector is null, or if
+    the vector is zero, has a null or non-finite component, or is not of the commonest length. An id
     counts once, with its least vector.
     """
     vectors, queries = _usable(vectors), _usable(queries)

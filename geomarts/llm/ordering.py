@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from geomarts.sources.scratch import materialize
 
 
-def with_total_before(rows: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, order: Sequence[str], weight: Column, name: str
+) -> DataFrame:
     """The rows with, as `name`, the summed `weight` of all rows that come before them in `order`.
 
     With a weight of one, that is the rank from 0. The rows are range-partitioned and stored, so
     that retries and later reads see the same ranges. Each range is summed on its own, and only one
-    total per range is broadcast. Rows that tie stay in one range, so `order` should tell them apart.
+    total per range is broadcast. Rows that tie stay in one range, so `order` should tell them
+    apart.
     """
     ranged = rows.withColumn("_weight", weight.cast("long")).repartitionByRange(*order)
     stored = materialize(
@@ -23,7 +26,9 @@ def with_total_before(rows: DataFrame, order: Sequence[str], weight: Column, nam
     )
 
     def before(window) -> Column:
-        return F.sum("_weight").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_weight")
+        return F.sum("_weight").over(
+            window.rowsBetween(Window.unboundedPreceding, 0)
+        ) - F.col("_weight")
 
     totals = stored.groupBy("_range").agg(F.sum("_weight").alias("_weight"))
     starts = totals.select("_range", before(Window.orderBy("_range")).alias("_start"))

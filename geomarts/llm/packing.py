@@ -30,9 +30,11 @@ def curve_keys(documents: list[np.ndarray], dimensions: int, seed: int) -> np.nd
     projection = np.random.default_rng(seed).integers(-127, 128, (dimensions, _VECTOR_BUCKETS))
     most = max(ids.max() for ids in documents)
     bucket = (scramble(np.arange(most + 1, dtype=np.uint64)) % _VECTOR_BUCKETS).astype(np.intp)
-    # Roots keep the commonest tokens from deciding alone. Whole numbers add up the same in any order.
+    # Roots keep the commonest tokens from deciding alone. Integers add up alike in any order.
     counts = (np.bincount(bucket[ids], minlength=_VECTOR_BUCKETS) for ids in documents)
-    points = np.array([projection @ (16 * np.sqrt(each)).astype(np.int64) for each in counts], float)
+    points = np.array(
+        [projection @ (16 * np.sqrt(each)).astype(np.int64) for each in counts], float
+    )
     directions = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
     return hilbert_keys((directions + 1) / 2)
 
@@ -92,7 +94,9 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0
+) -> DataFrame:
     """A row per `sequence_id`, as a trainer reads it.
 
     It has `input_ids` padded to `length`, the `n_tokens` before the padding, and the `doc_ids` and

@@ -63,7 +63,9 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     lists = pc.utf8_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
     filled = pc.not_equal(lists.flatten(), "")
     encoded = lists.flatten().filter(filled).dictionary_encode()
-    text_of, uses = pc.list_parent_indices(lists).filter(filled).to_numpy(), np.array(encoded.indices)
+    text_of, uses = pc.list_parent_indices(lists).filter(filled).to_numpy(), np.array(
+        encoded.indices
+    )
     uses[1:][(uses[1:] == uses[:-1]) & (text_of[1:] == text_of[:-1])] = len(encoded.dictionary)
     marker = pa.array([_REPEATED_WORD], pa.large_string())
     return pa.concat_arrays([encoded.dictionary, marker]), text_of, uses
@@ -150,7 +152,9 @@ def train_quality_model(
         .limit(training.max_examples)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    bag = map_texts("text", training.subwords.bag, "struct<buckets:array<int>,shares:array<double>>")
+    bag = map_texts(
+        "text", training.subwords.bag, "struct<buckets:array<int>,shares:array<double>>"
+    )
     examples = (
         texts.groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
@@ -163,7 +167,9 @@ def train_quality_model(
             [
                 (buckets.values.to_numpy(), shares.values.to_numpy(), outcome.as_py())
                 for batch in batches
-                for buckets, shares, outcome in zip(batch["buckets"], batch["shares"], batch["label"])
+                for buckets, shares, outcome in zip(
+                    batch["buckets"], batch["shares"], batch["label"]
+                )
             ]
         )
         yield pa.record_batch({"weights": [np.vstack([model.embeddings, model.output]).tobytes()]})

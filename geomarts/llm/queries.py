@@ -21,7 +21,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.pack_documents(docs, tokenizer_file(BYTE_BPE))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation once per participant, with that one as the assistant: text, ids and masks."""
+    """Each conversation once per participant, who is then the assistant: text, ids and masks."""
     dialogues = chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
     rendered = chat.render_dialogues(dialogues, tokenizer_file(BYTE_BPE))
     return rendered.withColumn("n_turns", F.size("messages")).drop("messages")

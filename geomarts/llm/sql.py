@@ -26,7 +26,8 @@ WITH RECURSIVE lines AS (
     SELECT reached.line, links.other FROM reached JOIN links ON reached.other = links.line
 ), judged AS (
     SELECT trimmed.*,
-           line = '' OR row_number() OVER (PARTITION BY component ORDER BY doc_id, number) = 1 AS stays
+           line = ''
+               OR row_number() OVER (PARTITION BY component ORDER BY doc_id, number) = 1 AS stays
     FROM trimmed
     LEFT JOIN (SELECT line, min(other) AS component FROM reached GROUP BY line) USING (line)
 )

@@ -56,7 +56,7 @@ class Syncmers:
             raise ValueError("the inner length s must be positive and less than k")
 
     def anchors(self, text: str) -> np.ndarray:
-        """A text too short to hold a closed syncmer is its own one anchor; an empty one has none."""
+        """A text too short for a closed syncmer is its own one anchor; an empty one has none."""
         inner = window_hashes(code_points(text), self.s)
         last = self.k - self.s
         least = _sliding_minimum(inner, last + 1)
@@ -134,5 +134,9 @@ def compare_texts(
         return [compared(*(each or "" for each in row)) for row in texts.to_pylist()]
 
     result_type = f"struct<fingerprint:binary,matches:array<{_MATCH}>>"
-    results = rows.withColumn("matches", map_column(F.array(text, *others), compare_all, result_type))
-    return results.withColumns({name: F.col("matches")[name] for name in ("fingerprint", "matches")})
+    results = rows.withColumn(
+        "matches", map_column(F.array(text, *others), compare_all, result_type)
+    )
+    return results.withColumns(
+        {name: F.col("matches")[name] for name in ("fingerprint", "matches")}
+    )

@@ -19,7 +19,9 @@ def find(rows: DataFrame, column: str, forest: DataFrame, name: str | None = Non
 
 def _open_links(links: DataFrame) -> DataFrame:
     one, other = links.columns
-    downwards = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    downwards = links.select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    )
     return materialize(downwards.where("node <> root").distinct())
 
 
@@ -34,7 +36,7 @@ def _compressed(parents: DataFrame) -> DataFrame:
 
 
 def union(links: DataFrame, forest: DataFrame | None = None) -> DataFrame:
-    """The forest after uniting the two nodes of each link; they must be roots of `forest`, if given.
+    """The forest after uniting the two nodes of each link, which are roots of `forest` if given.
 
     In each pass, every root that is linked to a smaller one hooks under the least of them. The sets
     of a component at least halve in two passes. Each pass is stored, so lineage stays short.
@@ -42,6 +44,8 @@ def union(links: DataFrame, forest: DataFrame | None = None) -> DataFrame:
     links = _open_links(links)
     while not links.isEmpty():
         hooks = _compressed(links.groupBy("node").agg(F.min("root").alias("root")))
-        forest = hooks if forest is None else materialize(hooks.unionByName(find(forest, "root", hooks)))
+        forest = hooks if forest is None else materialize(
+            hooks.unionByName(find(forest, "root", hooks))
+        )
         links = _open_links(find(find(links, "node", hooks), "root", hooks))
     return links if forest is None else forest

@@ -69,7 +69,9 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def _frequent_combinations(examples: DataFrame, least: int, mining: Mining) -> DataFrame:
     """The `items` that at least `least` blocked URLs propose, with their rarest `token`."""
     held = examples.select("key", "blocked", F.explode("tokens").alias("token"))
-    counts = held.groupBy("token").agg(F.count("*").alias("uses"), F.count_if("blocked").alias("hits"))
+    counts = held.groupBy("token").agg(
+        F.count("*").alias("uses"), F.count_if("blocked").alias("hits")
+    )
     frequent = materialize(counts.where(F.col("hits") >= least))
     if frequent.isEmpty():
         return frequent.select(F.array("token").alias("items"), "token")
@@ -108,13 +110,17 @@ def learn_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     # URLs that differ only in their numbers have the same tokens, and are matched together.
     kinds = materialize(
         examples.groupBy("tokens").agg(
-            F.min("key").alias("key"), F.count("*").alias("uses"), F.count_if("blocked").alias("hits")
+            F.min("key").alias("key"),
+            F.count("*").alias("uses"),
+            F.count_if("blocked").alias("hits"),
         )
     )
     rules = materialize(
         _matches(kinds, _frequent_combinations(examples, least, mining))
         .groupBy("items", "token")
-        .agg((F.sum("hits") / total).alias("support"), F.expr("sum(hits) / sum(uses) AS confidence"))
+        .agg(
+            (F.sum("hits") / total).alias("support"), F.expr("sum(hits) / sum(uses) AS confidence")
+        )
         .where(F.col("confidence") >= mining.min_confidence)
     )
     contained = _matches(rules.selectExpr("items AS key", "items AS tokens"), rules)

@@ -67,7 +67,7 @@ def best_boundary(points: np.ndarray, mask: int, radius: int) -> Boundary | None
 
 @dataclass(frozen=True)
 class _Shards:
-    """A leaf of the top tree. If too large for a task, it has a shard for every two of its parts."""
+    """A leaf of the top tree. One too large for a task has a shard for any two of its parts."""
 
     parts: int
     numbers: list[int]
@@ -169,7 +169,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         points, mask = np.sort(_unsigned(shard)), _HALVES[shard["shard"][0].as_py() % len(_HALVES)]
         roots = points[_local_roots(len(points), close_pairs(points, max_distance, mask))]
         linked = points != roots
-        return pa.table({"one": points[linked].view(np.int64), "other": roots[linked].view(np.int64)})
+        return pa.table(
+            {"one": points[linked].view(np.int64), "other": roots[linked].view(np.int64)}
+        )
 
     routed = map_rows(fingerprints, route, "shard long, fingerprint long")
     return spread(routed, "shard").groupBy("shard").applyInArrow(link, "one long, other long")

@@ -26,7 +26,9 @@ CLASHING = ["key", "row", "id", "lines", "kept", "score", "fingerprint", "group"
 
 def words(count: int, seed: int) -> list[str]:
     draw = random.Random(seed)
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in range(count)]
+    return [
+        "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in range(count)
+    ]
 
 
 def prose(count: int, seed: int) -> str:

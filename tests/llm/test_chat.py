@@ -12,7 +12,9 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 
 def rendered(turns, **options):
-    return render_dialogues(rotate_perspectives(turns, **options), tokenizer_file(BYTE_BPE)).collect()
+    return render_dialogues(
+        rotate_perspectives(turns, **options), tokenizer_file(BYTE_BPE)
+    ).collect()
 
 
 def targets(row):
@@ -27,7 +29,9 @@ def test_each_of_three_parties_is_the_assistant_once(table):
         (1, 2, "user", "Yes.", "Bo"),
         (1, 4, "user", "Milk too.", "Bo"),
     ]
-    views = {row.speaker: row for row in rendered(table(rows, f"{TURNS}, who string"), speaker="who")}
+    views = {
+        row.speaker: row for row in rendered(table(rows, f"{TURNS}, who string"), speaker="who")
+    }
     assert {name: targets(row) for name, row in views.items()} == {
         "Al B": ["Tea?"],
         "Bo": ["Yes.", "Milk too."],
@@ -68,8 +72,12 @@ def test_nulls_ties_and_repeats_have_a_defined_order(table):
 
 
 def test_a_long_conversation_goes_on_in_parts_and_loses_no_turn(table):
-    rows = [(None, None, "a", f"{n:03}") for n in range(25)] + [(2, n, "a", f"{n:03}") for n in range(25)]
-    views = rotate_perspectives(table([*rows, *rows[:9], (3, 0, "a", "short")], TURNS), part_turns=10)
+    rows = [(None, None, "a", f"{n:03}") for n in range(25)] + [
+        (2, n, "a", f"{n:03}") for n in range(25)
+    ]
+    views = rotate_perspectives(
+        table([*rows, *rows[:9], (3, 0, "a", "short")], TURNS), part_turns=10
+    )
     parts = {(v.conv_id, v.part): [m.content for m in v.messages] for v in views.collect()}
     texts = [f"{n:03}" for n in range(25)]
     expected = {(conv, part): texts[10 * part :][:10] for conv in (None, 2) for part in range(3)}

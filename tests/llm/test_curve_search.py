@@ -43,7 +43,9 @@ def test_the_measured_window_reaches_the_recall_with_copies_and_small_tiles(tabl
     monkeypatch.setattr(curve_search, "TILE_QUERIES", 40)
     monkeypatch.setattr(curve_search, "TILE_PLACES", 700)
     random = np.random.default_rng(1)
-    vectors = (random.normal(size=(1_500, 16)) * random.uniform(0.5, 2, (1_500, 1))).astype(np.float32)
+    vectors = (
+        random.normal(size=(1_500, 16)) * random.uniform(0.5, 2, (1_500, 1))
+    ).astype(np.float32)
     vectors[::3] = vectors[0]
     assert recall(searched(table, vectors, Search(trial_queries=40)), vectors) >= 0.9
 

@@ -15,7 +15,9 @@ LABELS = "doc_id long, quality int"
 
 def texts_after(spark, folder, docs, labels):
     """What the packed sequences hold of each document."""
-    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(
+        f"{folder}/documents.parquet"
+    )
     labels.write.parquet(f"{folder}/labels.parquet")
     ids, library = {}, Tokenizer.from_file(tokenizer_file(BYTE_BPE))
     for piece in corpus_pipeline.run(spark, str(folder)).orderBy("sequence_id", "offset").collect():

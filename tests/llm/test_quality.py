@@ -5,7 +5,13 @@ import pyarrow as pa
 import pytest
 
 from geomarts.llm import queries
-from geomarts.llm.quality import Subwords, Training, keep_quality, score_quality, train_quality_model
+from geomarts.llm.quality import (
+    Subwords,
+    Training,
+    keep_quality,
+    score_quality,
+    train_quality_model,
+)
 from geomarts.llm.tables import read_table
 from tests.llm.samples import ODD_TEXTS, in_order, odd_rows, prose, with_clashing_columns, words
 

@@ -17,7 +17,9 @@ from tests.llm.samples import ODD_TEXTS, in_order, odd_rows, prose, with_clashin
 def plain_simhash(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, min(len(words), 1)))]
+    shingles = [
+        " ".join(words[at : at + 3]) for at in range(max(len(words) - 2, min(len(words), 1)))
+    ]
     hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
@@ -37,12 +39,16 @@ def planted_points():
     draw = random.Random(0)
     points = [draw.getrandbits(64) for _ in range(1_000)]
     for _ in range(1_200):
-        points.append(draw.choice(points) ^ sum(1 << b for b in draw.sample(range(64), draw.randint(1, 5))))
+        points.append(
+            draw.choice(points) ^ sum(1 << b for b in draw.sample(range(64), draw.randint(1, 5)))
+        )
     points += [points[0] ^ draw.getrandbits(20) for _ in range(700)]
     return np.unique(np.array(points, np.uint64).astype(np.int64))
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "ÀB c D e", prose(33_000, seed=0)], ids=lambda t: repr(t[:9]))
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS[1:], "ÀB c D e", prose(33_000, seed=0)], ids=lambda t: repr(t[:9])
+)
 def test_fingerprints_follow_the_definition(text):
     assert simhash(text) % 2**64 == plain_simhash(text)
 
@@ -50,7 +56,9 @@ def test_fingerprints_follow_the_definition(text):
 @pytest.mark.parametrize("max_distance", [0, 3, 6])
 def test_a_tree_finds_every_close_pair(max_distance):
     points = planted_points().astype(np.uint64)
-    found = {pair for ends in vantage_trees.close_pairs(points, max_distance) for pair in zip(*ends)}
+    found = {
+        pair for ends in vantage_trees.close_pairs(points, max_distance) for pair in zip(*ends)
+    }
     close = np.bitwise_count(points[:, None] ^ points) <= max_distance
     assert found == set(zip(*np.nonzero(np.triu(close, 1))))
 
@@ -80,10 +88,14 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(table):
     points = [simhash(text or "") for _, text in rows]
     labels = plain_components([point % 2**64 for point in points])
     firsts = {
-        label: min((r for r, own in zip(rows, labels) if own == label), key=lambda r: (r[0] is None, r[0]))
+        label: min(
+            (r for r, own in zip(rows, labels) if own == label), key=lambda r: (r[0] is None, r[0])
+        )
         for label in labels
     }
-    expected = [(row[0], point, firsts[label][0]) for row, point, label in zip(rows, points, labels)]
+    expected = [
+        (row[0], point, firsts[label][0]) for row, point, label in zip(rows, points, labels)
+    ]
     assert in_order(near_duplicate_groups(docs).collect()) == in_order(expected)
 
     kept = drop_near_duplicates(docs)
@@ -93,7 +105,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(table):
 
 
 def test_an_empty_table_has_no_groups(table):
-    assert near_duplicate_groups(table([])).collect() == drop_near_duplicates(table([])).collect() == []
+    assert near_duplicate_groups(table([])).collect() == []
+    assert drop_near_duplicates(table([])).collect() == []
 
 
 def test_the_query_matches_brute_force(spark, data_root):

@@ -30,7 +30,8 @@ def test_anchors_are_the_closed_syncmers_and_leave_no_long_gap(k, s):
 
 
 def test_likeness_is_the_jaccard_similarity_of_the_anchors():
-    one, other, syncmers = prose(200, 1) * 2 + prose(50, 2), prose(80, 3) + prose(200, 1), Syncmers()
+    one, other = prose(200, 1) * 2 + prose(50, 2), prose(80, 3) + prose(200, 1)
+    syncmers = Syncmers()
     left, right = (Counter(kmer for _, kmer in closed_syncmers(t, 21, 6)) for t in (one, other))
     likeness, _ = syncmers.match(syncmers.anchors(one), syncmers.anchors(other))
     assert likeness == (left & right).total() / (left | right).total()

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from geomarts.llm import queries
+from geomarts.llm.__main__ import main
 from geomarts.llm.bulk_encoding import BulkEncoder
 from geomarts.llm.streaming_bpe import (
     Decoder,
@@ -33,7 +34,9 @@ from geomarts.llm.vocabulary import (
 )
 from tests.llm.samples import ODD_TEXTS, prose
 
-FRAGMENTS = [*"ab'sl!.1 \n\tΣé\u0301\u1161\u1100🎉", "'re", "  ", "the", "<|endoftext|>", "<|", "a" * 12]
+FRAGMENTS = [
+    *"ab'sl!.1 \n\tΣé\u0301\u1161\u1100🎉", "'re", "  ", "the", "<|endoftext|>", "<|", "a" * 12
+]
 
 
 def ids_of(library, text):
@@ -71,13 +74,17 @@ def test_results_do_not_depend_on_where_chunks_are_cut(machines, library, text,
 
 def test_every_settled_character_is_handled_as_the_library_does(machines, library):
     transducer, _, bulk = machines
-    text = "".join(f"a{char}1{char}!{char} " for char in map(chr, range(0x10000)) if is_settled(char))
+    text = "".join(
+        f"a{char}1{char}!{char} " for char in map(chr, range(0x10000)) if is_settled(char)
+    )
     ids = ids_of(library, text)
     assert transducer.encode(text) == packed(ids)
     assert bulk.encode(text).tolist() == ids
 
 
-@pytest.mark.parametrize("unit", [prose(500, seed=1).replace(" ", ""), "a" * 999, "=-" * 500, " " * 999])
+@pytest.mark.parametrize(
+    "unit", [prose(500, seed=1).replace(" ", ""), "a" * 999, "=-" * 500, " " * 999]
+)
 def test_an_endless_word_is_encoded_in_constant_memory(machines, library, unit):
     transducer = machines[0]
     encoder, ids = Encoder(transducer), b""
@@ -134,7 +141,7 @@ def test_odd_rows_are_encoded_decoded_and_counted(odd_docs, tokenizer_path, libr
     assert count_tokens(bpe.encode_and_decode(odd_docs.limit(0)), tokenizer_path).collect() == []
 
 
-def test_queries_give_the_digests_and_counts_of_the_library(spark, data_root):
+def test_queries_give_the_digests_and_counts_of_the_library(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     docs = pq.read_table(f"{folder}/documents.parquet").to_pylist()
     by_word, by_byte = (Tokenizer.from_file(tokenizer_file(name)) for name in (WORD_BPE, BYTE_BPE))
@@ -145,4 +152,5 @@ def test_queries_give_the_digests_and_counts_of_the_library(spark, data_root):
         digests.add((doc["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
         counts.add((doc["doc_id"], len((doc["text"] or "").encode()), tokens, tokens > 512))
     assert set(map(tuple, queries.bpe_digests(spark, folder).collect())) == digests
-    assert set(map(tuple, queries.token_counts(spark, folder).collect())) == counts
+    main(["token_counts", "--data-dir", folder, "--output-path", f"{tmp_path}/counts"])
+    assert set(map(tuple, spark.read.parquet(f"{tmp_path}/counts").collect())) == counts

@@ -16,7 +16,9 @@ def made_up_labels():
     """Invented sites. Those with casino are blocked, and those with both free and pills."""
     draw, rows = random.Random(0), []
     for n in range(400):
-        host, path = draw.choice(["casino", "free", "news", "wiki"]), draw.choice(["pills", "sport", "maps"])
+        host, path = draw.choice(["casino", "free", "news", "wiki"]), draw.choice(
+            ["pills", "sport", "maps"]
+        )
         blocked = host == "casino" or (host, path) == ("free", "pills")
         tokens = {f"host:{host}", "host:example", f"path:{path}"}
         rows.append((f"http://{host}.example/{path}/{n}", tokens, blocked != (n % 50 == 0)))
@@ -60,18 +62,26 @@ def test_the_longest_listed_rule_decides_and_learned_rules_decide_the_rest(table
         ("", "", "", None, "allow"),
         *[(None, "", "", None, "allow")] * 2,
     ]
-    pages = with_clashing_columns(table([(row[0], "old") for row in expected], "url string, host string"))
+    pages = with_clashing_columns(
+        table([(row[0], "old") for row in expected], "url string, host string")
+    )
     judged = judge_urls(pages, table(listed, LISTED), learned)
-    assert in_order(judged.select("url", "host", "path", "rule", "verdict").collect()) == in_order(expected)
+    assert in_order(
+        judged.select("url", "host", "path", "rule", "verdict").collect()
+    ) == in_order(expected)
 
 
 def test_urls_with_many_common_tokens_do_not_explode_the_mining(table):
     rows = [(f"http://a.test/{'/'.join(words(60, seed=0))}/{n}", True) for n in range(9)]
-    rules = learn_rules(table([*rows, ("http://a.test/", False), ("http://a.test/1", False)], LABELLED))
+    rules = learn_rules(
+        table([*rows, ("http://a.test/", False), ("http://a.test/1", False)], LABELLED)
+    )
     assert [len(rule["items"]) for rule in rules.collect()] == [1] * Mining().proposing_tokens
 
 
 def test_without_labels_or_rules_everything_is_allowed(table):
     nothing, pages = learn_rules(table([], LABELLED)), table([("http://a.test/",)], "url string")
-    assert [row.verdict for row in judge_urls(pages, table([], LISTED), nothing).collect()] == ["allow"]
+    assert [
+        row.verdict for row in judge_urls(pages, table([], LISTED), nothing).collect()
+    ] == ["allow"]
     assert judge_urls(pages.limit(0), table([], LISTED), nothing).collect() == []
