@@ -84,8 +84,8 @@ def friend_suggestions(
 ) -> DataFrame:
     """Pairs who share a city and a channel, are at most `radius_km` apart and never messaged.
 
-    `users` are those who may be suggested, with their `act_city` and `local_time`. A pair comes with
-    its `zone_id`, the left user's `local_time`, its distance `km` and its `shared_channels`.
+    `users` are those who may be suggested, with their `act_city` and `local_time`. A pair comes
+    with its `zone_id`, the left user's `local_time`, its distance `km` and its `shared_channels`.
     """
     members = materialize(channel_members(events_city, users))
     return matched_pairs(members, contacted_pairs(events_city), radius_km)

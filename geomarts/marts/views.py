@@ -67,7 +67,9 @@ class Views(Inputs):
     def users(self) -> DataFrame:
         """`act_city` and `local_time` of the user mart."""
         if path := self._stored.marts_path:
-            return dm_user_table(self.spark, path).read().select("user_id", "act_city", "local_time")
+            return dm_user_table(self.spark, path).read().select(
+                "user_id", "act_city", "local_time"
+            )
         return materialize(current_city(user_activity(self.kept_events)))
 
     @cached_property

@@ -53,7 +53,9 @@ def recommend_channels(channels: DataFrame, k: int = 10) -> DataFrame:
 
     lengths = lists.groupBy("channel_id").agg(F.max("place").alias("length"))
     readers = lookup_join(lookup_join(channels, depths, ["user_id"]), lengths, ["channel_id"])
-    related = lookup_join(_pages_up_to(readers, "least(depth, length)"), lists, ["channel_id", "page"])
+    related = lookup_join(
+        _pages_up_to(readers, "least(depth, length)"), lists, ["channel_id", "page"]
+    )
     popular = lookup_join(_pages_up_to(depths, "depth"), chart, ["page"])
     picks = (
         related.select("user_id", "pick", "share")

@@ -63,7 +63,7 @@ def density_clusters(
 
 
 def chained_clusters(points: DataFrame, owner: str, radius_km: float) -> DataFrame:
-    """Add a `cluster` to materialized, located points: equal where steps within the radius join them.
+    """Add to materialized, located points the `cluster` that steps within the radius connect.
 
     Only points with the same `owner` are linked, and an owner may have any number.
     """
@@ -72,7 +72,9 @@ def chained_clusters(points: DataFrame, owner: str, radius_km: float) -> DataFra
     spots = materialize(homed.select("home", *_POSITION).distinct())
     touching = _touching_cells(spots, grid, radius_km, owned=True)
     groups = connected_components(both_directions(touching, *_CELLS))
-    found = lookup_join(homed, materialize(groups.selectExpr("node AS home", "group")), ["home"], "left")
+    found = lookup_join(
+        homed, materialize(groups.selectExpr("node AS home", "group")), ["home"], "left"
+    )
     return found.select(*points.columns, F.coalesce("group.cell", "home.cell").alias("cluster"))
 
 

@@ -59,7 +59,9 @@ def with_hops(pairs: DataFrame, ends: Sequence[str], links: DataFrame, max_hops:
 
     unsettled, settled = materialize(asked.select(*ends, "question.*")), []
     for hops in range(1, max_hops + 1):
-        joined = _with_walk(unsettled, hops, links, hubs).select(*_QUESTION, F.lit(hops).alias("hops"))
+        joined = _with_walk(unsettled, hops, links, hubs).select(
+            *_QUESTION, F.lit(hops).alias("hops")
+        )
         tried = materialize(unsettled.join(joined, _QUESTION, "left"))
         settled.append(tried.dropna(subset="hops").select(*ends, "hops"))
         unsettled = tried.where(F.isnull("hops")).drop("hops")

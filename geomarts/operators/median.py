@@ -39,7 +39,9 @@ def geometric_medians(positions: DataFrame, group: str, tolerance: float = 0.005
     points = materialize(positions.select(group, "lat", "lon"))
     by_group, vectors = CrowdedKeys(points, [group]), points.withColumns(unit_vector())
     means = (F.avg(a).alias(name) for a, name in zip(_AXES, _CENTRE))
-    guesses, fineness, found = materialize(vectors.groupBy(group).agg(*means)), _CELLS_PER_DISTANCE, []
+    guesses, fineness, found = materialize(
+        vectors.groupBy(group).agg(*means)
+    ), _CELLS_PER_DISTANCE, []
     is_proven = 2 * F.col("slope") * F.col("mean_km") <= tolerance * F.col("mean_km") + 0.001
 
     while not found or not guesses.isEmpty():
@@ -124,7 +126,9 @@ def _medians_of_cells(cells: DataFrame, group: str, flat_slope: float) -> DataFr
         best = descend(points, shares, unit(shares @ points))
         if angles(points, best).max() + 2 * mean_angle(best) > np.pi / 2:
             best = min(best, descend(points, shares, min(points, key=mean_angle)), key=mean_angle)
-        return pa.table({group: table[group][:1], **{c: [value] for c, value in zip(_CENTRE, best)}})
+        return pa.table(
+            {group: table[group][:1], **{c: [value] for c, value in zip(_CENTRE, best)}}
+        )
 
     schema = columns(**{group: cells.schema[group].dataType}, **dict.fromkeys(_CENTRE, DOUBLE))
     return spread(cells, group).groupBy(group).applyInArrow(median, schema)

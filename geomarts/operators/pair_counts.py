@@ -95,7 +95,9 @@ def _pairs_with_long_lists(held: DataFrame) -> DataFrame:
     largest = F.max(F.struct("holders", "item"))["item"].alias("largest")
     tops = materialize(long.groupBy("group", "member").agg(largest))
 
-    sizes = weighed.groupBy("group", F.col("item").alias("largest")).agg(F.sum("halves").alias("all"))
+    sizes = weighed.groupBy("group", F.col("item").alias("largest")).agg(
+        F.sum("halves").alias("all")
+    )
     inside = lookup_join(tops, sizes, ["group", "largest"]).selectExpr("group", "all - 1 AS halves")
 
     lesser = lookup_join(long, tops, ["group", "member"]).where("item <> largest")

@@ -62,7 +62,7 @@ def compact_events_city(
 
 
 def reindex_events_city(spark: SparkSession, events_city_path: str) -> None:
-    """Write the table's indexes anew: in few files, and in as many buckets as are configured now."""
+    """Write the table's indexes anew: in few files, and with the buckets configured now."""
     table = events_city_as_declared(spark, events_city_path)
     table.recover()
     EventIndexes(table).write(table.read())

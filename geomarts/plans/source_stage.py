@@ -30,7 +30,9 @@ def with_derived_ids(records: DataFrame) -> DataFrame:
     Among billions of events, some 64-bit hashes are equal. All but one of those take a second hash.
     """
     hashed = records.withColumns({"event_id": _hash_of("event"), "spare": _hash_of("event", 1)})
-    spares = hashed.groupBy("event_id").agg(F.min("spare").alias("least"), F.max("spare").alias("most"))
+    spares = hashed.groupBy("event_id").agg(
+        F.min("spare").alias("least"), F.max("spare").alias("most")
+    )
     clashes = materialize(spares.where("least <> most").drop("most"))
     resolved = F.when(F.col("spare") > F.col("least"), F.col("spare")).otherwise(F.col("event_id"))
     found = lookup_join(hashed, clashes, ["event_id"], "left")

@@ -82,10 +82,14 @@ def co_located_users(
         .withColumn("slot", time_slot("ts", within))
     )
     spot = ["cell", "slot", "other_id", "other_lat", "other_lon"]
-    periods = seen.groupBy(grid.cell(), "slot", "user_id", "lat", "lon").agg(F.min("ts"), F.max("ts"))
+    periods = seen.groupBy(grid.cell(), "slot", "user_id", "lat", "lon").agg(
+        F.min("ts"), F.max("ts")
+    )
     positions = materialize(counted_off(periods.toDF(*spot, "first", "last"), spot, "slice"))
     presence = ["cell", "slot", "other_id", "slice"]
-    present = positions.groupBy(presence).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    present = positions.groupBy(presence).agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
+    )
     follows = (F.col("last") >= F.col("ts")) & (F.col("first") <= F.col("ts") + interval(within))
 
     probes = grid.covering(seen, radius_km).withColumn(

@@ -36,7 +36,9 @@ def events_city_as_declared(spark: SparkSession, path: str) -> Table:
     """`events_city` for jobs that would lose any column but the declared ones."""
     table = events_city_as_stored(spark, path)
     if table.schema.simpleString() != schemas.EVENTS_CITY.simpleString():
-        raise SchemaError(f"{path} has its source's own columns; use load_source_stage to change it")
+        raise SchemaError(
+            f"{path} has its source's own columns; use load_source_stage to change it"
+        )
     return table
 
 

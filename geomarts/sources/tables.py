@@ -117,7 +117,7 @@ class Table:
             self._change(rows, partitions)
 
     def compact(self, partitions: Sequence[str], target_bytes: int) -> None:
-        """Rewrite those partitions that have more files than their bytes need at the target size."""
+        """Rewrite those partitions with more files than their bytes need at the target size."""
         folders = self._folders()
         if not (paths := [folders[value] for value in partitions]):
             return

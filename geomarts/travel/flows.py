@@ -135,7 +135,9 @@ def travel_frequency(activity: DataFrame, home_days: int = HOME_DAYS) -> DataFra
         .groupBy("user_id", "home_city")
         .agg(
             trips.alias("trips"),
-            F.size(F.collect_set(F.when(is_away, F.col("city")))).cast("long").alias("cities_visited"),
+            F.size(F.collect_set(F.when(is_away, F.col("city")))).cast("long").alias(
+                "cities_visited"
+            ),
             F.count_distinct(F.when(is_away, F.col("day"))).alias("days_away"),
             (30 * trips / days_known).alias("trips_per_30_days"),
             favourite["city"].alias("top_destination"),

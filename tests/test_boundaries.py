@@ -42,7 +42,9 @@ def test_a_pause_of_exactly_thirty_minutes_continues_a_session(report):
 
 def test_a_city_is_carried_forward_for_exactly_a_day(report):
     lost = [reaction(1, f"2025-01-02 10:00:{second}", NOWHERE) for second in ("00", "00.000001")]
-    found = report("fill_missing_city", [reaction(1, "2025-01-01 10:00:00"), *lost], "event_id", "city")
+    found = report(
+        "fill_missing_city", [reaction(1, "2025-01-01 10:00:00"), *lost], "event_id", "city"
+    )
     assert found == [(lost[0]["event_id"], "Alder"), (lost[1]["event_id"], None)]
 
 
@@ -56,8 +58,12 @@ def test_users_exactly_ten_minutes_apart_have_met(report):
 
 def test_a_long_jump_in_no_time_is_too_fast_and_a_short_one_is_not(report):
     places = [(1, ALDER), (1, north_of(ALDER, 101)), (2, ALDER), (2, north_of(ALDER, 99))]
-    rows = [message(user, n, "2025-01-01 10:00:00", place) for n, (user, place) in enumerate(places)]
-    assert report("impossible_travel", rows, "user_id", "km", "seconds") == [(1, pytest.approx(101), 0)]
+    rows = [
+        message(user, n, "2025-01-01 10:00:00", place) for n, (user, place) in enumerate(places)
+    ]
+    assert report("impossible_travel", rows, "user_id", "km", "seconds") == [
+        (1, pytest.approx(101), 0)
+    ]
 
 
 def test_an_event_at_midnight_on_monday_belongs_to_the_next_snapshot(report):
@@ -74,9 +80,13 @@ def test_a_place_is_one_users_chain_of_short_steps_on_several_days(report):
         reaction(2, "2025-01-01 23:59:59", (DATE_LINE[0], 179.9995)),
         reaction(2, "2025-01-02 00:00:00", (DATE_LINE[0], -179.9995)),
     ]
-    apart = [reaction(3, f"2025-01-0{n + 1} 10:00:00", north_of(ALDER, 0.201 * n)) for n in range(3)]
+    apart = [
+        reaction(3, f"2025-01-0{n + 1} 10:00:00", north_of(ALDER, 0.201 * n)) for n in range(3)
+    ]
     one_day = [reaction(4, f"2025-01-01 1{n}:00:00") for n in range(3)]
-    found = report("user_places", walk * 2 + ferry + apart + one_day, "user_id", "place_id", "events")
+    found = report(
+        "user_places", walk * 2 + ferry + apart + one_day, "user_id", "place_id", "events"
+    )
     assert found == [(1, walk[0]["event_id"], 5), (2, ferry[0]["event_id"], 2)]
 
 

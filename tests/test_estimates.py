@@ -125,7 +125,9 @@ def test_each_activity_centre_is_at_least_as_central_as_any_position(spark, town
         own = positions[city_id]
         means = [sum(great_circle_km(a, b) for b in own) / size for a in [(lat, lon), *own]]
         assert mean_km == pytest.approx(means[0], abs=1e-3)
-        assert shift_km == pytest.approx(great_circle_km((lat, lon), GAZETTEER[city_id - 1][2:4]), abs=1e-6)
+        assert shift_km == pytest.approx(
+            great_circle_km((lat, lon), GAZETTEER[city_id - 1][2:4]), abs=1e-6
+        )
         assert mean_km <= 1.002 * min(means) + 0.005
 
 

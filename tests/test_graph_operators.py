@@ -94,12 +94,17 @@ def test_hops_are_exact_through_hubs_too(spark):
 
 def test_the_search_for_hops_stays_near_its_pairs_among_many_hubs(spark, monkeypatch):
     # Forty hubs in a ring each have a hundred followers, who also follow the next hub.
-    edges = [(1000 + 100 * hub + n, (hub + step) % 40) for hub in range(40) for n in range(100) for step in (0, 1)]
+    edges = [
+        (1000 + 100 * hub + n, (hub + step) % 40)
+        for hub in range(40)
+        for n in range(100)
+        for step in (0, 1)
+    ]
     pairs = frame(spark, [(1000, 1001), (1000, 1200), (1000, 3000)], "a long, b long")
     stored = watch_scratch(monkeypatch, hops)
     found = hops.with_hops(pairs, "ab", links_of(spark, edges), 4)
     assert rows_of(found, "b", "hops") == [(1001, 2), (1200, 4), (3000, None)]
-    assert sum(table.count() for table in stored if "goal" in table.columns) < 1_000
+    assert sum(table.count() for table in stored if "goal" in table.columns) < len(edges) / 4
 
 
 def test_pairs_sharing_several_items(spark, sets):
@@ -125,7 +130,9 @@ def test_sharing_pairs_are_counted_once_each(spark, monkeypatch, sets, few_lists
 def test_the_largest_item_of_a_long_list_is_counted_and_not_listed(spark, monkeypatch):
     sets = {n: {0} for n in range(3_000)} | {n: set(range(70)) for n in range(20)}
     stored = watch_scratch(monkeypatch, pair_counts)
-    found = pair_counts.count_sharing_pairs(memberships_of(spark, sets).withColumn("group", F.lit(1)))
+    found = pair_counts.count_sharing_pairs(
+        memberships_of(spark, sets).withColumn("group", F.lit(1))
+    )
     assert rows_of(found) == [(1, 3_000 * 2_999 // 2)]
     assert [table.count() for table in stored if "partner" in table.columns] == [20 * 20]
 

@@ -26,6 +26,7 @@ from geomarts.sources.schemas import LONG, columns
 from geomarts.sources.tables import IncompleteTableError, Table
 from tests.support import (
     ALDER,
+    BIRCH,
     CITIES,
     NOWHERE,
     Stop,
@@ -139,12 +140,18 @@ def test_a_delivery_stopped_again_and_again_ends_like_a_rebuild(spark, lake, tmp
 
 def test_one_event_needs_a_small_part_of_the_lake_and_changes_few_files(spark, lake, tmp_path):
     news = reaction(13, "2025-02-16 23:59:00", north_of(ALDER, 0.7))
-    small = Lake(spark, write_raw_tables(tmp_path, geo_events_delta=[news], geo_t=GAZETTEER), lake.root)
+    small = Lake(
+        spark, write_raw_tables(tmp_path, geo_events_delta=[news], geo_t=GAZETTEER), lake.root
+    )
     users = frame(spark, [(13,), (TOTALS_USER,)], "user_id long")
     needed = {"misfiled", "date=2025-02-16", "region_id=Alder", "zone_id=Alder"}
     needed |= {f"bucket={bucket}" for bucket in lake.table("dm_user").partitions_of(users)}
     before = data_files(lake.root)
-    hidden = {f: f.read_bytes() for f in before if f.parent.name not in needed and "members" not in f.parts}
+    hidden = {
+        f: f.read_bytes()
+        for f in before
+        if f.parent.name not in needed and "members" not in f.parts
+    }
     left = [file for file in before - set(hidden) if file.parent.name.startswith("date=")]
     assert sum(pq.read_metadata(file).num_rows for file in left) < len(town_events()[0]) / 10
 
@@ -157,14 +164,20 @@ def test_one_event_needs_a_small_part_of_the_lake_and_changes_few_files(spark, l
     for file, content in hidden.items():
         file.write_bytes(content)
     events = [*town_events()[0], news]
-    lake.assert_as_built_from(write_raw_tables(tmp_path / "whole", geo_events=events, geo_t=GAZETTEER))
+    lake.assert_as_built_from(
+        write_raw_tables(tmp_path / "whole", geo_events=events, geo_t=GAZETTEER)
+    )
 
 
 def test_tables_built_without_side_tables_still_take_a_delivery(spark, tmp_path):
-    rows = [subscription(user, 7, "2025-01-10 10:00:00") for user in (1, 2, 3)]
-    rows.append(message(1, 2, "2025-01-11 10:00:00"))
-    lake = Lake(spark, write_raw_tables(tmp_path, geo_events=rows[:2], geo_events_delta=rows[2:]), tmp_path)
-    build.build_events_city(spark, lake.raw("geo_events"), lake.raw("geo_t"), lake.paths[0], no_deliveries=True)
+    rows = [subscription(user, 7, "2025-01-10 10:00:00") for user in (1, 2)]
+    rows += [message(user, 9, "2025-01-11 10:00:00", BIRCH) for user in (1, 3)]
+    lake = Lake(
+        spark, write_raw_tables(tmp_path, geo_events=rows[:2], geo_events_delta=rows[2:]), tmp_path
+    )
+    build.build_events_city(
+        spark, lake.raw("geo_events"), lake.raw("geo_t"), lake.paths[0], no_deliveries=True
+    )
     build.build_dm_user(spark, *lake.paths)
     for job in (build.build_dm_region, build.build_dm_rec_sys):
         job(spark, *lake.paths, no_deliveries=True)
@@ -232,7 +245,9 @@ def test_a_backwards_range_is_refused(spark, lake):
         maintenance.compact_events_city(spark, lake.paths[0], date(2025, 2, 2), date(2025, 2, 1))
 
 
-def test_compaction_keeps_the_rows_and_touches_only_dates_with_too_many_files(spark, lake, monkeypatch):
+def test_compaction_keeps_the_rows_and_touches_only_dates_with_too_many_files(
+    spark, lake, monkeypatch
+):
     data = Views(spark, lake.data_dir)
     table = merge_events_city(data.delivery(), data.gazetteer(), lake.paths[0])
     rows, before = table.read().toArrow(), data_files(table.path)
@@ -260,8 +275,14 @@ def test_a_stopped_removal_ends_like_a_rebuild_and_leaves_no_trace(spark, tmp_pa
     closed, noon = 7_654_321, "2025-01-10 12:00:00"
     rest = [*(subscription(user, 7, noon) for user in (1, 2, 3)), message(3, 1, noon)]
     # The message to the closed account had taken its sender away from the others.
-    theirs = [subscription(closed, 7, noon), message(2, closed, "2025-01-11 12:00:00", north_of(ALDER, 9))]
-    lake = Lake(spark, write_raw_tables(tmp_path, geo_events=rest, geo_events_delta=theirs), tmp_path / "lake")
+    theirs = [
+        subscription(closed, 7, noon), message(2, closed, "2025-01-11 12:00:00", north_of(ALDER, 9))
+    ]
+    lake = Lake(
+        spark,
+        write_raw_tables(tmp_path, geo_events=rest, geo_events_delta=theirs),
+        tmp_path / "lake",
+    )
     lake.refresh()
     lake.deliver()
 
@@ -285,8 +306,12 @@ def test_a_report_reads_stored_tables_only_when_they_are_named(spark, lake, tmp_
     options = {"current_city": ["--events-city-path", lake.paths[0]]}
     options["top_cities_activity"] = ["--marts-path", lake.paths[1]]
     for name, stored in options.items():
-        cli.main(["report", name, "--data-dir", "absent", "--output-path", f"{tmp_path}/{name}", *stored])
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(lake.data_dir, statement(name)))
+        cli.main(
+            ["report", name, "--data-dir", "absent", "--output-path", f"{tmp_path}/{name}", *stored]
+        )
+        assert_same_rows(
+            spark.read.parquet(f"{tmp_path}/{name}"), run_sql(lake.data_dir, statement(name))
+        )
 
 
 def test_the_scorecard_refuses_a_half_written_mart(spark, lake):
@@ -299,7 +324,9 @@ def test_excluded_users_are_not_suggested(spark, lake, tmp_path):
     pairs = rows_of(lake.table("dm_rec_sys").read(), "user_left", "user_right")
     listed = write_file(tmp_path / "excluded.parquet", [pairs[0][:1]], columns(user_id=LONG))
     mart = build.build_dm_rec_sys(spark, *lake.paths, excluded_path=listed)
-    assert rows_of(mart.read(), "user_left", "user_right") == [p for p in pairs if pairs[0][0] not in p]
+    assert rows_of(mart.read(), "user_left", "user_right") == [
+        p for p in pairs if pairs[0][0] not in p
+    ]
 
 
 def test_a_job_takes_its_parameters_from_the_command_line(lake):

@@ -56,8 +56,10 @@ def split(folder, rows: list[dict], days: int) -> str:
     return write_raw_tables(folder, geo_events=stage, geo_events_delta=delivery)
 
 
-def assert_blind_to_the_delivery(spark, name: str, folder: str, found: list[tuple], unknown) -> None:
-    """Without the delivery, the query gives the same rows but for their last column, the outcome."""
+def assert_blind_to_the_delivery(
+    spark, name: str, folder: str, found: list[tuple], unknown
+) -> None:
+    """Without the delivery, the rows are the same but for their last column, the outcome."""
     write_file(Path(folder, "geo_events_delta.parquet"), [])
     expected = [pytest.approx((*row[:-1], unknown), abs=1e-4) for row in found]
     assert rows_of(REPORTS[name](spark, folder)) == expected
@@ -81,12 +83,18 @@ def test_lapse_risk_ranks_users_and_is_calibrated(spark, tmp_path):
     assert mean_risk == pytest.approx(lapsed_share, abs=0.08)
 
     ages = [(row["event"]["reaction_from"], 69 - (row["date"] - START.date()).days) for row in rows]
-    assert dict(rows_of(found, "user_id", "days_idle")) == {u: age for u, age in ages if 0 <= age < 28}
-    assert_blind_to_the_delivery(spark, "predict_lapsing_users", str(tmp_path), rows_of(found), True)
+    assert dict(rows_of(found, "user_id", "days_idle")) == {
+        u: age for u, age in ages if 0 <= age < 28
+    }
+    assert_blind_to_the_delivery(
+        spark, "predict_lapsing_users", str(tmp_path), rows_of(found), True
+    )
 
 
 @pytest.mark.parametrize(
-    "examples, order", [([], 0), ([(1.0, False), (2.0, False)], 0), ([(0.0, False), (1.0, True)], 1)]
+    "examples, order", [
+        ([], 0), ([(1.0, False), (2.0, False)], 0), ([(0.0, False), (1.0, True)], 1)
+    ]
 )
 def test_a_probability_is_fitted_to_however_few_examples(spark, examples, order):
     chance = learn_probability(frame(spark, examples, "x double, outcome boolean"), ["x"])
@@ -117,7 +125,9 @@ def test_the_sixth_route_from_a_city_decides_between_equally_known_ones(spark, t
         for user, tour in enumerate(tours)
         for day, city in enumerate(tour)
     ]
-    found = REPORTS["predict_next_city"](spark, write_raw_tables(tmp_path, geo_events=rows, geo_t=cities))
+    found = REPORTS["predict_next_city"](
+        spark, write_raw_tables(tmp_path, geo_events=rows, geo_t=cities)
+    )
     assert rows_of(found, "user_id", "predicted_city")[-1] == (11, "City 7")
 
 
@@ -171,7 +181,9 @@ def test_recommendations_use_every_relation_and_show_which_came_true(spark, tmp_
     expected = [
         (user, rank, pick, (user, pick) in later)
         for user, own in held.items()
-        for rank, (*_, pick) in enumerate(sorted(order(own, pick) for pick in set(sizes) - own)[:10], 1)
+        for rank, (*_, pick) in enumerate(
+            sorted(order(own, pick) for pick in set(sizes) - own)[:10], 1
+        )
     ]
     rows = [subscription(user, channel, time(0)) for user in held for channel in held[user]]
     folder = split(tmp_path, rows + [subscription(*pair, time(1)) for pair in later], 1)
@@ -207,9 +219,11 @@ def test_segments_are_the_planted_groups_in_order_of_engagement(spark):
 def test_segments_come_with_each_users_true_counts(spark, town):
     counts = f"""
         SELECT user_id, count(*) AS events, count(DISTINCT ts::DATE) AS active_days, travel_count,
-            (SELECT count(*) FROM ({statement("user_channels")}) own WHERE own.user_id = seen.user_id)
+            (SELECT count(*) FROM ({statement("user_channels")}) own
+             WHERE own.user_id = seen.user_id)
                 AS channels
-        FROM ({statement("user_activity")}) seen JOIN ({statement("travel_history")}) USING (user_id)
+        FROM ({statement("user_activity")}) seen
+        JOIN ({statement("travel_history")}) USING (user_id)
         GROUP BY user_id, travel_count
     """
     found = REPORTS["segment_users"](spark, town)
@@ -217,7 +231,11 @@ def test_segments_come_with_each_users_true_counts(spark, town):
 
 
 def test_a_forecast_from_a_few_days_stands_beside_the_actual_counts(spark, tmp_path):
-    rows = [reaction(user, time(day)) for day, users in enumerate((9, 9, 9, 4, 0, 2)) for user in range(users)]
+    rows = [
+        reaction(user, time(day))
+        for day, users in enumerate((9, 9, 9, 4, 0, 2))
+        for user in range(users)
+    ]
     folder = split(tmp_path, [*rows, rows[-1], reaction(50, time(3), NOWHERE)], 3)
     found = rows_of(REPORTS["forecast_city_activity"](spark, folder))
     assert [row[2:] for row in found] == [(pytest.approx(9), n) for n in (4, 0, 2, *[0] * 11)]
@@ -278,8 +296,12 @@ def test_a_bot_and_a_faked_location_stand_out_and_leave_the_ranking(spark, tmp_p
     assert rows_of(ranking) == [(metric, 1, "Alder", of_people) for metric in ("message", "total")]
 
     rows += [subscription(user, 7, time(30)) for user in (bot, 500, 501)]
-    folder, pair = write_raw_tables(tmp_path / "joined", geo_events=rows), ("user_left", "user_right")
-    assert rows_of(Views(spark, folder).suggestions(), *pair) == [(bot, 500), (bot, 501), (500, 501)]
+    folder, pair = write_raw_tables(tmp_path / "joined", geo_events=rows), (
+        "user_left", "user_right"
+    )
+    assert rows_of(Views(spark, folder).suggestions(), *pair) == [
+        (bot, 500), (bot, 501), (500, 501)
+    ]
     assert rows_of(REPORTS["suggestions_of_people"](spark, folder), *pair) == [(500, 501)]
 
 

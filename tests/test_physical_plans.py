@@ -55,7 +55,9 @@ def test_the_search_for_cities_is_short_enough_for_java_to_compile(spark, data_r
 @pytest.mark.parametrize(
     "mart, shuffles", [(user_mart, 3), (travels, 3), (region_mart, 4), (last_position, 1)]
 )
-def test_a_mart_scans_the_events_once_without_their_bodies_and_joins_nothing(stored, mart, shuffles):
+def test_a_mart_scans_the_events_once_without_their_bodies_and_joins_nothing(
+    stored, mart, shuffles
+):
     plan = plan_of(mart(stored.read()))
     (columns,) = re.findall(r"ReadSchema: (.*)", plan)
     assert "message:" not in columns

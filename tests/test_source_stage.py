@@ -9,7 +9,17 @@ from geomarts.plans import build, maintenance, source_stage
 from geomarts.plans.source_stage import load_source_stage, with_derived_ids
 from geomarts.sources import schemas
 from geomarts.sources.inputs import SchemaError
-from tests.support import ALDER, CITIES, NOWHERE, frame, reaction, resent, rows_of, stage_row, write_file
+from tests.support import (
+    ALDER,
+    CITIES,
+    NOWHERE,
+    frame,
+    reaction,
+    resent,
+    rows_of,
+    stage_row,
+    write_file,
+)
 
 DAY = date(2025, 1, 1)
 LIKE = reaction(1, f"{DAY} 10:00:00")
@@ -29,7 +39,7 @@ LENIENT = {"derive_event_id": True, "allow_missing_message": True}
 
 @pytest.fixture
 def paths(spark, tmp_path):
-    """Stores rows as a source's table, and gives the paths of it, of the cities and of the output."""
+    """Stores rows as a source's table, and gives its path, the cities' and the output's."""
 
     def stored(name: str, rows: list[tuple]) -> tuple[str, str, str]:
         added = [row | {"client": client, "sh.ard": shard} for row, client, shard in rows]
@@ -53,7 +63,9 @@ def test_what_is_missing_or_undeclared_is_refused_unless_it_is_allowed(spark, pa
         load_source_stage(spark, *stage, derive_event_id=True)
 
 
-def test_an_undeclared_field_tells_events_apart_and_an_undeclared_column_does_not(spark, paths, tmp_path):
+def test_an_undeclared_field_tells_events_apart_and_an_undeclared_column_does_not(
+    spark, paths, tmp_path
+):
     table = load_source_stage(spark, *paths("stage", ROWS), **LENIENT)
     found = rows_of(table.read(), "sh.ard", "event_id", "city")
     assert [shard for shard, _, _ in found] in ([1, 4, 5, 6, 7], [2, 4, 5, 6, 7])
@@ -62,7 +74,9 @@ def test_an_undeclared_field_tells_events_apart_and_an_undeclared_column_does_no
     more = [*ROWS[::-1] * 2, (reaction(2, f"{DAY} 11:00:00"), 0, 8)]
     again = load_source_stage(spark, *paths("more", more), **LENIENT).read()
     assert rows_of(again, "sh.ard", "event_id", "city")[:-1] == found
-    assert rows_of(build.build_dm_user(spark, table.path, str(tmp_path)).read(), "user_id") == [(1,)]
+    assert rows_of(
+        build.build_dm_user(spark, table.path, str(tmp_path)).read(), "user_id"
+    ) == [(1,)]
     with pytest.raises(SchemaError, match="own columns"):
         maintenance.backfill_events_city(spark, f"{tmp_path}/cities.parquet", table.path, DAY, DAY)
 
