@@ -296,9 +296,8 @@ def test_a_bot_and_a_faked_location_stand_out_and_leave_the_ranking(spark, tmp_p
     assert rows_of(ranking) == [(metric, 1, "Alder", of_people) for metric in ("message", "total")]
 
     rows += [subscription(user, 7, time(30)) for user in (bot, 500, 501)]
-    folder, pair = write_raw_tables(tmp_path / "joined", geo_events=rows), (
-        "user_left", "user_right"
-    )
+    folder = write_raw_tables(tmp_path / "joined", geo_events=rows)
+    pair = "user_left", "user_right"
     assert rows_of(Views(spark, folder).suggestions(), *pair) == [
         (bot, 500), (bot, 501), (500, 501)
     ]
