@@ -63,9 +63,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     lists = pc.utf8_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
     filled = pc.not_equal(lists.flatten(), "")
     encoded = lists.flatten().filter(filled).dictionary_encode()
-    text_of, uses = pc.list_parent_indices(lists).filter(filled).to_numpy(), np.array(
-        encoded.indices
-    )
+    text_of = pc.list_parent_indices(lists).filter(filled).to_numpy()
+    uses = np.array(encoded.indices)
     uses[1:][(uses[1:] == uses[:-1]) & (text_of[1:] == text_of[:-1])] = len(encoded.dictionary)
     marker = pa.array([_REPEATED_WORD], pa.large_string())
     return pa.concat_arrays([encoded.dictionary, marker]), text_of, uses

@@ -16,9 +16,8 @@ def made_up_labels():
     """Invented sites. Those with casino are blocked, and those with both free and pills."""
     draw, rows = random.Random(0), []
     for n in range(400):
-        host, path = draw.choice(["casino", "free", "news", "wiki"]), draw.choice(
-            ["pills", "sport", "maps"]
-        )
+        host = draw.choice(["casino", "free", "news", "wiki"])
+        path = draw.choice(["pills", "sport", "maps"])
         blocked = host == "casino" or (host, path) == ("free", "pills")
         tokens = {f"host:{host}", "host:example", f"path:{path}"}
         rows.append((f"http://{host}.example/{path}/{n}", tokens, blocked != (n % 50 == 0)))
