@@ -52,11 +52,7 @@ def _join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str) -> Data
     return lookup_join(rows, stored, [key], how)
 
 
-def _bucket_members(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each `id` of each `band` that several lines share, with that bucket's `size` and `leader`.
-
-    The leader is the line with the most copies, which its variants are most likely made from.
-    """
+def _signatures(docs: DataFrame, minhash: MinHash) -> DataFrame:
     # The minima are fastest in one method, as long as that is small enough for the JVM to compile.
     with (
         setting(
@@ -64,23 +60,32 @@ def _bucket_members(docs: DataFrame, minhash: MinHash) -> DataFrame:
         ),
         setting(docs.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"),
     ):
-        signatures = materialize(minhash.signatures(_lines(docs)))
+        return materialize(minhash.signatures(_lines(docs)))
+
+
+def _bucket_members(signatures: DataFrame) -> DataFrame:
+    """Each line's `id` and `copies`, with each `band` that it shares and that bucket's `size`."""
     bands = signatures.select("id", "copies", F.explode("bands").alias("band"))
-    shared = materialize(bands.groupBy("band").count().where("count > 1").select("band"))
-    members = materialize(_join_stored(bands, shared, "band", "semi"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    return materialize(_join_stored(bands, materialize(shared), "band", "inner"))
+
+
+def _followers(members: DataFrame) -> DataFrame:
+    """The `id`s in crowded buckets, each once per `leader` that it has.
 
+    A bucket's leader is its line with the most copies, which the variants are likely made from.
+    """
+    crowded = members.where(F.col("size") > SMALL_BUCKET)
     standing = F.expr("shiftleft(least(copies, 4095), 50) + shiftrightunsigned(id, 14)")
-    leader = F.max_by("id", standing).alias("leader")
-    buckets = members.groupBy("band").agg(F.count("*").alias("size"), leader)
-    return materialize(lookup_join(members.drop("copies"), buckets, ["band"]))
+    leaders = materialize(crowded.groupBy("band").agg(F.max_by("id", standing).alias("leader")))
+    return materialize(lookup_join(crowded, leaders, ["band"]).select("leader", "id").distinct())
 
 
-def _first_pairs(members: DataFrame) -> DataFrame:
+def _first_pairs(members: DataFrame, followers: DataFrame) -> DataFrame:
     small = members.where(F.col("size") <= SMALL_BUCKET)
     mates = small.join(small.selectExpr("band", "id AS other"), "band").where("id < other")
-    with_leader = members.where((F.col("size") > SMALL_BUCKET) & (F.col("id") != F.col("leader")))
-    ordered = with_leader.selectExpr("least(id, leader)", "greatest(id, leader)")
-    return mates.select("id", "other").union(ordered)
+    led = followers.where("id <> leader").selectExpr("least(id, leader)", "greatest(id, leader)")
+    return mates.select("id", "other").union(led)
 
 
 def _remaining_pairs(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -120,9 +125,8 @@ def _remaining_pairs(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> D
     others = prefixes.where(rest >= minhash.least_overlap(size, size)).toDF(
         "shingle", "other", "other_component", "other_size", "other_rest"
     )
-    kind, needed = ["shingle", "other_component", "other_size"], minhash.least_overlap(
-        size, other_size
-    )
+    kind = ["shingle", "other_component", "other_size"]
+    needed = minhash.least_overlap(size, other_size)
     reachable = pair_join(prefixes, others.select(kind).distinct(), ["shingle"]).where(
         (F.col("component") != F.col("other_component")) & (other_size <= size) & (rest >= needed)
     )
@@ -133,60 +137,62 @@ def _remaining_pairs(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> D
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    both = lookup_both(materialize(pairs.distinct()), texts.select("id", "line"), ["id", "other"])
+    both = lookup_both(materialize(pairs.distinct()), texts, ["id", "other"])
     judged = minhash.with_verdicts(spread(both, "id", "other"), "left_line", "right_line")
     return materialize(judged.select("id", "other", "alike")).where("alike").drop("alike")
 
 
-def _first_copies(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The earliest copy of each distinct line. Only members of a bucket keep their `line`."""
-    wanted = materialize(members.select("id", F.lit(True).alias("wanted")).distinct())
-    lines = _join_stored(_lines(docs), wanted, "id", "left")
-    narrow = lines.select(
-        "id", "key", "number", F.when(F.col("wanted"), F.col("line")).alias("line")
+def _contested_lines(docs: DataFrame, signatures: DataFrame, members: DataFrame) -> DataFrame:
+    """The lines that have a copy or share a bucket. Only the latter keep their `line`."""
+    repeated = signatures.where("copies > 1").selectExpr("id", "false AS compared")
+    wanted = repeated.union(members.selectExpr("id", "true")).groupBy("id")
+    wanted = materialize(wanted.agg(F.bool_or("compared").alias("compared")))
+    lines = _join_stored(_lines(docs), wanted, "id", "inner")
+    return materialize(
+        lines.selectExpr("id", "struct(key, number) AS place", "IF(compared, line, NULL) AS line")
     )
-    return materialize(first_per_group(narrow, ["id"], ["key", "number"]))
 
 
-def _superseded(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The `id` of each distinct line whose component has an earlier one."""
-    forest = union(_verified(_first_pairs(members), texts, minhash))
-    crowded = members.where(F.col("size") > SMALL_BUCKET).select("leader", "id").distinct()
-    crowds = materialize(find(crowded, "id", forest, "component"))
+def _components(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The union-find forest of the lines that are alike."""
+    followers = _followers(members)
+    forest = union(_verified(_first_pairs(members, followers), texts, minhash))
+    crowds = materialize(find(followers, "id", forest, "component"))
     if not crowds.isEmpty():
         links = _verified(_remaining_pairs(crowds, texts, minhash), texts, minhash)
         forest = union(find(find(links, "id", forest), "other", forest), forest)
-
-    placed = find(texts.drop("line"), "id", forest, "component")
-    earliest = placed.groupBy("component").agg(
-        F.min_by("id", F.struct("key", "number")).alias("id")
-    )
-    return materialize(texts.select("id").join(earliest, "id", "anti"))
+    return forest
 
 
-def _kept_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each `row` with its `lines`, and the numbers of the `kept` and of the `blank` ones."""
-    members = _bucket_members(docs, minhash)
-    firsts = _first_copies(docs, members)
-    superseded = _superseded(members, firsts.dropna(subset="line"), minhash)
-    staying = _join_stored(firsts.drop("line"), superseded, "id", "anti")
-    kept = staying.groupBy("key").agg(F.collect_list("number").alias("kept"))
+def _with_removed_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each `row` with its `lines`, and the numbers of those to be `removed`, or null for none."""
+    signatures = _signatures(docs, minhash)
+    members = _bucket_members(signatures)
+    contested = _contested_lines(docs, signatures, members)
+    firsts = materialize(first_per_group(contested, ["id"], ["place"]))
+    forest = _components(members, firsts.select("id", "line").dropna(), minhash)
 
-    lines = F.col("lines")
-    numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
+    grouped = find(firsts.drop("line"), "id", forest, "component").groupBy("component")
+    keepers = materialize(
+        grouped.agg(F.min(F.struct("place", "id")).alias("first")).select("first.*")
+    )
+    removed = (
+        _join_stored(contested.drop("line"), keepers.toDF("kept", "id"), "id", "left")
+        .where("NOT place <=> kept")
+        .groupBy(F.col("place.key").alias("key"))
+        .agg(F.collect_set("place.number").alias("removed"))
+    )
     return (
         docs.select(document_key().alias("key"), whole_row(docs).alias("row"))
-        .join(kept.hint("shuffle_hash"), "key", "left")
+        .join(removed.hint("shuffle_hash"), "key", "left")
         .withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("kept", F.coalesce("kept", F.array()))
-        .withColumn("blank", F.filter(numbers, lambda number: _trimmed(lines[number]) == ""))
     )
 
 
 def _cleaned_text() -> Column:
-    numbers = F.sort_array(F.concat("kept", "blank"))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rebuilt = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
-    return F.when(F.size("kept") == F.size("lines"), F.col("row.text")).otherwise(rebuilt)
+    return F.when(F.isnull("removed"), F.col("row.text")).otherwise(rebuilt)
 
 
 def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -197,22 +203,19 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     Blank lines always stay, and a null text stays null with no lines. Rows equal in `doc_id` and
     `text` are one document, and each gets its result. Other columns are ignored.
     """
-    n_lines = F.coalesce(F.array_size("lines"), F.lit(0))
-    n_left = F.size("kept") + F.coalesce(F.array_size("blank"), F.lit(0))
-    return _kept_lines(docs, minhash).select(
+    return _with_removed_lines(docs, minhash).select(
         "row.doc_id",
         _cleaned_text().alias("text"),
-        n_lines.alias("n_lines"),
-        (n_lines - n_left).alias("n_removed"),
+        F.zeroifnull(F.array_size("lines")).alias("n_lines"),
+        F.zeroifnull(F.array_size("removed")).alias("n_removed"),
     )
 
 
 def drop_repeated_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows with `text` as `dedup_lines` cleans it, less those that lost every filled line."""
-    had_none = F.col("lines").isNull() | (F.size("blank") == F.size("lines"))
     return (
-        _kept_lines(docs, minhash)
-        .where((F.size("kept") > 0) | had_none)
-        .select(F.col("row").withField("text", _cleaned_text()).alias("row"))
+        _with_removed_lines(docs, minhash)
+        .select(F.col("row").withField("text", _cleaned_text()).alias("row"), "removed")
+        .where(F.isnull("removed") | F.col("row.text").rlike(r"[^ \t\r\n]"))
         .select("row.*")
     )

@@ -5,8 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NO_SHINGLE = -(1 << 31)
-
 
 @dataclass(frozen=True)
 class MinHash:
@@ -66,14 +64,11 @@ class MinHash:
         units, start = F.col("units"), F.col("start")
         bins = [f"least_{n}" for n in range(self.bands * self.rows)]
         minima = (F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS {b}") for n, b in enumerate(bins))
-        filled = F.array_remove(F.array(*(F.nvl(b, F.lit(_NO_SHINGLE)) for b in bins)), _NO_SHINGLE)
-
-        def filled_in(band: int) -> Column:
-            own = bins[band * self.rows :][: self.rows]
-            return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in own))
+        filled = F.array_except(F.array(*bins), F.array(F.lit(None)))
 
         def key(band: int) -> Column:
-            first = sum((F.col(f"filled_{earlier}") for earlier in range(band)), F.lit(1))
+            filled_before = (f"int({name} IS NOT NULL)" for name in bins[: band * self.rows])
+            first = F.expr(" + ".join(["1", *filled_before]))
             return F.xxhash64(F.lit(band), F.slice("ring", first, self.rows))
 
         return (
@@ -84,7 +79,6 @@ class MinHash:
             .groupBy("id")
             .agg(F.expr("count(*) FILTER (WHERE start = 1) AS copies"), *minima)
             .withColumn("ring", F.flatten(F.array_repeat(filled, 2)))
-            .withColumns({f"filled_{band}": filled_in(band) for band in range(self.bands)})
             .select("id", "copies", F.array(*map(key, range(self.bands))).alias("bands"))
         )
 
