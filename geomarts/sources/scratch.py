@@ -62,13 +62,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, compression: str | None = None, dictionary: bool = True
+) -> DataFrame:
     """Compute the rows once, and return them as read back from a scratch table.
 
     Nothing can need the shuffle files behind a written table again, so their disk is freed at once.
+    Tables of values that seldom repeat, such as hashes, are written faster without a `dictionary`.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     with setting(spark, _DROP_SHUFFLE_FILES, "true"):
-        rows.write.parquet(path, compression=compression)
+        writer = rows.write.option("parquet.enable.dictionary", dictionary)
+        writer.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
