@@ -32,22 +32,42 @@ class MinHash:
     def _shingle(self, units: Column, start: Column) -> Column:
         return F.substring(units, start, F.lit(2 * self.shingle_chars))
 
-    def shingles(self, line: Column | str) -> Column:
-        """The set of a line's shingles, as 64-bit hashes."""
-
+    def _hashes(self, line: Column | str) -> Column:
         def each_shingle(units: Column) -> Column:
             return F.transform(self._starts(units), lambda at: F.xxhash64(self._shingle(units, at)))
 
         # The one-element array binds the encoded line, which would else be copied for each shingle.
-        return F.array_distinct(F.transform(F.array(_fixed_width(line)), each_shingle)[0])
+        return F.transform(F.array(_fixed_width(line)), each_shingle)[0]
+
+    def shingles(self, line: Column | str) -> Column:
+        """The set of a line's shingles, as 64-bit hashes."""
+        return F.array_distinct(self._hashes(line))
 
     def with_verdicts(self, pairs: DataFrame, line: str, other: str) -> DataFrame:
-        """The rows with, for their two lines, whether these are `alike` by exact similarity."""
-        sets = pairs.withColumns({name: self.shingles(name) for name in (line, other)})
-        size, other_size = F.size(line), F.size(other)
-        common = size - F.size(F.array_except(line, other))
-        judged = sets.withColumn("alike", common >= self.least_overlap(size, other_size))
-        return judged.drop(line, other)
+        """The rows with, for their two lines, whether these are `alike` by exact similarity.
+
+        A set is no larger than the list it comes from. That bound settles most pairs, so a set's
+        true size is counted only where the verdict depends on it.
+        """
+        unshared, size = F.col("_unshared"), F.col("_size")
+        listed, other_listed = F.size(line), F.size(other)
+        is_possible = listed - unshared >= self.least_overlap(listed, listed - unshared)
+
+        def is_enough(other_size: Column) -> Column:
+            return size - unshared >= self.least_overlap(size, other_size)
+
+        alike = (
+            F.when(size.isNull(), False)
+            .when(is_enough(other_listed), True)
+            .otherwise(is_enough(F.size(F.array_distinct(other))))
+        )
+        return (
+            pairs.withColumns({name: self._hashes(name) for name in (line, other)})
+            .withColumn("_unshared", F.size(F.array_except(line, other)))
+            .withColumn("_size", F.when(is_possible, F.size(F.array_distinct(line))))
+            .withColumn("alike", alike)
+            .drop(line, other, "_unshared", "_size")
+        )
 
     def least_overlap(self, size: Column, other_size: Column) -> Column:
         """How many shingles two alike sets of these sizes share at least."""

@@ -72,6 +72,24 @@ def test_the_threshold_itself_counts_as_alike(table):
     assert [row.kept for row in judged.where("alike").collect()] == ["abcdefghij"]
 
 
+def test_verdicts_are_exact_for_lines_that_repeat_their_own_shingles(table):
+    def shingles(line):
+        return {line[at : at + 7] for at in range(max(len(line) - 6, 1))}
+
+    def are_alike(one, other):
+        return 5 * len(shingles(one) & shingles(other)) >= 4 * len(shingles(one) | shingles(other))
+
+    draw, pairs = random.Random(0), []
+    for n in range(600):
+        line = prose(draw.randint(4, 40), n)
+        both = (variant(line, draw.randint(0, 2), draw) * draw.randint(1, 3) for _ in range(2))
+        pairs.append((n, *both))
+    judged = MinHash().with_verdicts(table(pairs, "n long, a string, b string"), "a", "b")
+    expected = {n: are_alike(one, other) for n, one, other in pairs}
+    assert dict(judged.collect()) == expected
+    assert 100 < sum(expected.values()) < 500
+
+
 def test_odd_rows_keep_their_columns_and_only_emptied_documents_go(table):
     added = [(70, "two words\n\nx"), (71, "new line\nnew line\n\n two words "), (None, "x\nlast")]
     docs = with_clashing_columns(table(odd_rows() + added))
