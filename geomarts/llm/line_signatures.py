@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Stands for the minimum of an empty bin; no 32-bit hash equals it.
+_EMPTY = 1 << 32
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -84,11 +87,15 @@ class MinHash:
         units, start = F.col("units"), F.col("start")
         bins = [f"least_{n}" for n in range(self.bands * self.rows)]
         minima = (F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS {b}") for n, b in enumerate(bins))
-        filled = F.array_except(F.array(*bins), F.array(F.lit(None)))
+        filled = F.array_remove(F.array(*(F.coalesce(b, F.lit(_EMPTY)) for b in bins)), _EMPTY)
+        counts = [f"filled_{band}" for band in range(self.bands)]
+
+        def filled_bins(band: int) -> Column:
+            own = bins[band * self.rows : (band + 1) * self.rows]
+            return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in own))
 
         def key(band: int) -> Column:
-            filled_before = (f"int({name} IS NOT NULL)" for name in bins[: band * self.rows])
-            first = F.expr(" + ".join(["1", *filled_before]))
+            first = F.expr(" + ".join(["1", *counts[:band]]))
             return F.xxhash64(F.lit(band), F.slice("ring", first, self.rows))
 
         return (
@@ -98,6 +105,7 @@ class MinHash:
             .withColumn("bin", F.expr(f"shiftright((hash & 65535) * {len(bins)}, 16)"))
             .groupBy("id")
             .agg(F.expr("count(*) FILTER (WHERE start = 1) AS copies"), *minima)
+            .withColumns({name: filled_bins(band) for band, name in enumerate(counts)})
             .withColumn("ring", F.flatten(F.array_repeat(filled, 2)))
             .select("id", "copies", F.array(*map(key, range(self.bands))).alias("bands"))
         )
