@@ -182,9 +182,11 @@ def _with_removed_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
         .groupBy(F.col("place.key").alias("key"))
         .agg(F.collect_set("place.number").alias("removed"))
     )
+    # Only contested lines can be removed, so their count bounds the numbers in all these sets.
+    strategy = "broadcast" if contested.count() <= MOST_BROADCAST_ROWS else "shuffle_hash"
     return (
         docs.select(document_key().alias("key"), whole_row(docs).alias("row"))
-        .join(removed.hint("shuffle_hash"), "key", "left")
+        .join(removed.hint(strategy), "key", "left")
         .withColumn("lines", F.split("row.text", "\n"))
     )
 
