@@ -16,7 +16,7 @@ from geomarts.llm.line_signatures import MinHash
 from geomarts.llm.tables import document_key, whole_row
 from geomarts.llm.union_find import find, union
 from geomarts.operators.ranking import first_per_group
-from geomarts.operators.skew import lookup_both, lookup_join, pair_join, spread
+from geomarts.operators.skew import PAIR_ROWS_PER_PART, lookup_both, lookup_join, pair_join, spread
 from geomarts.session import setting
 from geomarts.sources.scratch import materialize
 
@@ -46,6 +46,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _store_hashes(rows: DataFrame) -> DataFrame:
+    return materialize(rows, "uncompressed", dictionary=False)
+
+
 def _join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
     if stored.count() <= MOST_BROADCAST_ROWS:
         return rows.join(F.broadcast(stored), key, how)
@@ -54,20 +58,21 @@ def _join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str) -> Data
 
 def _signatures(docs: DataFrame, minhash: MinHash) -> DataFrame:
     # The minima are fastest in one method, as long as that is small enough for the JVM to compile.
+    # Every shingle looks up its line, so the aggregate's fast map gets room to avoid collisions.
+    spark = docs.sparkSession
     with (
-        setting(
-            docs.sparkSession, "spark.sql.codegen.aggregate.splitAggregateFunc.enabled", "false"
-        ),
-        setting(docs.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"),
+        setting(spark, "spark.sql.codegen.aggregate.splitAggregateFunc.enabled", "false"),
+        setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000"),
+        setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "18"),
     ):
-        return materialize(minhash.signatures(_lines(docs)))
+        return _store_hashes(minhash.signatures(_lines(docs)))
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
     """Each line's `id` and `copies`, with each `band` that it shares and that bucket's `size`."""
     bands = signatures.select("id", "copies", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(_join_stored(bands, materialize(shared), "band", "inner"))
+    return _store_hashes(_join_stored(bands, _store_hashes(shared), "band", "inner"))
 
 
 def _followers(members: DataFrame) -> DataFrame:
@@ -99,14 +104,17 @@ def _remaining_pairs(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> D
     split = F.min("component") != F.max("component")
     undecided = crowds.groupBy("leader").agg(F.count("*").alias("crowd"), split.alias("split"))
     members = lookup_join(crowds, undecided.where("split"), ["leader"]).join(texts, "id")
+    # With a crowd's lines side by side, their shingles are counted before they are shuffled.
+    part = F.pmod("id", F.ceil(F.col("crowd") / PAIR_ROWS_PER_PART))
+    members = members.repartition("leader", part).sortWithinPartitions("leader")
     by_hash = F.sort_array(minhash.shingles("line")).alias("set")
-    sets = materialize(members.select("id", "component", "leader", "crowd", by_hash))
+    sets = _store_hashes(members.select("id", "component", "leader", "crowd", by_hash))
     held = sets.withColumn("size", F.size("set")).select(
         "*", F.posexplode("set").alias("smaller", "hash")
     )
     held = held.withColumn("shingle", F.xxhash64("leader", "hash")).drop("set")
     uses = held.groupBy("shingle").agg(F.count("*").alias("uses"), split.alias("split"))
-    counted = _join_stored(held, materialize(uses.where("uses > 1")), "shingle", "left")
+    counted = _join_stored(held, _store_hashes(uses.where("uses > 1")), "shingle", "left")
 
     size, other_size, rest = F.col("size"), F.col("other_size"), F.col("rest")
     least_rest = minhash.least_overlap(size, size * minhash.threshold)
@@ -119,7 +127,8 @@ def _remaining_pairs(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> D
         .select("*", rarity)
         .withColumn("rest", size + 1 - F.row_number().over(rarest_first))
         .where(F.col("split") & (rest >= least_rest))
-        .select("shingle", "id", "component", "size", "rest")
+        .select("shingle", "id", "component", "size", "rest"),
+        dictionary=False,
     )
     # The other line of a pair is the smaller, for which a shorter prefix will do.
     others = prefixes.where(rest >= minhash.least_overlap(size, size)).toDF(
@@ -130,7 +139,7 @@ def _remaining_pairs(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> D
     reachable = pair_join(prefixes, others.select(kind).distinct(), ["shingle"]).where(
         (F.col("component") != F.col("other_component")) & (other_size <= size) & (rest >= needed)
     )
-    met = pair_join(materialize(reachable), others, kind)
+    met = pair_join(materialize(reachable, dictionary=False), others, kind)
     return met.where(F.col("other_rest") >= needed).selectExpr(
         "least(id, other) AS id", "greatest(id, other) AS other"
     )
@@ -146,7 +155,7 @@ def _contested_lines(docs: DataFrame, signatures: DataFrame, members: DataFrame)
     """The lines that have a copy or share a bucket. Only the latter keep their `line`."""
     repeated = signatures.where("copies > 1").selectExpr("id", "false AS compared")
     wanted = repeated.union(members.selectExpr("id", "true")).groupBy("id")
-    wanted = materialize(wanted.agg(F.bool_or("compared").alias("compared")))
+    wanted = _store_hashes(wanted.agg(F.bool_or("compared").alias("compared")))
     lines = _join_stored(_lines(docs), wanted, "id", "inner")
     return materialize(
         lines.selectExpr("id", "struct(key, number) AS place", "IF(compared, line, NULL) AS line")
