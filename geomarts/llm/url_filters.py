@@ -1,7 +1,8 @@
 """Allowing and blocking pages by their URL: by listed rules first, then by learned ones.
 
 A listed rule names a host and the start of a path. A learned rule is a combination of URL tokens
-that FP-growth found to be frequent among blocked URLs, and that few allowed URLs have.
+that is frequent among blocked URLs, and that few allowed URLs have. FP-growth finds them where URLs
+have few frequent tokens, and a search level by level where they have many. Neither loses a rule.
 """
 
 import string
@@ -16,6 +17,10 @@ from geomarts.llm.tables import whole_row
 from geomarts.operators.skew import lookup_join
 from geomarts.sources.scratch import materialize
 
+# FP-growth lists up to 2^n combinations for a basket of n tokens. With a basket longer than this,
+# the same rules are mined level by level.
+SHORT_BASKET = 10
+
 _URL = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _PARTS = ("host", "path", "query")
 
@@ -45,15 +50,12 @@ class Mining:
     """What a token combination needs to become a rule.
 
     The blocked URLs that have it must number `min_count` and be the share `min_support` of all
-    labelled URLs, and the share `min_confidence` of those that have it. As n tokens make 2^n
-    combinations, a blocked URL proposes only those of its `proposing_tokens` most telling tokens.
-    Counting and matching use all tokens.
+    labelled URLs, and the share `min_confidence` of those that have it.
     """
 
     min_support: float = 0.001
     min_confidence: float = 0.9
     min_count: int = 3
-    proposing_tokens: int = 10
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -66,26 +68,119 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where(F.size(F.array_except("items", "tokens")) == 0)
 
 
-def _frequent_combinations(examples: DataFrame, least: int, mining: Mining) -> DataFrame:
-    """The `items` that at least `least` blocked URLs propose, with their rarest `token`."""
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("uses", "hits")]
+
+
+def _confidence() -> Column:
+    return F.col("hits") / F.col("uses")
+
+
+def _frequent_tokens(examples: DataFrame, least: int) -> DataFrame:
+    """The tokens of at least `least` blocked URLs, with their `uses` and blocked `hits`.
+
+    Tokens that occur in exactly the same URLs are `twins`, and one `token` stands for them all.
+    """
     held = examples.select("key", "blocked", F.explode("tokens").alias("token"))
+    urls = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "key")) for seed in range(2)))
     counts = held.groupBy("token").agg(
-        F.count("*").alias("uses"), F.count_if("blocked").alias("hits")
+        F.count("*").alias("uses"), F.count_if("blocked").alias("hits"), urls.alias("urls")
+    )
+    return materialize(
+        counts.where(F.col("hits") >= least)
+        .groupBy("urls", "uses", "hits")
+        .agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+        .drop("urls")
     )
-    frequent = materialize(counts.where(F.col("hits") >= least))
-    if frequent.isEmpty():
-        return frequent.select(F.array("token").alias("items"), "token")
 
-    telling_first = F.expr("sort_array(collect_list(struct(-hits / uses, token))).token")
+
+def _rules_at_once(baskets: DataFrame, kinds: DataFrame, least: int, mining: Mining) -> DataFrame:
+    """The least rules among all the frequent combinations, which FP-growth lists."""
+    blocked = baskets.where("blocked").select(F.col("tokens").alias("items"))
+    mined = FPGrowth(minSupport=(least - 0.5) / blocked.count()).fit(blocked).freqItemsets
+    members = mined.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
+    counts = kinds.withColumn("token", F.explode("tokens")).groupBy("token").agg(*_totals())
+    filed = lookup_join(members, materialize(counts), ["token"]).groupBy("items")
+    filed = materialize(filed.agg(F.min_by("token", F.struct("uses", "token")).alias("token")))
+    counted = _matches(kinds, filed).groupBy("items", "token").agg(*_totals())
+    rules = materialize(counted.where(_confidence() >= mining.min_confidence))
+    contained = _matches(rules.selectExpr("items AS key", "items AS tokens"), rules)
+    redundant = contained.where("items <> tokens").selectExpr("tokens AS items")
+    return rules.join(redundant, "items", "anti")
+
+
+def _rules_by_level(weak: DataFrame, kinds: DataFrame, least: int, mining: Mining) -> DataFrame:
+    """The least rules, by adding a token at a time to the combinations that may yet become one.
+
+    Such a combination is frequent and holds no rule. Each of its tokens keeps out some allowed URL
+    that the others let in, or else any rule with it would be a rule without. And some kind of URL
+    that has it is blocked often enough, since no rule is surer than the `best` kind it matches.
+    """
+    growing = weak.select(F.array("token").alias("items"), "uses", "hits")
+    rules = growing.limit(0)
+    later = F.expr("slice(tokens, array_position(tokens, element_at(items, -1)) + 1, size(tokens))")
+    parts = F.transform("items", lambda item: F.array_remove("items", item))
+    while not growing.isEmpty():
+        longer = materialize(
+            _matches(kinds, growing.selectExpr("items", "items[0] AS token"))
+            .withColumn("added", F.explode(later))
+            .groupBy(F.array_append("items", F.col("added")).alias("items"))
+            .agg(*_totals(), F.max(_confidence()).alias("best"))
+            .where((F.col("hits") >= least) & (F.col("best") >= mining.min_confidence))
+        )
+        shorter = growing.selectExpr("items AS part", "uses - hits AS allowed")
+        level = materialize(
+            lookup_join(longer.withColumn("part", F.explode(parts)), shorter, ["part"])
+            .where("uses - hits < allowed")
+            .groupBy("items", "uses", "hits")
+            .count()
+            .where(F.col("count") == F.size("items"))
+            .drop("count")
+        )
+        rules = rules.union(level.where(_confidence() >= mining.min_confidence))
+        growing = level.where(_confidence() < mining.min_confidence)
+    return rules
+
+
+def _combined_rules(examples: DataFrame, weak: DataFrame, least: int, mining: Mining) -> DataFrame:
+    """The least rules made of `weak` tokens, which are no rules alone: `items`, `uses`, `hits`."""
+    held = examples.select("key", "blocked", F.explode("tokens").alias("token"))
+    rarest_first = F.expr("sort_array(collect_list(struct(uses, token))).token")
     baskets = materialize(
-        lookup_join(held.where("blocked"), frequent, ["token"])
-        .groupBy("key")
-        .agg(F.slice(telling_first, 1, mining.proposing_tokens).alias("items"))
+        lookup_join(held, weak.select("token", "uses"), ["token"])
+        .groupBy("key", "blocked")
+        .agg(rarest_first.alias("tokens"))
     )
-    mined = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets).freqItemsets
-    members = mined.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
-    filed = lookup_join(members, frequent, ["token"]).groupBy("items")
-    return materialize(filed.agg(F.min_by("token", F.struct("uses", "token")).alias("token")))
+    blocked, longest = baskets.where("blocked").agg(F.count("*"), F.max(F.size("tokens"))).first()
+    if not blocked:
+        return weak.select(F.array("token").alias("items"), "uses", "hits").limit(0)
+
+    # URLs with the same basket are one kind, and are matched together.
+    kinds = materialize(
+        baskets.groupBy("tokens").agg(
+            F.min("key").alias("key"),
+            F.count("*").alias("uses"),
+            F.count_if("blocked").alias("hits"),
+        )
+    )
+    if longest > SHORT_BASKET:
+        return _rules_by_level(weak, kinds, least, mining)
+    return _rules_at_once(baskets, kinds, least, mining).drop("token")
+
+
+def _with_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each rule once for every choice among the twins of its `items`, with its rarest `token`."""
+    members = rules.withColumn("token", F.explode("items"))
+    choices = materialize(
+        lookup_join(members, frequent.selectExpr("token", "twins", "uses AS rarity"), ["token"])
+        .groupBy("items", "uses", "hits")
+        .agg(F.expr("sort_array(collect_list(struct(rarity, token, twins))).twins AS choices"))
+    )
+    picks = [f"pick_{n}" for n in range(choices.agg(F.max(F.size("items"))).first()[0] or 1)]
+    for place, pick in enumerate(picks):
+        choices = choices.withColumn(pick, F.explode_outer(F.get("choices", place)))
+    items = F.sort_array(F.array_compact(F.array(*picks)))
+    return choices.select(items.alias("items"), F.col(picks[0]).alias("token"), "uses", "hits")
 
 
 def _url_key() -> Column:
@@ -107,25 +202,14 @@ def learn_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     total = max(examples.count(), 1)
     least = max(ceil(mining.min_support * total), mining.min_count)
 
-    # URLs that differ only in their numbers have the same tokens, and are matched together.
-    kinds = materialize(
-        examples.groupBy("tokens").agg(
-            F.min("key").alias("key"),
-            F.count("*").alias("uses"),
-            F.count_if("blocked").alias("hits"),
-        )
+    frequent = _frequent_tokens(examples, least)
+    is_rule = _confidence() >= mining.min_confidence
+    alone = frequent.where(is_rule).select(F.array("token").alias("items"), "uses", "hits")
+    combined = _combined_rules(examples, frequent.where(~is_rule), least, mining)
+    shares = (F.col("hits") / total).alias("support"), _confidence().alias("confidence")
+    return materialize(
+        _with_twins(alone.unionByName(combined), frequent).select("items", "token", *shares)
     )
-    rules = materialize(
-        _matches(kinds, _frequent_combinations(examples, least, mining))
-        .groupBy("items", "token")
-        .agg(
-            (F.sum("hits") / total).alias("support"), F.expr("sum(hits) / sum(uses) AS confidence")
-        )
-        .where(F.col("confidence") >= mining.min_confidence)
-    )
-    contained = _matches(rules.selectExpr("items AS key", "items AS tokens"), rules)
-    redundant = contained.where("items <> tokens").selectExpr("tokens AS items")
-    return materialize(rules.join(redundant, "items", "anti"))
 
 
 def _listed_verdicts(urls: DataFrame, listed: DataFrame) -> DataFrame:

@@ -2,9 +2,13 @@
 
 import itertools
 import random
+import re
+import string
+from collections import Counter
 
 import pytest
 
+from geomarts.llm import url_filters
 from geomarts.llm.url_filters import Mining, judge_urls, learn_rules
 from tests.llm.samples import in_order, with_clashing_columns, words
 
@@ -12,6 +16,11 @@ LABELLED = "url string, blocked boolean"
 LISTED = "host string, path string, verdict string"
 
 
+def tokens_of(url):
+    parts = zip(("host", "path"), url.lower().removeprefix("http://").split("/", 1))
+    return {f"{part}:{word}" for part, text in parts for word in re.findall(r"[^\W\d_]+", text)}
+
+
 def made_up_labels():
     """Invented sites. Those with casino are blocked, and those with both free and pills."""
     draw, rows = random.Random(0), []
@@ -75,7 +84,57 @@ def test_urls_with_many_common_tokens_do_not_explode_the_mining(table):
     rules = learn_rules(
         table([*rows, ("http://a.test/", False), ("http://a.test/1", False)], LABELLED)
     )
-    assert [len(rule["items"]) for rule in rules.collect()] == [1] * Mining().proposing_tokens
+    expected = [[token] for token in sorted(tokens_of(rows[0][0]) - tokens_of("http://a.test/"))]
+    assert sorted(rule["items"] for rule in rules.collect()) == expected
+    assert len(expected) > 20
+
+
+def test_weak_tokens_make_a_rule_beside_a_template_of_surer_ones(table):
+    # Made-up sites. Every word of the template has a hit rate of 0.6; free and pills have 0.4.
+    template = "/".join(string.ascii_lowercase)
+    sites = [
+        (f"free.test/pills/{template}", True, 12),
+        (f"news.test/maps/{template}", False, 8),
+        ("free.test/maps", False, 18),
+        ("news.test/pills", False, 18),
+    ]
+    rows = [(f"http://{site}/{n}", label) for site, label, count in sites for n in range(count)]
+    rules = learn_rules(table(rows, LABELLED))
+    telling = ("host:free", "path:pills")
+    expected = [sorted([one, f"path:{word}"]) for one in telling for word in template.split("/")]
+    assert sorted(rule["items"] for rule in rules.collect()) == sorted([[*telling], *expected])
+    pages = table([("http://free.test/pills",)], "url string")
+    assert judge_urls(pages, table([], LISTED), rules).first().verdict == "block"
+
+
+@pytest.mark.parametrize("short_basket", [10, 20], ids=["by level", "at once"])
+def test_rules_of_long_urls_match_brute_force(table, monkeypatch, short_basket):
+    monkeypatch.setattr(url_filters, "SHORT_BASKET", short_basket, raising=False)
+    # Made-up paths, in which the words a and twin always come together.
+    draw, rows = random.Random(0), []
+    for n in range(300):
+        path = {word for word in ["a/twin", *"bcdefghijk"] if n < 9 or draw.random() < 0.6}
+        blocked = path >= {"a/twin", "b"} or path >= set("cde") or path >= set("fghi")
+        ending = "/sure" * (blocked and n % 3 == 0)
+        rows.append((f"http://test/{'/'.join(sorted(path))}/{n}{ending}", blocked))
+
+    uses, hits = Counter(), Counter()
+    for url, blocked in rows:
+        own = sorted(tokens_of(url))
+        subsets = [each for n in range(len(own)) for each in itertools.combinations(own, n + 1)]
+        uses.update(subsets)
+        hits.update(subsets * blocked)
+    strong = {}
+    for items in sorted(hits, key=len):
+        shares = hits[items] / len(rows), hits[items] / uses[items]
+        is_rule = shares[0] >= 0.05 and shares[1] >= 0.9
+        if is_rule and not any(set(shorter) < set(items) for shorter in strong):
+            strong[items] = shares
+
+    rules = learn_rules(table(rows, LABELLED), Mining(min_support=0.05)).collect()
+    found = [(tuple(rule["items"]), (rule.support, rule.confidence)) for rule in rules]
+    assert sorted(found) == sorted(strong.items())
+    assert {1, 2, 3, 4} <= set(map(len, strong))
 
 
 def test_without_labels_or_rules_everything_is_allowed(table):
