@@ -57,11 +57,11 @@ def _join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str) -> Data
 
 
 def _signatures(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    # The minima are fastest in one method, as long as that is small enough for the JVM to compile.
+    # Each minimum gets a method of its own, which keeps all small enough for the JVM to compile.
     # Every shingle looks up its line, so the aggregate's fast map gets room to avoid collisions.
     spark = docs.sparkSession
     with (
-        setting(spark, "spark.sql.codegen.aggregate.splitAggregateFunc.enabled", "false"),
+        setting(spark, "spark.sql.codegen.aggregate.splitAggregateFunc.enabled", "true"),
         setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000"),
         setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "18"),
     ):

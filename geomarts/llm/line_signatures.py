@@ -1,12 +1,15 @@
 """Character shingles, their MinHash bands and their Jaccard similarity, as column expressions."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Stands for the minimum of an empty bin; no 32-bit hash equals it.
-_EMPTY = 1 << 32
+from geomarts.session import setting
+
+# So many shingles share one update of their line's minima. The result does not depend on it.
+_SHINGLES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -16,7 +19,8 @@ class MinHash:
     They are alike if their sets of `shingle_chars`-character substrings have a Jaccard similarity
     of at least `threshold`. Characters are UTF-16 units, and a shorter line is one shingle. A pair
     is compared if it agrees on all `rows` values of one of `bands` bands. With the defaults, that
-    happens to 98% of the pairs exactly at the threshold, and to 99.99% of those at 0.9.
+    happens to 98% of the pairs exactly at the threshold, and to 99.99% of those at 0.9, however
+    short the lines are.
     """
 
     threshold: float = 0.8
@@ -28,9 +32,11 @@ class MinHash:
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.rows) < 1:
             raise ValueError("the threshold must lie in (0, 1], and all sizes must be positive")
 
-    def _starts(self, units: Column) -> Column:
-        last = F.greatest(F.length(units) - (2 * self.shingle_chars - 1), F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(2))
+    def _last_start(self, units: Column) -> Column:
+        return F.greatest(F.length(units) - (2 * self.shingle_chars - 1), F.lit(1))
+
+    def _starts(self, units: Column, step: int = 1) -> Column:
+        return F.sequence(F.lit(1), self._last_start(units), F.lit(2 * step))
 
     def _shingle(self, units: Column, start: Column) -> Column:
         return F.substring(units, start, F.lit(2 * self.shingle_chars))
@@ -79,36 +85,38 @@ class MinHash:
     def signatures(self, lines: DataFrame) -> DataFrame:
         """For rows of `id` and `line`: each id once, with its `copies` and the keys of its `bands`.
 
-        One hash per shingle serves all minima: it picks a bin, and each bin keeps its least hash
-        (Li, Owen and Zhang, "One permutation hashing", 2012). A band reads on from a bin of its own
-        and skips the empty ones (Shrivastava and Li, 2014). Shingles are reduced in the task that
-        makes them, so only the minima are shuffled.
+        Every minimum is taken over all shingles in an order of its own, so bands are independent
+        even for a line of few shingles. An order multiplies the shingle's 32-bit hash by an odd
+        number, modulo 2^32. Shingles are reduced in the task that makes them, so only the minima
+        are shuffled.
         """
         units, start = F.col("units"), F.col("start")
-        bins = [f"least_{n}" for n in range(self.bands * self.rows)]
-        minima = (F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS {b}") for n, b in enumerate(bins))
-        filled = F.array_remove(F.array(*(F.coalesce(b, F.lit(_EMPTY)) for b in bins)), _EMPTY)
-        counts = [f"filled_{band}" for band in range(self.bands)]
+        places = (F.least(start + 2 * n, self._last_start(units)) for n in range(_SHINGLES_PER_ROW))
+        hashes = {f"hash_{n}": F.hash(self._shingle(units, at)) for n, at in enumerate(places)}
+        names = [f"least_{order}" for order in range(self.bands * self.rows)]
 
-        def filled_bins(band: int) -> Column:
-            own = bins[band * self.rows : (band + 1) * self.rows]
-            return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in own))
+        def minimum(order: int) -> Column:
+            ranks = ", ".join(f"{name} * {_multiplier(order)}" for name in hashes)
+            return F.expr(f"min(least({ranks})) AS {names[order]}")
 
         def key(band: int) -> Column:
-            first = F.expr(" + ".join(["1", *counts[:band]]))
-            return F.xxhash64(F.lit(band), F.slice("ring", first, self.rows))
+            return F.xxhash64(F.lit(band), *names[band * self.rows : (band + 1) * self.rows])
 
-        return (
+        hashed = (
             lines.select("id", _fixed_width("line").alias("units"))
-            .withColumn("start", F.explode(self._starts(units)))
-            .select("id", "start", F.hash(self._shingle(units, start)).alias("hash"))
-            .withColumn("bin", F.expr(f"shiftright((hash & 65535) * {len(bins)}, 16)"))
-            .groupBy("id")
-            .agg(F.expr("count(*) FILTER (WHERE start = 1) AS copies"), *minima)
-            .withColumns({name: filled_bins(band) for band, name in enumerate(counts)})
-            .withColumn("ring", F.flatten(F.array_repeat(filled, 2)))
-            .select("id", "copies", F.array(*map(key, range(self.bands))).alias("bands"))
+            .withColumn("start", F.explode(self._starts(units, _SHINGLES_PER_ROW)))
+            .withColumns(hashes)
         )
+        copies = F.expr("count(*) FILTER (WHERE start = 1) AS copies")
+        # The products are meant to wrap around. They keep the mode in which their plan was built.
+        with setting(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
+            minima = hashed.groupBy("id").agg(copies, *map(minimum, range(len(names))))
+        return minima.select("id", "copies", F.array(*map(key, range(self.bands))).alias("bands"))
+
+
+def _multiplier(order: int) -> int:
+    """An odd number below 2^31, which is the same in every run."""
+    return int.from_bytes(hashlib.sha256(str(order).encode()).digest()[:4], "big") >> 1 | 1
 
 
 def _fixed_width(line: Column | str) -> Column:

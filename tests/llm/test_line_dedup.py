@@ -1,6 +1,8 @@
 """Line dedup against SQL that compares every line with every other."""
 
 import random
+import string
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -63,6 +65,30 @@ def test_the_default_bands_find_pairs_at_the_threshold(table):
     assert len(found) >= 0.97 * 401 and 400 in found
 
 
+def test_the_default_bands_find_short_pairs_at_the_threshold(table, record_property):
+    # Made-up lines, each beside its shortest start that is still alike.
+    draw, minhash, pairs = random.Random(0), MinHash(), []
+    lengths = [11, 16, 21, 26, 31, 36, 41]
+    for length in lengths * 2000:
+        line = "".join(draw.choices(string.ascii_letters, k=length))
+        pairs.append((len(pairs), line, line[: length - (length - 6) // 5]))
+    stored = table(pairs, "n long, one string, other string")
+    lines = stored.selectExpr("stack(2, 2 * n, one, 2 * n + 1, other) AS (id, line)")
+    bands = {row.id: set(row.bands) for row in minhash.signatures(lines).collect()}
+    found = Counter(len(line) for n, line, _ in pairs if bands[2 * n] & bands[2 * n + 1])
+    recall = {length: found[length] / 2000 for length in lengths}
+    record_property("recall", recall)
+    assert minhash.with_verdicts(stored, "one", "other").where("alike").count() == len(pairs)
+    assert min(recall.values()) >= 0.97, recall
+
+
+def test_a_short_line_with_one_more_character_is_removed(table):
+    cleaned = dedup_lines(table([(1, "Contact us"), (2, "Contact us!\nOpening hours")]))
+    assert {row.doc_id: row.text for row in cleaned.collect()} == {
+        1: "Contact us", 2: "Opening hours"
+    }
+
+
 def test_the_threshold_itself_counts_as_alike(table):
     pairs = table(
         [("abcdefghij", "abcdefghijk"), ("abcdefghi", "abcdefghij"), ("ab", "ac")],
