@@ -19,6 +19,7 @@ from geomarts.operators.skew import lookup_join
 from geomarts.sources.scratch import materialize
 
 PART_TURNS = 512
+CONTEXT_TURNS = 32
 
 # The marks around a message in the ChatML format.
 OPENING, CLOSING = "<|im_start|>", "<|im_end|>"
@@ -32,27 +33,40 @@ _RENDERED = {
 }
 
 
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The turns with their `part`. Only conversations too long for one are range-sorted for it."""
+def _parts(turns: DataFrame, part_turns: int, context_turns: int) -> DataFrame:
+    """The turns with their `part`, and again with each later part that has them as `context`.
+
+    Only conversations too long for one part are range-sorted for it.
+    """
     sizes = turns.groupBy("conversation").count()
     long = materialize(sizes.where(F.col("count") > part_turns).select("conversation"))
-    whole = lookup_join(turns, long, ["conversation"], "anti").withColumn(
-        "part", F.lit(0).cast("long")
+    whole = lookup_join(turns, long, ["conversation"], "anti").withColumns(
+        {"part": F.lit(0).cast("long"), "context": F.lit(False)}
     )
     if long.isEmpty():
         return whole
 
     crowded = materialize(lookup_join(turns, long, ["conversation"], "semi").distinct())
     ranked = with_total_before(crowded, ["conversation", "said"], F.lit(1), "rank")
-    firsts = materialize(ranked.groupBy("conversation").agg(F.min("rank").alias("first")))
-    part = F.expr(f"(rank - first) div {part_turns} AS part")
+    ends = materialize(
+        ranked.groupBy("conversation").agg(
+            F.min("rank").alias("first"), F.max("rank").alias("last")
+        )
+    )
+    reach = f"IF(said.spoken, least(rank + {context_turns}, last), last)"
+    own, final = (F.expr(f"({rank} - first) div {part_turns}") for rank in ("rank", reach))
     return whole.unionByName(
-        lookup_join(ranked, firsts, ["conversation"]).select(*turns.columns, part)
+        lookup_join(ranked, ends, ["conversation"])
+        .withColumn("part", F.explode(F.sequence(own, final)))
+        .select(*turns.columns, "part", (F.col("part") > own).alias("context"))
     )
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", part_turns: int = PART_TURNS
+    turns: DataFrame,
+    speaker: str = "role",
+    part_turns: int = PART_TURNS,
+    context_turns: int = CONTEXT_TURNS,
 ) -> DataFrame:
     """A row per `conv_id`, `part` and `speaker`, with the `messages` as that speaker sees them.
 
@@ -60,12 +74,16 @@ def rotate_perspectives(
     apart. A message has a `role`, a `name` if it is a user's, and its `content`. Turns with the
     role system stay so for everyone, and give no perspective. A conversation longer than
     `part_turns` goes on in further parts, each seen by those who speak in it, so none has to fit in
-    one task.
+    one task. A later part starts with all earlier system turns and the `context_turns` turns before
+    it, in their order. These messages are marked as `context`, and give no perspective either.
 
     Turns are ordered by `turn`, nulls last, then with the system's first, by speaker and by text.
     Repeated rows count once. A null text is empty, a null speaker is named unknown, and the turns
     with a null `conv_id` are one conversation. Other columns are ignored.
     """
+    if part_turns < 1 or context_turns < 0:
+        raise ValueError("part_turns must be positive, and context_turns must not be negative")
+
     said = F.struct(
         F.isnull("turn").alias("unnumbered"),
         "turn",
@@ -80,13 +98,15 @@ def rotate_perspectives(
             F.when(~turn.spoken, "system").when(own, "assistant").otherwise("user").alias("role"),
             F.when(turn.spoken & ~own, turn.speaker).alias("name"),
             turn.content.alias("content"),
+            turn.context.alias("context"),
         )
 
-    speakers = F.array_distinct(F.filter("dialogue", lambda turn: turn.spoken).speaker)
+    targets = F.filter("dialogue", lambda turn: turn.spoken & ~turn.context)
+    speakers = F.array_distinct(targets.speaker)
+    keyed = turns.select(F.struct("conv_id").alias("conversation"), said.alias("said"))
     return (
-        _parts(
-            turns.select(F.struct("conv_id").alias("conversation"), said.alias("said")), part_turns
-        )
+        _parts(keyed, part_turns, context_turns)
+        .withColumn("said", F.col("said").withField("context", F.col("context")))
         .groupBy("conversation", "part")
         .agg(F.sort_array(F.collect_set("said")).alias("dialogue"))
         .withColumn("speaker", F.explode(speakers))
@@ -101,9 +121,10 @@ def _segments(messages: list[dict]) -> list[tuple[str, bool]]:
     for message in messages:
         name = "" if message["name"] is None else " name=" + "_".join(message["name"].split())
         name, content = (_MARK_START.sub("< ", text) for text in (name, message["content"] or ""))
+        is_target = message["role"] == "assistant" and not message.get("context")
         segments += [
             (f"{OPENING}{message['role']}{name}\n", False),
-            (content + CLOSING, message["role"] == "assistant"),
+            (content + CLOSING, is_target),
             ("\n", False),
         ]
     return segments
@@ -116,7 +137,7 @@ def render_dialogues(dialogues: DataFrame, tokenizer_path: str) -> DataFrame:
     excluded; `loss_mask` marks the same tokens. Text is tokenized span by span, so no token lies
     across a mask's edge. Where a message itself holds something like a mark, a space after the `<`
     keeps it from passing for one. Null messages give an empty text. Earlier columns with the name
-    of a result are replaced.
+    of a result are replaced. A message marked as `context` carries no loss.
     """
     encoder = dialogues.sparkSession.sparkContext.broadcast(BulkEncoder(Vocabulary(tokenizer_path)))
 

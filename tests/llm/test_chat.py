@@ -78,10 +78,30 @@ def test_a_long_conversation_goes_on_in_parts_and_loses_no_turn(table):
     views = rotate_perspectives(
         table([*rows, *rows[:9], (3, 0, "a", "short")], TURNS), part_turns=10
     )
-    parts = {(v.conv_id, v.part): [m.content for m in v.messages] for v in views.collect()}
-    texts = [f"{n:03}" for n in range(25)]
-    expected = {(conv, part): texts[10 * part :][:10] for conv in (None, 2) for part in range(3)}
-    assert parts == expected | {(3, 0): ["short"]}
+    parts = {
+        (v.conv_id, v.part): [(m.content, m.context) for m in v.messages] for v in views.collect()
+    }
+    expected = {
+        (conv, part): [(f"{n:03}", n < 10 * part) for n in range(25)][: 10 * part + 10]
+        for conv in (None, 2)
+        for part in range(3)
+    }
+    assert parts == expected | {(3, 0): [("short", False)]}
+
+
+def test_later_parts_start_with_the_system_and_preceding_turns_without_loss(table):
+    roles = {0: "system", 700: "system", 510: "c"}
+    rows = [(1, n, roles.get(n, "ab"[n % 2]), f"turn {n}") for n in range(1100)]
+    library = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
+    shown = [range(512), [0, *range(480, 1024)], [0, 700, *range(992, 1100)]]
+    views = rendered(table(rows, TURNS))
+    assert sorted(f"{v.part}{v.speaker}" for v in views) == "0a 0b 0c 1a 1b 2a 2b".split()
+    for view in views:
+        assert [m.content for m in view.messages] == [f"turn {n}" for n in shown[view.part]]
+        own = [text for _, n, role, text in rows if (n // 512, role) == (view.part, view.speaker)]
+        assert targets(view) == own
+        learned = [token for token, loss in zip(view.input_ids, view.loss_mask) if loss]
+        assert library.decode(learned) == "".join(text + CLOSING for text in own)
 
 
 def test_the_query_makes_every_spoken_turn_a_target_once(spark, data_root):
