@@ -6,17 +6,17 @@ current one. A logistic regression learns from past moves how to weigh them.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import day_of
 from geomarts.models.learning import HORIZON, learn_probability
 from geomarts.operators.ranking import first_per_group
-from geomarts.operators.skew import lookup_join
+from geomarts.operators.skew import lookup_join, pair_join
 from geomarts.sources.scratch import materialize
 from geomarts.travel.history import arrivals
 
-_EVIDENCE = ("visits", "time_share", "is_previous", "route_share")
+_OWN_EVIDENCE = ("visits", "time_share", "is_previous")
 _FEATURES = (
     "sign(visits)",
     "log1p(visits)",
@@ -44,36 +44,78 @@ def next_cities(activity: DataFrame, later_activity: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(activity: DataFrame, moves: DataFrame, anywhere: list[str]) -> DataFrame:
-    """One row per user and candidate `city`, with the evidence for it."""
-    user = Window.partitionBy("user_id")
-    visits = moves.groupBy("user_id", "city").agg(F.count("*").alias("visits"))
-    own = materialize(
-        activity.groupBy("user_id", "city")
-        .agg(F.count("*").alias("events"), F.max(F.struct("ts", "event_id")).alias("last"))
-        .join(visits, ["user_id", "city"])
-        .withColumn("time_share", F.col("events") / F.sum("events").over(user))
-        .withColumn("recency", F.row_number().over(user.orderBy(F.desc("last"))))
-        .withColumn("is_previous", (F.col("recency") == 2).cast("int"))
-    )
-    here = own.where("recency = 1").selectExpr(
-        "user_id", "city AS act_city", "time_share AS time_share_here"
-    )
-    departures = F.sum("count").over(Window.partitionBy("act_city"))
-    routes = (
-        moves.dropna(subset="from_city")
-        .groupBy(F.col("from_city").alias("act_city"), "city")
-        .agg(F.count_distinct("user_id").alias("count"))
-        .withColumn("route_share", F.col("count") / (departures + 1))
-    )
-    popular = here.select("user_id", F.explode(F.lit(anywhere).cast("array<string>")).alias("city"))
-    return (
-        own.unionByName(lookup_join(here, routes, ["act_city"]), allowMissingColumns=True)
-        .unionByName(popular, allowMissingColumns=True)
-        .groupBy("user_id", "city")
-        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in _EVIDENCE))
-        .join(here, "user_id")
-    )
+class _Candidates:
+    """Rows of a user and a candidate `city`, with the evidence for it.
+
+    `here` has each user's `act_city` and the cities `known` to them. `routes` has the ways out of
+    each city, described as for a user who has never been at their end.
+    """
+
+    def __init__(self, activity: DataFrame, moves: DataFrame, anywhere: list[str]):
+        user = Window.partitionBy("user_id")
+        latest_first = user.orderBy(F.desc("last"))
+        visits = moves.groupBy("user_id", "city").agg(F.count("*").alias("visits"))
+        self._own = materialize(
+            activity.groupBy("user_id", "city")
+            .agg(F.count("*").alias("events"), F.max(F.struct("ts", "event_id")).alias("last"))
+            .join(visits, ["user_id", "city"])
+            .withColumn("time_share", F.col("events") / F.sum("events").over(user))
+            .withColumn("recency", F.row_number().over(latest_first))
+            .withColumn("is_previous", (F.col("recency") == 2).cast("int"))
+            .withColumn("act_city", F.first("city").over(latest_first))
+            .withColumn("time_share_here", F.first("time_share").over(latest_first))
+            .withColumn("known", F.when(F.col("recency") == 1, F.collect_list("city").over(user)))
+            .drop("events", "last")
+        )
+        self.here = self._own.where("recency = 1").select(
+            "user_id", "act_city", "time_share_here", "known"
+        )
+        departures = F.sum("count").over(Window.partitionBy("act_city"))
+        popular = F.explode(F.lit(anywhere).cast("array<string>")).alias("city")
+        self.routes = materialize(
+            moves.dropna(subset="from_city")
+            .groupBy(F.col("from_city").alias("act_city"), "city")
+            .agg(F.count_distinct("user_id").alias("count"))
+            .withColumn("route_share", F.col("count") / (departures + 1))
+            .unionByName(self.here.select("act_city", popular), allowMissingColumns=True)
+            .groupBy("act_city", "city")
+            .agg(F.zeroifnull(F.max("route_share")).alias("route_share"))
+        ).withColumns(dict.fromkeys(_OWN_EVIDENCE, F.lit(0)))
+
+    def visited(self) -> DataFrame:
+        """Each user's own cities, the current one included."""
+        routed = lookup_join(
+            self._own.drop("recency", "known"),
+            self.routes.drop(*_OWN_EVIDENCE),
+            ["act_city", "city"],
+            "left",
+        )
+        return routed.fillna({"route_share": 0.0})
+
+    def unvisited(self, users: DataFrame) -> DataFrame:
+        """All other candidates of some `users`. They are made on all cores, after any shuffle."""
+        chosen = materialize(self.here.join(users, "user_id"))
+        return self._unknown(pair_join(chosen, self.routes, ["act_city"]))
+
+    def best_unvisited(self, chance: Column) -> DataFrame:
+        """A few of each user's other candidates, among which is the one with the best `chance`.
+
+        Routes to unvisited cities rank alike for all users in a city. So one who knows n cities
+        finds their best among the first n + 1.
+        """
+        order = [chance.desc(), F.desc("route_share"), "city"]
+        ranked = (
+            self.routes.withColumn("time_share_here", F.lit(1.0))
+            .withColumn("rank", F.row_number().over(Window.partitionBy("act_city").orderBy(*order)))
+            .drop("time_share_here")
+        )
+        wanted = self.here.withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("known") + 1)))
+        found = lookup_join(wanted, materialize(ranked), ["act_city", "rank"])
+        return self._unknown(found.drop("rank"))
+
+    @staticmethod
+    def _unknown(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.array_contains("known", F.col("city"))).drop("known")
 
 
 def predict_next_city(activity: DataFrame, gazetteer: DataFrame, today: date) -> DataFrame:
@@ -87,14 +129,20 @@ def predict_next_city(activity: DataFrame, gazetteer: DataFrame, today: date) ->
     is_elsewhere = F.col("city") != F.col("act_city")
 
     is_past = day_of("ts") <= F.lit(today - 2 * HORIZON)
+    past = _Candidates(activity.where(is_past), moves.where(is_past), anywhere)
+    movers = materialize(next_cities(activity.where(is_past), activity.where(~is_past)))
     examples = (
-        _candidates(activity.where(is_past), moves.where(is_past), anywhere)
+        past.visited()
+        .join(movers, "user_id")
+        .unionByName(past.unvisited(movers))
         .where(is_elsewhere)
-        .join(next_cities(activity.where(is_past), activity.where(~is_past)), "user_id")
         .withColumn("outcome", F.col("city") == F.col("actual_city"))
     )
-    chance = F.when(is_elsewhere, learn_probability(examples, _FEATURES))
-    scored = _candidates(activity, moves, anywhere).withColumn("chance", chance)
+    chance = learn_probability(examples, _FEATURES)
+
+    present = _Candidates(activity, moves, anywhere)
+    candidates = present.visited().unionByName(present.best_unvisited(chance))
+    scored = candidates.withColumn("chance", F.when(is_elsewhere, chance))
     order = [F.desc_nulls_last("chance"), F.desc("time_share"), F.desc("route_share"), "city"]
     best = first_per_group(scored, ["user_id"], order)
     predicted = F.when(is_elsewhere, F.col("city")).alias("predicted_city")
