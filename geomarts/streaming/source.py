@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geomarts.sources import schemas
 from geomarts.sources.files import SharedPath
 from geomarts.sources.inputs import check_schema
-from geomarts.sources.scratch import scratch_path, scratch_scope
+from geomarts.sources.scratch import COMPACT_CODEC, scratch_path, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class StageStream:
             # The copy can be read often, and under the caller's settings instead of the stream's.
             with scratch_scope(self.spark):
                 path = scratch_path(self.spark, "batch")
-                batch.write.parquet(path)
+                batch.write.parquet(path, compression=COMPACT_CODEC)
                 process(self.spark.read.schema(batch.schema).parquet(path), number)
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
