@@ -5,15 +5,19 @@ and only points in near-empty cells count their neighbours one by one. Clusters
 groups of cells, not of points (Gunawan, "A faster algorithm for DBSCAN", 2013).
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import chord_length, distance_km, unit_vector
+from geomarts.functions.geo import EARTH_RADIUS_KM, chord_length, distance_km, unit_vector
 from geomarts.functions.grid import BandGrid
 from geomarts.operators.contraction import both_directions, connected_components
 from geomarts.operators.proximity import radius_join
 from geomarts.operators.ranking import first_per_group
-from geomarts.operators.skew import lookup_join, pair_join
+from geomarts.operators.skew import lookup_join, pair_join, split_by_size, spread
 from geomarts.sources.scratch import materialize
 
 _POSITION = ["lat", "lon"]
@@ -22,6 +26,10 @@ _CELLS = ["home", "cell"]
 # A cell's side as a share of the radius: just under 1 / sqrt(2), so that its diagonal fits.
 _CELL_SHARE = 0.7
 
+# An owner with up to this many points is clustered within one task, in a batch of other such.
+SMALL_OWNER = 4096
+_POINTS_PER_BATCH = 50_000
+
 
 def density_clusters(
     points: DataFrame, key: str, radius_km: float, min_neighbours: int
@@ -65,9 +73,59 @@ def density_clusters(
 def chained_clusters(points: DataFrame, owner: str, radius_km: float) -> DataFrame:
     """Add to materialized, located points the `cluster` that steps within the radius connect.
 
-    Only points with the same `owner` are linked, and an owner may have any number.
+    Only points with the same `owner` are linked, and an owner may have any number. Those of small
+    owners are shuffled once, in batches of whole owners; the others meet through the grid. Either
+    way, a cluster is named by its least cell.
     """
     grid = BandGrid(radius_km * _CELL_SHARE)
+    small, large = split_by_size(points.dropna(subset=owner), owner, SMALL_OWNER)
+    batch = F.pmod(F.xxhash64(owner), F.lit(points.count() // _POINTS_PER_BATCH + 1))
+    batched = small.withColumns({"cluster": grid.cell(), "_batch": batch})
+    swept = (
+        spread(batched, "_batch")
+        .groupBy("_batch")
+        .applyInArrow(_sweep(owner, radius_km), batched.schema)
+        .select(*points.columns, "cluster")
+    )
+    rest = materialize(points.where(F.isnull(owner)).unionByName(large))
+    return swept if rest.isEmpty() else swept.union(_chained_cells(rest, owner, grid, radius_km))
+
+
+def _sweep(owner: str, radius_km: float) -> Callable[[pa.Table], pa.Table]:
+    """What gives each point of a batch the least `cluster` among those chained to it.
+
+    Sorted from south to north, a point meets its next, its second next and so on, until latitude
+    alone puts them out of reach. Pairs that are already connected are not measured.
+    """
+
+    def merge(batch: pa.Table) -> pa.Table:
+        batch = batch.sort_by([(name, "ascending") for name in (owner, *_POSITION)])
+        who, lat, lon, cell = (batch[name].to_numpy() for name in (owner, *_POSITION, "cluster"))
+        reach, width = np.degrees(radius_km / EARTH_RADIUS_KM) + 1e-9, np.cos(np.radians(lat))
+        root, seeking = np.arange(len(lat)), np.arange(len(lat))
+        for step in range(1, len(lat)):
+            seeking = seeking[seeking + step < len(lat)]
+            ahead = seeking + step
+            seeking = seeking[(who[ahead] == who[seeking]) & (lat[ahead] - lat[seeking] <= reach)]
+            if not seeking.size:
+                break
+            a = seeking[root[seeking] != root[seeking + step]]
+            north, east = (np.sin(np.radians(v[a + step] - v[a]) / 2) ** 2 for v in (lat, lon))
+            haversine = np.minimum(north + width[a] * width[a + step] * east, 1)
+            a = a[2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine)) <= radius_km]
+            while (a := a[root[a] != root[a + step]]).size:
+                ends = root[a], root[a + step]
+                np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+                while not np.array_equal(above := root[root], root):
+                    root = above
+        least = cell.copy()
+        np.minimum.at(least, root, cell)
+        return batch.set_column(batch.column_names.index("cluster"), "cluster", [least[root]])
+
+    return merge
+
+
+def _chained_cells(points: DataFrame, owner: str, grid: BandGrid, radius_km: float) -> DataFrame:
     homed = points.withColumn("home", _owned(grid.cell(), owner))
     spots = materialize(homed.select("home", *_POSITION).distinct())
     touching = _touching_cells(spots, grid, radius_km, owned=True)
