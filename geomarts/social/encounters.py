@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.clock import day_of, interval, time_slot
@@ -14,12 +14,18 @@ from geomarts.marts.suggestions import PAIR, as_pair
 from geomarts.operators.nearest import with_nearest_sites
 from geomarts.operators.ordered import counted_off
 from geomarts.operators.overlap import shared_items
-from geomarts.operators.skew import lookup_both, pair_join
+from geomarts.operators.skew import lookup_both, pair_join, split_by_size
 from geomarts.sources.scratch import materialize
 
 # Limits of the bands in which distances between friends are counted; the last holds the globe.
 DISTANCE_BANDS_KM = (1, 2, 5, 10, 25, 100, 1_000, 21_000)
 
+# The rows of a user with no more than this many are measured as soon as they meet another row.
+QUIET_USER = 512
+
+# Rows meet in blocks of this size. The larger a block, the fewer rows reach into the next one.
+_BLOCK_RADII, _BLOCK_SLOTS = 6, 3
+
 
 def friend_distances(
     friends: DataFrame, positions: DataFrame, bands_km: Sequence[int] = DISTANCE_BANDS_KM
@@ -68,41 +74,53 @@ def co_located_users(
     """Pairs who met on at least `min_days` UTC days, with their first and last meeting.
 
     A row marks a meeting if another user was seen near it at its time or up to `within` later.
-    Time is cut into slots of that length, in which a user's first and last time at a position
-    tell all that matters. Rows first find the other users present and only then their positions,
-    so the many rows of one busy account are never compared with each other. Both its rows and its
-    positions are shared among tasks.
+    Rows meet in blocks of space and time, where those of quiet users are measured at once.
+
+    For a busy account, time is cut into slots of the length `within`, in which its first and last
+    time at a position tell all that matters. Rows first find it present and only then its
+    positions, so its many rows are never compared with each other. Both its rows and its positions
+    are shared among tasks.
     """
-    grid = BandGrid(3 * radius_km)
-    seen = materialize(
-        with_actor_and_time(events.where(is_located()))
-        .select("user_id", "ts", "lat", "lon")
-        .dropna()
-        .distinct()
-        .withColumn("slot", time_slot("ts", within))
-    )
+    grid = BandGrid(_BLOCK_RADII * radius_km)
+    timed = with_actor_and_time(events.where(is_located())).select("user_id", "ts", "lat", "lon")
+    seen = materialize(timed.dropna().distinct())
+    quiet, busy = split_by_size(seen, "user_id", QUIET_USER)
+    slot = time_slot("ts", within)
+
+    def block(of_slot: Column) -> Column:
+        return F.floor(of_slot / _BLOCK_SLOTS)
+
     spot = ["cell", "slot", "other_id", "other_lat", "other_lon"]
-    periods = seen.groupBy(grid.cell(), "slot", "user_id", "lat", "lon").agg(
-        F.min("ts"), F.max("ts")
-    )
+    whereabouts = grid.cell().alias("cell"), slot.alias("slot"), "user_id", "lat", "lon"
+    periods = busy.groupBy(*whereabouts).agg(F.min("ts"), F.max("ts"))
     positions = materialize(counted_off(periods.toDF(*spot, "first", "last"), spot, "slice"))
     presence = ["cell", "slot", "other_id", "slice"]
-    present = positions.groupBy(presence).agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
+    sightings = quiet.select(*whereabouts, "ts", "ts").toDF(*spot, "first", "last")
+    present = (
+        positions.groupBy(presence)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .unionByName(sightings, allowMissingColumns=True)
+        .withColumn("block", block(F.col("slot")))
     )
     follows = (F.col("last") >= F.col("ts")) & (F.col("first") <= F.col("ts") + interval(within))
+    is_close = distance_km("lat", "lon", "other_lat", "other_lon") <= radius_km
+    is_open = F.col("slice").isNotNull()
 
     probes = grid.covering(seen, radius_km).withColumn(
-        "slot", F.explode(F.array("slot", F.col("slot") + 1))
+        "block", F.explode(F.sequence(block(slot), block(slot + 1)))
     )
+    meeting = ["user_id", "other_id", "ts"]
+    to_measure = (F.when(is_open, F.col(c)).alias(c) for c in ("cell", "slot", "lat", "lon"))
     near = materialize(
-        pair_join(probes, present, ["cell", "slot"])
-        .where((F.col("other_id") != F.col("user_id")) & follows)
-        .drop("first", "last")
+        pair_join(probes, present, ["cell", "block"])
+        .where((F.col("other_id") != F.col("user_id")) & follows & (is_open | is_close))
+        .select(*meeting, "slice", *to_measure)
     )
     return (
-        pair_join(near, positions, presence)
-        .where(follows & (distance_km("lat", "lon", "other_lat", "other_lon") <= radius_km))
+        pair_join(near.where(is_open), positions, presence)
+        .where(follows & is_close)
+        .select(*meeting)
+        .union(near.where(~is_open).select(*meeting))
         .groupBy(*as_pair("user_id", "other_id"))
         .agg(
             F.count_distinct(day_of("ts")).alias("days"),
