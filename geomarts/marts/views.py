@@ -6,13 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.marts.events import events_city
+from geomarts.marts.events import best_records, events_city, locate
 from geomarts.marts.regions import region_mart
 from geomarts.marts.suggestions import RADIUS_KM, friend_suggestions, user_channels
 from geomarts.marts.users import current_city, user_activity
 from geomarts.sources.inputs import Inputs
 from geomarts.sources.layout import dm_region_table, dm_user_table, events_city_table
-from geomarts.sources.scratch import materialize
+from geomarts.sources.scratch import COMPACT_CODEC, materialize
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,13 @@ class Views(Inputs):
             return events_city_table(self.spark, path).read()
         return events_city(self.events(), self.gazetteer())
 
+    def screened_events(self) -> DataFrame:
+        """`events_city` without a shuffle of all rows: copies are found and settled at once."""
+        if self._stored.events_city_path:
+            return self.events_city()
+        gazetteer = self.gazetteer()
+        return locate(best_records(self.events(), gazetteer), gazetteer)
+
     def region_mart(self) -> DataFrame:
         if path := self._stored.marts_path:
             return dm_region_table(self.spark, path).read()
@@ -57,11 +64,11 @@ class Views(Inputs):
         if self._stored.events_city_path:
             return self.events_city()
         without_body = F.col("event").dropFields("message")
-        return materialize(self.events_city().withColumn("event", without_body))
+        return materialize(self.screened_events().withColumn("event", without_body), COMPACT_CODEC)
 
     @cached_property
     def kept_activity(self) -> DataFrame:
-        return materialize(self.activity())
+        return materialize(user_activity(self.screened_events()))
 
     @cached_property
     def users(self) -> DataFrame:
