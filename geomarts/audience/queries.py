@@ -8,7 +8,7 @@ from geomarts.marts.regions import region_mart
 from geomarts.marts.users import current_city, last_position, user_activity
 from geomarts.marts.views import Source, Views
 from geomarts.operators.density import density_clusters
-from geomarts.sources.scratch import materialize, scratch_path
+from geomarts.sources.scratch import COMPACT_CODEC, materialize, scratch_path
 
 
 def campaign_audience(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,6 +80,6 @@ def approx_city_overlap(spark: SparkSession, source: Source) -> DataFrame:
 
 def sample_users_by_city(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
     """A twentieth of each city's users, whose whole histories are stored as a sample table."""
-    events = materialize(Views(spark, source).events_city())
+    events = materialize(Views(spark, source).screened_events(), COMPACT_CODEC)
     users = materialize(current_city(user_activity(events)))
     return sampling.store_user_sample(events, users, scratch_path(spark, "sample"), seed=seed)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.events import actor
 from geomarts.operators.ordered import SlicedWindow
-from geomarts.operators.skew import CrowdedKeys, lookup_join
+from geomarts.operators.screening import IdSet
+from geomarts.operators.skew import CrowdedKeys
 from geomarts.sources.layout import events_city_table
 from geomarts.sources.scratch import materialize
 
@@ -34,6 +35,6 @@ def store_user_sample(
     drawn = materialize(draw_users(users, one_in, seed))
     sample = events_city_table(events_city.sparkSession, sample_path)
     by_user = events_city.withColumn("user_id", actor())
-    sample.write(lookup_join(by_user, drawn.select("user_id"), ["user_id"], "left_semi"))
+    sample.write(IdSet(drawn.select("user_id")).pick(by_user, ["user_id"]))
     stored = sample.read().groupBy(actor().alias("user_id")).agg(F.count("*").alias("events"))
     return drawn.join(stored, "user_id")
