@@ -20,3 +20,12 @@ def test_tasks_read_little_even_if_the_session_allows_much(spark, tmp_path):
             spark.conf.unset("spark.sql.files.minPartitionNum")
     assert tasks.groupBy("id").count().agg(F.max("count")).first()[0] <= 32_000
     assert spark.conf.get(split) == allowed
+
+
+def test_shuffle_partitions_are_not_merged_into_large_tasks(spark):
+    # 48 MB that do not compress.
+    text = "array_join(transform(sequence(1, 16), n -> sha2(id || ' ' || n, 256)), '') AS text"
+    shuffled = spark.range(47_000).selectExpr(text).repartition("text")
+    with session.setting(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"):
+        tasks = materialize(shuffled.select(F.spark_partition_id().alias("id")))
+    assert tasks.groupBy("id").count().agg(F.max("count")).first()[0] <= 32_000
