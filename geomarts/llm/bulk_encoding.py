@@ -12,15 +12,22 @@ _LONGEST_FAST_BLOCK = 1 << 18
 
 
 class BulkEncoder:
-    """Gives the ids of the tokenizers library, ten times as fast where tiktoken must agree."""
+    """Gives the ids of the tokenizers library, ten times as fast where tiktoken must agree.
+
+    Both are loaded on first use, so a process that only broadcasts the encoder holds neither.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
+
+    @cached_property
+    def _is_ranked(self) -> bool:
         # tiktoken merges in the order of the ids, and takes a word that is an entry as it is.
+        vocabulary = self._vocabulary
         ids, merges = vocabulary.model()
         made = [ids[left + right] for left, right in merges]
         merged = vocabulary.library.model.tokenize
-        self._is_ranked = (
+        return (
             not (vocabulary.folds or vocabulary.word_end)
             and made == sorted(made)
             and all(len(merged(entry)) == 1 for entry in ids)

@@ -16,7 +16,7 @@ from geomarts.llm.line_signatures import MinHash
 from geomarts.llm.tables import document_key, whole_row
 from geomarts.llm.union_find import find, union
 from geomarts.operators.ranking import first_per_group
-from geomarts.operators.skew import PAIR_ROWS_PER_PART, lookup_both, lookup_join, pair_join, spread
+from geomarts.operators.skew import PAIR_ROWS_PER_PART, counted_join, lookup_both, pair_join, spread
 from geomarts.session import setting
 from geomarts.sources.scratch import materialize
 
@@ -51,9 +51,7 @@ def _store_hashes(rows: DataFrame) -> DataFrame:
 
 
 def _join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
-    if stored.count() <= MOST_BROADCAST_ROWS:
-        return rows.join(F.broadcast(stored), key, how)
-    return lookup_join(rows, stored, [key], how)
+    return counted_join(rows, stored, [key], how, MOST_BROADCAST_ROWS)
 
 
 def _signatures(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -83,7 +81,8 @@ def _followers(members: DataFrame) -> DataFrame:
     crowded = members.where(F.col("size") > SMALL_BUCKET)
     standing = F.expr("shiftleft(least(copies, 4095), 50) + shiftrightunsigned(id, 14)")
     leaders = materialize(crowded.groupBy("band").agg(F.max_by("id", standing).alias("leader")))
-    return materialize(lookup_join(crowded, leaders, ["band"]).select("leader", "id").distinct())
+    led = _join_stored(crowded, leaders, "band", "inner")
+    return materialize(led.select("leader", "id").distinct())
 
 
 def _first_pairs(members: DataFrame, followers: DataFrame) -> DataFrame:
@@ -103,7 +102,8 @@ def _remaining_pairs(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> D
     """
     split = F.min("component") != F.max("component")
     undecided = crowds.groupBy("leader").agg(F.count("*").alias("crowd"), split.alias("split"))
-    members = lookup_join(crowds, undecided.where("split"), ["leader"]).join(texts, "id")
+    undecided = materialize(undecided.where("split"))
+    members = _join_stored(crowds, undecided, "leader", "inner").join(texts, "id")
     # With a crowd's lines side by side, their shingles are counted before they are shuffled.
     part = F.pmod("id", F.ceil(F.col("crowd") / PAIR_ROWS_PER_PART))
     members = members.repartition("leader", part).sortWithinPartitions("leader")

@@ -7,13 +7,16 @@ least node of its set.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.operators.skew import lookup_join
+from geomarts.operators.skew import counted_join
 from geomarts.sources.scratch import materialize
 
+# Passes look up a forest many times. Up to this many nodes, they do so without any shuffle.
+MOST_BROADCAST_NODES = 250_000
+
 
 def find(rows: DataFrame, column: str, forest: DataFrame, name: str | None = None) -> DataFrame:
     """The rows with the root of the node in `column`, in its place or as `name`."""
-    found = lookup_join(rows, forest.toDF(column, "_root"), [column], "left")
+    found = counted_join(rows, forest.toDF(column, "_root"), [column], "left", MOST_BROADCAST_NODES)
     return found.withColumn(name or column, F.coalesce("_root", column)).drop("_root")
 
 
