@@ -1,9 +1,16 @@
 """Neither a date's events nor the hashes of all events gather in a few growing tasks."""
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from geomarts.operators import screening
+from geomarts.plans.build import build_events_city
+from geomarts.plans.maintenance import backfill_events_city
 from geomarts.session import setting
+from geomarts.sources import schemas
+from tests.costs import LETTERS, letters, measured
+from tests.support import CITIES, write_file
 
 
 def test_hashes_are_counted_in_small_tasks(spark):
@@ -16,3 +23,14 @@ def test_hashes_are_counted_in_small_tasks(spark):
         setting(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"),
     ):
         assert screening.Screen(beyond).is_empty()
+
+
+def test_a_backfill_shuffles_no_events(spark, tmp_path):
+    letters(spark).write.parquet(stage := str(tmp_path / "stage"))
+    gazetteer = write_file(tmp_path / "cities.parquet", CITIES, schemas.GAZETTEER)
+    path = str(tmp_path / "events_city")
+    before = build_events_city(spark, stage, gazetteer, path, no_deliveries=True).read().collect()
+    with measured(spark) as cost:
+        table = backfill_events_city(spark, gazetteer, path, date.min, date.max)
+    assert sorted(table.read().collect()) == sorted(before)
+    assert len(before) == LETTERS and cost.shuffled_rows < LETTERS / 10
