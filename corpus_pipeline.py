@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.llm import line_dedup, packing, quality, simhash
+from geomarts.llm.line_signatures import MinHash
 from geomarts.llm.tables import read_table
 from geomarts.llm.vocabulary import BYTE_BPE, tokenizer_file
 from geomarts.sources.scratch import materialize
@@ -27,7 +28,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document goes if it loses every line that is not blank. Null and blank texts pass as they are.
     """
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    # One process submits all stages, so its memory is scarcer here than executor time.
+    cleaned = line_dedup.drop_repeated_lines(docs, MinHash(quick_first=False))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 

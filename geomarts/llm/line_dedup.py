@@ -16,6 +16,7 @@ from geomarts.llm.line_signatures import MinHash
 from geomarts.llm.tables import document_key, whole_row
 from geomarts.llm.union_find import find, union
 from geomarts.operators.ranking import first_per_group
+from geomarts.operators.screening import Screen
 from geomarts.operators.skew import PAIR_ROWS_PER_PART, counted_join, lookup_both, pair_join, spread
 from geomarts.session import setting
 from geomarts.sources.scratch import materialize
@@ -63,7 +64,17 @@ def _signatures(docs: DataFrame, minhash: MinHash) -> DataFrame:
         setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000"),
         setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "18"),
     ):
-        return _store_hashes(minhash.signatures(_lines(docs)))
+        lines = _lines(docs)
+        if not minhash.quick_first:
+            return _store_hashes(minhash.signatures(lines))
+        quick = _store_hashes(minhash.quick_signatures(lines))
+        unsettled = _store_hashes(quick.where("bands IS NULL").select("id"))
+        if unsettled.isEmpty():
+            return quick
+        # A filter finds these lines again, so no text is shuffled however many they are.
+        again, _ = Screen(unsettled.toDF("hash")).split(lines, F.col("id"))
+        redone = _store_hashes(minhash.signatures(again).join(unsettled, "id"))
+        return quick.dropna(subset="bands").union(redone)
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:

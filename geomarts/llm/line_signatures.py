@@ -11,6 +11,11 @@ from geomarts.session import setting
 # So many shingles share one update of their line's minima. The result does not depend on it.
 _SHINGLES_PER_ROW = 16
 
+# A line's ceiling is set so that, in each order, about this many of its shingles rank below it.
+_SHINGLES_BELOW_CEILING = 10
+
+_LAST_RANK = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -21,12 +26,16 @@ class MinHash:
     is compared if it agrees on all `rows` values of one of `bands` bands. With the defaults, that
     happens to 98% of the pairs exactly at the threshold, and to 99.99% of those at 0.9, however
     short the lines are.
+
+    With `quick_first`, a corpus gets `quick_signatures`, and a second pass for the lines that these
+    leave out. That saves executor time, costs the submitting process memory and changes no result.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 7
     bands: int = 10
     rows: int = 5
+    quick_first: bool = True
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.rows) < 1:
@@ -90,28 +99,54 @@ class MinHash:
         number, modulo 2^32. Shingles are reduced in the task that makes them, so only the minima
         are shuffled.
         """
+        minima = self._minima(lines, F.lit(_LAST_RANK))
+        return minima.select("id", "copies", self._band_keys().alias("bands"))
+
+    def quick_signatures(self, lines: DataFrame) -> DataFrame:
+        """The same rows as `signatures` at less cost, but with null `bands` for a few lines.
+
+        Each minimum starts at a ceiling that suits the line's length. It then seldom changes, which
+        is what makes it cheap. If one never gets below the ceiling, the line is left to
+        `signatures`; mostly, such a line repeats itself.
+        """
+        shingles = (self._last_start(F.col("units")) + 1) / 2
+        rank = _SHINGLES_BELOW_CEILING * 2**32 / shingles - 2**31
+        minima = self._minima(lines, F.least(rank, F.lit(_LAST_RANK)).cast("int"))
+        is_settled = F.greatest(*self._minimum_names) < F.col("ceiling")
+        return minima.select("id", "copies", F.when(is_settled, self._band_keys()).alias("bands"))
+
+    @property
+    def _minimum_names(self) -> list[str]:
+        return [f"least_{order}" for order in range(self.bands * self.rows)]
+
+    def _minima(self, lines: DataFrame, ceiling: Column) -> DataFrame:
+        """Each id's `copies`, its `ceiling`, and its least rank in each order, up to that."""
         units, start = F.col("units"), F.col("start")
-        places = (F.least(start + 2 * n, self._last_start(units)) for n in range(_SHINGLES_PER_ROW))
+        places = (F.least(start + 2 * n, F.col("last")) for n in range(_SHINGLES_PER_ROW))
         hashes = {f"hash_{n}": F.hash(self._shingle(units, at)) for n, at in enumerate(places)}
-        names = [f"least_{order}" for order in range(self.bands * self.rows)]
 
-        def minimum(order: int) -> Column:
-            ranks = ", ".join(f"{name} * {_multiplier(order)}" for name in hashes)
-            return F.expr(f"min(least({ranks})) AS {names[order]}")
+        def minimum(order: int, name: str) -> Column:
+            ranks = ", ".join(f"{hashed} * {_multiplier(order)}" for hashed in hashes)
+            return F.expr(f"min(least(ceiling, {ranks})) AS {name}")
 
-        def key(band: int) -> Column:
-            return F.xxhash64(F.lit(band), *names[band * self.rows : (band + 1) * self.rows])
-
-        hashed = (
+        blocks = (
             lines.select("id", _fixed_width("line").alias("units"))
+            .withColumns({"last": self._last_start(units), "ceiling": F.zeroifnull(ceiling)})
             .withColumn("start", F.explode(self._starts(units, _SHINGLES_PER_ROW)))
             .withColumns(hashes)
         )
         copies = F.expr("count(*) FILTER (WHERE start = 1) AS copies")
         # The products are meant to wrap around. They keep the mode in which their plan was built.
         with setting(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
-            minima = hashed.groupBy("id").agg(copies, *map(minimum, range(len(names))))
-        return minima.select("id", "copies", F.array(*map(key, range(self.bands))).alias("bands"))
+            minima = (minimum(order, name) for order, name in enumerate(self._minimum_names))
+            return blocks.groupBy("id").agg(copies, F.min("ceiling").alias("ceiling"), *minima)
+
+    def _band_keys(self) -> Column:
+        def key(band: int) -> Column:
+            own = self._minimum_names[band * self.rows : (band + 1) * self.rows]
+            return F.xxhash64(F.lit(band), *own)
+
+        return F.array(*map(key, range(self.bands)))
 
 
 def _multiplier(order: int) -> int:

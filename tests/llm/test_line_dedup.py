@@ -82,6 +82,26 @@ def test_the_default_bands_find_short_pairs_at_the_threshold(table, record_prope
     assert min(recall.values()) >= 0.97, recall
 
 
+def test_quick_signatures_are_exact_and_leave_out_lines_that_repeat_themselves(table):
+    texts = ["ab" * 500, "x", "Contact us", *(prose(words, words) for words in range(1, 200))]
+    lines = table([*enumerate(texts), (2, texts[2])], "id long, line string")
+    exact = {row.id: row for row in MinHash().signatures(lines).collect()}
+    quick = {row.id: row for row in MinHash().quick_signatures(lines).collect()}
+    differing = {n for n in exact if quick[n] != exact[n]}
+    assert all(quick[n] == (n, exact[n].copies, None) for n in differing)
+    assert 0 in differing and len(differing) < len(texts) / 10
+
+
+def test_lines_that_repeat_themselves_still_meet_their_copies_and_variants(table):
+    line = prose(30, 0)
+    rows = [(1, line * 20), (2, f"{line}\n{'-' * 300}"), (3, "-" * 8), (4, "ab" * 200)]
+    rows.append((5, "ab" * 200 + "\nlast"))
+    cleaned = in_order(dedup_lines(table(rows)).collect())
+    assert cleaned == brute_force(rows)
+    assert sum(row[3] for row in cleaned) == 3
+    assert in_order(dedup_lines(table(rows), MinHash(quick_first=False)).collect()) == cleaned
+
+
 def test_a_short_line_with_one_more_character_is_removed(table):
     cleaned = dedup_lines(table([(1, "Contact us"), (2, "Contact us!\nOpening hours")]))
     assert {row.doc_id: row.text for row in cleaned.collect()} == {
